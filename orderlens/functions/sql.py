@@ -1,0 +1,57 @@
+"""Names and values as safe Spark SQL text."""
+
+import re
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_PLAIN_TEXT = re.compile(r"[\w .,:;()%=/+-]*")
+
+
+def quoted(name: str) -> str:
+    """A column name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text(value: str) -> str:
+    """A string literal. Anything unusual is spelled in bytes, so values from the data can never act as SQL."""
+    if _PLAIN_TEXT.fullmatch(value):
+        return f"'{value}'"
+    return f"CAST(X'{value.encode().hex()}' AS STRING)"
+
+
+def double(value: float | None) -> str:
+    """A double literal that keeps every bit of ``value``."""
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def text_array(values: Iterable[str]) -> str:
+    """A literal array of strings."""
+    return f"CAST(array({', '.join(map(text, values))}) AS ARRAY<STRING>)"
+
+
+def double_array(values: Iterable[float]) -> str:
+    """A non-empty literal array of doubles, written as one token so that long arrays parse quickly."""
+    return f"CAST(split('{' '.join(repr(float(value)) for value in values)}', ' ') AS ARRAY<DOUBLE>)"
+
+
+def double_matrix(rows: Iterable[Iterable[float]]) -> str:
+    """A literal array of arrays of doubles."""
+    return f"array({', '.join(map(double_array, rows))})"
+
+
+def stack(rows: Sequence[Sequence[object]], names: str) -> str:
+    """Turn each input row into ``len(rows)`` rows with the comma-separated column ``names``."""
+    cells = ", ".join(str(cell) for row in rows for cell in row)
+    return f"stack({len(rows)}, {cells}) AS ({names})"
+
+
+def named(formulas: Mapping[str, str]) -> list[Column]:
+    """One aliased column per formula, for ``select`` and ``agg``."""
+    return [F.expr(f"{formula} AS {quoted(name)}") for name, formula in formulas.items()]
+
+
+def with_formulas(df: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns in a single projection."""
+    return df.withColumns({name: F.expr(formula) for name, formula in formulas.items()}) if formulas else df

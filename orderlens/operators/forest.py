@@ -1,0 +1,299 @@
+"""Fully grown random forests, kept as a table.
+
+A tree without a depth limit has about one node per three training rows, so at scale neither the rows nor the forest
+fit in one process, which is where MLlib keeps its trees. This follows Gieseke and Igel, "Training Big Random Forests
+with Little Resources" (2018). A few small top trees, grown on a sample, cut the rows into cells of bounded size. One
+shuffle brings each cell's rows together, and its task grows the bottom of many trees on bootstrap samples of them.
+Scoring sends rows to the same cells. A training set that fits one cell has no top and gives the textbook forest.
+"""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlens.functions.draws import DEFAULT_SEED, uniform
+from orderlens.functions.orders import LABEL
+from orderlens.functions.sql import double_array, named
+from orderlens.operators.cells import LEAF, SplitTree
+from orderlens.operators.gini_trees import GiniTrees, grow, value_ranks
+from orderlens.operators.joins import salt_hot_keys
+from orderlens.operators.oversampling import K_NEIGHBORS, REAL, Oversampling
+from orderlens.operators.vectors import apply_per_task, rows_by_key, sum_over, to_matrix
+from orderlens.session import materialize
+from orderlens.sources.tables import small_table
+
+N_TREES = 100
+UNLIMITED = 0
+CELL_ROWS = 32_768
+# Tree t grows under top tree t mod N_TOPS, so the rows are shuffled this many times however many trees there are.
+N_TOPS = 8
+
+_SAMPLED_PER_CELL = 64
+_MIN_SAMPLE_ROWS, _MAX_SAMPLE_ROWS, _MAX_SAMPLE_VALUES = 4_096, 2**18, 2**25
+_SAMPLES_PER_BATCH = 50_000
+_NODE_ARRAYS = {"axis": np.int32, "cut": np.float32, "child": np.int32, "estimate": np.float32, "decrease": np.float64}
+_TREE_COLUMNS = ", ".join(f"{name} binary" for name in _NODE_ARRAYS)
+_TOP_SCHEMA = f"fit_no bigint, top_no bigint, shards array<bigint>, depths array<bigint>, {_TREE_COLUMNS}"
+
+
+class ForestSetup(NamedTuple):
+    """One fit: which training set, oversampled with how many neighbors, with which weights for classes 0 and 1."""
+
+    set_no: int = 0
+    k_neighbors: int = K_NEIGHBORS
+    class_weights: tuple[float, float] = (1.0, 1.0)
+
+
+@dataclass(frozen=True, order=True)
+class Size:
+    """A forest's first ``n_trees`` trees, cut off at ``max_depth``. That is a forest grown with those settings."""
+
+    max_depth: int = UNLIMITED
+    n_trees: int = N_TREES
+
+
+class _Top(NamedTuple):
+    """A top tree. A leaf with too many rows for one cell is divided into ``shards`` by a hash of the features."""
+
+    trees: GiniTrees
+    shards: np.ndarray
+    depths: np.ndarray
+    first_cell: np.ndarray
+
+
+@dataclass(frozen=True)
+class Forests:
+    """One forest per ``fit_no``: the top trees as bounded rows, and the bottom trees as a table keyed by cell."""
+
+    top_rows: list[dict]
+    bottoms: DataFrame
+    size: Size
+
+    @classmethod
+    def from_tables(cls, tops: DataFrame, bottoms: DataFrame, size: Size) -> "Forests":
+        """Put saved forests together again."""
+        return cls(tops.orderBy("fit_no", "top_no").toArrow().to_pylist(), bottoms, size)
+
+    def stored(self) -> "Forests":
+        """Grow the trees now, for forests that are used more than once."""
+        return replace(self, bottoms=materialize(self.bottoms))
+
+    @property
+    def tops(self) -> DataFrame:
+        return small_table(self.bottoms.sparkSession, [row.values() for row in self.top_rows], _TOP_SCHEMA)
+
+    def probabilities(self, rows: DataFrame, sizes: Sequence[Size]) -> DataFrame:
+        """Score each (``fit_no``, ``row_id``, ``features``): ``probabilities`` has class 1's at each of ``sizes``."""
+
+        def vote(asking: pa.Table, batches: pa.Table) -> pa.Table:
+            votes = np.zeros((len(sizes), len(asking)))
+            points = _points(asking)
+            for batch in batches.to_pylist() if len(asking) else []:
+                trees, tree_nos = _unpack(batch), np.array(batch["tree_nos"])
+                nodes, depth = np.repeat(np.arange(len(tree_nos))[:, None], len(points), axis=1), batch["depth"]
+                for no, size in sorted(enumerate(sizes), key=lambda entry: _limit(entry[1].max_depth)):
+                    if _limit(size.max_depth) > depth:
+                        nodes = trees.nodes.descend(points, nodes, _limit(size.max_depth) - depth)
+                        depth = _limit(size.max_depth)
+                    votes[no] += trees.estimate[nodes[tree_nos < size.n_trees]].sum(axis=0, dtype=np.float64)
+            return pa.table([asking["fit_no"], asking["row_id"], *votes], ["fit_no", "row_id", *columns])
+
+        columns = [f"votes_{no}" for no in range(len(sizes))]
+        routed = _to_cells(_packed(rows.select("fit_no", "row_id", "features")), _index_tops(self.top_rows))
+        asking, batches = salt_hot_keys(routed, self.bottoms, "cell")
+        schema = ", ".join(["fit_no int", "row_id bigint", *(f"{column} double" for column in columns)])
+        votes = asking.groupBy("cell", "_salt").cogroup(batches.groupBy("cell", "_salt")).applyInArrow(vote, schema)
+        means = ", ".join(f"sum({column}) / {size.n_trees}" for column, size in zip(columns, sizes, strict=True))
+        return votes.groupBy("fit_no", "row_id").agg(F.expr(f"array({means}) AS probabilities"))
+
+    def score(self, matrix: DataFrame) -> DataFrame:
+        """Replace ``features`` by the first forest's ``probability`` of class 1."""
+        scores = self.probabilities(matrix.selectExpr("0 AS fit_no", "row_id", "features"), [self.size])
+        return matrix.drop("features").join(scores.selectExpr("row_id", "probabilities[0] AS probability"), "row_id")
+
+    def importances(self) -> np.ndarray:
+        """Each feature's share of a tree's impurity decrease, averaged over the first forest's trees that split."""
+        tops = np.array([top.trees.decrease for top in _index_tops(self.top_rows)[0]])
+
+        def add(batch: pa.RecordBatch, totals: np.ndarray) -> None:
+            for row in batch.to_pylist():
+                totals[row["tree_nos"]] += np.frombuffer(row["decrease"]).reshape(len(row["tree_nos"]), -1)
+
+        bottoms = self.bottoms.where("fit_no = 0").select("tree_nos", "decrease")
+        decrease = sum_over(bottoms, add, (self.size.n_trees, tops.shape[1])) + tops[np.arange(self.size.n_trees) % N_TOPS]
+        decrease = decrease[decrease.sum(axis=1) > 0]
+        return (decrease / decrease.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(decrease), 1)
+
+
+def fit_forests(
+    training: Oversampling,
+    setups: Sequence[ForestSetup],
+    sizes: Sequence[Size] = (Size(),),
+    seed: int = DEFAULT_SEED,
+    cell_rows: int = CELL_ROWS,
+) -> Forests:
+    """Plan one forest per setup, large enough to be read at each of ``sizes``. The trees grow when first used."""
+    n_trees = max(size.n_trees for size in sizes)
+    shallowest, deepest = (pick(_limit(size.max_depth) for size in sizes) for pick in (min, max))
+    points = _distinct_points(training, setups)
+    n_rows = [int(training.balanced_sizes(setup.set_no).sum()) for setup in setups]
+    if max(n_rows) > cell_rows:
+        points = materialize(points)
+        top_rows = _grow_tops(points, setups, n_rows, training.sets.width, shallowest, seed, cell_rows)
+    else:
+        top_rows = {}
+    stump = _top_row(_single_leaf(training.sets.width), np.ones(1, int))
+    keys = [(fit_no, top_no) for fit_no in range(len(setups)) for top_no in range(min(N_TOPS, n_trees))]
+    top_rows = [{"fit_no": fit_no, "top_no": top_no, **top_rows.get((fit_no, top_no), stump)} for fit_no, top_no in keys]
+
+    def grow_bottoms(task: pa.Table) -> pa.Table:
+        task = task.sort_by([("digest", "ascending"), ("point", "ascending")])
+        fit_no, top_no, cell, depth = (task[column][0].as_py() for column in ("fit_no", "top_no", "cell", "depth"))
+        rng = np.random.default_rng([seed, cell])
+        rows, counts = _points(task), _class_counts(task)
+        ranks, tree_nos = value_ranks(rows), np.arange(top_no, n_trees, N_TOPS)
+        n_batches = min(math.ceil(len(tree_nos) * len(rows) / _SAMPLES_PER_BATCH), len(tree_nos))
+        batches = []
+        for batch in np.array_split(tree_nos, n_batches):
+            weights = _bootstrap(counts, len(batch), rng) * setups[fit_no].class_weights
+            trees = grow(rows, ranks, weights, rng, deepest - depth)
+            batches.append({"fit_no": fit_no, "cell": cell, "depth": depth, "tree_nos": batch.tolist(), **_pack(trees)})
+        return pa.Table.from_pylist(batches)
+
+    tasks = _to_cells(points, _index_tops(top_rows)).selectExpr("*", "CAST(cell AS INT) AS task")
+    schema = f"fit_no bigint, cell bigint, depth bigint, tree_nos array<bigint>, {_TREE_COLUMNS}"
+    bottoms = apply_per_task(tasks, sum(sum(row["shards"]) for row in top_rows), grow_bottoms, schema)
+    return Forests(top_rows, bottoms, Size(UNLIMITED if deepest == math.inf else deepest, n_trees))
+
+
+def _distinct_points(training: Oversampling, setups: Sequence[ForestSetup]) -> DataFrame:
+    """Each fit's distinct feature vectors with their rows per class, so that copies can never crowd a cell."""
+    rows = training.balanced_rows(sorted({s.set_no for s in setups}), sorted({s.k_neighbors for s in setups}))
+    fits = ", ".join(
+        f"IF(set_no = {setup.set_no} AND k_neighbors IN ({REAL}, {setup.k_neighbors}), {fit_no}, NULL)"
+        for fit_no, setup in enumerate(setups)
+    )
+    by_fit = _packed(rows.drop("row_id")).selectExpr("*", f"explode(array_compact(array({fits}))) AS fit_no")
+    counts = {"n_negative": f"count_if({LABEL} = 0)", "n_positive": f"count_if({LABEL} = 1)"}
+    return by_fit.groupBy("fit_no", "digest", "point").agg(*named(counts))
+
+
+def _grow_tops(
+    points: DataFrame,
+    setups: Sequence[ForestSetup],
+    n_rows: Sequence[int],
+    width: int,
+    max_depth: float,
+    seed: int,
+    cell_rows: int,
+) -> dict[tuple[int, int], dict]:
+    """Grow each top tree in a task of its own, on its own bounded sample."""
+    limit = min(_MAX_SAMPLE_ROWS, _MAX_SAMPLE_VALUES // width)
+    fractions = [min(max(n * _SAMPLED_PER_CELL / cell_rows, _MIN_SAMPLE_ROWS), limit, n) / max(n, 1) for n in n_rows]
+
+    def grow_top(task: pa.Table) -> pa.Table:
+        task = task.sort_by([("digest", "ascending"), ("point", "ascending")])
+        fit_no, top_no = divmod(task["task"][0].as_py(), N_TOPS)
+        rng = np.random.default_rng([seed, fit_no, top_no, 1])
+        rows, stands_for = _points(task), 1 / task["chance"].to_numpy()
+        weights = _bootstrap(_class_counts(task), 1, rng) * setups[fit_no].class_weights * stands_for[:, None]
+        leaf_rows = int(max(cell_rows * fractions[fit_no], _SAMPLED_PER_CELL) * (1 - 1 / math.e))
+        trees = grow(rows, value_ranks(rows), weights, rng, max_depth, leaf_rows, min_side_share=0.2)
+        load = np.bincount(trees.nodes.descend(rows, np.zeros(len(rows))), stands_for, len(trees.estimate))
+        shards = np.where(trees.nodes.axis == LEAF, np.maximum(np.rint(load / cell_rows), 1), 0).astype(int)
+        return pa.Table.from_pylist([{"fit_no": fit_no, "top_no": top_no, **_top_row(trees, shards)}])
+
+    drawn = points.selectExpr(
+        "*",
+        f"least(1D, (n_negative + n_positive) * {double_array(fractions)}[fit_no]) AS chance",
+        f"explode(sequence(fit_no * {N_TOPS}, fit_no * {N_TOPS} + {N_TOPS - 1})) AS task",
+    ).where(f"{uniform(seed, 'top trees', 'task', 'digest')} < chance")
+    grown = apply_per_task(drawn, len(setups) * N_TOPS, grow_top, _TOP_SCHEMA).toArrow().to_pylist()
+    return {(row["fit_no"], row["top_no"]): row for row in grown}
+
+
+def _to_cells(points: DataFrame, tops: Mapping[int, Sequence[_Top]]) -> DataFrame:
+    """Repeat each row once per top tree of its fit, with the ``cell`` it falls in and that cell's ``depth``."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fit_no, positions in rows_by_key(batch["fit_no"].to_numpy()).items():
+                rows = batch.take(positions)
+                matrix, digests = _points(rows), rows["digest"].to_numpy()
+                for top_no, top in enumerate(tops[fit_no]):
+                    leaves = top.trees.nodes.descend(matrix, np.zeros(len(rows)))
+                    cells = top.first_cell[leaves] + digests % top.shards[leaves]
+                    added = [np.full(len(rows), top_no), cells, top.depths[leaves]]
+                    yield pa.record_batch([*rows.columns, *added], [*rows.column_names, "top_no", "cell", "depth"])
+
+    return points.mapInArrow(route, f"{points.schema.toDDL()}, top_no bigint, cell bigint, depth bigint")
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """Replace ``features`` by ``point``, single-precision bytes that shuffle cheaply, and their hash ``digest``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = to_matrix(batch["features"]).astype(np.float32)
+            fixed = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
+            yield batch.drop_columns("features").append_column("point", fixed.cast(pa.binary()))
+
+    packed = rows.mapInArrow(pack, f"{rows.drop('features').schema.toDDL()}, point binary")
+    return packed.selectExpr("*", "xxhash64(point) AS digest")
+
+
+def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["point"].to_pylist()), np.float32).reshape(max(len(rows), 1), -1)
+
+
+def _class_counts(rows: pa.Table) -> np.ndarray:
+    return np.column_stack([rows["n_negative"].to_numpy(), rows["n_positive"].to_numpy()])
+
+
+def _bootstrap(counts: np.ndarray, n_trees: int, rng: np.random.Generator) -> np.ndarray:
+    """How often each tree draws each row. Poisson draws need no coordination between cells; none is left empty."""
+    drawn = rng.poisson(counts, (n_trees, *counts.shape))
+    drawn[~drawn.any(axis=(1, 2))] = counts
+    return drawn
+
+
+def _limit(max_depth: int) -> float:
+    return math.inf if max_depth == UNLIMITED else max_depth
+
+
+def _single_leaf(width: int) -> GiniTrees:
+    return GiniTrees(SplitTree(np.array([LEAF]), np.zeros(1), np.zeros(1, int)), np.zeros(1), np.zeros((1, width)))
+
+
+def _pack(trees: GiniTrees) -> dict[str, bytes]:
+    arrays = zip(_NODE_ARRAYS.items(), [*trees.nodes, trees.estimate, trees.decrease], strict=True)
+    return {name: array.astype(dtype).tobytes() for (name, dtype), array in arrays}
+
+
+def _unpack(row: Mapping) -> GiniTrees:
+    *nodes, estimate, decrease = (np.frombuffer(row[name], dtype) for name, dtype in _NODE_ARRAYS.items())
+    return GiniTrees(SplitTree(*nodes), estimate, decrease)
+
+
+def _top_row(trees: GiniTrees, shards: np.ndarray) -> dict:
+    depths = np.zeros(len(shards), int)
+    for node in np.flatnonzero(trees.nodes.axis != LEAF):
+        depths[trees.nodes.child[node] : trees.nodes.child[node] + 2] = depths[node] + 1
+    return {"shards": shards.tolist(), "depths": depths.tolist(), **_pack(trees)}
+
+
+def _index_tops(top_rows: Sequence[Mapping]) -> dict[int, list[_Top]]:
+    """The top trees by fit, with all their cells numbered consecutively."""
+    tops, n_cells = {}, 0
+    for row in top_rows:
+        shards = np.array(row["shards"])
+        first_cell = n_cells + np.cumsum(shards) - shards
+        tops.setdefault(row["fit_no"], []).append(_Top(_unpack(row), shards, np.array(row["depths"]), first_cell))
+        n_cells += shards.sum()
+    return tops

@@ -1,0 +1,136 @@
+"""The step that runs inside a forest task: grow Gini trees on one cell's rows, a whole level at a time."""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+from orderlens.operators.cells import LEAF, SplitTree, midpoint
+
+# A sort key packs a (node, feature) segment, a value's rank and a sample's position, the last two in this many bits.
+_BITS = 19
+MAX_SAMPLES = 2**_BITS
+
+
+class GiniTrees(NamedTuple):
+    """Trees with each node's share of class 1, and each tree's impurity decrease by feature."""
+
+    nodes: SplitTree
+    estimate: np.ndarray
+    decrease: np.ndarray
+
+
+def value_ranks(points: np.ndarray) -> np.ndarray:
+    """Replace each value by its place among the distinct values of its column."""
+    return np.column_stack([np.unique(column, return_inverse=True)[1] for column in points.T]).astype(np.int32)
+
+
+def grow(
+    points: np.ndarray,
+    ranks: np.ndarray,
+    weights: np.ndarray,
+    rng: np.random.Generator,
+    max_depth: float = math.inf,
+    leaf_rows: int = 1,
+    min_side_share: float = 0.0,
+) -> GiniTrees:
+    """Grow one tree per entry of ``weights``, which gives every row's weight in class 0 and in class 1.
+
+    A node tries the square root of the number of features, and further ones only while none of them can split it.
+    It stays a leaf if it is pure, at ``max_depth``, or down to ``leaf_rows`` rows.
+    """
+    n_trees, width = len(weights), points.shape[1]
+    node, row = np.nonzero(weights.sum(axis=2))
+    if max(len(points), len(row)) > MAX_SAMPLES:
+        raise ValueError(f"Cannot grow trees on more than {MAX_SAMPLES} samples at once.")
+    total, positive = weights[node, row].sum(axis=1), weights[node, row, 1]
+
+    n_tried = math.isqrt(width)
+    feature_orders = rng.permuted(np.tile(np.arange(width), (256, 1)), axis=1)
+    capacity, n_nodes = 2 * len(row) + n_trees, n_trees
+    axis, cut = np.full(capacity, LEAF, np.int32), np.zeros(capacity, points.dtype)
+    child, depth, n_rejected, owner = np.zeros((4, capacity), np.int32)
+    owner[:n_trees] = np.arange(n_trees)
+    order_no, order_start = rng.integers(len(feature_orders), size=capacity), rng.integers(width, size=capacity)
+    estimate, decrease = np.full(capacity, 0.5, np.float32), np.zeros((n_trees, width))
+
+    while len(row):
+        # Samples are kept sorted by node, so each node's samples form one run.
+        starts = _run_starts(node)
+        nodes, sizes = node[starts], np.diff(starts, append=len(node))
+        share = np.add.reduceat(positive, starts) / np.add.reduceat(total, starts)
+        estimate[nodes] = share
+        is_open = (share > 0) & (share < 1) & (sizes > leaf_rows) & (depth[nodes] < max_depth) & (n_rejected[nodes] < width)
+        if not is_open.any():
+            break
+        kept = np.repeat(is_open, sizes)
+        node, row, total, positive = node[kept], row[kept], total[kept], positive[kept]
+        nodes, sizes = nodes[is_open], sizes[is_open]
+
+        places = (order_start[nodes] + n_rejected[nodes])[:, None] + np.arange(n_tried)
+        tried = feature_orders[order_no[nodes, None], places % width]
+        n_rejected[nodes] += n_tried
+        place, feature, below, above, gain = _best_splits(ranks, row, total, positive, sizes, tried, min_side_share)
+
+        parents, children = nodes[place], slice(n_nodes, n_nodes + 2 * len(place))
+        axis[parents], cut[parents] = feature, midpoint(points[below, feature], points[above, feature])
+        child[parents] = np.arange(children.start, children.stop, 2)
+        depth[children], owner[children] = np.repeat(depth[parents] + 1, 2), np.repeat(owner[parents], 2)
+        np.add.at(decrease, (owner[parents], feature), gain)
+        n_nodes = children.stop
+
+        node = np.where(axis[node] == LEAF, node, child[node] + (points[row, axis[node]] > cut[node]))
+        order = np.sort(node << _BITS | np.arange(len(node))) & (MAX_SAMPLES - 1)
+        node, row, total, positive = node[order], row[order], total[order], positive[order]
+
+    return GiniTrees(SplitTree(axis[:n_nodes], cut[:n_nodes], child[:n_nodes]), estimate[:n_nodes], decrease)
+
+
+def _best_splits(
+    ranks: np.ndarray,
+    row: np.ndarray,
+    total: np.ndarray,
+    positive: np.ndarray,
+    sizes: np.ndarray,
+    tried: np.ndarray,
+    min_side_share: float,
+) -> tuple[np.ndarray, ...]:
+    """For each node that can split: its place, the feature, the rows on either side of the cut, and the decrease.
+
+    One sort orders the samples of every node by every feature it tries; running sums then price all cuts.
+    """
+    n_tried, starts = tried.shape[1], np.cumsum(sizes) - sizes
+    values = ranks.ravel()[np.repeat(tried.T, sizes, axis=1) + row * ranks.shape[1]]
+    varies = np.minimum.reduceat(values, starts, axis=1) < np.maximum.reduceat(values, starts, axis=1)
+    segments = np.arange(tried.size).reshape(tried.shape).T
+    wanted = np.flatnonzero(np.repeat(varies, sizes, axis=1))
+    keys = np.repeat(segments[varies] << _BITS, np.broadcast_to(sizes, varies.shape)[varies]) | values.ravel()[wanted]
+    keys = np.sort(keys << _BITS | np.tile(np.arange(len(row), dtype=np.int32), n_tried)[wanted])
+    sample, level = keys & (MAX_SAMPLES - 1), keys >> _BITS
+
+    lengths = (varies.T * sizes[:, None]).ravel()
+    segment_starts = np.cumsum(lengths) - lengths
+    cuts = _run_starts(level)
+    segment = level[cuts] >> _BITS
+    origin, place = segment_starts[segment], segment // n_tried
+    allowed = np.minimum(cuts - origin, sizes[place] - cuts + origin) > min_side_share * sizes[place]
+    cuts, segment, origin, place = cuts[allowed], segment[allowed], origin[allowed], place[allowed]
+
+    def sides(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = np.concatenate([[0.0], np.cumsum(amount[sample])])
+        left = running[cuts] - running[origin]
+        return left, np.add.reduceat(amount, starts)[place] - left
+
+    (left, right), (left_positive, right_positive) = sides(total), sides(positive)
+    gain = 2 * (left_positive * right - right_positive * left) ** 2 / (left * right * (left + right))
+    firsts = _run_starts(place)
+    best = np.flatnonzero(gain == np.repeat(np.maximum.reduceat(gain, firsts), np.diff(firsts, append=len(gain))))
+    best = best[_run_starts(place[best])]
+    return place[best], tried.ravel()[segment[best]], row[sample[cuts[best] - 1]], row[sample[cuts[best]]], gain[best]
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    is_start = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_start[1:])
+    return np.flatnonzero(is_start)

@@ -1,0 +1,132 @@
+"""L2-regularized logistic regression, for many candidates in the same scans.
+
+A grid search has 60 such fits. One after the other, each with its own line searches, they read the training data a
+few thousand times. Newton's method needs about ten scans, and each scan sums the gradients and Hessians of all fits.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from orderlens.functions.numbers import dot
+from orderlens.functions.orders import LABEL
+from orderlens.functions.sql import double, double_array
+from orderlens.operators.oversampling import REAL, Oversampling, TrainingSets
+from orderlens.operators.vectors import Blocks
+
+MAX_ITERATIONS = 1_000
+# A fit ends when a full Newton step promises less than this fraction of the objective.
+TOLERANCE = 1e-9
+# Bounds what one scan sums up; with very wide features the candidates take turns.
+_MAX_SUMMED_VALUES = 2**21
+
+
+class LogisticSetup(NamedTuple):
+    """One fit: which training set, oversampled with how many neighbors, at which inverse penalty strength."""
+
+    set_no: int = 0
+    k_neighbors: int = REAL
+    c_value: float = 1.0
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """Weights on the standardized scale, with the scaling they belong to and the objective they reach."""
+
+    means: list[float]
+    divisors: list[float]
+    coefficients: list[float]
+    intercept: float
+    objective: float
+
+    def on_original_scale(self) -> tuple[list[float], float]:
+        """The weights and intercept that give the same log odds from unscaled features."""
+        weights = np.divide(self.coefficients, self.divisors)
+        return weights.tolist(), float(self.intercept - weights @ self.means)
+
+    def probability(self, features: str = "features") -> str:
+        """The formula for the probability of class 1."""
+        weights, intercept = self.on_original_scale()
+        return f"1 / (1 + exp(-{dot(features, double_array(weights), double(intercept))}))"
+
+    def score(self, matrix: DataFrame) -> DataFrame:
+        """Replace ``features`` by the ``probability`` of class 1."""
+        return matrix.selectExpr("*", f"{self.probability()} AS probability").drop("features")
+
+
+def fit_logistic(
+    training: TrainingSets | Oversampling, setups: Sequence[LogisticSetup], start: LogisticModel | None = None
+) -> list[LogisticModel]:
+    """Minimize half the squared weights plus C times the summed log loss; the intercept is not penalized.
+
+    Features are standardized by the moments of each set's real rows. A ``start`` near the optimum saves scans.
+    """
+    set_nos, k_values = sorted({s.set_no for s in setups}), sorted({s.k_neighbors for s in setups})
+    if isinstance(training, Oversampling):
+        sets, rows = training.sets, training.balanced_rows(set_nos, k_values)
+        n_rows = sets.class_sizes[set_nos].sum() + len(k_values) * training.n_synthetic[set_nos].sum()
+    else:
+        sets, rows = training, training.rows.selectExpr("*", f"{REAL} AS k_neighbors")
+        n_rows = sets.class_sizes.sum()
+    key = f"k_neighbors * {len(sets.moments)} + set_no"
+    blocks = Blocks(rows, key, f"array_append(features, CAST({LABEL} AS DOUBLE))", int(n_rows) * sets.width)
+
+    first = np.array([*start.coefficients, start.intercept]) if start else np.zeros(sets.width + 1)
+    searches = [_NewtonSearch(setup, first * [*(sets.moments[setup.set_no].variance > 0), 1]) for setup in setups]
+    per_scan = max(_MAX_SUMMED_VALUES // (sets.width + 1) ** 2, 1)
+    while unfinished := [search for search in searches if not search.done][:per_scan]:
+        for search, sums in zip(unfinished, _loss_derivatives(blocks, sets, unfinished), strict=True):
+            search.advance(loss=sums[-1, 0], gradient=sums[-2], hessian=sums[:-2])
+
+    models = []
+    for search in searches:
+        moments, (*weights, intercept) = sets.moments[search.setup.set_no], search.best.tolist()
+        models.append(LogisticModel(moments.mean.tolist(), moments.divisor.tolist(), weights, intercept, search.objective))
+    return models
+
+
+class _NewtonSearch:
+    """The state of one fit. The intercept is the last weight; a step that overshoots is halved."""
+
+    def __init__(self, setup: LogisticSetup, start: np.ndarray):
+        self.setup, self.trial, self.best = setup, start, start
+        self.objective, self.iterations, self.done = np.inf, 0, False
+
+    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        """Take in the summed log loss and its derivatives at ``trial``, and choose the next point to try."""
+        self.iterations += 1
+        self.done = self.iterations >= MAX_ITERATIONS
+        penalized = np.append(np.ones(len(gradient) - 1), 0.0)
+        objective = float(penalized @ self.trial**2 / 2 + self.setup.c_value * loss)
+        if objective > self.objective:
+            self.trial = (self.trial + self.best) / 2
+            return
+        slope = penalized * self.trial + self.setup.c_value * gradient
+        step = np.linalg.solve(np.diag(penalized + 1e-12) + self.setup.c_value * hessian, slope)
+        self.done |= slope @ step / 2 <= TOLERANCE * max(objective, 1.0)
+        self.best, self.objective, self.trial = self.trial, objective, self.trial - step
+
+
+def _loss_derivatives(blocks: Blocks, sets: TrainingSets, searches: Sequence[_NewtonSearch]) -> np.ndarray:
+    """One scan. For each search: the Hessian's rows, then the gradient, then a row that starts with the loss."""
+    scales = [(moments.mean, moments.divisor) for moments in sets.moments]
+    trials = [(search.setup.set_no, search.setup.k_neighbors, search.trial) for search in searches]
+
+    def add(key: int, block: np.ndarray, sums: np.ndarray) -> None:
+        block_k, block_set = divmod(key, len(scales))
+        mean, divisor = scales[block_set]
+        design, labels = np.column_stack([(block[:, :-1] - mean) / divisor, np.ones(len(block))]), block[:, -1]
+        for no, (set_no, k_neighbors, weights) in enumerate(trials):
+            if set_no == block_set and block_k in (REAL, k_neighbors):
+                log_odds = design @ weights
+                log_normalizer = np.logaddexp(0.0, log_odds)
+                probability = np.exp(log_odds - log_normalizer)
+                weighted = design * np.sqrt(probability * (1 - probability))[:, None]
+                sums[no, :-2] += weighted.T @ weighted
+                sums[no, -2] += (probability - labels) @ design
+                sums[no, -1, 0] += log_normalizer.sum() - labels @ log_odds
+
+    return blocks.sum(add, (len(searches), sets.width + 3, sets.width + 1))

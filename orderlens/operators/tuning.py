@@ -1,0 +1,139 @@
+"""Grid search by cross-validated recall. A missed problem order costs more than a false alarm, so recall decides.
+
+Scaling and oversampling are fitted anew on each fold's training rows, and recall is measured on real rows only.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import product
+from typing import Any
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlens.functions.draws import DEFAULT_SEED
+from orderlens.functions.numbers import dot
+from orderlens.functions.orders import LABEL
+from orderlens.operators.evaluation import DECISION_THRESHOLD
+from orderlens.operators.forest import UNLIMITED, Forests, ForestSetup, Size, fit_forests
+from orderlens.operators.logistic import LogisticModel, LogisticSetup, fit_logistic
+from orderlens.operators.oversampling import Oversampling, TrainingSets
+from orderlens.operators.sampling import N_FOLDS, with_folds
+from orderlens.sources.tables import small_table
+
+Grid = Mapping[str, Sequence[Any]]
+
+# The candidates are all combinations, in this order; of equally good ones the earliest wins.
+LOGISTIC_GRID: Grid = {"c_value": (0.01, 0.1, 1.0, 10.0), "k_neighbors": (3, 5, 7)}
+FOREST_GRID: Grid = {
+    "class_weight": ("none", "balanced"),
+    "max_depth": (UNLIMITED, 10, 20),
+    "n_trees": (100, 200),
+    "k_neighbors": (3, 5),
+}
+
+_PARAMETER_TYPES = {"c_value": "double", "class_weight": "string"}
+
+
+@dataclass(frozen=True)
+class Tuned:
+    """Every candidate's recall per fold, and the winner refitted on all training rows."""
+
+    candidates: list[dict[str, Any]]
+    fold_recalls: np.ndarray
+    model: LogisticModel | Forests
+
+    @property
+    def best_params(self) -> dict[str, Any]:
+        return self.candidates[_winner(self.fold_recalls)]
+
+    @property
+    def best_cv_recall(self) -> float:
+        return round(float(self.fold_recalls.mean(axis=1).max()), 4)
+
+    def results(self, spark: SparkSession) -> DataFrame:
+        """One row per candidate."""
+        best, means = _winner(self.fold_recalls), self.fold_recalls.mean(axis=1).tolist()
+        lines = [(*c.values(), self.fold_recalls[no].tolist(), means[no], no == best) for no, c in enumerate(self.candidates)]
+        return small_table(spark, lines, f"{self._columns}, fold_recalls array<double>, mean_recall double, is_best boolean")
+
+    def best(self, spark: SparkSession) -> DataFrame:
+        """One row: the winning parameters and their mean recall."""
+        line = (*self.best_params.values(), self.best_cv_recall)
+        return small_table(spark, [line], f"{self._columns}, best_cv_recall double")
+
+    @property
+    def _columns(self) -> str:
+        return ", ".join(f"{name} {_PARAMETER_TYPES.get(name, 'int')}" for name in self.candidates[0])
+
+
+def cross_validation_sets(training: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED) -> TrainingSets:
+    """Deal the training rows of a feature matrix into the class-balanced folds that all candidates share."""
+    sets = TrainingSets.by_fold(with_folds(training, n_folds, seed), n_folds)
+    sets.require_both_classes()
+    return sets
+
+
+def tune_logistic(sets: TrainingSets, grid: Grid = LOGISTIC_GRID, seed: int = DEFAULT_SEED, slack: float = 0.0) -> Tuned:
+    """Tune the linear classifier: standardize, then oversample, then fit."""
+    candidates, n_folds = _combinations(grid), len(sets.moments) - 1
+    training = Oversampling(sets, max(grid["k_neighbors"]), standardize=True, seed=seed, slack=slack)
+    trials = list(product(range(len(candidates)), range(n_folds)))
+    models = fit_logistic(training, [LogisticSetup(fold_no, **candidates[no]) for no, fold_no in trials])
+
+    lines = [(*trial, *model.on_original_scale()) for trial, model in zip(trials, models, strict=True)]
+    schema = "candidate_no int, fold_no int, weights array<double>, intercept double"
+    held_out = _positives(sets).join(F.broadcast(small_table(sets.matrix.sparkSession, lines, schema)), "fold_no")
+    recalls = _recalls(held_out, "candidate_no", "fold_no", f"{dot('features', 'weights', 'intercept')} > 0")
+    fold_recalls = np.reshape([recalls.get(trial, 0.0) for trial in trials], (-1, n_folds))
+
+    best = _winner(fold_recalls)
+    [model] = fit_logistic(training, [LogisticSetup(n_folds, **candidates[best])], start=models[best * n_folds])
+    return Tuned(candidates, fold_recalls, model)
+
+
+def tune_forest(sets: TrainingSets, grid: Grid = FOREST_GRID, seed: int = DEFAULT_SEED, slack: float = 0.0) -> Tuned:
+    """Tune the forest: oversample the unscaled features, then fit.
+
+    Candidates that differ only in depth or tree count are read off one forest, and so are those whose class weights
+    come out equal. The default grid thus needs 10 forests for its 120 trials.
+    """
+    candidates, n_folds = _combinations(grid), len(sets.moments) - 1
+    training = Oversampling(sets, max(grid["k_neighbors"]), standardize=False, seed=seed, slack=slack)
+
+    def trial(candidate: Mapping[str, Any], set_no: int) -> tuple[ForestSetup, Size]:
+        counts, weights = training.balanced_sizes(set_no), (1.0, 1.0)
+        if candidate["class_weight"] == "balanced" and counts.all():
+            weights = tuple((counts.mean() / counts).tolist())
+        return ForestSetup(set_no, candidate["k_neighbors"], weights), Size(candidate["max_depth"], candidate["n_trees"])
+
+    trials = [trial(candidate, fold_no) for candidate, fold_no in product(candidates, range(n_folds))]
+    setups, sizes = (sorted(set(part)) for part in zip(*trials, strict=True))
+    fits = small_table(sets.matrix.sparkSession, [(s.set_no, no) for no, s in enumerate(setups)], "fold_no int, fit_no int")
+    held_out = _positives(sets).join(F.broadcast(fits), "fold_no")
+    scores = fit_forests(training, setups, sizes, seed).probabilities(held_out, sizes)
+    scores = scores.selectExpr("fit_no", "posexplode(probabilities) AS (size_no, probability)")
+    recalls = _recalls(scores, "fit_no", "size_no", f"probability > {DECISION_THRESHOLD}D")
+    fold_recalls = np.reshape([recalls.get((setups.index(s), sizes.index(size)), 0.0) for s, size in trials], (-1, n_folds))
+
+    setup, size = trial(candidates[_winner(fold_recalls)], n_folds)
+    return Tuned(candidates, fold_recalls, fit_forests(training, [setup], [size], seed).stored())
+
+
+def _combinations(grid: Grid) -> list[dict[str, Any]]:
+    return [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
+
+
+def _positives(sets: TrainingSets) -> DataFrame:
+    """Recall looks at class 1 only, so the other held-out rows need no score."""
+    return sets.matrix.where(f"{LABEL} = 1")
+
+
+def _recalls(positives: DataFrame, first_key: str, second_key: str, is_found: str) -> dict[tuple[int, int], float]:
+    rows = positives.groupBy(first_key, second_key).agg(F.expr(f"count_if({is_found}) / count(*)")).collect()
+    return {(first, second): recall for first, second, recall in rows}
+
+
+def _winner(fold_recalls: np.ndarray) -> int:
+    return int(fold_recalls.mean(axis=1).argmax())

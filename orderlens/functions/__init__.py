@@ -1,5 +1 @@
-"""Column formulas.
-
-Formulas take and return Spark SQL text, for use in ``selectExpr`` and ``functions.expr``. Text composes without a
-JVM call per operator, which keeps plans with hundreds of fitted values quick to build.
-"""
+"""Column expressions: arithmetic, dates, repeatable random draws and the shop's own definitions."""

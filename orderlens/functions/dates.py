@@ -1,18 +1,23 @@
-"""Calendar formulas on local timestamps. None of them depends on the session's time zone."""
+"""Calendar expressions on local timestamps. None of them depends on the session's time zone."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from orderlens.functions.columns import ColumnOrName, column
 
 _ORDER_DATE_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
-def parse_timestamp(value: str) -> str:
+def parse_timestamp(text: ColumnOrName) -> Column:
     """Read a real ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``; any other text gives null, never an error."""
-    return f"IF({value} RLIKE r'{_ORDER_DATE_SHAPE}', try_cast({value} AS TIMESTAMP_NTZ), NULL)"
+    return F.when(column(text).rlike(_ORDER_DATE_SHAPE), column(text).try_cast("timestamp_ntz"))
 
 
-def is_weekend(timestamp: str) -> str:
+def is_weekend(timestamp: ColumnOrName) -> Column:
     """True on Saturday and Sunday."""
-    return f"weekday({timestamp}) >= 5"
+    return F.weekday(timestamp) >= 5
 
 
-def whole_days(start: str, end: str) -> str:
+def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Complete 24-hour periods between two timestamps."""
-    return f"CAST(extract(DAY FROM {end} - {start}) AS BIGINT)"
+    return F.extract(F.lit("DAY"), column(end) - column(start)).cast("bigint")

@@ -3,19 +3,22 @@
 A draw depends on the seed and the row alone, so retried tasks and differently partitioned inputs draw the same.
 """
 
-from orderlens.functions.sql import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from orderlens.functions.columns import ColumnOrName
 
 DEFAULT_SEED = 42
 
 
-def ticket(seed: int, purpose: str, *identity: str) -> str:
+def ticket(seed: int, purpose: str, *identity: ColumnOrName) -> Column:
     """A uniform 64-bit number. Draws for different purposes are independent.
 
     On a single whole-number identity the hash is a permutation, so distinct rows never share a ticket.
     """
-    return f"xxhash64({int(seed)}L, {text(purpose)}, {', '.join(identity)})"
+    return F.xxhash64(F.lit(seed), F.lit(purpose), *identity)
 
 
-def uniform(seed: int, purpose: str, *identity: str) -> str:
+def uniform(seed: int, purpose: str, *identity: ColumnOrName) -> Column:
     """A uniform double from 0 to below 1."""
-    return f"(shiftrightunsigned({ticket(seed, purpose, *identity)}, 11) / {2**53}D)"
+    return F.shiftrightunsigned(ticket(seed, purpose, *identity), 11) / 2.0**53

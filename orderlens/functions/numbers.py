@@ -1,60 +1,60 @@
 """Arithmetic that treats missing values alike everywhere and never fails on a zero divisor."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from orderlens.functions.sql import double, quoted
+from orderlens.functions.columns import ColumnOrName, column, quoted
 
 
-def number(column: str) -> str:
+def number(name: str) -> Column:
     """The named column as a double, with NaN read as null."""
-    return f"nanvl(CAST({quoted(column)} AS DOUBLE), NULL)"
+    return F.expr(f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)")
 
 
-def present_value(field: StructField) -> str:
+def present_value(field: StructField) -> Column:
     """A column of any type with its missing values as null: NaN is missing, empty text is not."""
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        return f"IF(isnan({quoted(field.name)}), NULL, {quoted(field.name)})"
-    return quoted(field.name)
+    return number(field.name) if isinstance(field.dataType, (DoubleType, FloatType)) else column(field.name)
 
 
-def flag(condition: str) -> str:
+def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or unknown."""
-    return f"IF({condition}, 1, 0)"
+    return F.when(condition, 1).otherwise(0)
 
 
-def round_half_even(value: str, digits: int | None) -> str:
-    """Scale, take the nearest whole number (ties to even) and scale back. ``None`` keeps all digits."""
-    return value if digits is None else f"(rint(({value}) * 1e{digits}) / 1e{digits})"
+def round_half_even(value: ColumnOrName, digits: int | None) -> Column:
+    """Scale, take the nearest whole number (ties to even) and scale back, as NumPy does. ``None`` keeps all digits."""
+    return column(value) if digits is None else F.rint(column(value) * 10.0**digits) / 10.0**digits
 
 
-def ratio(dividend: str, divisor: str, digits: int | None = None) -> str:
+def ratio(dividend: ColumnOrName, divisor: ColumnOrName, digits: int | None = None) -> Column:
     """The quotient as a double; null for a zero divisor."""
-    return round_half_even(f"try_divide(CAST({dividend} AS DOUBLE), {divisor})", digits)
+    return round_half_even(F.try_divide(dividend, divisor), digits)
 
 
-def share(part: str, whole: str, digits: int | None = None) -> str:
+def share(part: ColumnOrName, whole: ColumnOrName, digits: int | None = None) -> Column:
     """The quotient of two counts. Scaling comes before dividing, so an exact tie is seen as one."""
     if digits is None:
-        return ratio(part, whole)
-    return f"(rint(try_divide(({part}) * 1e{digits}, {whole})) / 1e{digits})"
+        return F.try_divide(part, whole)
+    return F.rint(F.try_divide(column(part) * 10.0**digits, whole)) / 10.0**digits
 
 
-def percent(part: str, whole: str, digits: int | None = None) -> str:
+def percent(part: ColumnOrName, whole: ColumnOrName, digits: int | None = None) -> Column:
     """One count as a percentage of another; null if the whole is zero."""
-    return share(f"100D * ({part})", whole, digits)
+    return share(column(part) * 100.0, whole, digits)
 
 
-def clip(value: str, lower: float, upper: float) -> str:
+def clip(value: Column, lower: float, upper: float) -> Column:
     """Move a value outside the bounds to the nearer one; null stays null."""
-    low, high = double(lower), double(upper)
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
 
 
-def squared_distance(left: str, right: str, dimensions: int) -> str:
+def squared_distance(left: Column, right: Column, dimensions: int) -> Column:
     """Squared Euclidean distance between two short arrays."""
-    return "(" + " + ".join(f"pow({left}[{axis}] - {right}[{axis}], 2)" for axis in range(dimensions)) + ")"
+    offsets = [left[axis] - right[axis] for axis in range(dimensions)]
+    return sum(offset * offset for offset in offsets)
 
 
-def dot(left: str, right: str, start: str = "0D") -> str:
-    """``start`` plus the inner product of two arrays, summed in array order."""
-    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), {start}, (total, term) -> total + term)"
+def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The inner product of two arrays of doubles."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

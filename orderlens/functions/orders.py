@@ -1,14 +1,19 @@
-"""The shop's vocabulary and the formulas that need a single order only."""
+"""The shop's vocabulary, and the expressions that need a single order only."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from orderlens.functions.dates import is_weekend
 from orderlens.functions.numbers import flag, ratio
-from orderlens.functions.sql import text
 
 AMOUNTS = ("quantity", "unit_price", "items_in_cart", "total_price")
 CORRELATED_COLUMNS = (*AMOUNTS, "cart_fill_ratio", "customer_order_count")
 SCALED_COLUMNS = (*CORRELATED_COLUMNS, "order_month", "order_day_of_week")
+CHECKOUT_FEATURES = ("order_month", "order_day_of_week", "is_weekend_order", "coupon_used", "cart_fill_ratio")
 ORDER_FLAGS = ("is_weekend_order", "coupon_used", "is_repeat_customer")
-OUTLIER_FLAGS = tuple(f"{column}_was_outlier" for column in AMOUNTS)
+OUTLIER_FLAGS = tuple(f"{name}_was_outlier" for name in AMOUNTS)
 CATEGORIES = ("product", "payment_method", "order_status", "referral_source")
 ENCODED_COLUMNS = (*CATEGORIES, "coupon_code")
 
@@ -16,20 +21,30 @@ LABEL = "is_fraud"
 # Order outcomes that stand in for fraud, and the code that stands for an order without a coupon.
 PROBLEM_STATUSES = ("Returned", "Cancelled")
 NO_COUPON = "NoCoupon"
+RATIO_DIGITS = 3
 
 
-def problem_label(statuses: tuple[str, ...] = PROBLEM_STATUSES) -> str:
+def problem_label(statuses: Sequence[str] = PROBLEM_STATUSES) -> Column:
     """1 for an order whose status is exactly one of ``statuses``, else 0."""
-    return flag(f"order_status IN ({', '.join(map(text, statuses))})")
+    return flag(F.col("order_status").isin(*statuses))
+
+
+def coupon_used() -> Column:
+    """1 for an order with any coupon code, even an empty one. Take it before the gaps are named."""
+    return flag(F.isnotnull("coupon_code"))
+
 
+def coupon_or_none() -> Column:
+    """The coupon code, with a gap named for what it means."""
+    return F.coalesce("coupon_code", F.lit(NO_COUPON))
 
-COUPON_USED = flag("coupon_code IS NOT NULL")
-COUPON_OR_NONE = f"coalesce(coupon_code, {text(NO_COUPON)})"
 
-CHECKOUT_FEATURES = {
-    "order_month": "month(order_date)",
-    "order_day_of_week": "weekday(order_date)",
-    "is_weekend_order": flag(is_weekend("order_date")),
-    "coupon_used": COUPON_USED,
-    "cart_fill_ratio": ratio("quantity", "items_in_cart", 3),
-}
+def checkout_features() -> dict[str, Column]:
+    """The ``CHECKOUT_FEATURES``. The week starts with Monday as day 0."""
+    return {
+        "order_month": F.month("order_date"),
+        "order_day_of_week": F.weekday("order_date"),
+        "is_weekend_order": flag(is_weekend("order_date")),
+        "coupon_used": coupon_used(),
+        "cart_fill_ratio": ratio("quantity", "items_in_cart", RATIO_DIGITS),
+    }

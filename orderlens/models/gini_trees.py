@@ -1,0 +1,194 @@
+"""The step that runs inside a forest task: grow Gini trees on one cell's rows, a whole level at a time.
+
+A sample's weight and its weight in class 1 are the real and imaginary part of one number, so that one running sum
+serves both.
+"""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+from orderlens.operators.cells import LEAF, SplitTree, midpoint
+
+# ``estimate`` is the share of class 1 among a node's samples.
+NODE = np.dtype([("axis", "<i4"), ("cut", "<f4"), ("child", "<i4"), ("depth", "<i4"), ("estimate", "<f4")])
+_FEATURE_ORDERS = 256
+
+
+class Growth(NamedTuple):
+    """Where trees start, when a node stays a leaf, and the least share of a node's weight that a child must get."""
+
+    root_depth: int = 0
+    max_depth: float = math.inf
+    leaf_weight: float = 0.0
+    min_side_share: float = 0.0
+
+
+class RankedPoints:
+    """Points with each value replaced by its place among the distinct values of its column."""
+
+    def __init__(self, points: np.ndarray):
+        self.n_rows, self.width = points.shape
+        levels, ranks = zip(*(np.unique(values, return_inverse=True) for values in points.T.copy()), strict=True)
+        self.ranks = np.column_stack(ranks).astype(np.min_scalar_type(self.n_rows)).ravel()
+        self._levels, self._first_level = np.concatenate(levels), np.cumsum([0, *map(len, levels)])
+
+    def value(self, feature: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        return self._levels[self._first_level[feature] + rank]
+
+
+class _Samples(NamedTuple):
+    """Each sample's node, as a place among the open ones, the offset of its row in the ranks, and its weight."""
+
+    place: np.ndarray
+    offset: np.ndarray
+    weight: np.ndarray
+
+
+class _Splits(NamedTuple):
+    """The best cut of each node that has one: it lies between two ranks, with ``upper_weight`` above it."""
+
+    place: np.ndarray
+    feature: np.ndarray
+    rank_below: np.ndarray
+    rank_above: np.ndarray
+    upper_weight: np.ndarray
+    decrease: np.ndarray
+
+
+def pruned(nodes: np.ndarray, max_depth: float = math.inf) -> SplitTree:
+    """The trees with every node at ``max_depth`` turned into a leaf."""
+    axis = np.where(nodes["depth"] < max_depth, nodes["axis"], LEAF)
+    return SplitTree(axis.astype(np.int64), nodes["cut"].copy(), nodes["child"].astype(np.int64))
+
+
+def grow(
+    points: RankedPoints, weights: np.ndarray, rng: np.random.Generator, growth: Growth
+) -> tuple[np.ndarray, np.ndarray]:
+    """Grow one tree per entry of ``weights``, which gives every row's weight in class 0 and in class 1.
+
+    A node tries the square root of the number of features, and further ones only while none of them can split it.
+    Returns the nodes, roots first, and each tree's impurity decrease by feature.
+    """
+    n_trees, width, n_tried = len(weights), points.width, math.isqrt(points.width)
+    by_tree = weights[..., 0] + weights[..., 1] * (1 + 1j)
+    tree_no, row = np.nonzero(by_tree.real)
+    samples = _Samples(tree_no, row * width, by_tree[tree_no, row])
+    # Sums pick up noise, so less than half the lightest sample counts as nothing.
+    nothing = weights[weights > 0].min() / 2
+
+    nodes, n_nodes = np.zeros(2 * len(row) + n_trees, NODE), n_trees
+    nodes["axis"], nodes["depth"] = LEAF, growth.root_depth
+    owner, n_rejected, feature_order = np.zeros((3, len(nodes)), np.int64)
+    owner[:n_trees] = np.arange(n_trees)
+    orders = rng.permuted(np.tile(np.arange(width), (_FEATURE_ORDERS, 1)), axis=1)
+    decrease = np.zeros((n_trees, width))
+
+    frontier, sums = np.arange(n_trees), by_tree.sum(axis=1)
+    while True:
+        nodes["estimate"][frontier] = (sums.imag / sums.real).clip(0, 1)
+        is_open = (sums.imag > nothing) & (sums.real - sums.imag > nothing) & (sums.real > growth.leaf_weight)
+        is_open &= (nodes["depth"][frontier] < growth.max_depth) & (n_rejected[frontier] < width)
+        if not is_open.any():
+            return nodes[:n_nodes], decrease
+        frontier, sums, samples = frontier[is_open], sums[is_open], _in_open_nodes(samples, is_open)
+
+        # A node walks through one of the random feature orders, from a random start.
+        is_new = n_rejected[frontier] == 0
+        feature_order[frontier[is_new]] = rng.integers(orders.size, size=is_new.sum())
+        order_no, start = np.divmod(feature_order[frontier], width)
+        tried = orders[order_no, (start + n_rejected[frontier] + np.arange(n_tried)[:, None]) % width]
+        n_rejected[frontier] += n_tried
+        splits = _best_splits(points, samples, tried, sums, np.maximum(sums.real * growth.min_side_share, nothing))
+
+        parents, children = frontier[splits.place], np.arange(n_nodes, n_nodes + 2 * len(splits.place))
+        n_nodes += len(children)
+        sides = (points.value(splits.feature, rank) for rank in (splits.rank_below, splits.rank_above))
+        nodes["axis"][parents], nodes["cut"][parents] = splits.feature, midpoint(*sides)
+        nodes["child"][parents] = children[::2]
+        nodes["depth"][children], owner[children] = (nodes["depth"][parents] + 1).repeat(2), owner[parents].repeat(2)
+        np.add.at(decrease, (owner[parents], splits.feature), splits.decrease)
+        frontier, sums, samples = _move_down(points, frontier, sums, samples, splits, children)
+
+
+def _in_open_nodes(samples: _Samples, is_open: np.ndarray) -> _Samples:
+    if is_open.all():
+        return samples
+    kept = np.flatnonzero(is_open.take(samples.place))
+    place, offset, weight = (part.take(kept) for part in samples)
+    return _Samples((np.cumsum(is_open) - 1).take(place), offset, weight)
+
+
+def _move_down(
+    points: RankedPoints, frontier: np.ndarray, sums: np.ndarray, samples: _Samples, splits: _Splits, children: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, _Samples]:
+    """Replace each node that split by its two children. The others stay, to try further features."""
+    n_successors, feature, rank_above = (np.full(len(frontier), default) for default in (1, 0, points.n_rows))
+    n_successors[splits.place], feature[splits.place], rank_above[splits.place] = 2, splits.feature, splits.rank_above
+    successor = np.cumsum(n_successors) - n_successors
+    lower = successor[splits.place]
+
+    frontier, sums = frontier.repeat(n_successors), sums.repeat(n_successors)
+    frontier[lower], frontier[lower + 1] = children[::2], children[1::2]
+    sums[lower], sums[lower + 1] = sums[lower] - splits.upper_weight, splits.upper_weight
+    goes_up = points.ranks.take(samples.offset + feature.take(samples.place)) >= rank_above.take(samples.place)
+    return frontier, sums, samples._replace(place=successor.take(samples.place) + goes_up)
+
+
+def _best_splits(
+    points: RankedPoints, samples: _Samples, tried: np.ndarray, sums: np.ndarray, least_side: np.ndarray
+) -> _Splits:
+    """Price every cut of every node on the features it tries, by one sort and one running sum.
+
+    A sort key packs the node, the tried feature, the rank (descending) and the sample. Samples at a column's lowest
+    value, which for an indicator is most of them, stay out of it: they lie below every cut.
+    """
+    sample_bits, rank_bits, try_bits = (int(n).bit_length() for n in (len(samples.place), points.n_rows, len(tried)))
+    top_rank = (1 << rank_bits) - 1
+    stems = samples.place << (try_bits + rank_bits + sample_bits) | np.arange(len(samples.place))
+    keys = []
+    for try_no, features in enumerate(tried):
+        ranks = points.ranks.take(features.take(samples.place) + samples.offset)
+        raised = np.flatnonzero(ranks > 0)
+        level = np.int64(try_no << rank_bits | top_rank) - ranks.take(raised)
+        keys.append(level << sample_bits | stems.take(raised))
+    keys = np.concatenate(keys)
+    keys.sort()
+
+    # There is one cut below each distinct value. A run is the cuts of one node on one feature.
+    level = keys >> sample_bits
+    last_samples = _run_ends(level)
+    level = level.take(last_samples)
+    run = level >> rank_bits
+    place, run_ends = run >> try_bits, _run_ends(run)
+    upper = samples.weight.take(keys & (1 << sample_bits) - 1).cumsum().take(last_samples)
+    upper -= np.append(0, upper[run_ends])[:-1].repeat(np.diff(run_ends, prepend=-1))
+
+    whole = sums.take(place)
+    lower = whole.real - upper.real
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = (upper.imag * whole.real - upper.real * whole.imag) ** 2 / (upper.real * lower)
+    gain[np.minimum(upper.real, lower) < least_side.take(place)] = -1.0
+
+    node_ends = _run_ends(place)
+    n_cuts = np.diff(node_ends, prepend=-1)
+    best = np.flatnonzero(gain == np.maximum.reduceat(gain, node_ends - n_cuts + 1).clip(0).repeat(n_cuts))
+    best = best[_run_ends(place[best])]
+    following = np.minimum(best + 1, len(run) - 1)
+    has_value_below = (following > best) & (run[following] == run[best])
+    return _Splits(
+        place=place[best],
+        feature=tried[run[best] & (1 << try_bits) - 1, place[best]],
+        rank_below=np.where(has_value_below, top_rank - (level[following] & top_rank), 0),
+        rank_above=top_rank - (level[best] & top_rank),
+        upper_weight=upper[best],
+        decrease=2 * gain[best] / whole.real[best],
+    )
+
+
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values ends."""
+    is_end = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_end[:-1])
+    return np.flatnonzero(is_end)

@@ -1 +1 @@
-"""Transformations and fits on DataFrames. They know nothing of paths, so they serve any table with the columns."""
+"""DataFrame operators. They take and return tables, know no paths, and keep fitting apart from applying."""

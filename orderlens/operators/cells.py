@@ -1,13 +1,10 @@
 """Trees of axis-parallel cuts that divide a vector space into cells, so that near points land in the same task."""
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from orderlens.operators.vectors import squared_norms
-
 LEAF = -1
 _POINTS_PER_CUT = 512
 
@@ -19,26 +16,26 @@ class SplitTree(NamedTuple):
     cut: np.ndarray
     child: np.ndarray
 
-    def descend(self, points: np.ndarray, nodes: np.ndarray, max_steps: float = math.inf) -> np.ndarray:
-        """Walk each point down from its entry in ``nodes``, whose last dimension runs over the points."""
-        reached = nodes.astype(np.int64).ravel()
-        moving = np.flatnonzero(self.axis[reached] != LEAF)
-        while moving.size and max_steps > 0:
-            at = reached[moving]
-            at = self.child[at] + (points[moving % len(points), self.axis[at]] > self.cut[at])
-            reached[moving] = at
-            moving = moving[self.axis[at] != LEAF]
-            max_steps -= 1
-        return reached.reshape(nodes.shape)
+    def descend(self, points: np.ndarray, nodes: np.ndarray | int = 0) -> np.ndarray:
+        """Walk each point down to a leaf from its entry in ``nodes``, whose last dimension runs over the points."""
+        nodes, offsets = np.broadcast_arrays(nodes, np.arange(len(points)) * points.shape[1])
+        leaves, values = nodes.astype(np.int64).ravel(), points.ravel()
+        walkers, at, offsets = np.arange(leaves.size), leaves, offsets.ravel()
+        while walkers.size:
+            axis = self.axis[at]
+            inner = np.flatnonzero(axis != LEAF)
+            walkers, at, offsets = walkers[inner], at[inner], offsets[inner]
+            leaves[walkers] = at = self.child[at] + (values[offsets + axis[inner]] > self.cut[at])
+        return leaves.reshape(nodes.shape)
 
 
 def split_space(points: np.ndarray, roots: Sequence[np.ndarray], leaf_size: int) -> SplitTree:
     """Grow one tree per list of row positions, until no leaf that can be cut holds over ``leaf_size`` points."""
     members, nodes = list(roots), []
-    while len(nodes) < len(members):
-        rows, members[len(nodes)] = members[len(nodes)], None
-        axis, cut = _best_cut(points[rows[:: 1 + len(rows) // _POINTS_PER_CUT]]) if len(rows) > leaf_size else (LEAF, 0)
-        nodes.append((axis, float(cut), len(members)))
+    for rows in members:
+        evenly_spaced = rows[:: 1 + len(rows) // _POINTS_PER_CUT]
+        axis, cut = _best_cut(points[evenly_spaced]) if len(rows) > leaf_size else (LEAF, 0.0)
+        nodes.append((axis, cut, len(members)))
         if axis != LEAF:
             above = points[rows, axis] > cut
             members += [rows[~above], rows[above]]
@@ -67,9 +64,9 @@ def midpoint(low: np.ndarray, high: np.ndarray) -> np.ndarray:
 class Boxes:
     """A tree with the bounding box of the points under each node."""
 
-    def __init__(self, tree: SplitTree, leaf_boxes: Mapping[int, tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, tree: SplitTree, leaf_boxes: Mapping[int, tuple[np.ndarray, np.ndarray]], width: int):
         self.tree = tree
-        self.low, self.high = np.zeros((2, len(tree.axis), len(next(iter(leaf_boxes.values()))[0])))
+        self.low, self.high = np.zeros((2, len(tree.axis), width))
         for node in reversed(range(len(tree.axis))):
             if tree.axis[node] == LEAF:
                 self.low[node], self.high[node] = leaf_boxes[node]
@@ -77,13 +74,19 @@ class Boxes:
                 children = slice(tree.child[node], tree.child[node] + 2)
                 self.low[node], self.high[node] = self.low[children].min(axis=0), self.high[children].max(axis=0)
 
-    def within_reach(self, root: int, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the positions of the points whose squared distance to its box is at most their ``reach``."""
-        pending = [(root, np.arange(len(points)))]
+    def within_reach(
+        self, root: int, points: np.ndarray, reach: np.ndarray, divisor: np.ndarray | float = 1.0
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the positions of the points whose squared distance to its box is at most their ``reach``.
+
+        Distances are measured after dividing each axis by its ``divisor``.
+        """
+        pending, weights = [(root, np.arange(len(points)))], np.ones(points.shape[1]) / divisor**2
         while pending:
             node, rows = pending.pop()
-            candidates = points[rows]
-            rows = rows[squared_norms(candidates - candidates.clip(self.low[node], self.high[node])) <= reach[rows]]
+            outside = points[rows]
+            outside -= np.minimum(np.maximum(outside, self.low[node]), self.high[node])
+            rows = rows[np.square(outside, out=outside) @ weights <= reach[rows]]
             if rows.size and self.tree.axis[node] == LEAF:
                 yield node, rows
             elif rows.size:

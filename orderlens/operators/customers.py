@@ -7,12 +7,11 @@ than any other customer. Distinct counts and favorites come from counts per valu
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import aliased, stack
 from orderlens.functions.dates import whole_days
-from orderlens.functions.numbers import flag
-from orderlens.functions.sql import named, stack, text, text_array, with_formulas
 from orderlens.operators.encoding import Vocabulary
 from orderlens.operators.features import FeatureLayout
 from orderlens.operators.ranking import first_per_group
@@ -40,14 +39,13 @@ MEASURES = {
     "unique_payment_methods": "count(DISTINCT payment_method)",
     "avg_order_month": "avg(order_month)",
     "avg_order_day_of_week": "avg(order_day_of_week)",
+}
+HISTORY = {
     "first_order_date": "min(order_date)",
     "last_order_date": "max(order_date)",
-    "tenure_days": whole_days("min(order_date)", "max(order_date)"),
-    "is_repeat_customer": flag("count(*) > 1"),
+    "is_repeat_customer": "CAST(count(*) > 1 AS INT)",
 }
-NUMERIC_FEATURES = tuple(
-    "recency_days" if name == "last_order_date" else name for name in MEASURES if name != "first_order_date"
-)
+NUMERIC_FEATURES = (*MEASURES, "recency_days", "tenure_days", "is_repeat_customer")
 FAVORITES = {"top_product": "product", "top_payment": "payment_method", "top_referral": "referral_source"}
 _VARIETY = {"unique_products": "product", "unique_payment_methods": "payment_method"}
 
@@ -66,17 +64,24 @@ PROFILE_FEATURES = (
 )
 
 
-def measure_customers(orders: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The named ``MEASURES`` per ``customer_id``. Orders without a customer form one more group."""
-    return orders.groupBy("customer_id").agg(*named({name: MEASURES[name] for name in measures}))
+def measure_customers(orders: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named ``MEASURES`` and ``HISTORY`` per ``customer_id``. Orders without a customer form one more group."""
+    aggregates = MEASURES | HISTORY
+    return orders.groupBy("customer_id").agg(*aliased({name: aggregates[name] for name in names}))
 
 
-def with_recency(measured: DataFrame) -> DataFrame:
-    """Add the days from ``last_order_date`` to the day after the shop's latest order, and drop the null customer."""
+def with_recency_and_tenure(measured: DataFrame) -> DataFrame:
+    """Add the whole days since a customer's last order, and between their first and last; drop the null customer.
+
+    Recency counts up to the day after the shop's latest order, whoever placed it.
+    """
+    # Fetched as text, since a Python datetime would come back with a time zone.
     latest = measured.selectExpr("CAST(max(last_order_date) AS STRING)").first()[0]
-    shop_latest = f"CAST({text(latest) if latest else 'NULL'} AS TIMESTAMP_NTZ)"
-    known = measured.where("customer_id IS NOT NULL")
-    return with_formulas(known, {"recency_days": f"{whole_days('last_order_date', shop_latest)} + 1"})
+    days = {
+        "recency_days": whole_days("last_order_date", F.lit(latest).cast("timestamp_ntz")) + 1,
+        "tenure_days": whole_days("first_order_date", "last_order_date"),
+    }
+    return measured.where("customer_id IS NOT NULL").withColumns(days)
 
 
 def favorites(orders: DataFrame, top_n: int = TOP_FAVORITES) -> DataFrame:
@@ -84,29 +89,36 @@ def favorites(orders: DataFrame, top_n: int = TOP_FAVORITES) -> DataFrame:
     choices = materialize(_choices(orders))
     kept = _kept_favorites(choices, top_n)
     cells = [
-        (text(column), f"{column}.value", f"{column}.n_orders", _fold_rare(column, kept.values[name]))
-        for name, column in FAVORITES.items()
+        (category, F.col(f"{category}.value"), F.col(f"{category}.n_orders"), _fold_rare(category, kept.values[name]))
+        for name, category in FAVORITES.items()
     ]
-    return choices.selectExpr("customer_id", stack(cells, "column_name, preferred_value, n_orders, kept_value"))
+    return choices.select("customer_id", stack(cells, "column_name, preferred_value, n_orders, kept_value"))
 
 
 @dataclass(frozen=True)
 class Customers:
-    """The customer table, and the vocabulary of its three favorite columns."""
+    """One stored row per customer, with their profile and first order date, and the vocabulary of the favorites."""
 
     table: DataFrame
     vocabulary: Vocabulary
 
     @classmethod
     def from_orders(cls, orders: DataFrame, top_n: int = TOP_FAVORITES) -> "Customers":
-        measured = measure_customers(orders, [name for name in MEASURES if name not in _VARIETY])
+        measured = measure_customers(orders, [name for name in MEASURES | HISTORY if name not in _VARIETY])
+        # Both sides leave their aggregation partitioned by customer, so merging them takes no further shuffle.
         combined = materialize(measured.join(_choices(orders).hint("merge"), "customer_id", "left"))
         known, kept = concurrently(
-            orders.sparkSession, lambda: with_recency(combined), lambda: _kept_favorites(combined, top_n)
+            orders.sparkSession, lambda: with_recency_and_tenure(combined), lambda: _kept_favorites(combined, top_n)
         )
-        derived = {name: f"{column}.n_distinct" for name, column in _VARIETY.items()}
-        derived |= {name: _fold_rare(column, kept.values[name]) for name, column in FAVORITES.items()}
-        return cls(with_formulas(known, derived).select("customer_id", *NUMERIC_FEATURES, *FAVORITES), kept)
+        derived = {name: F.col(f"{category}.n_distinct") for name, category in _VARIETY.items()}
+        derived |= {name: _fold_rare(category, kept.values[name]) for name, category in FAVORITES.items()}
+        table = known.withColumns(derived).selectExpr("customer_id", *NUMERIC_FEATURES, *FAVORITES, "first_order_date")
+        return cls(table, kept)
+
+    @property
+    def profiles(self) -> DataFrame:
+        """The id, the numeric features and the three favorites."""
+        return self.table.drop("first_order_date")
 
     def layout(self, leave_out: Sequence[str] = FREQUENCY_FEATURES) -> FeatureLayout:
         """The features that clustering works on."""
@@ -115,31 +127,34 @@ class Customers:
 
 def _choices(orders: DataFrame) -> DataFrame:
     """Per customer and category column, a struct: the commonest ``value``, its ``n_orders``, and ``n_distinct``."""
-    columns = list(FAVORITES.values())
     known = orders.where("customer_id IS NOT NULL")
-    cells = known.selectExpr("customer_id", stack(list(enumerate(columns)), "column_no, value"))
+    cells = known.select("customer_id", F.posexplode(F.array(*FAVORITES.values())).alias("column_no", "value"))
     structs = {}
-    for no, column in enumerate(columns):
-        only = f"FILTER (WHERE column_no = {no} AND value IS NOT NULL)"
-        structs[column] = f"""struct((min(struct(-count, value)) {only}).value AS value,
-                                     coalesce(max(count) {only}, 0) AS n_orders, count(*) {only} AS n_distinct)"""
-    return cells.groupBy(*cells.columns).count().groupBy("customer_id").agg(*named(structs))
+    for no, category in enumerate(FAVORITES.values()):
+        counts = (F.col("column_no") == no) & F.isnotnull("value")
+        fields = {
+            "value": F.min(F.when(counts, F.expr("struct(-count, value)")))["value"],
+            "n_orders": F.max(F.when(counts, F.col("count")).otherwise(0)),
+            "n_distinct": F.count_if(counts),
+        }
+        structs[category] = F.struct(*aliased(fields))
+    return cells.groupBy(*cells.columns).count().groupBy("customer_id").agg(*aliased(structs))
 
 
 def _kept_favorites(choices: DataFrame, top_n: int) -> Vocabulary:
     """The values that most customers prefer, plus ``OTHER`` if some customer prefers another or none."""
-    cells = [(text(name), f"{column}.value") for name, column in FAVORITES.items()]
-    known = choices.where("customer_id IS NOT NULL")
-    fans = known.selectExpr(stack(cells, "name, value")).groupBy("name", "value").count()
-    leaders = first_per_group(fans, ["name"], "value IS NULL, count DESC, value", top_n + 1).collect()
+    cells = [(name, F.col(f"{category}.value")) for name, category in FAVORITES.items()]
+    fans = choices.where("customer_id IS NOT NULL").select(stack(cells, "name, value")).groupBy("name", "value").count()
+    leaders = first_per_group(fans, ["name"], [F.isnull("value"), F.desc("count"), "value"], top_n + 1).collect()
     kept = {}
     for name in FAVORITES:
         found = [row for row in leaders if row["name"] == name]
-        ranked = sorted((-row["count"], row.value) for row in found if row.value is not None)
+        ranked = sorted((-row["count"], row["value"]) for row in found if row["value"] is not None)
         popular = {value for _, value in ranked[:top_n]}
         kept[name] = sorted(popular | {OTHER} if len(found) > len(popular) else popular)
     return Vocabulary(kept)
 
 
-def _fold_rare(column: str, kept: Sequence[str]) -> str:
-    return f"IF(array_contains({text_array(kept)}, {column}.value), {column}.value, {text(OTHER)})"
+def _fold_rare(category: str, kept: Sequence[str]) -> Column:
+    favorite = F.col(f"{category}.value")
+    return F.when(favorite.isin(list(kept)), favorite).otherwise(OTHER)

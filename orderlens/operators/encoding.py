@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from orderlens.functions.columns import column, quoted, strings
 from orderlens.functions.numbers import flag
-from orderlens.functions.sql import double_array, quoted, stack, text, text_array, with_formulas
 
 MAX_INDICATORS = 10_000
 
@@ -22,41 +23,43 @@ class Vocabulary:
         """Learn every non-null value. More than a table can have columns for is an error; none is ever left out."""
         if not columns:
             return cls({})
-        cells = df.selectExpr(stack([(text(column), quoted(column)) for column in columns], "column_name, value"))
-        found = cells.where("value IS NOT NULL").distinct().orderBy("value").limit(max_indicators + 1).collect()
+        cells = df.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL")
+        found = cells.distinct().orderBy("value").limit(max_indicators + 1).collect()
         if len(found) > max_indicators:
             raise ValueError(f"{list(columns)} hold over {max_indicators} distinct values; is one an identifier?")
-        return cls({column: [value for name, value in found if name == column] for column in columns})
+        return cls({name: [value for owner, value in found if owner == name] for name in columns})
 
     @property
     def names(self) -> list[str]:
         """All indicators in layout order, named like ``product_Kettle``."""
-        return [f"{column}_{value}" for column, values in self.values.items() for value in values]
-
-    def set_names(self) -> str:
-        """Formula for the names of the indicators that are 1 on a row."""
-        names = (f"IF({self._place(c)} > 0, {text(c + '_')} || {quoted(c)}, NULL)" for c in self.values)
-        return f"array_compact(array({', '.join(names)}))"
-
-    def set_positions(self) -> str:
-        """Formula for the layout positions, from 0, of the indicators that are 1 on a row."""
-        positions, offset = [], 0
-        for column, values in self.values.items():
-            positions.append(f"nullif({self._place(column)}, 0) - 1 + {offset}")
-            offset += len(values)
-        return f"array_compact(array({', '.join(positions)}))"
-
-    def count_unseen(self) -> str:
-        """Formula for the number of a row's non-null values that the fit never saw."""
-        return " + ".join(flag(f"{quoted(column)} IS NOT NULL AND {self._place(column)} = 0") for column in self.values)
-
-    def indicator_arrays(self) -> list[str]:
-        """One formula per column for its indicators as an array of doubles."""
-        arrays = []
-        for column, values in self.values.items():
-            # A window slid over a strip with a single 1 keeps the formula short however many values there are.
-            strip = double_array([0] * len(values) + [1] + [0] * len(values))
-            arrays.append(f"slice({strip}, {len(values) + 2} - CAST({self._place(column)} AS INT), {len(values)})")
+        return [f"{name}_{value}" for name, values in self.values.items() for value in values]
+
+    def set_names(self) -> Column:
+        """The names of the indicators that are 1 on a row."""
+        names = strings(self.names)
+        return F.array_compact(F.array(*(F.get(names, position.cast("int")) for position in self._positions())))
+
+    def set_positions(self) -> Column:
+        """The layout positions, from 0, of the indicators that are 1 on a row."""
+        return F.array_compact(F.array(*self._positions()))
+
+    def count_unseen(self) -> Column:
+        """The number of a row's non-null values that the fit never saw."""
+        return sum(flag(column(name).isNotNull() & (self._place(name) == 0)) for name in self.values)
+
+    def weighted_sum(self, weights: Sequence[float]) -> Column:
+        """The sum of the weights, one per indicator, of those that are 1 on a row."""
+        table = F.lit(list(weights)).cast("array<double>")
+        terms = (F.coalesce(F.get(table, position.cast("int")), F.lit(0.0)) for position in self._positions())
+        return sum(terms, F.lit(0.0))
+
+    def indicator_arrays(self) -> list[Column]:
+        """Each column's indicators as an array of doubles, by an expression that stays short for any vocabulary."""
+        zero, one, arrays = F.lit(0.0), F.lit(1.0), []
+        for name, values in self.values.items():
+            place = self._place(name).cast("int")
+            with_one = F.array_insert(F.array_repeat(zero, len(values) - 1), place, one)
+            arrays.append(F.when(place > 0, with_one).otherwise(F.array_repeat(zero, len(values))))
         return arrays
 
     def encode(self, df: DataFrame) -> DataFrame:
@@ -65,19 +68,26 @@ class Vocabulary:
         Spark ignores case in column names, so a name that is already taken in that sense gets a suffix:
         ``product_Kettle`` is followed by ``product_kettle__2``.
         """
-        kept = [column for column in df.columns if column not in self.values]
-        places = {f"_place_{no}": self._place(column) for no, column in enumerate(self.values)}
+        kept = [name for name in df.columns if name not in self.values]
+        placed = df.withColumns({name: self._place(name) for name in self.values})
         indicators = [
-            f"CAST({place} = {value_no + 1} AS INT)"
-            for place, values in zip(places, self.values.values(), strict=True)
-            for value_no in range(len(values))
+            f"CAST({quoted(name)} = {place} AS INT)"
+            for name, values in self.values.items()
+            for place in range(1, len(values) + 1)
         ]
-        encoded = with_formulas(df, places).selectExpr(*map(quoted, kept), *indicators)
-        return encoded.toDF(*_distinct_ignoring_case([*kept, *self.names]))
+        return placed.selectExpr(*map(quoted, kept), *indicators).toDF(*_distinct_ignoring_case([*kept, *self.names]))
 
-    def _place(self, column: str) -> str:
+    def _place(self, name: str) -> Column:
         """The value's place among the column's fitted values, from 1; 0 for a null or unseen value."""
-        return f"coalesce(array_position({text_array(self.values[column])}, {quoted(column)}), 0)"
+        return F.coalesce(F.array_position(strings(self.values[name]), column(name)), F.lit(0))
+
+    def _positions(self) -> list[Column]:
+        """Per column, the layout position of the indicator that is 1, or null."""
+        positions, offset = [], 0
+        for name, values in self.values.items():
+            positions.append(F.nullif(self._place(name), F.lit(0)) + (offset - 1))
+            offset += len(values)
+        return positions
 
 
 def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:

@@ -4,52 +4,62 @@ Accuracy is left out on purpose: with few problem orders, a model that flags not
 a score or a known outcome are ignored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import flag, share
+from orderlens.functions.columns import aliased, double, stack
+from orderlens.functions.numbers import number, share
 from orderlens.functions.orders import LABEL
-from orderlens.functions.sql import double_array, named, stack
 from orderlens.operators.ranking import running_totals
 
 DECISION_THRESHOLD = 0.5
-IS_USABLE = f"score IS NOT NULL AND NOT isnan(score) AND {LABEL} IN (0, 1)"
-
-_FLAGGED = f"score > {DECISION_THRESHOLD}D"
-CONFUSION_COUNTS = {
-    "tp": f"count_if({IS_USABLE} AND {LABEL} = 1 AND {_FLAGGED})",
-    "fp": f"count_if({IS_USABLE} AND {LABEL} = 0 AND {_FLAGGED})",
-    "tn": f"count_if({IS_USABLE} AND {LABEL} = 0 AND NOT {_FLAGGED})",
-    "fn": f"count_if({IS_USABLE} AND {LABEL} = 1 AND NOT {_FLAGGED})",
-}
+# The four confusion counts by (actual, predicted) class.
+CONFUSION_CELLS = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
 
+_CLASS_COUNTS = {"positives": f"count_if({LABEL} = 1)", "negatives": f"count_if({LABEL} = 0)"}
 # Each class's scores are summarized by this many quantiles, which puts an estimated AUC within 0.0007 of the truth.
 _SKETCH_POINTS, _SKETCH_ACCURACY = 2_000, 10_000
 
 
-def with_prediction(scored: DataFrame) -> DataFrame:
-    """Add ``predicted``: 1 where ``probability`` is strictly above the threshold, null where it is null."""
-    return scored.selectExpr("*", f"CAST(probability > {DECISION_THRESHOLD}D AS INT) AS predicted")
+def predicted_class(score: str) -> Column:
+    """1 where the score is strictly above the threshold, else 0; null without a score."""
+    return (number(score) > DECISION_THRESHOLD).cast("int")
+
+
+def is_usable() -> Column:
+    """Whether a row has both a score and a known outcome."""
+    return number("score").isNotNull() & F.col(LABEL).isin(0, 1)
 
 
-def class_scores(digits: int | None = None) -> dict[str, str]:
-    """Formulas for class 1's precision, recall and F1 from the confusion counts; 0 where undefined."""
+def confusion_counters() -> dict[str, Column]:
+    """Aggregates for the four confusion counts."""
+    label, prediction = F.col(LABEL), predicted_class("score")
     return {
-        "precision_score": f"coalesce({share('tp', 'tp + fp', digits)}, 0D)",
-        "recall_score": f"coalesce({share('tp', 'tp + fn', digits)}, 0D)",
-        "f1_score": f"coalesce({share('2 * tp', '2 * tp + fp + fn', digits)}, 0D)",
+        name: F.count_if((label == actual) & (prediction == predicted))
+        for name, (actual, predicted) in CONFUSION_CELLS.items()
     }
 
 
+def with_class_scores(counts: DataFrame, digits: int | None = None) -> DataFrame:
+    """Add class 1's precision, recall and F1 to confusion counts; each is 0 where it is undefined."""
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    scores = {
+        "precision_score": share(tp, tp + fp, digits),
+        "recall_score": share(tp, tp + fn, digits),
+        "f1_score": share(2 * tp, 2 * tp + fp + fn, digits),
+    }
+    return counts.withColumns({name: F.zeroifnull(score) for name, score in scores.items()})
+
+
 def confusion_counts(scores: DataFrame) -> DataFrame:
     """Each model's true and false positives and negatives."""
-    return scores.where(IS_USABLE).groupBy("model_name").agg(*named(CONFUSION_COUNTS))
+    return scores.where(is_usable()).groupBy("model_name").agg(*aliased(confusion_counters()))
 
 
 def confusion_cells(counts: DataFrame) -> DataFrame:
     """Confusion counts as four rows per model, one for each pair of actual and predicted class."""
-    cells = [(0, 0, "tn"), (0, 1, "fp"), (1, 0, "fn"), (1, 1, "tp")]
-    return counts.selectExpr("model_name", stack(cells, "actual, predicted, n_rows"))
+    cells = [(*classes, F.col(name)) for name, classes in CONFUSION_CELLS.items()]
+    return counts.select("model_name", stack(cells, "actual, predicted, n_rows"))
 
 
 def threshold_counts(scores: DataFrame) -> DataFrame:
@@ -58,35 +68,26 @@ def threshold_counts(scores: DataFrame) -> DataFrame:
     ``positives`` and ``negatives`` have exactly that score, ``tp`` and ``fp`` at least that score, and ``point_no``
     counts from the highest score. Ties are merged before the shuffle, and no model has to fit one task.
     """
-    classes = {"positives": f"count_if({LABEL} = 1)", "negatives": f"count_if({LABEL} = 0)"}
-    tallies = scores.where(IS_USABLE).groupBy("model_name", "score").agg(*named(classes))
-    amounts = {"point_no": "1", "tp": "positives", "fp": "negatives"}
+    tallies = scores.where(is_usable()).groupBy("model_name", "score").agg(*aliased(_CLASS_COUNTS))
+    amounts = {"point_no": F.lit(1), "tp": "positives", "fp": "negatives"}
     return running_totals(tallies, ["model_name"], [F.desc("score")], amounts)
 
 
 def roc_points(thresholds: DataFrame) -> DataFrame:
     """True and false positive rates at every threshold; null for a class that the model never saw."""
-    return _from_origin(thresholds).selectExpr(
-        "model_name",
-        "point_no",
-        "threshold",
-        "tp",
-        "fp",
-        f"{share('tp', 'tp_total')} AS tpr",
-        f"{share('fp', 'fp_total')} AS fpr",
-    )
+    rates = {"tpr": share("tp", "tp_total"), "fpr": share("fp", "fp_total")}
+    return _from_origin(thresholds).select("model_name", "point_no", "threshold", "tp", "fp", *aliased(rates))
 
 
 def precision_recall_points(thresholds: DataFrame) -> DataFrame:
     """Precision and recall at every threshold. Flagging nothing has precision 1."""
-    return _from_origin(thresholds).selectExpr(
-        "model_name",
-        "point_no",
-        "threshold",
-        "tp + fp AS n_flagged",
-        f"coalesce({share('tp', 'tp + fp')}, 1D) AS precision_score",
-        f"coalesce({share('tp', 'tp_total')}, 0D) AS recall_score",
-    )
+    n_flagged = F.col("tp") + F.col("fp")
+    figures = {
+        "n_flagged": n_flagged,
+        "precision_score": F.coalesce(share("tp", n_flagged), F.lit(1.0)),
+        "recall_score": F.zeroifnull(share("tp", "tp_total")),
+    }
+    return _from_origin(thresholds).select("model_name", "point_no", "threshold", *aliased(figures))
 
 
 def exact_auc(thresholds: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def exact_auc(thresholds: DataFrame) -> DataFrame:
         "n_distinct_scores": "count(*)",
         "roc_auc": _auc(),
     }
-    return thresholds.groupBy("model_name").agg(*named(measures))
+    return thresholds.groupBy("model_name").agg(*aliased(measures))
 
 
 def estimated_auc(scores: DataFrame) -> DataFrame:
@@ -105,48 +106,42 @@ def estimated_auc(scores: DataFrame) -> DataFrame:
 
     The error is in ranks, so it doesn't grow when scores tie or crowd into a narrow range.
     """
-    probabilities = double_array((point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS))
-    measures = {"n_rows": "count(*)", "quantiles": f"approx_percentile(score, {probabilities}, {_SKETCH_ACCURACY})"}
-    sketches = scores.where(IS_USABLE).groupBy("model_name", LABEL).agg(*named(measures))
-    points = sketches.selectExpr("model_name", LABEL, "n_rows", "explode(quantiles) AS score").repartition("model_name")
-    classes = {
-        "positives": f"count_if({LABEL} = 1)",
-        "negatives": f"count_if({LABEL} = 0)",
-        "n_positive": f"max(n_rows * {flag(f'{LABEL} = 1')})",
-        "n_negative": f"max(n_rows * {flag(f'{LABEL} = 0')})",
-    }
-    tallies = points.groupBy("model_name", "score").agg(*named(classes))
-    thresholds = tallies.selectExpr("*", "sum(positives) OVER (PARTITION BY model_name ORDER BY score DESC) AS tp")
+    probabilities = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
+    quantiles = F.percentile_approx("score", F.expr(f"array({probabilities})"), _SKETCH_ACCURACY)
+    by_class = scores.where(is_usable()).groupBy("model_name", LABEL)
+    points = by_class.agg(F.count("*").alias("n_rows"), F.explode(quantiles).alias("score")).repartition("model_name")
+
+    class_sizes = {"n_positive": f"max(n_rows * {LABEL})", "n_negative": f"max(n_rows * (1 - {LABEL}))"}
+    tallies = points.groupBy("model_name", "score").agg(*aliased(_CLASS_COUNTS | class_sizes))
+    downward = Window.partitionBy("model_name").orderBy(F.desc("score"))
+    thresholds = tallies.withColumn("tp", F.sum("positives").over(downward))
     totals = {"n_positive": "max(n_positive)", "n_negative": "max(n_negative)", "approx_auc": _auc()}
-    return thresholds.groupBy("model_name").agg(*named(totals))
+    return thresholds.groupBy("model_name").agg(*aliased(totals))
 
 
 def compare_models(thresholds: DataFrame, digits: int = 3) -> DataFrame:
     """One row per model with its confusion counts and metrics. The highest recall is best; ties go by name."""
-    measures = {
-        "n_rows": "sum(positives + negatives)",
-        "roc_auc": _auc(digits),
-        "tp": f"sum(IF({_FLAGGED}, positives, 0))",
-        "fp": f"sum(IF({_FLAGGED}, negatives, 0))",
-        "tn": f"sum(IF({_FLAGGED}, 0, negatives))",
-        "fn": f"sum(IF({_FLAGGED}, 0, positives))",
+    prediction = predicted_class("score")
+    counts = {
+        name: F.sum(F.when(prediction == predicted, F.col("positives" if actual else "negatives")).otherwise(0))
+        for name, (actual, predicted) in CONFUSION_CELLS.items()
     }
-    models = thresholds.groupBy("model_name").agg(*named(measures))
-    models = models.select("model_name", "n_rows", *CONFUSION_COUNTS, *named(class_scores(digits)), "roc_auc")
+    measures = {"n_rows": "sum(positives + negatives)", **counts, "_auc": _auc(digits)}
+    models = with_class_scores(thresholds.groupBy("model_name").agg(*aliased(measures)), digits)
     best = models.selectExpr("min(struct(-recall_score, model_name)).model_name").scalar()
-    return models.withColumn("is_best", F.col("model_name") == best)
+    return models.withColumns({"roc_auc": F.col("_auc"), "is_best": F.col("model_name") == best}).drop("_auc")
 
 
-def _auc(digits: int | None = None) -> str:
+def _auc(digits: int | None = None) -> Column:
     """Count in halves, with decimals: pair counts pass the range of a bigint at a few billion rows."""
-    wins = "sum(CAST(negatives AS DECIMAL(18)) * CAST(2 * tp - positives AS DECIMAL(18)))"
-    return share(f"CAST({wins} AS DOUBLE)", "2D * sum(positives) * sum(negatives)", digits)
+    wins = F.expr("sum(CAST(negatives AS DECIMAL(18)) * CAST(2 * tp - positives AS DECIMAL(18)))")
+    return share(wins.cast("double"), F.expr("2D * sum(positives) * sum(negatives)"), digits)
 
 
 def _from_origin(thresholds: DataFrame) -> DataFrame:
     """Put point 0, at which nothing is flagged, before each model's first threshold."""
-    points = "inline(slice(array(struct(point_no, score, tp, fp), origin), 1, IF(point_no = 1, 2, 1)))"
-    origin = "struct(0L AS point_no, CAST(NULL AS DOUBLE) AS score, 0L AS tp, 0L AS fp) AS origin"
-    return thresholds.selectExpr("*", origin).selectExpr(
-        "model_name", "tp_total", "fp_total", f"{points} AS (point_no, threshold, tp, fp)"
-    )
+    zero = F.lit(0).cast("bigint")
+    origin = F.when(F.col("point_no") == 1, zero), double(None), zero, zero
+    point = [F.col(name) for name in ("point_no", "score", "tp", "fp")]
+    both = stack([origin, point], "point_no, threshold, tp, fp")
+    return thresholds.select("model_name", "tp_total", "fp_total", both).where("point_no IS NOT NULL")

@@ -1,33 +1,36 @@
-"""Order-level features, and the all-numeric matrix that the classifiers read."""
+"""Order-level features, and the layout of the all-numeric vectors that the models read."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from orderlens.functions.columns import double
 from orderlens.functions.numbers import flag, number, ratio
-from orderlens.functions.orders import CHECKOUT_FEATURES, LABEL, PROBLEM_STATUSES, problem_label
-from orderlens.functions.sql import double, with_formulas
+from orderlens.functions.orders import LABEL, PROBLEM_STATUSES, RATIO_DIGITS, checkout_features, problem_label
 from orderlens.operators.encoding import Vocabulary
 from orderlens.operators.joins import join_lookup
-from orderlens.operators.quantiles import column_quantiles
+from orderlens.operators.quantiles import column_quantile
 from orderlens.session import concurrently
 
 HIGH_VALUE_QUANTILE = 0.95
 MODEL_CATEGORIES = ("product", "payment_method", "referral_source")
 
 # Columns that a model must never see: they give away the label, name a single order, or are already broken down.
-LABEL_COLUMNS = (LABEL, "order_status", "weekend_fraud")
-IDENTIFIERS = ("row_id", "order_id", "customer_id", "tracking_number", "shipping_address")
+LABEL_COLUMNS = (LABEL, "order_status", "weekend_fraud", "n_class_test")
+IDENTIFIERS = ("row_id", "order_id", "customer_id", "tracking_number", "shipping_address", "split_name", "fold_no")
 SUPERSEDED = ("order_date", "coupon_code")
 FORBIDDEN = (*LABEL_COLUMNS, *IDENTIFIERS, *SUPERSEDED)
 
 
 def with_checkout_features(orders: DataFrame) -> DataFrame:
     """Add the calendar parts, the coupon flag (if there are coupon codes) and the cart fill ratio."""
-    has_codes = "coupon_code" in orders.columns
-    return with_formulas(orders, {name: f for name, f in CHECKOUT_FEATURES.items() if has_codes or name != "coupon_used"})
+    features = checkout_features()
+    if "coupon_code" not in orders.columns:
+        del features["coupon_used"]
+    return orders.withColumns(features)
 
 
 def customer_order_counts(orders: DataFrame) -> DataFrame:
@@ -38,12 +41,11 @@ def customer_order_counts(orders: DataFrame) -> DataFrame:
 
 def with_customer_frequency(orders: DataFrame, counts: DataFrame) -> DataFrame:
     """Add the customer's order count, 0 if ``counts`` lacks them and null without a customer, and the repeat flag."""
-    counted = join_lookup(orders.drop("customer_order_count"), counts, "customer_id")
     frequency = {
-        "customer_order_count": "IF(customer_id IS NULL, NULL, coalesce(customer_order_count, 0))",
-        "is_repeat_customer": flag("customer_order_count > 1"),
+        "customer_order_count": F.expr("IF(customer_id IS NULL, NULL, coalesce(customer_order_count, 0))"),
+        "is_repeat_customer": flag(F.col("customer_order_count") > 1),
     }
-    return with_formulas(counted, frequency)
+    return join_lookup(orders.drop("customer_order_count"), counts, "customer_id").withColumns(frequency)
 
 
 def with_order_features(orders: DataFrame) -> DataFrame:
@@ -51,32 +53,32 @@ def with_order_features(orders: DataFrame) -> DataFrame:
     return with_customer_frequency(with_checkout_features(orders), customer_order_counts(orders))
 
 
-def with_label(orders: DataFrame, statuses: tuple[str, ...] = PROBLEM_STATUSES) -> DataFrame:
+def with_label(orders: DataFrame, statuses: Sequence[str] = PROBLEM_STATUSES) -> DataFrame:
     """Add the proxy label. The shop records no confirmed fraud, so returns and cancellations stand in for it."""
-    return with_formulas(orders, {LABEL: problem_label(statuses)})
+    return orders.withColumn(LABEL, problem_label(statuses))
 
 
 def high_value_threshold(orders: DataFrame) -> float | None:
     """The exact total price above which an order is among the most expensive five percent."""
-    return column_quantiles(orders, ["total_price"], [HIGH_VALUE_QUANTILE])["total_price"].quantile(HIGH_VALUE_QUANTILE)
+    return column_quantile(orders, "total_price", HIGH_VALUE_QUANTILE)
 
 
 def with_risk_features(orders: DataFrame, threshold: float | None) -> DataFrame:
     """Add the price ratios and flags that the classifiers use."""
     features = {
-        "avg_item_value": ratio("total_price", "items_in_cart", 3),
-        "items_per_order": ratio("items_in_cart", "quantity + 1", 3),
-        "is_high_value": flag(f"total_price > {double(threshold)}"),
-        "price_per_unit": ratio("total_price", "quantity", 3),
-        "has_discount": "coupon_used",
+        "avg_item_value": ratio("total_price", "items_in_cart", RATIO_DIGITS),
+        "items_per_order": ratio("items_in_cart", F.col("quantity") + 1, RATIO_DIGITS),
+        "is_high_value": flag(number("total_price") > double(threshold)),
+        "price_per_unit": ratio("total_price", "quantity", RATIO_DIGITS),
+        "has_discount": F.col("coupon_used"),
     }
-    return with_formulas(orders, features)
+    return orders.withColumns(features)
 
 
-def featured_orders(cleaned: DataFrame) -> DataFrame:
+def featured_orders(cleaned: DataFrame, threshold: float | None) -> DataFrame:
     """Cleaned orders with the label, the risk features, and ``weekend_fraud``, which serves exploration only."""
-    featured = with_risk_features(with_label(cleaned), high_value_threshold(cleaned))
-    return with_formulas(featured, {"weekend_fraud": f"is_weekend_order * {LABEL}"})
+    featured = with_risk_features(with_label(cleaned), threshold)
+    return featured.withColumn("weekend_fraud", F.col("is_weekend_order") * F.col(LABEL))
 
 
 @dataclass(frozen=True)
@@ -87,14 +89,14 @@ class FeatureLayout:
     vocabulary: Vocabulary
 
     def __post_init__(self) -> None:
-        leaked = [column for column in (*self.numbers, *self.vocabulary.values) if column in FORBIDDEN]
+        leaked = [name for name in (*self.numbers, *self.vocabulary.values) if name in FORBIDDEN]
         if leaked:
             raise ValueError(f"These columns reveal the label or identify an order: {leaked}")
 
     @classmethod
     def fit(cls, featured: DataFrame) -> "FeatureLayout":
         """Use every column that is not forbidden, and stop if one is neither numeric nor a known category."""
-        categories = [column for column in MODEL_CATEGORIES if column in featured.columns]
+        categories = [name for name in MODEL_CATEGORIES if name in featured.columns]
         fields = [field for field in featured.schema if field.name not in (*FORBIDDEN, *categories)]
         unusable = [field.name for field in fields if not isinstance(field.dataType, (NumericType, BooleanType))]
         if unusable:
@@ -105,27 +107,31 @@ class FeatureLayout:
     def names(self) -> list[str]:
         return [*self.numbers, *self.vocabulary.names]
 
-    @property
-    def number_formulas(self) -> dict[str, str]:
+    def number_columns(self) -> list[Column]:
         """The numeric features as doubles, with 0 for a missing value."""
-        return {column: f"coalesce({number(column)}, 0D)" for column in self.numbers}
+        return [F.zeroifnull(number(name)) for name in self.numbers]
 
-    @property
-    def vector(self) -> str:
-        """The formula for a row's whole feature vector."""
-        parts = [f"array({', '.join(self.number_formulas.values())})", *self.vocabulary.indicator_arrays()]
-        return f"concat({', '.join(parts)})"
-
-    def matrix(self, featured: DataFrame) -> DataFrame:
-        """The model input: ``row_id``, the label and ``features``."""
-        return featured.selectExpr("row_id", LABEL, f"{self.vector} AS features")
-
-
-def model_input(cleaned: DataFrame) -> tuple[DataFrame, FeatureLayout]:
-    """The featured orders and their layout. The layout doesn't depend on the price threshold, so both fit at once."""
-    featured, layout = concurrently(
-        cleaned.sparkSession,
-        lambda: featured_orders(cleaned),
-        lambda: FeatureLayout.fit(with_risk_features(cleaned, threshold=None)),
-    )
-    return featured, layout
+    def vector(self) -> Column:
+        """A row's whole feature vector, as an array of doubles."""
+        return F.concat(F.array(*self.number_columns()), *self.vocabulary.indicator_arrays())
+
+    def weighted_sum(self, weights: Sequence[float]) -> Column:
+        """The inner product of ``vector`` and ``weights``, without building the vector."""
+        number_weights, indicator_weights = weights[: len(self.numbers)], weights[len(self.numbers) :]
+        terms = (value * weight for value, weight in zip(self.number_columns(), number_weights, strict=True))
+        return sum(terms, self.vocabulary.weighted_sum(indicator_weights))
+
+
+@dataclass(frozen=True)
+class RiskFeatures:
+    """The fitted values that turn a cleaned order into the classifiers' input."""
+
+    threshold: float | None
+    layout: FeatureLayout
+
+    @classmethod
+    def fit(cls, cleaned: DataFrame) -> "RiskFeatures":
+        """The layout doesn't depend on the price threshold, so both are fitted at once."""
+        unflagged = with_risk_features(cleaned, threshold=None)
+        fits = lambda: high_value_threshold(cleaned), lambda: FeatureLayout.fit(unflagged)
+        return cls(*concurrently(cleaned.sparkSession, *fits))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.sql import quoted
+from orderlens.functions.columns import column, quoted
 
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 10_000
@@ -21,38 +21,38 @@ def salt_hot_keys(
     ``MAX_HOT_KEYS`` keys are broadcast; any other key holds less than one ten-thousandth of the rows. The salt comes
     from the row's input partition, so it spreads identical rows too and is the same when a task is retried.
     """
-    hot_keys = rows.where(f"{quoted(key)} IS NOT NULL").groupBy(key).count().where(f"count > {rows_per_salt}")
-    hot_keys = hot_keys.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    salts = F.broadcast(hot_keys.selectExpr(quoted(key), f"CAST(ceil(count / {rows_per_salt}) AS INT) AS _salts"))
+    counts = rows.where(column(key).isNotNull()).groupBy(key).count()
+    hot_keys = counts.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+    salts = F.broadcast(hot_keys.select(key, F.ceil(F.col("count") / rows_per_salt).cast("int").alias("_salts")))
+
+    n_salts, source = F.coalesce("_salts", F.lit(1)), F.spark_partition_id()
     # Null keys match nothing, so they can go anywhere.
-    salt = f"IF({quoted(key)} IS NULL, spark_partition_id(), spark_partition_id() % coalesce(_salts, 1))"
-    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+    salt = F.when(column(key).isNull(), source).otherwise(source % n_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     return (
-        rows.join(salts, key, "left").selectExpr("*", f"{salt} AS _salt").drop("_salts"),
-        lookup.join(salts, key, "left").selectExpr("*", f"{every_salt} AS _salt").drop("_salts"),
+        rows.join(salts, key, "left").withColumn("_salt", salt).drop("_salts"),
+        lookup.join(salts, key, "left").withColumn("_salt", every_salt).drop("_salts"),
     )
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Append the columns of ``lookup``, which has one row per key, to ``rows``; null where there is no match."""
     salted_rows, salted_lookup = salt_hot_keys(rows, lookup, key, rows_per_salt)
-    columns = [*rows.columns, *(column for column in lookup.columns if column != key)]
-    return salted_rows.join(salted_lookup, [key, "_salt"], "left").selectExpr(*map(quoted, columns))
+    names = [*rows.columns, *(name for name in lookup.columns if name != key)]
+    return salted_rows.join(salted_lookup, [key, "_salt"], "left").selectExpr(*map(quoted, names))
 
 
 def filter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Keep (``left_semi``) or remove (``left_anti``) the rows whose key occurs in ``wanted``; null equals null."""
-    other = wanted.selectExpr(*(f"{quoted(key)} AS _key_{no}" for no, key in enumerate(keys)))
-    return rows.join(other, F.expr(" AND ".join(f"{quoted(key)} <=> _key_{no}" for no, key in enumerate(keys))), how)
+    other = wanted.select(*keys).toDF(*(f"_wanted_{key}" for key in keys))
+    return rows.join(other, [column(key).eqNullSafe(column(f"_wanted_{key}")) for key in keys], how)
 
 
-def prefilter_by_keys(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
+def prefilter_by_keys(rows: DataFrame, wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop unwanted rows during the scan if ``wanted`` is short enough to broadcast; otherwise keep all rows.
 
     This only saves work. The caller still joins, and gets the same result either way.
     """
     if wanted.count() > max_keys:
         return rows
-    return filter_by_keys(rows, F.broadcast(wanted.select(*keys)), keys)
+    return filter_by_keys(rows, F.broadcast(wanted), wanted.columns)

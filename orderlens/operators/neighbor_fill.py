@@ -6,14 +6,15 @@ each combination of target, shared columns and donor patterns becomes one space
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.numbers import flag, number
-from orderlens.functions.sql import double, named, quoted, with_formulas
-from orderlens.operators.neighbors import best_of_lists, nearest
+from orderlens.functions.columns import aliased, double
+from orderlens.functions.numbers import number
+from orderlens.operators.neighbors import NeighborSearch
 from orderlens.session import materialize
 from orderlens.sources.tables import small_table
 
@@ -32,14 +33,16 @@ def estimate_from_complete_rows(
     Donors are the rows that have the target and all helpers. Distance is Euclidean over the helpers that the receiving
     row has, and ties go to the smaller ``row_id``. A row that finds no donor gets the column's mean.
     """
-    cells = _Cells(df, "row_id", [target, *helpers])
-    complete = 2 ** (len(helpers) + 1) - 1
-    found = cells.find_donors([0], lambda pattern: pattern == complete, lambda _: 1.0, "id", n_donors, slack)
-    receivers = cells.table.where("numbers[0] IS NULL").select("id")
-    return receivers.join(found, "id", "left").selectExpr(
-        "id AS row_id",
-        f"coalesce({_DONOR_MEAN}, {double(cells.means[0])}) AS estimate",
-        "coalesce(neighbors.id, array()) AS donor_row_ids",
+    rows = _GappyRows(df, "row_id", [target, *helpers])
+    complete = [pattern for pattern in rows.patterns if pattern.bit_count() == rows.width]
+    queries, donors = rows.route(rows.spaces(targets=[0], donor_patterns=complete), mean_distance=False)
+    found = NeighborSearch(n_donors, slack).nearest(queries, donors)
+    estimates = found.selectExpr("id", f"{_DONOR_MEAN} AS estimate", "neighbors.id AS donor_ids")
+    receivers = rows.table.where("numbers[0] IS NULL").select("id")
+    return receivers.join(estimates, "id", "left").select(
+        F.col("id").alias("row_id"),
+        F.coalesce("estimate", double(rows.means[0])).alias("estimate"),
+        F.coalesce("donor_ids", F.array()).alias("donor_row_ids"),
     )
 
 
@@ -49,66 +52,71 @@ def fill_from_neighbors(df: DataFrame, columns: Sequence[str], n_donors: int = N
     A cell's donors have its column and share another with its row. Distance is the mean squared difference over the
     shared columns, and ties go to the smaller value. A cell without donors gets the column's mean.
     """
-    # The ids are arbitrary but fixed once stored, and they only serve to put the estimates back.
+    # The ids are arbitrary but fixed once stored. They serve to put the estimates back and must not break ties.
     keyed = materialize(df.withColumn("_id", F.monotonically_increasing_id()))
-    cells = _Cells(keyed, "_id", columns)
-    targets = range(len(columns))
-    found = cells.find_donors(targets, lambda _: True, lambda n_shared: 1 / math.sqrt(n_shared), "0L", n_donors, 0.0)
-    by_target = {f"_estimate_{no}": f"max({_DONOR_MEAN}) FILTER (WHERE target = {no})" for no in targets}
-    estimates = found.groupBy(F.col("id").alias("_id")).agg(*named(by_target))
-    filled = {c: f"coalesce({number(c)}, _estimate_{no}, {double(cells.means[no])})" for no, c in enumerate(columns)}
-    return with_formulas(keyed.join(estimates, "_id", "left"), filled).selectExpr(*map(quoted, df.columns))
+    rows = _GappyRows(keyed, "_id", columns)
+    spaces = rows.spaces(targets=range(rows.width), donor_patterns=rows.patterns)
+    queries, donors = rows.route(spaces, mean_distance=True)
 
+    search = NeighborSearch(n_donors)
+    target = F.lit([space.target for space in spaces]).cast("array<int>")[F.col("space")]
+    by_space = search.nearest(queries, donors.withColumn("id", F.lit(0).cast("bigint")))
+    by_cell = by_space.select(F.col("id").alias("_id"), target.alias("target"), "neighbors").repartition("_id")
+    found = by_cell.groupBy("_id", "target").agg(search.best_of_lists()).withColumn("estimate", F.expr(_DONOR_MEAN))
+    by_target = [F.max(F.when(F.col("target") == no, F.col("estimate"))) for no in range(rows.width)]
+    estimates = found.groupBy("_id").agg(F.array(*by_target).alias("_estimates"))
 
-class _Cells:
-    """Rows as ``id``, ``numbers`` and ``pattern``, in which bit i says that column i is present."""
+    filled = {
+        name: F.coalesce(number(name), F.col("_estimates")[no], double(rows.means[no]))
+        for no, name in enumerate(columns)
+    }
+    return keyed.join(estimates, "_id", "left").withColumns(filled).drop("_id", "_estimates")
+
+
+class _Space(NamedTuple):
+    """Patterns that lack column ``target`` and patterns that have it, with exactly the ``shared`` columns in common."""
+
+    target: int
+    shared: int
+    givers: tuple[int, ...]
+    receivers: list[int]
+
+
+class _GappyRows:
+    """A ``table`` of ``id``, ``numbers`` and ``pattern``, in which bit i says that column i is present."""
 
     def __init__(self, df: DataFrame, row_id: str, columns: Sequence[str]):
         if len(columns) > MAX_COLUMNS:
             raise ValueError(f"Neighbor imputation compares at most {MAX_COLUMNS} columns, not {list(columns)}.")
         self.width = len(columns)
-        pattern = " + ".join(f"{flag(f'{number(c)} IS NOT NULL')} * {2**no}" for no, c in enumerate(columns))
-        numbers = f"array({', '.join(map(number, columns))})"
-        self.table = df.selectExpr(f"{row_id} AS id", f"{numbers} AS numbers", f"{pattern} AS pattern")
-
-        sums = f"array({', '.join(f'sum(numbers[{no}])' for no in range(self.width))})"
-        tallies = sorted(self.table.groupBy("pattern").agg(*named({"n_rows": "count(*)", "sums": sums})).collect())
-        self.patterns = [tally.pattern for tally in tallies]
-        self.means = []
-        for no in range(self.width):
-            having = [tally for tally in tallies if tally.pattern >> no & 1]
-            self.means.append(sum(t.sums[no] for t in having) / sum(t.n_rows for t in having) if having else None)
-
-    def find_donors(
-        self,
-        targets: Sequence[int],
-        may_donate: Callable[[int], bool],
-        weight: Callable[[int], float],
-        donor_id: str,
-        n_donors: int,
-        slack: float,
-    ) -> DataFrame:
-        """The ``neighbors`` of each ``id`` and missing ``target``. ``weight`` scales the shared columns by their number."""
-        receivers_by_space = defaultdict(list)
+        values = [number(name) for name in columns]
+        pattern = sum(value.isNotNull().cast("int") * 2**no for no, value in enumerate(values))
+        self.table = df.select(*aliased({"id": F.col(row_id), "numbers": F.array(*values), "pattern": pattern}))
+        self.patterns, self.means = df.agg(F.sort_array(F.collect_set(pattern)), F.array(*map(F.avg, values))).first()
+
+    def spaces(self, targets: Sequence[int], donor_patterns: Sequence[int]) -> list[_Space]:
+        """Every way in which a row that lacks one of ``targets`` can be compared with a donor."""
+        receivers = defaultdict(list)
         for target in targets:
-            givers = [pattern for pattern in self.patterns if pattern >> target & 1 and may_donate(pattern)]
+            givers = [pattern for pattern in donor_patterns if pattern >> target & 1]
             for receiver in (pattern for pattern in self.patterns if not pattern >> target & 1):
                 for shared in sorted({receiver & giver for giver in givers} - {0}):
                     comparable = tuple(giver for giver in givers if receiver & giver == shared)
-                    receivers_by_space[target, shared, comparable].append(receiver)
+                    receivers[target, shared, comparable].append(receiver)
+        return [_Space(*space, patterns) for space, patterns in receivers.items()]
 
+    def route(self, spaces: Sequence[_Space], mean_distance: bool) -> tuple[DataFrame, DataFrame]:
+        """The queries and the donors of the spaces. A column that a space does not share is 0 in its points."""
         asking, giving = [], []
-        for no, ((target, shared, givers), receivers) in enumerate(receivers_by_space.items()):
-            weights = [weight(shared.bit_count()) * (shared >> column & 1) for column in range(self.width)]
-            asking += [(pattern, no * self.width + target, weights) for pattern in receivers]
-            giving += [(pattern, no * self.width + target, weights) for pattern in givers]
-
-        target = f"space % {self.width}"
-        donors = with_formulas(self._routed(giving), {"id": donor_id, "value": f"numbers[{target}]"})
-        found = nearest(self._routed(asking), donors, n_donors, slack)
-        return found.groupBy("id", F.expr(f"{target} AS target")).agg(F.expr(f"{best_of_lists(n_donors)} AS neighbors"))
-
-    def _routed(self, routes: list[tuple[int, int, list[float]]]) -> DataFrame:
-        spaces = small_table(self.table.sparkSession, routes, "pattern int, space int, weights array<double>")
-        point = ", ".join(f"IF(weights[{no}] = 0, 0D, numbers[{no}] * weights[{no}])" for no in range(self.width))
-        return self.table.join(F.broadcast(spaces), "pattern").selectExpr("*", f"array({point}) AS point")
+        for no, space in enumerate(spaces):
+            weight = 1 / math.sqrt(space.shared.bit_count()) if mean_distance else 1.0
+            weights = [weight * (space.shared >> position & 1) for position in range(self.width)]
+            asking += [(pattern, no, space.target, weights) for pattern in space.receivers]
+            giving += [(pattern, no, space.target, weights) for pattern in space.givers]
+        return self._routed(asking), self._routed(giving)
+
+    def _routed(self, routes: list[tuple]) -> DataFrame:
+        schema = "pattern int, space int, target int, weights array<double>"
+        routed = self.table.join(F.broadcast(small_table(self.table.sparkSession, routes, schema)), "pattern")
+        point = "zip_with(numbers, weights, (value, weight) -> IF(weight = 0, 0D, value * weight))"
+        return routed.selectExpr("space", "id", "numbers[target] AS value", f"{point} AS point")

@@ -9,30 +9,28 @@ the shuffle. A cell with many queries is searched by several tasks. A cell with
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import aliased
 from orderlens.functions.draws import DEFAULT_SEED, uniform
-from orderlens.functions.sql import named, with_formulas
+from orderlens.operators.cell_search import RESULT_SCHEMA, VISIT_SCHEMA, CellSearch
 from orderlens.operators.cells import Boxes, SplitTree, split_space
 from orderlens.operators.ranking import first_per_group
-from orderlens.operators.vectors import apply_per_task, rows_by_key, squared_norms, summary, to_lists, to_matrix
+from orderlens.operators.vectors import apply_per_task, summary
 from orderlens.session import materialize
 from orderlens.sources.tables import small_table
 
-# Squared distances are compared at this many decimals, so that noise in the last bits never decides a tie.
-DISTANCE_DIGITS = 6
-# In an approximate search no reported neighbor is more than 1 + slack times as far as the true one of its rank.
 APPROXIMATE_SLACK = 0.25
 
-_NEIGHBORS = "neighbors array<struct<distance: double, id: bigint, value: double>>"
+_RESULT_COLUMNS = ("space", "id", "point", "neighbors")
 _SAMPLED_PER_CELL = 32
-_PAIRS_AT_ONCE = 2**18
 
 
 class Limits(NamedTuple):
@@ -41,7 +39,7 @@ class Limits(NamedTuple):
     cell_donors: int = 16_384
     cells: int = 2**17
     task_values: int = 2**24
-    task_queries: int = 65_536
+    task_queries: int = 32_768
 
 
 class _Load(NamedTuple):
@@ -49,221 +47,133 @@ class _Load(NamedTuple):
     queries: int
 
 
-class _Matches(NamedTuple):
-    """Parallel arrays of query position, donor position and squared distance."""
+@dataclass(frozen=True)
+class NeighborSearch:
+    """Finds the ``k`` nearest donors by Euclidean distance.
 
-    query: np.ndarray
-    donor: np.ndarray
-    distance: np.ndarray
-
-
-def nearest(queries: DataFrame, donors: DataFrame, k: int, slack: float = 0.0, limits: Limits = Limits()) -> DataFrame:
-    """Find each query's ``k`` nearest donors of the same ``space``.
-
-    Both tables have ``space`` (a small int), ``id`` (bigint) and ``point`` (doubles, equally many, none null); donors
-    also carry a double ``value``. ``(space, id)`` identifies a query. The result has these two and ``neighbors``:
-    structs of squared ``distance``, ``id`` and ``value``, sorted by those three. Queries in a space without donors are
-    left out. With ``slack`` above 0, cells that could improve the k-th distance by less than that factor are skipped.
+    With ``slack`` above 0 the search skips cells with little to gain; no reported neighbor is then more than
+    ``1 + slack`` times as far as the true one of its rank. ``divisors`` has one row per space, by which points are
+    scaled before they are compared. With ``keep_points`` the result holds the query's and its neighbors' points.
     """
-    digests = {"_digest": "xxhash64(point)", "_check": "hash(point)"}
-    donors = first_per_group(with_formulas(donors, digests), ["space", *digests], "id, value", k)
-    donors = donors.selectExpr("space", "false AS is_query", "id", "value", "point")
-    # A query's value is the best known bound on its k-th distance.
-    rows = materialize(donors.union(queries.selectExpr("space", "true", "id", "CAST('inf' AS DOUBLE)", "point")))
-
-    measures = {"donors": "count_if(NOT is_query)", "queries": "count_if(is_query)", "width": "max(size(point))"}
-    spaces = sorted(rows.groupBy("space").agg(*named(measures)).where("donors > 0 AND queries > 0").collect())
-    if not spaces:
-        return small_table(rows.sparkSession, [], f"space int, id bigint, {_NEIGHBORS}")
-    search = _Search(k, slack, limits, spaces[0].width)
-    loads = {space.space: _Load(space.donors, space.queries) for space in spaces}
-    if all(load.donors <= min(limits.cell_donors, search.block_donors) for load in loads.values()):
-        return search.visit(rows.withColumn("cell", F.col("space")), loads).select("space", "id", "neighbors")
-    return search.across_cells(rows.where(F.col("space").isin(*loads)), loads)
-
-
-def nearest_others(points: DataFrame, k: int, slack: float = 0.0, limits: Limits = Limits()) -> DataFrame:
-    """Like ``nearest`` within one table. A row is never its own neighbor, but its copies are."""
-    found = nearest(points, points.selectExpr("*", "0D AS value"), k + 1, slack, limits)
-    return with_formulas(found, {"neighbors": f"slice(filter(neighbors, other -> other.id != id), 1, {k})"})
-
-
-def best_of_lists(k: int) -> str:
-    """An aggregate that merges several ``neighbors`` lists into one of at most ``k``."""
-    return f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k})"
 
-
-class _Search(NamedTuple):
     k: int
-    slack: float
-    limits: Limits
-    width: int
-
-    @property
-    def block_donors(self) -> int:
-        return max(self.limits.task_values // self.width, 1)
-
-    def across_cells(self, rows: DataFrame, spaces: Mapping[int, _Load]) -> DataFrame:
+    slack: float = 0.0
+    divisors: np.ndarray | None = None
+    keep_points: bool = False
+    limits: Limits = Limits()
+
+    def nearest(self, queries: DataFrame, donors: DataFrame) -> DataFrame:
+        """Join each query with its nearest donors of the same ``space``.
+
+        Both tables have ``space`` (a small int), ``id`` (bigint) and ``point`` (doubles, equally many, none null);
+        donors also carry a double ``value``. ``(space, id)`` identifies a query. The result has these two, ``point``
+        and ``neighbors``: structs of squared ``distance``, ``id``, ``value`` and ``point``, sorted in that order.
+        Queries in a space without donors are left out.
+        """
+        # Two hashes stand in for the point, which keeps the key short; together they have 96 bits.
+        digests = {"_digest": F.xxhash64("point"), "_check": F.hash("point")}
+        donors = first_per_group(donors.withColumns(digests), ["space", *digests], ["id", "value"], self.k)
+        donors = donors.selectExpr("space", "false AS is_query", "id", "value", "point")
+        # A query's value is the best known bound on its k-th distance.
+        rows = materialize(donors.union(queries.select("space", F.lit(True), "id", F.lit(math.inf), "point")))
+
+        measures = {"donors": "count_if(NOT is_query)", "queries": "count_if(is_query)", "width": "max(size(point))"}
+        spaces = sorted(rows.groupBy("space").agg(*aliased(measures)).where("donors > 0 AND queries > 0").collect())
+        if not spaces:
+            return small_table(rows.sparkSession, [], RESULT_SCHEMA)
+        loads = {space.space: _Load(space.donors, space.queries) for space in spaces}
+        return _CellJoin(self, loads, spaces[0].width).run(rows)
+
+    def nearest_others(self, points: DataFrame) -> DataFrame:
+        """Like ``nearest`` within one table. A row is never its own neighbor, but its copies are."""
+        found = replace(self, k=self.k + 1).nearest(points, points.withColumn("value", F.lit(0.0)))
+        others = F.filter("neighbors", lambda neighbor: neighbor["id"] != F.col("id"))
+        return found.withColumn("neighbors", F.slice(others, 1, self.k))
+
+    def best_of_lists(self) -> Column:
+        """An aggregate that merges one query's ``neighbors`` lists."""
+        return F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, self.k).alias("neighbors")
+
+
+class _CellJoin:
+    """One run of a search. Its cell tree has one root for each of the ``spaces``, in their order."""
+
+    def __init__(self, search: NeighborSearch, spaces: dict[int, _Load], width: int):
+        self.search, self.limits, self.spaces, self.width = search, search.limits, spaces, width
+        self.block_donors = max(self.limits.task_values // width, 1)
+        self.searcher = CellSearch(search.k, search.slack, search.divisors, search.keep_points, list(spaces), width)
+
+    def run(self, rows: DataFrame) -> DataFrame:
         """Search each query's own cell, then the other cells within its reach, and merge the findings."""
-        roots = np.array(list(spaces))
-        tree = self._fit_cells(rows, roots, sum(load.donors for load in spaces.values()))
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = tree.descend(to_matrix(batch["point"]), np.searchsorted(roots, batch["space"].to_numpy()))
-                yield batch.append_column("cell", pa.array(cells, pa.int32()))
-
-        placed = materialize(rows.mapInArrow(place, f"{rows.schema.toDDL()}, cell int"))
-        loads, boxes = _measure_cells(placed)
-        at_home = materialize(self.visit(placed, loads, (Boxes(tree, boxes), roots)))
-
-        probes = at_home.selectExpr("space", "true AS is_query", "id", "value", "point", "explode(next_cells) AS cell")
-        probed = {cell: _Load(loads[cell].donors, n) for cell, n in probes.groupBy("cell").count().collect()}
-        abroad = self.visit(placed.where("NOT is_query").union(probes), probed).where("size(neighbors) > 0")
-        unsettled = at_home.where("size(next_cells) > 0").union(abroad)
-        merged = unsettled.groupBy("space", "id").agg(F.expr(best_of_lists(self.k)))
-        return at_home.where("size(next_cells) = 0").select("space", "id", "neighbors").union(merged)
-
-    def _fit_cells(self, rows: DataFrame, roots: np.ndarray, n_donors: int) -> SplitTree:
+        if max(load.donors for load in self.spaces.values()) <= min(self.limits.cell_donors, self.block_donors):
+            in_one_cell = rows.withColumn("cell", F.col("space"))
+            return self._visit(in_one_cell, self.spaces).select(*_RESULT_COLUMNS)
+
+        rows = rows.where(F.col("space").isin(*self.spaces))
+        tree = self._fit_cells(rows)
+        placed = materialize(rows.withColumn("cell", self._cell_of(tree)))
+        loads, boxes = self._measure_cells(placed, tree)
+        at_home = materialize(self._visit(placed, loads, outlook=boxes))
+
+        probes = at_home.selectExpr("space", "true", "id", "bound", "point", "explode(next_cells) AS cell")
+        probed = {cell: _Load(loads[cell].donors, count) for cell, count in probes.groupBy("cell").count().collect()}
+        abroad = self._visit(placed.where("NOT is_query").union(probes), probed)
+        unsettled = at_home.where("size(next_cells) > 0").union(abroad.where("size(neighbors) > 0"))
+        merged = unsettled.groupBy("space", "id").agg(F.first("point"), self.search.best_of_lists())
+        return at_home.where("size(next_cells) = 0").select(*_RESULT_COLUMNS).union(merged)
+
+    def _fit_cells(self, rows: DataFrame) -> SplitTree:
         """Draw the cell boundaries from a sample of about ``task_values`` numbers at most."""
-        n_cells = min(n_donors / self.limits.cell_donors, self.limits.cells, self.block_donors / _SAMPLED_PER_CELL)
-        draw = uniform(DEFAULT_SEED, "cells", "id", "value", "point")
-        drawn = rows.where(f"NOT is_query AND {draw} < {n_cells * _SAMPLED_PER_CELL / n_donors}D")
-        sample = drawn.selectExpr("space", "point", f"{draw} AS draw").toArrow().sort_by("draw")
-        points = to_matrix(sample["point"]) if len(sample) else np.empty((0, self.width))
-        spaces = sample["space"].to_numpy()
-        return split_space(points, [np.flatnonzero(spaces == root) for root in roots], _SAMPLED_PER_CELL)
-
-    def _deal_out(self, rows: DataFrame, loads: Mapping[int, _Load], all_blocks: bool) -> tuple[DataFrame, int]:
-        """Give each cell a grid of tasks, donor blocks by query parts, and copy each row to the tasks it is in."""
+        limits, n_donors = self.limits, sum(load.donors for load in self.spaces.values())
+        sample_size = min(min(n_donors / limits.cell_donors, limits.cells) * _SAMPLED_PER_CELL, self.block_donors)
+        donors = rows.where("NOT is_query").withColumn("draw", uniform(DEFAULT_SEED, "cells", "id", "value", "point"))
+        sample = donors.where(F.col("draw") < sample_size / n_donors).toArrow().sort_by("draw")
+        roots = [np.flatnonzero(sample["space"].to_numpy() == space) for space in self.spaces]
+        return split_space(self.searcher.coordinates(sample["space"], sample["point"]), roots, _SAMPLED_PER_CELL)
+
+    def _cell_of(self, tree: SplitTree) -> Column:
+        searcher = self.searcher
+
+        def place(space: pa.Array, point: pa.Array) -> pa.Array:
+            cells = tree.descend(searcher.coordinates(space, point), searcher.root(space.to_numpy()))
+            return pa.array(cells, pa.int32())
+
+        return F.arrow_udf(place, "int")("space", "point")
+
+    def _measure_cells(self, placed: DataFrame, tree: SplitTree) -> tuple[dict[int, _Load], Boxes]:
+        """Each cell's numbers of donors and queries, and the bounding boxes of the donors."""
+        sides = placed.groupBy("cell", "is_query").agg(summary("point", "count", "min", "max")).collect()
+        queries = {cell: side["count"] for cell, is_query, side in sides if is_query}
+        donors = {cell: side for cell, is_query, side in sides if not is_query}
+        loads = {cell: _Load(side["count"], queries.get(cell, 0)) for cell, side in donors.items()}
+        extents = {cell: (side["min"].toArray(), side["max"].toArray()) for cell, side in donors.items()}
+        return loads, Boxes(tree, extents, self.width)
+
+    def _visit(self, rows: DataFrame, loads: Mapping[int, _Load], outlook: Boxes | None = None) -> DataFrame:
+        """Search the cell that each query row names, in a grid of tasks: donor blocks by query parts.
+
+        A donor is in one block and meets all parts. A query is in one part and meets all blocks. Given an ``outlook``
+        on all cells it meets one block only, and learns where else to look.
+        """
         per_core = sum(load.queries for load in loads.values()) / rows.sparkSession.sparkContext.defaultParallelism
         grids, n_tasks = [], 0
         for cell, load in sorted(loads.items()):
             blocks = math.ceil(load.donors / self.block_donors)
-            parts = math.ceil(load.queries / min(max(per_core, load.donors / blocks / 4), self.limits.task_queries))
-            grids += [(cell, n_tasks, blocks, parts)] if parts else []
-            n_tasks += blocks * parts
-        grid = small_table(rows.sparkSession, grids, "cell int, origin int, blocks int, parts int")
-
-        slot = "CAST(pmod(xxhash64(id, value, point), blocks * parts) AS INT)"
-        of_donor = "sequence(origin + slot - slot % parts, origin + slot - slot % parts + parts - 1)"
-        of_query = "sequence(origin + slot % parts, origin + blocks * parts - 1, parts)"
-        tasks = f"explode(IF(is_query, {of_query if all_blocks else 'array(origin + slot)'}, {of_donor}))"
-        slotted = rows.join(F.broadcast(grid), "cell").selectExpr("*", f"{slot} AS slot")
-        return slotted.selectExpr(*rows.columns, "blocks", f"{tasks} AS task"), n_tasks
-
-    def visit(
-        self, rows: DataFrame, loads: Mapping[int, _Load], outlook: tuple[Boxes, np.ndarray] | None = None
-    ) -> DataFrame:
-        """Search the cell that each query row names.
-
-        Given an ``outlook`` on all cells, search one block only and list in ``next_cells`` where else to look.
-        """
-
-        def search(task: pa.Table) -> pa.Table:
-            is_query = task["is_query"].to_numpy()
-            queries = task.filter(is_query).combine_chunks()
-            donors = task.filter(~is_query).sort_by([("id", "ascending"), ("value", "ascending")]).combine_chunks()
-            points = to_matrix(queries["point"]) if len(queries) else np.empty((0, self.width))
-            bound = queries["value"].to_numpy().copy()
-            found = self._search_block(points, to_matrix(donors["point"]), bound) if len(donors) else _keep_best([], 0)
-
-            senders = targets = np.empty(0, np.int32)
-            if outlook:
-                space, cell, blocks = (task[column][0].as_py() for column in ("space", "cell", "blocks"))
-                boxes, roots = outlook
-                reached = dict(boxes.within_reach(np.searchsorted(roots, space), points, self._reach(bound)))
-                if blocks == 1:
-                    reached.pop(cell, None)
-                else:
-                    # One block of several only yields a bound; the whole cell is searched with the others.
-                    reached[cell], found = np.arange(len(points)), _keep_best([], 0)
-                senders = np.concatenate([senders, *reached.values()])
-                targets = np.repeat(np.array(list(reached), np.int32), [len(asking) for asking in reached.values()])
-
-            chosen = donors.select(["id", "value"]).take(found.donor).add_column(0, "distance", [found.distance])
-            by_sender = np.argsort(senders, kind="stable")
-            stays = np.bincount(senders, minlength=len(points)) == 0
-            return pa.table(
-                {
-                    "space": queries["space"],
-                    "id": queries["id"],
-                    "neighbors": to_lists(_as_structs(chosen), found.query, len(points)),
-                    "next_cells": to_lists(targets[by_sender], senders[by_sender], len(points)),
-                    "value": bound,
-                    "point": queries["point"].take(pa.array(np.arange(len(points)), mask=stays)),
-                }
-            )
-
-        schema = f"space int, id bigint, {_NEIGHBORS}, next_cells array<int>, value double, point array<double>"
-        tasks, n_tasks = self._deal_out(rows, loads, all_blocks=outlook is None)
-        return apply_per_task(tasks, n_tasks, search, schema)
-
-    def _reach(self, bound: np.ndarray) -> np.ndarray:
-        """How far away a box may be and still matter, with room for donors that tie after rounding."""
-        return bound * (1 + 1e-12) / (1 + self.slack) ** 2 + 10.0**-DISTANCE_DIGITS
-
-    def _search_block(self, points: np.ndarray, donors: np.ndarray, bound: np.ndarray) -> _Matches:
-        """Apply the same two steps within one task, on small leaves. Tightens ``bound`` in place."""
-        tree = split_space(donors, [np.arange(len(donors))], leaf_size=256 if self.width <= 8 else 1024)
-        leaves = rows_by_key(tree.descend(donors, np.zeros(len(donors))))
-        boxes = Boxes(tree, {leaf: (donors[rows].min(axis=0), donors[rows].max(axis=0)) for leaf, rows in leaves.items()})
-        home = tree.descend(points, np.zeros(len(points)))
-
-        def compare(leaf: int, asking: np.ndarray) -> Iterator[_Matches]:
-            members, step = leaves[leaf], max(_PAIRS_AT_ONCE // len(leaves[leaf]), 1)
-            for chunk in (asking[start : start + step] for start in range(0, len(asking), step)):
-                query, donor, distance = _closest(points[chunk], donors[members], bound[chunk], self.k)
-                yield _Matches(chunk[query], members[donor], distance)
-
-        def settle(candidates: list[_Matches]) -> _Matches:
-            best = _keep_best(candidates, self.k)
-            counts = np.bincount(best.query, minlength=len(points))
-            bound[counts == self.k] = best.distance[np.cumsum(counts)[counts == self.k] - 1]
-            return best
-
-        candidates = [settle([found for leaf, asking in rows_by_key(home).items() for found in compare(leaf, asking)])]
-        for leaf, asking in boxes.within_reach(0, points, self._reach(bound)):
-            candidates += compare(leaf, asking[home[asking] != leaf])
-        return settle(candidates)
-
-
-def _measure_cells(placed: DataFrame) -> tuple[dict[int, _Load], dict[int, tuple[np.ndarray, np.ndarray]]]:
-    """Each cell's numbers of donors and queries, and the bounding box of its donors."""
-    sides = placed.groupBy("cell", "is_query").agg(summary("point", "count", "min", "max")).collect()
-    queries = {cell: side["count"] for cell, is_query, side in sides if is_query}
-    donors = {cell: side for cell, is_query, side in sides if not is_query}
-    loads = {cell: _Load(side["count"], queries.get(cell, 0)) for cell, side in donors.items()}
-    return loads, {cell: (side["min"].toArray(), side["max"].toArray()) for cell, side in donors.items()}
-
-
-def _closest(points: np.ndarray, donors: np.ndarray, bound: np.ndarray, k: int) -> _Matches:
-    """Shortlist by one matrix product, allowing for its noise, then measure the shortlisted pairs exactly."""
-    center = donors.mean(axis=0)
-    centered_points, centered_donors = points - center, donors - center
-    point_norms, donor_norms = squared_norms(centered_points), squared_norms(centered_donors)
-    rough = (-2 * centered_points) @ centered_donors.T
-    rough += donor_norms
-    noise = 1e-12 * (point_norms + donor_norms.max()) + 2 * 10.0**-DISTANCE_DIGITS
-    shortlisted = rough <= (bound - point_norms + noise)[:, None]
-    crowded = np.flatnonzero(np.count_nonzero(shortlisted, axis=1) > k)
-    if crowded.size:
-        kth = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1]
-        shortlisted[crowded] = rough[crowded] <= (kth + noise[crowded])[:, None]
-    query, donor = np.divmod(np.flatnonzero(shortlisted), len(donors))
-    distance = squared_norms(points[query] - donors[donor]).round(DISTANCE_DIGITS)
-    near = distance <= bound[query]
-    return _keep_best([_Matches(query[near], donor[near], distance[near])], k)
-
-
-def _keep_best(candidates: list[_Matches], k: int) -> _Matches:
-    """Each query's first ``k`` matches by distance and donor position, sorted by query."""
-    nothing = _Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    query, donor, distance = map(np.concatenate, zip(nothing, *candidates, strict=True))
-    order = np.lexsort((donor, distance, query))
-    order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-    return _Matches(query[order], donor[order], distance[order])
-
-
-def _as_structs(table: pa.Table) -> pa.StructArray:
-    return pa.StructArray.from_arrays([column.combine_chunks() for column in table.columns], table.column_names)
+            part_size = min(max(per_core, load.donors / blocks / 8), self.limits.task_queries)
+            if parts := math.ceil(load.queries / part_size):
+                grids.append((cell, n_tasks, blocks, parts))
+                n_tasks += blocks * parts
+        grid = small_table(rows.sparkSession, grids, "cell int, first_task int, blocks int, parts int")
+
+        def each_or_own(dimension: str, meets_all: Column) -> Column:
+            own = F.pmod(F.hash(F.lit(dimension), "id", "value", "point"), F.col(dimension))
+            return F.explode(F.when(meets_all, F.sequence(F.lit(0), F.col(dimension) - 1)).otherwise(F.array(own)))
+
+        searcher, is_query = self.searcher, F.col("is_query")
+        tasks = (
+            rows.join(F.broadcast(grid), "cell")
+            .withColumn("block", each_or_own("blocks", F.lit(False) if outlook else is_query))
+            .withColumn("part", each_or_own("parts", ~is_query))
+            .selectExpr(*rows.columns, "blocks", "first_task + block * parts + part AS task")
+        )
+        return apply_per_task(tasks, n_tasks, lambda task: searcher.visit(task, outlook), VISIT_SCHEMA)

@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from orderlens.functions.columns import aliased, column, double, stack
 from orderlens.functions.numbers import clip, flag, number, percent, round_half_even
-from orderlens.functions.sql import double, double_array, named, quoted, stack, text, with_formulas
 from orderlens.operators.quantiles import Ranked, column_quantiles
 from orderlens.sources.tables import small_table
 
@@ -33,22 +34,22 @@ class Fences:
     @classmethod
     def estimate(cls, df: DataFrame, columns: Sequence[str], multiplier: float = IQR_MULTIPLIER) -> "Fences":
         """Fit on sketched quartiles, in a single scan."""
-        sketches = {c: f"approx_percentile({number(c)}, {double_array(QUARTILES)}, {SKETCH_ACCURACY})" for c in columns}
-        return cls(df.agg(*named(sketches)).first().asDict(), multiplier)
+        sketches = {name: F.percentile_approx(number(name), QUARTILES, SKETCH_ACCURACY) for name in columns}
+        return cls(df.agg(*aliased(sketches)).first().asDict(), multiplier)
 
     @classmethod
     def from_ranks(cls, columns: Mapping[str, Ranked], multiplier: float = IQR_MULTIPLIER) -> "Fences":
-        quartiles = {c: [ranked.quantile(p) for p in QUARTILES] if ranked.count else None for c, ranked in columns.items()}
-        return cls(quartiles, multiplier)
+        quartiles = {name: [*map(ranked.quantile, QUARTILES)] for name, ranked in columns.items() if ranked.count}
+        return cls({name: quartiles.get(name) for name in columns}, multiplier)
 
     @property
     def medians(self) -> dict[str, float | None]:
-        return {column: quartiles and quartiles[1] for column, quartiles in self.quartiles.items()}
+        return {name: quartiles and quartiles[1] for name, quartiles in self.quartiles.items()}
 
     @property
     def bounds(self) -> Bounds:
         """The lower and upper fence of each column."""
-        return {column: quartiles and self._around(*quartiles) for column, quartiles in self.quartiles.items()}
+        return {name: quartiles and self._around(*quartiles) for name, quartiles in self.quartiles.items()}
 
     def _around(self, q1: float, _median: float, q3: float) -> tuple[float, float]:
         reach = self.multiplier * (q3 - q1)
@@ -57,35 +58,29 @@ class Fences:
 
 def winsorize(df: DataFrame, bounds: Bounds, add_flags: bool = True) -> DataFrame:
     """Cap columns at their bounds, and flag in ``<column>_was_outlier`` the values that lay strictly outside."""
-    capped, flags = {}, {}
-    for column, limits in bounds.items():
-        value = number(column)
-        capped[column] = clip(value, *limits) if limits else value
-        outside = f"{value} NOT BETWEEN {double(limits[0])} AND {double(limits[1])}" if limits else "false"
-        flags[f"{column}_was_outlier"] = flag(outside)
-    return with_formulas(df, capped | flags if add_flags else capped)
+    capped = {name: clip(number(name), *limits) if limits else number(name) for name, limits in bounds.items()}
+    flags = {f"{name}_was_outlier": flag(value != number(name)) for name, value in capped.items() if add_flags}
+    return df.withColumns(capped | flags)
 
 
 def outlier_counts(winsorized: DataFrame, fences: Fences) -> DataFrame:
     """One row per column of a table that was capped at ``fences``: quartiles, fences and flagged values."""
-    measures, lines = {"n_rows": "count(*)"}, []
-    for no, (column, quartiles) in enumerate(fences.quartiles.items()):
-        measures[f"values_{no}"] = f"count({quoted(column)})"
-        measures[f"outliers_{no}"] = f"count_if({quoted(column + '_was_outlier')} = 1)"
-        figures = [*quartiles, *fences.bounds[column]] if quartiles else [None] * 5
-        lines.append((text(column), f"values_{no}", *map(double, figures), f"outliers_{no}", "n_rows"))
+    n_rows, lines = F.count("*"), []
+    for name, quartiles in fences.quartiles.items():
+        figures = [*quartiles, *fences.bounds[name]] if quartiles else [None] * 5
+        n_outliers = F.count_if(column(f"{name}_was_outlier") == 1)
+        lines.append((name, F.count(column(name)), *map(double, figures), n_outliers, n_rows))
     names = "column_name, n_values, q1, median_value, q3, lower_bound, upper_bound, n_outliers, n_rows"
-    return winsorized.agg(*named(measures)).selectExpr(stack(lines, names))
+    return winsorized.agg(stack(lines, names))
 
 
 def outlier_summary(counts: DataFrame, digits: int | None = None) -> DataFrame:
     """Lay ``outlier_counts`` out for an audit, with the outliers as a percentage of all rows."""
-    figures = {"q1": "q1", "q3": "q3", "iqr": "q3 - q1", "lower_bound": "lower_bound", "upper_bound": "upper_bound"}
-    return counts.selectExpr(
+    return counts.withColumn("iqr", F.expr("q3 - q1")).select(
         "column_name",
-        *(f"{round_half_even(formula, digits)} AS {name}" for name, formula in figures.items()),
+        *(round_half_even(name, digits).alias(name) for name in ("q1", "q3", "iqr", "lower_bound", "upper_bound")),
         "n_outliers",
-        f"{percent('n_outliers', 'n_rows', 2)} AS pct_outliers",
+        percent("n_outliers", "n_rows", 2).alias("pct_outliers"),
     )
 
 
@@ -95,10 +90,10 @@ def five_number_summaries(df: DataFrame, columns: Sequence[str], multiplier: flo
     ranked = column_quantiles(df, columns, probabilities)
     bounds = Fences.from_ranks(ranked, multiplier).bounds
     lines = []
-    for column, before in ranked.items():
-        after = before.clipped(*bounds[column]) if before.count else before
+    for name, before in ranked.items():
+        after = before.clipped(*bounds[name]) if before.count else before
         for stage, values in (("before", before), ("after", after)):
-            lines.append((column, stage, values.count, *map(values.quantile, probabilities)))
+            lines.append((name, stage, values.count, *map(values.quantile, probabilities)))
     schema = """column_name string, stage string, n_values bigint,
                 min_value double, q1 double, median_value double, q3 double, max_value double"""
     return small_table(df.sparkSession, lines, schema)

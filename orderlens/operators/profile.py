@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import aliased, column, stack, strings
 from orderlens.functions.numbers import number, percent, present_value, round_half_even
 from orderlens.functions.orders import LABEL
-from orderlens.functions.sql import double, named, quoted, stack, text
 from orderlens.operators.ranking import running_totals
 from orderlens.sources.tables import small_table
 
 HISTOGRAM_BINS = 30
+# How classes 0 and 1 are named in reports.
+CLASS_LABELS = ("Legitimate (0)", "Fraud-proxy (1)")
 # A sketch of the 2**14 smallest hashes is exact up to that many values and within about 1% beyond.
 _SKETCH_SIZE_LOG2 = 14
 
@@ -19,69 +21,70 @@ _SKETCH_SIZE_LOG2 = 14
 def overview(df: DataFrame, approximate: bool = False) -> DataFrame:
     """One row per column: type, missing values and distinct values, ranked with the most incomplete first."""
     counts = _sketched_counts(df) if approximate else _exact_counts(df)
-    lines = [
-        (no, text(name), text(data_type), f"missing_{no}", f"unique_{no}")
-        for no, (name, data_type) in enumerate(df.dtypes)
-    ]
-    pct_missing = percent("n_missing", "n_rows", 2)
-    return counts.selectExpr("n_rows", stack(lines, "position, column_name, data_type, n_missing, n_unique")).selectExpr(
-        "column_name",
-        "data_type",
+    names, types = zip(*df.dtypes, strict=True)
+    position, pct_missing = F.col("position"), percent("n_missing", "n_rows", 2)
+    return counts.select(
+        strings(names)[position].alias("column_name"),
+        strings(data_type.removesuffix("_ntz") for data_type in types)[position].alias("data_type"),
         "n_missing",
-        f"{pct_missing} AS pct_missing",
+        pct_missing.alias("pct_missing"),
         "n_unique",
-        f"row_number() OVER (ORDER BY {pct_missing} DESC, position) AS report_rank",
+        F.row_number().over(Window.orderBy(pct_missing.desc(), position)).alias("report_rank"),
     )
 
 
 def _exact_counts(df: DataFrame) -> DataFrame:
     """Count every column's distinct values in one shuffle, whose rows have one slot per type, not per column."""
-    slots = {data_type: f"slot_{no}" for no, data_type in enumerate(sorted({t for _, t in df.dtypes}))}
+    slots = {data_type: f"slot_{no}" for no, data_type in enumerate(sorted({kind for _, kind in df.dtypes}))}
     cells = [
-        (no, *(present_value(field) if field.dataType.simpleString() == data_type else "NULL" for data_type in slots))
+        (no, *(present_value(field) if field.dataType.simpleString() == data_type else None for data_type in slots))
         for no, field in enumerate(df.schema)
     ]
-    values = df.selectExpr(stack(cells, f"position, {', '.join(slots.values())}"))
+    values = df.select(stack(cells, ", ".join(["position", *slots.values()])))
     is_missing = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
     tallies = values.groupBy(*values.columns).count().selectExpr("position", "count", f"{is_missing} AS is_missing")
-    measures = {"n_rows": "sum(count) FILTER (WHERE position = 0)"}
-    for no in range(len(cells)):
-        measures[f"missing_{no}"] = f"coalesce(sum(count) FILTER (WHERE position = {no} AND is_missing), 0)"
-        measures[f"unique_{no}"] = f"count(*) FILTER (WHERE position = {no} AND NOT is_missing)"
-    return tallies.agg(*named(measures))
+
+    no_gaps = [(no, 0, True) for no in range(len(cells))]
+    every_column = small_table(df.sparkSession, no_gaps, "position int, count bigint, is_missing boolean")
+    measures = {
+        "n_rows": "sum(count)",
+        "n_missing": "sum(count) FILTER (WHERE is_missing)",
+        "n_unique": "count_if(NOT is_missing)",
+    }
+    return tallies.union(every_column).groupBy("position").agg(*aliased(measures))
 
 
 def _sketched_counts(df: DataFrame) -> DataFrame:
-    measures = {"n_rows": "count(*)"}
-    for no, field in enumerate(df.schema):
-        value = present_value(field)
-        sketch = f"theta_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_SIZE_LOG2})"
-        measures[f"missing_{no}"] = f"count(*) - count({value})"
-        measures[f"unique_{no}"] = f"theta_sketch_estimate({sketch})"
-    return df.agg(*named(measures))
+    n_rows, lines = F.count("*"), []
+    for value in map(present_value, df.schema):
+        sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_SIZE_LOG2)
+        lines.append(F.struct(n_rows, n_rows - F.count(value), F.theta_sketch_estimate(sketch)))
+    by_column = df.agg(F.array(*lines).alias("lines")).selectExpr("posexplode(lines) AS (position, line)")
+    return by_column.select("position", "line.*").toDF("position", "n_rows", "n_missing", "n_unique")
 
 
 def missing_patterns(df: DataFrame) -> DataFrame:
     """Count the rows of each combination of columns that are missing together."""
-    gaps = df.selectExpr(*(f"{present_value(field)} IS NULL AS gap_{no}" for no, field in enumerate(df.schema)))
-    names = ", ".join(f"IF(gap_{no}, {text(column)}, NULL)" for no, column in enumerate(df.columns))
-    patterns = gaps.groupBy(*gaps.columns).count().selectExpr(f"array_compact(array({names})) AS names", "count")
-    return patterns.withColumn("n_all", df.selectExpr("count(*)").scalar()).selectExpr(
-        "array_join(names, ',') AS missing_columns",
-        "size(names) AS n_missing_columns",
-        "count AS n_rows",
-        f"{percent('count', 'n_all')} AS pct_rows",
+    gaps = {f"gap_{no}": present_value(field).isNull() for no, field in enumerate(df.schema)}
+    names = F.array(*(F.when(column(gap), name) for gap, name in zip(gaps, df.columns, strict=True)))
+    patterns = df.groupBy(*aliased(gaps)).count().withColumn("names", F.array_compact(names))
+    return patterns.select(
+        F.array_join("names", ",").alias("missing_columns"),
+        F.size("names").alias("n_missing_columns"),
+        F.col("count").alias("n_rows"),
+        percent("count", df.selectExpr("count(*)").scalar()).alias("pct_rows"),
     )
 
 
 def long_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The cells of numeric columns as ``column_name`` and ``value``, with NaN as null."""
-    return df.selectExpr(stack([(text(column), number(column)) for column in columns], "column_name, value"))
+    numbers = df.select(*map(number, columns)).toDF(*columns)
+    return numbers.unpivot([], None, "column_name", "value")
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation and range of each numeric column, even of one without values."""
-    every_column = small_table(df.sparkSession, [(column, None) for column in columns], "column_name string, value double")
+    every_column = small_table(df.sparkSession, [(name, None) for name in columns], "column_name string, value double")
     measures = {
         "n_values": "count(value)",
         "mean_value": "avg(value)",
@@ -89,37 +92,37 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "min_value": "min(value)",
         "max_value": "max(value)",
     }
-    return long_numbers(df, columns).union(every_column).groupBy("column_name").agg(*named(measures))
+    return long_numbers(df, columns).union(every_column).groupBy("column_name").agg(*aliased(measures))
 
 
 def commonest_value_share(df: DataFrame, columns: Sequence[str], digits: int = 6) -> DataFrame:
     """The fraction of each column's values that equal its commonest one. Near 1, the column is almost constant."""
     values = long_numbers(df, columns).where("value IS NOT NULL")
-    tallies = values.groupBy("column_name", F.expr(round_half_even("value", digits))).count()
+    tallies = values.groupBy("column_name", round_half_even("value", digits)).count()
     return tallies.groupBy("column_name").agg(F.expr("max(count) / sum(count) AS top_share"))
 
 
 def category_frequencies(df: DataFrame, columns: Sequence[str], digits: int | None = 1) -> DataFrame:
-    """Each text column's distinct values with their row count, percentage and rank."""
-    cells = df.selectExpr(stack([(text(column), quoted(column)) for column in columns], "column_name, category"))
-    counts = cells.where("category IS NOT NULL").groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
-    ranked = running_totals(counts, ["column_name"], [F.desc("n_rows"), "category"], {"place": "1", "seen": "n_rows"})
-    return ranked.selectExpr(
+    """Each text column's distinct values, however many, with their row count, percentage and rank."""
+    cells = df.unpivot([], list(columns), "column_name", "category").where("category IS NOT NULL")
+    counts = cells.groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
+    amounts = {"place": F.lit(1), "seen": "n_rows"}
+    return running_totals(counts, ["column_name"], [F.desc("n_rows"), "category"], amounts).select(
         "column_name",
         "category",
         "n_rows",
-        f"{percent('n_rows', 'seen_total', digits)} AS pct",
-        "CAST(place AS INT) AS mix_rank",
+        percent("n_rows", "seen_total", digits).alias("pct"),
+        F.col("place").cast("int").alias("mix_rank"),
     )
 
 
 def monthly_volume(orders: DataFrame) -> DataFrame:
     """Orders per calendar month from the first to the last, with 0 for the months between that have none."""
-    dated = orders.selectExpr("trunc(order_date, 'MM') AS month")
-    # The window sees one row per month, and the calendar has fewer than 120,000.
-    months = dated.groupBy("month").count().selectExpr("*", "lead(month) OVER (ORDER BY month) AS next_month")
-    until_next = "sequence(month, coalesce(add_months(next_month, -1), month), INTERVAL 1 MONTH)"
-    return months.selectExpr("*", f"explode({until_next}) AS covered").selectExpr(
+    months = orders.groupBy(F.trunc("order_date", "month").alias("month")).count()
+    # The window sees one row per month, and the calendar has fewer than 120,000. The null month covers none.
+    months = months.withColumn("next_month", F.lead("month").over(Window.orderBy("month")))
+    until_next = F.expr("sequence(month, coalesce(add_months(next_month, -1), month), INTERVAL 1 MONTH)")
+    return months.withColumn("covered", F.explode(until_next)).selectExpr(
         "last_day(covered) AS month_end", "IF(covered = month, count, 0) AS n_orders"
     )
 
@@ -127,28 +130,24 @@ def monthly_volume(orders: DataFrame) -> DataFrame:
 def headline_figures(orders: DataFrame, rounded: bool = True) -> DataFrame:
     """One row: the weekend, coupon and repeat shares of orders, the mean order value and the mean cart fill."""
     share_digits, mean_digits = (1, 2) if rounded else (None, None)
-    measures = {
-        "n_orders": "count(*)",
-        "weekend_pct": percent("count_if(is_weekend_order = 1)", "count(*)", share_digits),
-        "coupon_pct": percent("count_if(coupon_used = 1)", "count(*)", share_digits),
-        "repeat_pct": percent("count_if(is_repeat_customer = 1)", "count(*)", share_digits),
-        "avg_order_value": round_half_even("avg(total_price)", mean_digits),
-        "avg_cart_fill_ratio": round_half_even("avg(cart_fill_ratio)", mean_digits),
-    }
-    return orders.agg(*named(measures))
+    shares = {"weekend_pct": "is_weekend_order", "coupon_pct": "coupon_used", "repeat_pct": "is_repeat_customer"}
+    means = {"avg_order_value": "total_price", "avg_cart_fill_ratio": "cart_fill_ratio"}
+    n_orders = F.count("*")
+    return orders.agg(
+        n_orders.alias("n_orders"),
+        *(percent(F.count_if(F.col(flag) == 1), n_orders, share_digits).alias(name) for name, flag in shares.items()),
+        *(round_half_even(F.avg(amount), mean_digits).alias(name) for name, amount in means.items()),
+    )
 
 
 def label_balance(labeled: DataFrame) -> DataFrame:
     """Rows and percentage of each of the two classes that occurs."""
-    return (
-        labeled.groupBy(LABEL)
-        .count()
-        .selectExpr(
-            LABEL,
-            f"IF({LABEL} = 1, 'Fraud-proxy (1)', 'Legitimate (0)') AS class_label",
-            "count AS n_rows",
-            f"{percent('count', 'sum(count) OVER ()', 2)} AS pct",
-        )
+    counts = labeled.groupBy(LABEL).agg(F.count("*").alias("n_rows"))
+    return counts.select(
+        LABEL,
+        strings(CLASS_LABELS)[F.col(LABEL)].alias("class_label"),
+        "n_rows",
+        percent("n_rows", F.sum("n_rows").over(Window.partitionBy()), 2).alias("pct"),
     )
 
 
@@ -156,17 +155,18 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS
     """Equal-width bins over each column's own range, empty bins included. A constant column gets a range of 1."""
     values = long_numbers(df, columns).where("value IS NOT NULL")
     extremes = values.groupBy("column_name").agg(F.min("value"), F.max("value")).collect()
-    ranges = [(name, low, high) if low < high else (name, low - 0.5, high + 0.5) for name, low, high in extremes]
-    ranges = F.broadcast(small_table(df.sparkSession, ranges, "column_name string, low double, high double"))
-
-    bin_no = f"least(CAST(floor(try_divide(value - low, high - low) * {bins}) AS INT), {bins - 1})"
-    hits = values.join(ranges, "column_name").selectExpr("column_name", "low", "high", f"{bin_no} AS bin_no", "1 AS n")
-    every_bin = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no", "0 AS n")
-    counts = hits.union(every_bin).groupBy("column_name", "low", "high", "bin_no").agg(F.sum("n").alias("n_rows"))
-    return counts.selectExpr(
+    limits = [(name, low, high) if low < high else (name, low - 0.5, high + 0.5) for name, low, high in extremes]
+    ranges = small_table(df.sparkSession, limits, "column_name string, low double, high double")
+
+    low, width, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
+    own_bin = F.least(F.floor(F.try_divide(F.col("value") - low, width) * bins).cast("int"), F.lit(bins - 1))
+    hits = values.join(F.broadcast(ranges), "column_name").withColumns({"bin_no": own_bin, "n_rows": F.lit(1)})
+    every_bin = ranges.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))), F.lit(0))
+    counts = hits.drop("value").union(every_bin).groupBy(*ranges.columns, "bin_no").agg(F.sum("n_rows").alias("n_rows"))
+    return counts.select(
         "column_name",
         "bin_no",
-        f"low + bin_no * (high - low) / {double(bins)} AS lower_edge",
-        f"low + (bin_no + 1) * (high - low) / {double(bins)} AS upper_edge",
+        (low + bin_no * width / bins).alias("lower_edge"),
+        (low + (bin_no + 1) * width / bins).alias("upper_edge"),
         "n_rows",
     )

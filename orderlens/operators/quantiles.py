@@ -1,24 +1,28 @@
 """Exact order statistics and quantiles without sorting the table or gathering a column in one task.
 
-Spark's ``percentile`` keeps every distinct value in a single buffer. Here a quantile sketch brackets each wanted rank,
-further sketches narrow the bracket about 200-fold each, and only the values of the last bracket are counted and
-fetched. Ten million values take two scans and a hundred billion four, for all columns together.
+Spark's ``percentile`` keeps every distinct value in a single buffer. Here one scan counts the values in bins that are
+2% wide, which shows the bin that holds each wanted rank. Each further scan divides only those bins 4,096-fold, until
+the rank is a bin's lowest or highest value. Small whole numbers take one scan, prices in cents two, and a trillion
+distinct values about five, for all columns together. Only bin counts are ever shuffled or fetched.
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import number
-from orderlens.functions.sql import double, double_array, named, stack
+from orderlens.sources.tables import small_table
 
-MAX_FETCHED_VALUES = 50_000
-_STEPS = 1_000
-# The sketch's rank error is a quarter of a step, and brackets leave a whole step of room on either side.
-_ACCURACY = 4 * _STEPS
+SUBDIVISIONS = 4_096
+# These keys put all doubles into fewer than 150,000 bins.
+_MAGNITUDE = ("sign(value)", "floor(50 * ln(abs(CAST(value AS DOUBLE))))")
+
+Name = TypeVar("Name", bound=Hashable)
 
 
 @dataclass(frozen=True)
@@ -41,47 +45,53 @@ class Ranked:
         return Ranked(self.count, {rank: min(max(value, lower), upper) for rank, value in self.at_rank.items()})
 
 
-class _Bracket(NamedTuple):
-    """A closed range of one formula that holds a wanted rank, with at most ``size`` values strictly inside."""
+class _Bin(NamedTuple):
+    """The ``size`` values of one column that lie from ``low`` to ``high``, the lowest being at ``first_rank``."""
+
+    column_no: int
+    first_rank: int
+    low: float
+    high: float
+    size: int
 
-    formula: str
-    low: float = -math.inf
-    high: float = math.inf
-    size: float = math.inf
+    def value_at(self, rank: int) -> float | None:
+        """The value at one of the bin's ranks; ``None`` if only a closer look can tell."""
+        if rank == self.first_rank or self.low == self.high:
+            return self.low
+        return self.high if rank == self.first_rank + self.size - 1 else None
 
 
 def order_statistics(
     df: DataFrame,
-    formulas: Mapping[str, str],
-    choose_ranks: Callable[[dict[str, int]], Mapping[str, Iterable[int]]],
-    max_fetched: int = MAX_FETCHED_VALUES,
-) -> dict[str, Ranked]:
-    """Find the values at chosen ranks of several formulas of one numeric type. Nulls don't count.
+    values: Mapping[Name, Column],
+    choose_ranks: Callable[[dict[Name, int]], Mapping[Name, Iterable[int]]],
+    subdivisions: int = SUBDIVISIONS,
+) -> dict[Name, Ranked]:
+    """Find the values at chosen ranks of several expressions of one numeric type. Nulls don't count.
 
-    ``choose_ranks`` gets each formula's number of values and answers with the ranks wanted for it.
+    ``choose_ranks`` gets each expression's number of values and answers with the ranks wanted for it.
     """
-    if not formulas:
+    if not values:
         return {}
-    whole = {name: _Bracket(formula) for name, formula in formulas.items()}
-    sketches = _sketch(df, whole.values())
-    counts = {name: sketches[bracket].n_values if bracket in sketches else 0 for name, bracket in whole.items()}
-    brackets = {(name, rank): whole[name] for name, ranks in choose_ranks(counts).items() for rank in ranks}
-    while sketches:
-        for (name, rank), bracket in brackets.items():
-            if bracket in sketches:
-                brackets[name, rank] = _narrow(bracket, sketches[bracket], rank)
-        too_wide = [bracket for bracket in brackets.values() if bracket.size > max_fetched]
-        sketches = _sketch(df, too_wide) if too_wide else {}
+    cells = df.select(F.posexplode(F.array(*values.values())).alias("column_no", "value")).where("value IS NOT NULL")
+    coarse = _count_bins(cells.withColumn("first_rank", F.lit(0)), *_MAGNITUDE)
+    bins = {name: coarse[no, 0] for no, name in enumerate(values)}
+    counts = {name: sum(part.size for part in bins[name]) for name in values}
+    wanted = [(name, rank) for name, ranks in choose_ranks(counts).items() for rank in ranks]
+    holders = {(name, rank): _holder(bins[name], rank) for name, rank in wanted}
+
+    while unsettled := [(name, rank) for (name, rank), holder in holders.items() if holder.value_at(rank) is None]:
+        parts = _subdivide(cells, {holders[key] for key in unsettled}, subdivisions)
+        holders |= {(name, rank): _holder(parts[holders[name, rank]], rank) for name, rank in unsettled}
 
     found = {name: Ranked(count, {}) for name, count in counts.items()}
-    tallies = _tally(df, brackets.values()) if brackets else {}
-    for (name, rank), bracket in brackets.items():
-        found[name].at_rank[rank] = _value_at(tallies[bracket], rank)
+    for (name, rank), holder in holders.items():
+        found[name].at_rank[rank] = holder.value_at(rank)
     return found
 
 
-def formula_quantiles(df: DataFrame, formulas: Mapping[str, str], probabilities: Sequence[float]) -> dict[str, Ranked]:
-    """Fetch the order statistics that the given quantiles of each formula need."""
+def exact_quantiles(df: DataFrame, values: Mapping[str, Column], probabilities: Sequence[float]) -> dict[str, Ranked]:
+    """Fetch the order statistics that the given quantiles of each expression need."""
 
     def enclosing_ranks(counts: dict[str, int]) -> dict[str, set[int]]:
         return {
@@ -90,62 +100,42 @@ def formula_quantiles(df: DataFrame, formulas: Mapping[str, str], probabilities:
             if count
         }
 
-    return order_statistics(df, formulas, enclosing_ranks)
+    return order_statistics(df, values, enclosing_ranks)
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, Ranked]:
     """Exact quantiles of numeric columns, leaving out nulls and NaN."""
-    return formula_quantiles(df, {column: number(column) for column in columns}, probabilities)
-
-
-def _values_by_bracket(df: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
-    """One row per value and bracket. Sketches work on doubles, so bounds are compared with ``level``."""
-    rows = [(no, b.formula, double(b.low), double(b.high)) for no, b in enumerate(brackets)]
-    values = df.selectExpr(stack(rows, "bracket_no, value, low, high")).where("value IS NOT NULL")
-    return values.selectExpr("*", "CAST(value AS DOUBLE) AS level")
-
-
-def _sketch(df: DataFrame, brackets: Iterable[_Bracket]) -> dict[_Bracket, Row]:
-    distinct = sorted(set(brackets))
-    inside = "IF(level > low AND level < high, level, NULL)"
-    steps = double_array(step / _STEPS for step in range(_STEPS + 1))
-    measures = {
-        "n_values": "count(*)",
-        "n_before": "count_if(level <= low)",
-        "n_inside": f"count({inside})",
-        "steps": f"approx_percentile({inside}, {steps}, {_ACCURACY})",
-    }
-    rows = _values_by_bracket(df, distinct).groupBy("bracket_no").agg(*named(measures)).collect()
-    return {distinct[row.bracket_no]: row for row in rows}
-
-
-def _narrow(bracket: _Bracket, sketch: Row, rank: int) -> _Bracket:
-    rank -= sketch.n_before
-    if rank < 0:
-        return bracket._replace(high=bracket.low, size=0)
-    if rank >= sketch.n_inside:
-        return bracket._replace(low=bracket.high, size=0)
-    first = max(math.floor(_STEPS * rank / sketch.n_inside) - 1, 0)
-    last = min(math.ceil(_STEPS * (rank + 1) / sketch.n_inside) + 1, _STEPS)
-    size = sketch.n_inside * (last - first + 1) // _STEPS
-    return _Bracket(bracket.formula, sketch.steps[first], sketch.steps[last], size)
-
-
-def _tally(df: DataFrame, brackets: Iterable[_Bracket]) -> dict[_Bracket, dict[float | None, int]]:
-    """Count each distinct value within each bracket; everything below a bracket counts under ``None``."""
-    distinct = sorted(set(brackets))
-    values = _values_by_bracket(df, distinct).where("level <= high")
-    counts = values.selectExpr("bracket_no", "IF(level < low, NULL, value) AS value").groupBy("bracket_no", "value")
-    tallies = {bracket: {} for bracket in distinct}
-    for bracket_no, value, count in counts.count().collect():
-        tallies[distinct[bracket_no]][value] = count
-    return tallies
-
-
-def _value_at(tally: Mapping[float | None, int], rank: int) -> float:
-    rank -= tally.get(None, 0)
-    for value in sorted(tally.keys() - {None}):
-        if 0 <= rank < tally[value]:
-            return value
-        rank -= tally[value]
-    raise RuntimeError("The table changed between two scans; materialize it before asking for quantiles.")
+    return exact_quantiles(df, {name: number(name) for name in columns}, probabilities)
+
+
+def column_quantile(df: DataFrame, name: str, probability: float) -> float | None:
+    """One exact quantile of one numeric column; ``None`` without values."""
+    return column_quantiles(df, [name], [probability])[name].quantile(probability)
+
+
+def _count_bins(cells: DataFrame, *keys: str) -> dict[tuple[int, int], list[_Bin]]:
+    """The ascending bins within each ``column_no`` and ``first_rank``. Equal keys must mark a range of values."""
+    grouped = cells.groupBy("column_no", "first_rank", *map(F.expr, keys))
+    counted = grouped.agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size"))
+    bins = defaultdict(list)
+    for column_no, origin, low, high, size in sorted(counted.select(*_Bin._fields).collect()):
+        earlier = bins[column_no, origin]
+        first_rank = earlier[-1].first_rank + earlier[-1].size if earlier else origin
+        earlier.append(_Bin(column_no, first_rank, low, high, size))
+    return bins
+
+
+def _subdivide(cells: DataFrame, bins: set[_Bin], subdivisions: int) -> dict[_Bin, list[_Bin]]:
+    value_type = dict(cells.dtypes)["value"]
+    schema = f"column_no int, first_rank bigint, low {value_type}, high {value_type}, size bigint"
+    ranges = F.broadcast(small_table(cells.sparkSession, sorted(bins), schema))
+    inside = cells.join(ranges, "column_no").where("value BETWEEN low AND high")
+    counted = _count_bins(inside, f"floor((value - low) / (high - low) * {subdivisions})")
+    parts = {whole: counted[whole.column_no, whole.first_rank] for whole in bins}
+    if any(sum(part.size for part in parts[whole]) != whole.size for whole in bins):
+        raise RuntimeError("The table changed between two scans; materialize it before asking for quantiles.")
+    return parts
+
+
+def _holder(bins: Sequence[_Bin], rank: int) -> _Bin:
+    return next(part for part in bins if rank < part.first_rank + part.size)

@@ -1,56 +1,72 @@
 """Running totals and row numbers over groups of any size.
 
-A window over a whole group runs in one task. Here the rows are cut into ranges instead: each range is summed on its
-own, and only the ranges' totals, one row per partition and group, meet in a window.
+A window over a whole group runs in one task. Here the rows are cut into bands instead: each band is summed on its
+own, and only the bands' totals, one row per band and group, meet in a window.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.sql import named
+from orderlens.functions.columns import ColumnOrName, aliased
 from orderlens.session import materialize
 
+_ROWS_PER_BAND = 1_000_000
+
 
 def running_totals(
-    df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], amounts: Mapping[str, str]
+    df: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], amounts: Mapping[str, ColumnOrName]
 ) -> DataFrame:
     """Add ``<name>``, each amount's sum up to and including the row, and ``<name>_total``, its sum over the group."""
     # Range boundaries come from a sample, so they are fixed once before two branches rely on them.
-    ranged = df.repartitionByRange(*group_by, *order_by)
-    ranged = materialize(ranged.withColumn("_range", F.struct(*group_by, F.spark_partition_id().alias("_no"))))
+    banded = materialize(_with_band(df.repartitionByRange(*group_by, *order_by), group_by, F.spark_partition_id()))
+    return _accumulate(banded, group_by, order_by, amounts)
 
-    group = Window.partitionBy(*(F.col("_range")[column] for column in group_by))
-    earlier_ranges = group.orderBy("_range._no").rowsBetween(Window.unboundedPreceding, -1)
-    range_sums = ranged.groupBy("_range").agg(*named({name: f"sum({amount})" for name, amount in amounts.items()}))
-    offsets = range_sums.select(
-        "_range",
-        *(F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"_{name}_before") for name in amounts),
-        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
-    )
 
-    so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.col(f"_{name}_before") + F.expr(f"sum({amount})").over(so_far) for name, amount in amounts.items()}
-    return ranged.join(offsets, "_range").withColumns(sums).drop("_range", *(f"_{name}_before" for name in amounts))
+def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number each group's rows from 1, without gaps."""
+    return running_totals(df, group_by, order_by, {name: F.lit(1)}).drop(f"{name}_total")
 
 
-def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each group's rows from 1, without gaps."""
-    return running_totals(df, group_by, order_by, {name: "1"}).drop(f"{name}_total")
+def number_in_any_order(df: DataFrame, group_by: Sequence[str], key: str, name: str, group_size: int) -> DataFrame:
+    """Like ``number_rows``, in an order that is arbitrary but depends on the unique ``key`` alone. Nothing is stored."""
+    n_bands = max(math.ceil(group_size / _ROWS_PER_BAND), 64)
+    banded = _with_band(df, group_by, F.pmod(F.xxhash64(key), n_bands))
+    return _accumulate(banded, group_by, [key], {name: F.lit(1)}).drop(f"{name}_total")
 
 
 def with_row_ids(df: DataFrame) -> DataFrame:
     """Put a unique ``row_id`` first that depends on the table's content, not on its order or partitioning.
 
-    Identical rows get consecutive ids, and a large group of them is spread over several ranges.
+    Identical rows get consecutive ids, and a large group of them is spread over several bands.
     """
-    content = F.xxhash64(*df.columns)
-    keyed = df.withColumns({"_content": content, "_source": F.spark_partition_id()})
+    keyed = df.withColumns({"_content": F.xxhash64(*df.columns), "_source": F.spark_partition_id()})
     return number_rows(keyed, [], ["_content", *df.columns, "_source"], "row_id").select("row_id", *df.columns)
 
 
-def first_per_group(df: DataFrame, group_by: Sequence[str], order_by: str, n: int = 1) -> DataFrame:
+def first_per_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], n: int = 1) -> DataFrame:
     """Keep each group's first ``n`` rows. Spark applies the limit before the shuffle too, so big groups are safe."""
-    place = f"row_number() OVER (PARTITION BY {', '.join(group_by)} ORDER BY {order_by})"
-    return df.selectExpr("*", f"{place} AS _place").where(f"_place <= {n}").drop("_place")
+    place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
+    return df.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+
+def _with_band(df: DataFrame, group_by: Sequence[str], band_no: Column) -> DataFrame:
+    """Group and band number form one struct, which joins with its like even where the group is null."""
+    return df.withColumn("_band", F.struct(*group_by, band_no.alias("_no")))
+
+
+def _accumulate(
+    banded: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], amounts: Mapping[str, ColumnOrName]
+) -> DataFrame:
+    sums = {name: F.sum(amount) for name, amount in amounts.items()}
+    group = Window.partitionBy(*(F.col("_band")[name] for name in group_by))
+    bands_so_far = group.orderBy("_band._no")
+    offsets = {f"_{name}_before": F.sum(name).over(bands_so_far) - F.col(name) for name in amounts}
+    totals = {f"{name}_total": F.sum(name).over(group) for name in amounts}
+    bands = banded.groupBy("_band").agg(*aliased(sums)).select("_band", *aliased(offsets | totals))
+
+    rows_so_far = Window.partitionBy("_band").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.col(f"_{name}_before") + total.over(rows_so_far) for name, total in sums.items()}
+    return banded.join(bands, "_band").withColumns(running).drop("_band", *offsets)

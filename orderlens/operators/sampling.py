@@ -1,80 +1,100 @@
 """Random subsets of an exact size: masks, stratified hold-outs and stratified folds.
 
-Every row draws a ticket from its unique whole-number ``row_id``, and a subset is the rows up to some ticket. Finding
-that ticket is an order statistic, so no row is sorted or shuffled, and the outcome ignores partitioning.
+Every row draws a ticket from its unique whole-number ``row_id``, and a subset is the rows between two tickets. Finding
+those tickets takes order statistics only, so no row is sorted or shuffled, and the outcome ignores partitioning.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.functions.draws import DEFAULT_SEED, ticket
-from orderlens.functions.numbers import flag
 from orderlens.functions.orders import LABEL
-from orderlens.functions.sql import with_formulas
-from orderlens.operators.quantiles import Ranked, order_statistics
+from orderlens.operators.quantiles import order_statistics
 
 TEST_FRACTION = 0.2
 N_FOLDS = 5
-_CLASSES = ("0", "1")
+TRAIN, TEST = "train", "test"
 
 
 def with_random_mask(df: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``is_masked``, true on exactly ``fraction`` of the rows, rounded down."""
-    draw = ticket(seed, "mask", "row_id")
 
-    def last_masked(counts: dict[str, int]) -> dict[str, list[int]]:
-        return {"all": _last_rank(math.floor(counts["all"] * _exactly(fraction)))}
+    def masked_size(counts: list[int]) -> list[list[int]]:
+        return [[math.floor(counts[0] * _exactly(fraction))]]
+
+    part_no, _ = _deal(df, ticket(seed, "mask", "row_id"), [F.lit(True)], masked_size)
+    return df.withColumn("is_masked", part_no == 0)
+
+
+def with_split(
+    labeled: DataFrame, test_fraction: float = TEST_FRACTION, n_folds: int = 1, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Hold out test rows with the class proportions of the whole table, and deal the others into folds.
+
+    Adds ``split_name``, ``n_class_test`` (the number of test rows in the row's class) and ``fold_no``, which counts
+    from 0 and is null on test rows. Fold sizes differ by at most one, within each class and in total. The number of
+    folds has no bearing on which rows are held out.
+    """
+
+    def part_sizes(counts: list[int]) -> list[list[int]]:
+        sizes, n_dealt = [], 0
+        for count, n_test in zip(counts, _test_sizes(counts, test_fraction), strict=True):
+            # Like cards: the second class starts at the fold where the first one stopped.
+            folds = [len(range((fold - n_dealt) % n_folds, count - n_test, n_folds)) for fold in range(n_folds)]
+            sizes.append([n_test, *folds])
+            n_dealt += count - n_test
+        return sizes
+
+    label = F.col(LABEL)
+    part_no, sizes = _deal(labeled, ticket(seed, "split", "row_id"), [label == 0, label == 1], part_sizes)
+    is_test = F.col("_part_no") == 0
+    parts = {
+        "split_name": F.when(is_test, TEST).otherwise(TRAIN),
+        "n_class_test": F.when(label == 1, sizes[1][0]).otherwise(sizes[0][0]).cast("bigint"),
+        "fold_no": F.when(~is_test, F.col("_part_no") - 1),
+    }
+    return labeled.withColumn("_part_no", part_no).withColumns(parts).drop("_part_no")
 
-    cutoff = order_statistics(df, {"all": draw}, last_masked)["all"]
-    return with_formulas(df, {"is_masked": _up_to(draw, cutoff)})
 
+def with_folds(labeled: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``fold_no`` to every row of a table that is all training data."""
+    return with_split(labeled, 0.0, n_folds, seed).drop("split_name", "n_class_test")
 
-def with_split(labeled: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``split_name``, 'train' or 'test', and ``n_class_test``, the number of test rows in the row's class."""
-    draw = ticket(seed, "split", "row_id")
 
-    def last_tested(counts: dict[str, int]) -> dict[str, list[int]]:
-        return {label: _last_rank(size) for label, size in _test_sizes(counts, test_fraction).items()}
+def _deal(
+    df: DataFrame, draw: Column, strata: list[Column], part_sizes: Callable[[list[int]], list[list[int]]]
+) -> tuple[Column, list[list[int]]]:
+    """Cut each stratum, in ticket order, into parts of chosen sizes; rows beyond them form one more part.
 
-    cutoffs = order_statistics(labeled, _by_class(draw), last_tested)
-    sizes = _test_sizes({label: cutoff.count for label, cutoff in cutoffs.items()}, test_fraction)
-    is_test = _choose_by_class({label: _up_to(draw, cutoff) for label, cutoff in cutoffs.items()})
-    n_class_test = _choose_by_class({label: f"{size}L" for label, size in sizes.items()})
-    return with_formulas(labeled, {"split_name": f"IF({is_test}, 'test', 'train')", "n_class_test": n_class_test})
+    ``part_sizes`` gets the strata's row counts. Returns the expression for a row's part number, and the sizes.
+    """
 
+    def part_starts(counts: dict[int, int]) -> dict[int, list[int]]:
+        sizes = part_sizes(list(counts.values()))
+        return {no: [rank for rank in accumulate(sizes[no]) if rank < count] for no, count in counts.items()}
 
-def with_folds(labeled: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``fold_no``, from 0. Fold sizes differ by at most one, within each class and in total."""
-    draw = ticket(seed, "fold", "row_id")
-
-    def fold_starts(counts: dict[str, int]) -> dict[str, list[int]]:
-        """Deal the classes out one after the other, so the second starts at the fold where the first stopped."""
-        starts, dealt = {}, 0
-        for label, count in counts.items():
-            sizes = [len(range((fold - dealt) % n_folds, count, n_folds)) for fold in range(n_folds)]
-            starts[label] = [rank for rank in accumulate(sizes) if rank < count]
-            dealt += count
-        return starts
-
-    cutoffs = order_statistics(labeled, _by_class(draw), fold_starts)
-    starts = fold_starts({label: cutoff.count for label, cutoff in cutoffs.items()})
-    folds_passed = {
-        label: " + ".join(["0", *(flag(f"{draw} >= {cutoffs[label].at_rank[rank]}L") for rank in ranks)])
-        for label, ranks in starts.items()
-    }
-    return with_formulas(labeled, {"fold_no": _choose_by_class(folds_passed)})
+    tickets = order_statistics(df, {no: F.when(member, draw) for no, member in enumerate(strata)}, part_starts)
+    counts = {no: ranked.count for no, ranked in tickets.items()}
+    part_no = F.lit(0)
+    for no, starts in part_starts(counts).items():
+        for later_part, rank in enumerate(starts, start=1):
+            part_no = F.when(strata[no] & (draw >= tickets[no].at_rank[rank]), later_part).otherwise(part_no)
+    return part_no, part_sizes(list(counts.values()))
 
 
-def _test_sizes(counts: dict[str, int], fraction: float) -> dict[str, int]:
+def _test_sizes(counts: list[int], fraction: float) -> list[int]:
     """Share the test rows, rounded up, among the classes by largest remainder; ties go to class 0."""
-    n_rows = sum(counts.values())
+    n_rows = sum(counts)
     n_test = math.ceil(n_rows * _exactly(fraction))
-    quotas = {label: Fraction(n_test * count, n_rows or 1) for label, count in counts.items()}
-    sizes = {label: math.floor(quota) for label, quota in quotas.items()}
-    for label in sorted(quotas, key=lambda label: sizes[label] - quotas[label])[: n_test - sum(sizes.values())]:
+    quotas = [Fraction(n_test * count, n_rows or 1) for count in counts]
+    sizes = [math.floor(quota) for quota in quotas]
+    by_remainder = sorted(range(len(counts)), key=lambda label: sizes[label] - quotas[label])
+    for label in by_remainder[: n_test - sum(sizes)]:
         sizes[label] += 1
     return sizes
 
@@ -83,19 +103,3 @@ def _exactly(fraction: float) -> Fraction:
     if not 0 <= fraction <= 1:
         raise ValueError(f"A fraction of the rows must lie from 0 to 1, not at {fraction}.")
     return Fraction(str(fraction))
-
-
-def _last_rank(size: int) -> list[int]:
-    return [size - 1] if size else []
-
-
-def _up_to(draw: str, cutoff: Ranked) -> str:
-    return f"{draw} <= {max(cutoff.at_rank.values())}L" if cutoff.at_rank else "false"
-
-
-def _by_class(draw: str) -> dict[str, str]:
-    return {label: f"IF({LABEL} = {label}, {draw}, NULL)" for label in _CLASSES}
-
-
-def _choose_by_class(formulas: dict[str, str]) -> str:
-    return f"IF({LABEL} = 1, {formulas['1']}, {formulas['0']})"

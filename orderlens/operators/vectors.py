@@ -1,7 +1,7 @@
 """Array columns as NumPy matrices inside tasks: conversion, per-group moments and distributed sums."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,20 +9,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import materialize
-
-_MIN_PARTITION_VALUES = 2**17
-_MAX_PARTITION_VALUES = 2**24
 _SUM_FAN_IN = 32
+_TASKS_PER_PARTITION = 4
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix with one row each."""
+def to_matrix(column: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
+    """A column of equally long arrays as a matrix with one row each. Only an empty column needs its ``width``."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return lists.flatten().to_numpy().reshape(len(lists), width)
 
 
 def to_lists(values: np.ndarray | pa.Array, owners: np.ndarray, n_rows: int) -> pa.ListArray:
@@ -39,51 +36,64 @@ def rows_by_key(keys: np.ndarray) -> dict[int, np.ndarray]:
     """The positions, in order, at which each distinct key occurs."""
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+    return dict(zip(distinct.tolist(), np.split(order, starts)[1:], strict=True))
 
 
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
+    """The squared length of each row."""
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
-def summary(column: str, *metrics: str) -> Column:
+def summary(name: str, *metrics: str) -> Column:
     """An aggregate of element-wise statistics of an array column, as a struct with one vector per metric."""
-    return Summarizer.metrics(*metrics).summary(array_to_vector(F.col(column)))
+    return Summarizer.metrics(*metrics).summary(array_to_vector(F.col(name)))
 
 
 class Moments(NamedTuple):
-    """Element-wise mean and population variance of a group of vectors. Constant elements have variance exactly 0."""
+    """Element-wise mean, population variance and range of some vectors. A constant element has variance exactly 0."""
 
-    count: int
+    size: int
     mean: np.ndarray
     variance: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
     @staticmethod
-    def aggregate(column: str) -> Column:
-        return summary(column, "count", "mean", "variance", "min", "max")
+    def aggregate(name: str) -> Column:
+        """The aggregate whose result ``from_aggregate`` takes."""
+        return summary(name, "count", "mean", "variance", "min", "max")
 
     @classmethod
     def from_aggregate(cls, aggregate: Sequence) -> "Moments":
-        count, *vectors = aggregate
-        mean, variance, low, high = (vector.toArray() for vector in vectors)
-        return cls(count, np.where(low < high, mean, low), np.where(low < high, variance * (count - 1) / count, 0.0))
+        size, *vectors = aggregate
+        mean, sample_variance, low, high = (vector.toArray() for vector in vectors)
+        return cls(size, mean, sample_variance * (size - 1) / size, low, high)._without_noise()
+
+    @classmethod
+    def of(cls, df: DataFrame, name: str, width: int) -> "Moments":
+        """The moments of a whole table, which may be empty."""
+        groups = df.groupBy(F.size(name)).agg(cls.aggregate(name)).collect()
+        return cls.pooled([cls.from_aggregate(aggregate) for _, aggregate in groups], width)
 
     @classmethod
-    def of(cls, df: DataFrame, column: str) -> "Moments | None":
-        """The moments of a whole table; ``None`` if it is empty."""
-        rows = df.groupBy(F.size(column)).agg(cls.aggregate(column)).collect()
-        return cls.from_aggregate(rows[0][1]) if rows else None
+    def pooled(cls, parts: Sequence["Moments"], width: int) -> "Moments":
+        """The moments of several groups taken together."""
+        if not parts:
+            return cls(0, *np.zeros((4, width)))
+        sizes, means, variances, lows, highs = map(np.array, zip(*parts, strict=True))
+        mean = np.average(means, axis=0, weights=sizes)
+        variance = np.average(variances + (means - mean) ** 2, axis=0, weights=sizes)
+        return cls(int(sizes.sum()), mean, variance, lows.min(axis=0), highs.max(axis=0))._without_noise()
 
     @property
     def divisor(self) -> np.ndarray:
         """What standardization divides by: the population deviation, or 1 for a constant element."""
         return np.where(self.variance > 0, np.sqrt(self.variance), 1.0)
 
-
-def partitions_for(spark: SparkSession, n_values: int) -> int:
-    """How many partitions keep all cores busy with ``n_values`` doubles, none of them tiny or above 128 MB."""
-    busy = min(spark.sparkContext.defaultParallelism, n_values // _MIN_PARTITION_VALUES)
-    return max(1, busy, math.ceil(n_values / _MAX_PARTITION_VALUES))
+    def _without_noise(self) -> "Moments":
+        """Averages of one constant differ in their last bits, which standardizing would blow up to a feature."""
+        varies = ~np.isclose(self.low, self.high, rtol=1e-13, atol=0.0)
+        return self._replace(mean=np.where(varies, self.mean, self.low), variance=self.variance * varies)
 
 
 def apply_per_task(df: DataFrame, n_tasks: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -91,56 +101,40 @@ def apply_per_task(df: DataFrame, n_tasks: int, work: Callable[[pa.Table], pa.Ta
 
     These tasks compute much on few bytes, so adaptive execution must not merge their partitions by size.
     """
-    partitions = max(min(n_tasks, 2 * df.sparkSession.sparkContext.defaultParallelism), n_tasks // 16, 1)
-    return df.repartitionById(partitions, "task").groupBy("task").applyInArrow(work, schema)
-
-
-def sum_over(df: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
-    """Let each partition of a materialized table add its batches to an array, and sum the arrays in a tree."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min(n_tasks, 2 * cores), n_tasks // _TASKS_PER_PARTITION, 1)
+    return df.repartitionById(partitions, F.col("task")).groupBy("task").applyInArrow(work, schema)
 
-    def partial(part: int, totals: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"part": [part], "totals": [totals.tobytes()]})
 
-    def combined(parts: Sequence[tuple[int, bytes]]) -> np.ndarray:
-        return sum((np.frombuffer(totals).reshape(shape) for _, totals in sorted(parts)), np.zeros(shape))
+class ArraySums:
+    """Scans of a materialized table in which each partition adds to an array, and the arrays are summed in a tree."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape)
-        for batch in batches:
-            add(batch, totals)
-        yield partial(TaskContext.get().partitionId(), totals)
+    def __init__(self, table: DataFrame):
+        self._table, self._n_partitions = table, table.rdd.getNumPartitions()
 
-    def merge(table: pa.Table) -> pa.Table:
-        parts = list(zip(table["part"].to_pylist(), table["totals"].to_pylist(), strict=True))
-        return pa.Table.from_batches([partial(parts[0][0] // _SUM_FAN_IN, combined(parts))])
+    def scan(self, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
+        """Call ``add(batch, totals)`` on every batch and return the grand totals, summed in a fixed order."""
 
-    schema = "part bigint, totals binary"
-    partials, n_partials = df.mapInArrow(scan, schema), df.rdd.getNumPartitions()
-    while n_partials > _SUM_FAN_IN:
-        partials = partials.groupBy(F.expr(f"part DIV {_SUM_FAN_IN}")).applyInArrow(merge, schema)
-        n_partials = math.ceil(n_partials / _SUM_FAN_IN)
-    return combined(partials.collect())
+        def partial(part: int, totals: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch({"part": [part], "totals": [totals.tobytes()]})
 
+        def combined(parts: Iterable[tuple[int, bytes]]) -> np.ndarray:
+            return sum((np.frombuffer(totals).reshape(shape) for _, totals in sorted(parts)), np.zeros(shape))
 
-class Blocks:
-    """Vectors packed into dense matrices by an integer key and stored once, for fits that scan them many times."""
-
-    def __init__(self, df: DataFrame, key: str, vector: str, n_values: int):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(shape)
             for batch in batches:
-                matrix = to_matrix(batch["vector"])
-                for value, rows in rows_by_key(batch["key"].to_numpy()).items():
-                    yield pa.record_batch({"key": [value], "n_rows": [len(rows)], "matrix": [matrix[rows].tobytes()]})
-
-        vectors = df.selectExpr(f"{key} AS key", f"{vector} AS vector")
-        packed = vectors.mapInArrow(pack, "key bigint, n_rows bigint, matrix binary")
-        self._table = materialize(packed.repartition(partitions_for(df.sparkSession, n_values)))
-
-    def sum(self, add: Callable[[int, np.ndarray, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
-        """One scan: call ``add(key, matrix, totals)`` for every block and return the grand totals."""
-
-        def add_blocks(batch: pa.RecordBatch, totals: np.ndarray) -> None:
-            for key, n_rows, matrix in zip(*batch.columns, strict=True):
-                add(key.as_py(), np.frombuffer(matrix.as_buffer()).reshape(n_rows.as_py(), -1), totals)
-
-        return sum_over(self._table, add_blocks, shape)
+                add(batch, totals)
+            yield partial(TaskContext.get().partitionId(), totals)
+
+        def merge(table: pa.Table) -> pa.Table:
+            parts = table["part"].to_pylist()
+            totals = combined(zip(parts, table["totals"].to_pylist(), strict=True))
+            return pa.Table.from_batches([partial(parts[0] // _SUM_FAN_IN, totals)])
+
+        schema = "part bigint, totals binary"
+        partials, n_partials = self._table.mapInArrow(sum_partition, schema), self._n_partitions
+        while n_partials > _SUM_FAN_IN:
+            partials = partials.groupBy(F.floor(F.col("part") / _SUM_FAN_IN)).applyInArrow(merge, schema)
+            n_partials = math.ceil(n_partials / _SUM_FAN_IN)
+        return combined(partials.collect())

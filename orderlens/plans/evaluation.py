@@ -14,7 +14,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Precision, recall, F1 and ROC-AUC side by side, with the model that misses fewest problem orders marked."""
-    metrics = evaluation.compare_models(_thresholds(spark, data_dir)).drop(*evaluation.CONFUSION_COUNTS)
+    metrics = evaluation.compare_models(_thresholds(spark, data_dir)).drop(*evaluation.CONFUSION_CELLS)
     return OutputFolder(spark, output_dir, "evaluation").publish("model_metrics", metrics)
 
 

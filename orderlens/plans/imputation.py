@@ -1,11 +1,14 @@
 """Repairs of the marketplace export's many gaps, and an experiment that shows which repair to trust."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from orderlens.functions.columns import aliased, double
 from orderlens.functions.draws import DEFAULT_SEED
 from orderlens.functions.numbers import flag, number, ratio, round_half_even
-from orderlens.functions.orders import AMOUNTS, COUPON_OR_NONE, COUPON_USED
-from orderlens.functions.sql import double, named, quoted, stack, text, with_formulas
+from orderlens.functions.orders import AMOUNTS, coupon_or_none, coupon_used
 from orderlens.operators.missing import ImputationPlan, fill_with_group_mode, mean_and_median
 from orderlens.operators.neighbor_fill import N_DONORS, estimate_from_complete_rows
 from orderlens.operators.neighbors import APPROXIMATE_SLACK
@@ -13,16 +16,12 @@ from orderlens.operators.profile import histograms
 from orderlens.operators.sampling import with_random_mask
 from orderlens.session import concurrently, materialize
 from orderlens.sources.outputs import OutputFolder
-from orderlens.sources.schemas import TABLES
-from orderlens.sources.tables import read_dataset, read_table, table_path
+from orderlens.sources.tables import read_numbered, read_table, table_path
 
 GAPPY_CATEGORIES = ("order_status", "payment_method", "referral_source")
 PRICE_HELPERS = ("quantity", "items_in_cart", "total_price")
 MASKED_FRACTION = 0.15
 
-# A missing code means that no coupon was used, so the flag is taken before the gap gets its name.
-_COUPON_OVERRIDE = {"coupon_used": COUPON_USED, "coupon_code": COUPON_OR_NONE}
-
 
 def imputation_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What would be done about each column's gaps and why, without changing a row."""
@@ -33,7 +32,7 @@ def imputation_log(spark: SparkSession, data_dir: str, output_dir: str | None =
 def impute_orders_by_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whole marketplace orders with every decision of ``imputation_log`` carried out."""
     orders = read_table(spark, data_dir, "marketplace_orders")
-    return with_formulas(_apply_and_log(_full_plan(orders), orders, output_dir), _COUPON_OVERRIDE)
+    return _with_coupon_override(_apply_and_log(_full_plan(orders), orders, output_dir))
 
 
 def impute_numbers_by_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,27 +45,27 @@ def impute_categories_by_rate(spark: SparkSession, data_dir: str, output_dir: st
     """The categories with rare gaps dropped and the rest marked unknown. A missing coupon stays a signal."""
     orders = read_table(spark, data_dir, "marketplace_orders").select("row_id", *GAPPY_CATEGORIES, "coupon_code")
     plan = ImputationPlan.fit(orders, categories=GAPPY_CATEGORIES, meaningful=["coupon_code"])
-    return with_formulas(_apply_and_log(plan, orders, output_dir), _COUPON_OVERRIDE)
+    return _with_coupon_override(_apply_and_log(plan, orders, output_dir))
 
 
 def impute_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment methods and referral sources with gaps filled by what is usual for the product."""
     columns = ["payment_method", "referral_source"]
-    n_gaps = " + ".join(flag(f"{column} IS NULL") for column in columns)
-    orders = read_table(spark, data_dir, "marketplace_orders").selectExpr("*", f"{n_gaps} AS n_gaps_before")
+    n_gaps = sum(flag(F.isnull(name)) for name in columns)
+    orders = read_table(spark, data_dir, "marketplace_orders").withColumn("n_gaps_before", n_gaps)
     filled = fill_with_group_mode(orders, columns, "product")
-    return filled.selectExpr("row_id", "product", *columns, f"n_gaps_before - ({n_gaps}) AS n_filled")
+    return filled.select("row_id", "product", *columns, (F.col("n_gaps_before") - n_gaps).alias("n_filled"))
 
 
 def impute_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit prices filled with the mean and with the median. The two differ as much as entry errors pull the mean."""
     orders, price = read_table(spark, data_dir, "marketplace_orders"), number("unit_price")
     mean, median = mean_and_median(orders, "unit_price")
-    return orders.selectExpr(
+    return orders.select(
         "row_id",
-        f"{price} IS NULL AS was_missing",
-        f"coalesce({price}, {double(mean)}) AS mean_filled",
-        f"coalesce({price}, {double(median)}) AS median_filled",
+        price.isNull().alias("was_missing"),
+        F.coalesce(price, double(mean)).alias("mean_filled"),
+        F.coalesce(price, double(median)).alias("median_filled"),
     )
 
 
@@ -101,17 +100,16 @@ def run_comparison(
     spark: SparkSession, input_path: str, output_dir: str | None = None, save: bool = True, seed: int = DEFAULT_SEED
 ) -> dict[str, DataFrame]:
     """Hide unit prices of the cleaned orders at ``input_path``, refill them three ways, and report by name."""
-    layout = {column: TABLES["cleaned_orders"][column] for column in ("row_id", *AMOUNTS)}
-    masked = _masked(read_dataset(spark, input_path, layout), seed)
+    masked = _masked(read_numbered(spark, input_path, dict.fromkeys(AMOUNTS, "double")), seed)
     (mean, median), estimates = concurrently(
         spark,
         lambda: mean_and_median(masked, "masked_price"),
         lambda: estimate_from_complete_rows(masked, "masked_price", PRICE_HELPERS),
     )
-    fills = {"Mean": double(mean), "Median": double(median), f"KNN (k={N_DONORS})": "estimate"}
-    refilled = {strategy: f"coalesce(masked_price, {fill})" for strategy, fill in fills.items()}
-    prices = masked.join(estimates, "row_id", "left").select("is_masked", *named({"Original": "unit_price", **refilled}))
-    prices = materialize(prices)
+    fills = {"Mean": double(mean), "Median": double(median), f"KNN (k={N_DONORS})": F.col("estimate")}
+    refilled = {strategy: F.coalesce("masked_price", fill) for strategy, fill in fills.items()}
+    columns = aliased({"Original": F.col("unit_price"), **refilled})
+    prices = materialize(masked.join(estimates, "row_id", "left").select("is_masked", *columns))
 
     reports = {
         "strategy_comparison": _score_strategies(prices, list(fills)),
@@ -120,31 +118,33 @@ def run_comparison(
     return OutputFolder(spark, output_dir, "comparison").publish_all(reports) if save else reports
 
 
-def _score_strategies(prices: DataFrame, strategies: list[str]) -> DataFrame:
-    measures, lines = {"n_masked": "count_if(is_masked)", "original_std": "stddev_samp(Original)"}, []
-    for no, strategy in enumerate(strategies):
-        error = f"IF(is_masked, {quoted(strategy)} - Original, NULL)"
-        measures[f"mae_{no}"] = f"avg(abs({error}))"
-        measures[f"rmse_{no}"] = f"sqrt(avg(pow({error}, 2)))"
-        measures[f"std_{no}"] = f"stddev_samp({quoted(strategy)})"
-        lines.append((text(strategy), "n_masked", f"mae_{no}", f"rmse_{no}", f"std_{no}", "original_std"))
-    figures = ("mae", "rmse", "reconstructed_std", "original_std")
-    return (
-        prices.agg(*named(measures))
-        .selectExpr(stack(lines, f"strategy, n_masked, {', '.join(figures)}"))
-        .selectExpr(
-            "strategy",
-            "n_masked",
-            *(f"{round_half_even(figure, 4)} AS {figure}" for figure in figures),
-            f"{ratio('100 * abs(reconstructed_std - original_std)', 'original_std', 2)} AS std_distortion_pct",
-            f"row_number() OVER (ORDER BY {round_half_even('rmse', 4)} NULLS LAST, strategy) AS rmse_rank",
-        )
-    )
+def _score_strategies(prices: DataFrame, strategies: Sequence[str]) -> DataFrame:
+    lines = []
+    for strategy in strategies:
+        error = F.when(F.col("is_masked"), F.col(strategy) - F.col("Original"))
+        measures = {
+            "strategy": F.lit(strategy),
+            "n_masked": F.count_if("is_masked"),
+            "mae": F.avg(F.abs(error)),
+            "rmse": F.sqrt(F.avg(error * error)),
+            "reconstructed_std": F.stddev_samp(strategy),
+            "original_std": F.stddev_samp("Original"),
+        }
+        lines.append(F.struct(*aliased(measures)))
+    rounded = {name: round_half_even(name, 4) for name in ("mae", "rmse", "reconstructed_std", "original_std")}
+    distortion = ratio(F.expr("100 * abs(reconstructed_std - original_std)"), "original_std", 2)
+    scored = prices.agg(F.inline(F.array(*lines))).withColumns(rounded | {"std_distortion_pct": distortion})
+    return scored.withColumn("rmse_rank", F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), "strategy")))
 
 
 def _masked(orders: DataFrame, seed: int) -> DataFrame:
     masked = with_random_mask(orders, MASKED_FRACTION, seed)
-    return masked.selectExpr("*", "IF(is_masked, NULL, unit_price) AS masked_price")
+    return masked.withColumn("masked_price", F.when(~F.col("is_masked"), F.col("unit_price")))
+
+
+def _with_coupon_override(orders: DataFrame) -> DataFrame:
+    """A missing code means that no coupon was used, so the flag is taken before the gap gets its name."""
+    return orders.withColumns({"coupon_used": coupon_used(), "coupon_code": coupon_or_none()})
 
 
 def _full_plan(orders: DataFrame) -> ImputationPlan:

@@ -4,11 +4,11 @@ Give both jobs the same ``output_dir`` on every run. The first run writes the st
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import number
-from orderlens.functions.orders import COUPON_USED, LABEL, problem_label
-from orderlens.functions.sql import with_formulas
-from orderlens.operators.customers import measure_customers, with_recency
+from orderlens.functions.orders import LABEL, coupon_used
+from orderlens.operators.customers import measure_customers, with_recency_and_tenure
 from orderlens.operators.features import with_label
 from orderlens.operators.ranking import first_per_group
 from orderlens.sources.keyed import KeyedTable
@@ -18,24 +18,31 @@ from orderlens.sources.upserts import NO_EVENT, merge_latest, refresh_summary
 
 _LABELED_COLUMNS = ("order_id", "customer_id", "order_status", "total_price", LABEL)
 _SPEND_COLUMNS = ("order_id", "customer_id", "order_date", "total_price", "coupon_used", LABEL)
-_SPEND_MEASURES = ("total_orders", "total_spend", "avg_order_value", "std_order_value", "coupon_usage_rate", "fraud_proxy_rate")
+_SPEND_MEASURES = (
+    "total_orders",
+    "total_spend",
+    "avg_order_value",
+    "std_order_value",
+    "coupon_usage_rate",
+    "fraud_proxy_rate",
+)
 
 
 def upsert_order_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one labeled row per order. Returns come in weeks after the sale, and each one flips a training label."""
     table = KeyedTable(spark, OutputFolder(spark, output_dir, "labels").path("labeled_orders"), ["order_id"])
     if not table.exists:
-        newest = first_per_group(read_table(spark, data_dir, "cleaned_orders"), ["order_id"], "row_id DESC")
+        newest = first_per_group(read_table(spark, data_dir, "cleaned_orders"), ["order_id"], [F.desc("row_id")])
         table.commit(with_label(newest).selectExpr(*_LABELED_COLUMNS, *NO_EVENT, f"{LABEL} AS starting_label"))
     events = with_label(read_table(spark, data_dir, "order_feed")).select(*_LABELED_COLUMNS, "sent_at", "event_id")
     merge_latest(table, events, carried=["starting_label"])
 
-    kind = "CASE WHEN event_id IS NULL THEN 'kept' WHEN starting_label IS NULL THEN 'inserted' ELSE 'updated' END"
-    return table.read().selectExpr(
+    kind = F.when(F.isnull("event_id"), "kept").when(F.isnull("starting_label"), "inserted").otherwise("updated")
+    return table.read().select(
         *_LABELED_COLUMNS,
-        f"{kind} AS change_kind",
-        "event_id AS last_event_id",
-        f"coalesce({LABEL} != starting_label, false) AS label_changed",
+        kind.alias("change_kind"),
+        F.col("event_id").alias("last_event_id"),
+        (F.col(LABEL) != F.col("starting_label")).eqNullSafe(True).alias("label_changed"),
     )
 
 
@@ -50,15 +57,16 @@ def refresh_customer_features(spark: SparkSession, data_dir: str, output_dir: st
     customers = KeyedTable(spark, out.path("customers"), ["customer_id"])
 
     def summarize(rows: DataFrame) -> DataFrame:
-        return measure_customers(rows, [*_SPEND_MEASURES, "last_order_date", "tenure_days"])
+        return measure_customers(rows, [*_SPEND_MEASURES, "first_order_date", "last_order_date"])
 
     if not orders.exists:
         orders.commit(read_table(spark, data_dir, "featured_orders").selectExpr(*_SPEND_COLUMNS, *NO_EVENT))
     refresh_summary(customers, orders, summarize)
 
-    derived = {"total_price": number("total_price"), "coupon_used": COUPON_USED, LABEL: problem_label()}
-    events = with_formulas(read_table(spark, data_dir, "order_feed"), derived)
+    derived = {"total_price": number("total_price"), "coupon_used": coupon_used()}
+    events = with_label(read_table(spark, data_dir, "order_feed")).withColumns(derived)
     usable = events.where("order_date IS NOT NULL AND total_price IS NOT NULL")
     merge_latest(orders, usable.select(*_SPEND_COLUMNS, "sent_at", "event_id"))
     refresh_summary(customers, orders, summarize)
-    return with_recency(customers.read()).select("customer_id", *_SPEND_MEASURES, "recency_days", "tenure_days")
+    current = with_recency_and_tenure(customers.read())
+    return current.select("customer_id", *_SPEND_MEASURES, "recency_days", "tenure_days")

@@ -1,10 +1,11 @@
 """Extreme quantities and prices: where the fences lie, how many values cross them, and what capping changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlens.functions.columns import double
 from orderlens.functions.numbers import flag
 from orderlens.functions.orders import AMOUNTS
-from orderlens.functions.sql import double
 from orderlens.operators.features import HIGH_VALUE_QUANTILE
 from orderlens.operators.outliers import (
     SKETCH_ACCURACY,
@@ -49,7 +50,6 @@ def box_plot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_high_value_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the cleaned orders above a sketched 95th percentile of the total price."""
     orders = read_table(spark, data_dir, "cleaned_orders")
-    estimate = f"approx_percentile(total_price, {HIGH_VALUE_QUANTILE}, {SKETCH_ACCURACY})"
-    threshold = double(orders.selectExpr(estimate).first()[0])
-    is_high_value = flag(f"total_price > {threshold}")
-    return orders.selectExpr("row_id", "total_price", f"{threshold} AS threshold", f"{is_high_value} AS is_high_value")
+    threshold = double(orders.agg(F.percentile_approx("total_price", HIGH_VALUE_QUANTILE, SKETCH_ACCURACY)).first()[0])
+    flagged = {"threshold": threshold, "is_high_value": flag(F.col("total_price") > threshold)}
+    return orders.select("row_id", "total_price").withColumns(flagged)

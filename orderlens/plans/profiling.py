@@ -1,19 +1,20 @@
 """First looks at the data: what is there, what is missing, and how it is distributed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import percent
 from orderlens.functions.orders import AMOUNTS, CATEGORIES, LABEL
-from orderlens.functions.sql import named
 from orderlens.operators import profile
 from orderlens.operators.features import customer_order_counts, with_label
+from orderlens.session import spread
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import read_table, with_parsed_dates
 
 
 def dataset_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type, gaps and exact distinct count of every raw column. A date that cannot be read counts as a gap."""
-    overview = profile.overview(with_parsed_dates(read_table(spark, data_dir, "raw_orders")))
+    overview = profile.overview(with_parsed_dates(spread(read_table(spark, data_dir, "raw_orders"))))
     return OutputFolder(spark, output_dir, "overview").publish("raw_overview", overview)
 
 
@@ -51,16 +52,10 @@ def order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers have each number of orders. If nearly all have one, frequency features say little."""
     counts = customer_order_counts(read_table(spark, data_dir, "featured_orders"))
+    sizes = counts.groupBy("customer_order_count").count().toDF("total_orders", "n_customers")
     # Distinct counts sum to at most the number of orders, so the window sees about its square root at most.
-    return (
-        counts.groupBy("customer_order_count")
-        .count()
-        .selectExpr(
-            "customer_order_count AS total_orders",
-            "count AS n_customers",
-            f"{percent('count', 'sum(count) OVER ()', 1)} AS pct_of_customers",
-        )
-    )
+    all_customers = F.sum("n_customers").over(Window.partitionBy())
+    return sizes.withColumn("pct_of_customers", percent("n_customers", all_customers, 1))
 
 
 def class_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,13 +67,11 @@ def class_balance(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def problem_rate_by_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often weekday and weekend orders end up returned or cancelled."""
     labeled = with_label(read_table(spark, data_dir, "cleaned_orders"))
-    counts = labeled.groupBy("is_weekend_order").agg(*named({"n_orders": "count(*)", "n_problem": f"sum({LABEL})"}))
-    return counts.selectExpr(
-        "is_weekend_order",
-        "IF(is_weekend_order = 1, 'Weekend', 'Weekday') AS day_type",
-        "n_orders",
-        "n_problem",
-        f"{percent('n_problem', 'n_orders')} AS problem_pct",
+    return labeled.groupBy("is_weekend_order").agg(
+        F.when(F.col("is_weekend_order") == 1, "Weekend").otherwise("Weekday").alias("day_type"),
+        F.count("*").alias("n_orders"),
+        F.sum(LABEL).alias("n_problem"),
+        percent(F.sum(LABEL), F.count("*")).alias("problem_pct"),
     )
 
 

@@ -26,14 +26,15 @@ def monthly_counts(orders: str) -> str:
 
 
 _COLUMN_COUNTS = union(
-    """SELECT {no} AS column_no, '{c}' AS column_name, lower(typeof(min({c}))) AS stored_type, count(*) AS n_rows,
-              count(*) - count({c}) AS n_missing, count(DISTINCT {c}) AS n_unique FROM typed""",
+    """SELECT {no} AS column_no, '{c}' AS column_name, (SELECT typeof(min({c})) FROM raw_orders) AS stored_type,
+              count(*) AS n_rows, count(*) - count({c}) AS n_missing, count(DISTINCT {c}) AS n_unique FROM typed""",
     tuple(TABLES["raw_orders"]),
 )
 DATASET_OVERVIEW = f"""
 WITH typed AS {TYPED_RAW_ORDERS}
-SELECT column_name, replace(stored_type, 'varchar', 'string') AS data_type, n_missing,
-       {percentage("n_missing", "n_rows", 2)} AS pct_missing, n_unique,
+SELECT column_name,
+       IF(column_name = 'order_date', 'timestamp', replace(lower(stored_type), 'varchar', 'string')) AS data_type,
+       n_missing, {percentage("n_missing", "n_rows", 2)} AS pct_missing, n_unique,
        (row_number() OVER (ORDER BY pct_missing DESC, column_no))::INT AS report_rank
 FROM ({_COLUMN_COUNTS})"""
 

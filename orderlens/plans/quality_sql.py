@@ -1,12 +1,14 @@
 """The gates for incoming data in DuckDB SQL."""
 
-from orderlens.plans.shared_sql import NUMBERS, PARSED_DATE, PRESENT_NUMBERS, each, union
+from orderlens.plans.shared_sql import NUMBERS, PARSED_DATE, PRESENT_NUMBERS, RAW_CELLS, each, union
 from orderlens.sources.schemas import ORDER
 
 _COLUMNS = tuple(ORDER)
 _TEXT_COLUMNS = tuple(column for column in ORDER if column not in NUMBERS)
 _LINE = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * len(ORDER))
-_UNQUOTED = each("""nullif(IF(parts.{c}[1] = '"', replace(parts.{c}[2:-2], '""', '"'), parts.{c}), '') AS {c}""", _COLUMNS)
+_UNQUOTED = each(
+    """nullif(IF(parts.{c}[1] = '"', replace(parts.{c}[2:-2], '""', '"'), parts.{c}), '') AS {c}""", _COLUMNS
+)
 
 INGEST_ORDER_EXPORTS = f"""
 WITH split AS (
@@ -27,9 +29,7 @@ SELECT * REPLACE ({PARSED_DATE} AS order_date, quantity::BIGINT AS quantity, uni
 FROM (SELECT line_id, file_name, reject_reason, {each("IF(reject_reason IS NULL, {c}, NULL) AS {c}", _COLUMNS)}
       FROM judged)"""
 
-_NUMBER_CELLS = union(
-    """SELECT '{c}' AS column_name, nullif({c}::DOUBLE, 'NaN'::DOUBLE) AS x, NULL::VARCHAR AS wording FROM raw_orders"""
-)
+_NUMBER_CELLS = f"SELECT *, NULL::VARCHAR AS wording FROM ({RAW_CELLS})"
 _WITH_RULED_CELLS = f"""
 WITH cells AS ({_NUMBER_CELLS} UNION ALL {union("SELECT '{c}', NULL, {c} FROM raw_orders", _TEXT_COLUMNS)}),
 ruled AS (
@@ -63,10 +63,12 @@ WHERE is_unexpected
 GROUP BY rule_id, wording, column_name"""
 
 _NULL_CHECK = "CASE WHEN {c} IS NULL THEN '{c}:nullability' END"
-_SIGN_CHECK = "CASE WHEN {c} < 0 THEN '{c}:min_bound' END"
+_NUMBER_CHECKS = each(
+    _NULL_CHECK + ", CASE WHEN {c} < 0 THEN '{c}:min_bound' END",
+    ("quantity", "unit_price", "total_price", "items_in_cart"),
+)
 FAILED_CHECKS = f"""
-list_filter([{each(_NULL_CHECK, ("order_id", "order_date"))}, {each(f"{_NULL_CHECK}, {_SIGN_CHECK}")}],
-            lambda item: item IS NOT NULL)"""
+list_filter([{each(_NULL_CHECK, ("order_id", "order_date"))}, {_NUMBER_CHECKS}], lambda item: item IS NOT NULL)"""
 
 QUARANTINE_INVALID_ORDERS = f"""
 SELECT order_id, date_text AS order_date, customer_id, failed_checks

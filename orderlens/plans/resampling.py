@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.draws import DEFAULT_SEED
 from orderlens.functions.orders import LABEL
-from orderlens.operators.features import model_input, with_label
+from orderlens.models.tuning import LOGISTIC_GRID
+from orderlens.operators.features import with_label
 from orderlens.operators.neighbors import APPROXIMATE_SLACK
-from orderlens.operators.oversampling import K_NEIGHBORS, Oversampling, TrainingSets
+from orderlens.operators.oversampling import K_NEIGHBORS, Smote, TrainingSets
 from orderlens.operators.sampling import with_folds, with_split
-from orderlens.operators.tuning import LOGISTIC_GRID
+from orderlens.plans.training import train_on_everything
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import read_table
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A random 80/20 split in which the test rows have the same class proportions as the whole table."""
-    return with_split(with_label(read_table(spark, data_dir, "cleaned_orders")).select("row_id", LABEL), seed=seed)
+    return with_split(_labels(spark, data_dir), seed=seed).drop("fold_no")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Five random folds of equal size and equal class proportions."""
-    return with_folds(with_label(read_table(spark, data_dir, "cleaned_orders")).select("row_id", LABEL), seed=seed)
+    return with_folds(_labels(spark, data_dir), seed=seed)
 
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,20 +37,26 @@ def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a training set with classes of equal size. Return its synthetic rows and where each came from."""
     sets = _all_orders(spark, data_dir)
-    synthetic = Oversampling(sets, K_NEIGHBORS, standardize=False).synthetic_rows([0], [K_NEIGHBORS])
-    synthetic = synthetic.drop("set_no", "k_neighbors")
-    balanced = sets.matrix.unionByName(synthetic, allowMissingColumns=True)
-    stored = OutputFolder(spark, output_dir, "oversampling").publish("balanced_training_set", balanced)
-    return stored.where("synthetic_no IS NOT NULL").select(*synthetic.columns)
+    synthetic = Smote().synthetic_rows(sets).drop("set_no", "k_neighbors")
+    balanced = sets.matrix.drop("fold_no").unionByName(synthetic, allowMissingColumns=True)
+    out = OutputFolder(spark, output_dir, "oversampling")
+    out.save("feature_layout", sets.layout)
+    return out.publish("balanced_training_set", balanced).where("synthetic_no IS NOT NULL").select(*synthetic.columns)
+
+
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_label(read_table(spark, data_dir, "cleaned_orders")).select("row_id", LABEL)
 
 
 def _all_orders(spark: SparkSession, data_dir: str) -> TrainingSets:
-    featured, layout = model_input(read_table(spark, data_dir, "cleaned_orders"))
-    return TrainingSets.whole(layout.matrix(featured))
+    return train_on_everything(read_table(spark, data_dir, "cleaned_orders"))[1]
 
 
 def _ranked_neighbors(sets: TrainingSets, k: int, slack: float) -> DataFrame:
     lists = sets.minority_neighbors(k, standardize=True, slack=slack)
     return lists.selectExpr("row_id", "posexplode(neighbors) AS (position, neighbor)").selectExpr(
-        "row_id", "position + 1 AS neighbor_rank", "neighbor.id AS neighbor_row_id", "neighbor.distance AS squared_distance"
+        "row_id",
+        "position + 1 AS neighbor_rank",
+        "neighbor.id AS neighbor_row_id",
+        "neighbor.distance AS squared_distance",
     )

@@ -1,18 +1,21 @@
 """Scoring unprepared orders with a saved model. All fitted values come from training, none from the new orders."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlens.functions.columns import aliased
 from orderlens.functions.numbers import number
 from orderlens.functions.orders import AMOUNTS
-from orderlens.functions.sql import named, with_formulas
+from orderlens.models.logistic import LogisticModel
+from orderlens.models.tuning import untuned_logistic
 from orderlens.operators import features
-from orderlens.operators.evaluation import with_prediction
-from orderlens.operators.features import FeatureLayout
-from orderlens.operators.logistic import LogisticModel
+from orderlens.operators.evaluation import predicted_class
+from orderlens.operators.features import RiskFeatures
 from orderlens.operators.outliers import winsorize
-from orderlens.plans.training import default_logistic
+from orderlens.plans.training import train_on_everything
 from orderlens.session import concurrently
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import read_table
@@ -29,8 +32,7 @@ class RiskModel:
     """The linear classifier with the bounded part of its preparation."""
 
     caps: dict[str, list[float]]
-    high_value_threshold: float
-    layout: FeatureLayout
+    risk_features: RiskFeatures
     classifier: LogisticModel
 
 
@@ -41,19 +43,17 @@ class OrderScorer:
     model: RiskModel
     customer_counts: DataFrame
 
-    @classmethod
-    def train(cls, cleaned: DataFrame, out: OutputFolder) -> None:
+    @staticmethod
+    def train(cleaned: DataFrame, out: OutputFolder) -> None:
         """Fit on all cleaned orders and save. The model's file comes last, so it vouches for the counts too."""
-        ranges = {column: f"array(min({column}), max({column}))" for column in AMOUNTS}
-        caps, threshold, layout, _ = concurrently(
+        ranges = {name: F.array(F.min(name), F.max(name)) for name in AMOUNTS}
+        caps, (risk_features, sets), _ = concurrently(
             out.spark,
-            lambda: cleaned.agg(*named(ranges)).first().asDict(),
-            lambda: features.high_value_threshold(cleaned),
-            lambda: FeatureLayout.fit(features.with_risk_features(cleaned, threshold=None)),
+            lambda: cleaned.agg(*aliased(ranges)).first().asDict(),
+            lambda: train_on_everything(cleaned),
             lambda: out.publish("customer_order_counts", features.customer_order_counts(cleaned)),
         )
-        matrix = layout.matrix(features.with_risk_features(features.with_label(cleaned), threshold))
-        out.save("risk_model", RiskModel(caps, threshold, layout, default_logistic(matrix)))
+        out.save("risk_model", RiskModel(caps, risk_features, untuned_logistic(sets)))
 
     @staticmethod
     def is_saved(out: OutputFolder) -> bool:
@@ -63,14 +63,15 @@ class OrderScorer:
     def load(cls, out: OutputFolder) -> "OrderScorer":
         return cls(out.load("risk_model", RiskModel), out.read("customer_order_counts"))
 
-    def score(self, orders: DataFrame, keep: list[str]) -> DataFrame:
+    def score(self, orders: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of each order with its ``SCORE_COLUMNS``. No other row affects an order's score."""
-        numbers = with_formulas(orders, {column: number(column) for column in AMOUNTS})
-        checked = features.with_checkout_features(numbers.selectExpr("*", f"{_IS_SCORABLE} AS is_scored"))
+        fitted = self.model.risk_features
+        numbers = orders.withColumns({name: number(name) for name in AMOUNTS})
+        checked = features.with_checkout_features(numbers.withColumn("is_scored", F.expr(_IS_SCORABLE)))
         prepared = winsorize(features.with_customer_frequency(checked, self.customer_counts), self.model.caps)
-        featured = features.with_risk_features(prepared, self.model.high_value_threshold)
-        probability = f"IF(is_scored, {self.model.classifier.probability(self.model.layout.vector)}, NULL)"
-        return with_prediction(featured.selectExpr(*keep, "is_scored", f"{probability} AS probability"))
+        probability = F.when(F.col("is_scored"), self.model.classifier.probability(fitted.layout))
+        scored = features.with_risk_features(prepared, fitted.threshold).withColumn("probability", probability)
+        return scored.withColumn("predicted", predicted_class("probability")).select(*keep, *SCORE_COLUMNS)
 
 
 def score_new_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ def standardized(columns: tuple[str, ...]) -> str:
     )
 
 
-PRESENT_NUMBERS = each("nullif({c}::DOUBLE, 'NaN'::DOUBLE) AS {c}")
+PRESENT_NUMBERS = each("IF(isnan({c}::DOUBLE), NULL, {c}::DOUBLE) AS {c}")
 PARSED_DATE = """
 CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
           AND NOT starts_with(order_date, '0000')
@@ -54,7 +54,7 @@ CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0
 IS_PROBLEM = "coalesce(order_status IN ('Returned', 'Cancelled'), false)::INT"
 
 TYPED_RAW_ORDERS = f"(SELECT * REPLACE ({PARSED_DATE} AS order_date, {PRESENT_NUMBERS}) FROM raw_orders)"
-RAW_CELLS = union("SELECT '{c}' AS column_name, nullif({c}::DOUBLE, 'NaN'::DOUBLE) AS x FROM raw_orders")
+RAW_CELLS = union("SELECT '{c}' AS column_name, IF(isnan({c}::DOUBLE), NULL, {c}::DOUBLE) AS x FROM raw_orders")
 DISTINCT_EVENTS = f"(SELECT DISTINCT * REPLACE ({PRESENT_NUMBERS}) FROM order_feed)"
 IS_LATEST = "row_number() OVER (PARTITION BY order_id ORDER BY sent_at DESC, event_id DESC) = 1"
 LATEST_VERSIONS = f"(SELECT * FROM {DISTINCT_EVENTS} WHERE order_id IS NOT NULL QUALIFY {IS_LATEST})"

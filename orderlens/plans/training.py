@@ -1,5 +1,7 @@
 """The training job: two classifiers for returned or cancelled orders, tuned for recall and tested on held-out rows."""
 
+import logging
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,42 +9,61 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.draws import DEFAULT_SEED
 from orderlens.functions.orders import LABEL
-from orderlens.functions.sql import text
-from orderlens.operators import evaluation, tuning
-from orderlens.operators.features import FeatureLayout, model_input
-from orderlens.operators.forest import Forests, ForestSetup, Size, fit_forests
-from orderlens.operators.logistic import LogisticModel, LogisticSetup, fit_logistic
-from orderlens.operators.oversampling import K_NEIGHBORS, Oversampling, TrainingSets
+from orderlens.models import tuning
+from orderlens.models.forest import Forests, Size
+from orderlens.models.logistic import LogisticModel, fit_logistic
+from orderlens.operators import evaluation
+from orderlens.operators.features import FeatureLayout, RiskFeatures, featured_orders, with_label
+from orderlens.operators.oversampling import ALL_ROWS, TrainingSets
 from orderlens.operators.profile import label_balance
-from orderlens.operators.sampling import with_split
-from orderlens.session import concurrently, materialize
+from orderlens.operators.sampling import N_FOLDS, TEST, TRAIN, with_split
+from orderlens.session import concurrently, materialize, spread
 from orderlens.sources.outputs import OutputFolder
-from orderlens.sources.schemas import TABLES
-from orderlens.sources.tables import read_dataset, read_table, small_table, table_path
+from orderlens.sources.schemas import PREPARED_ORDER
+from orderlens.sources.tables import read_numbered, read_table, small_table, table_path
 
 LOGISTIC, FOREST = "Logistic Regression", "Random Forest"
 TOP_FEATURES = 10
 
+Classifier = LogisticModel | Forests
 
-class Holdout(NamedTuple):
-    """Featured orders, their layout, and their feature matrix with ``split_name``. Models fit on ``training`` only."""
+logger = logging.getLogger(__name__)
 
-    featured: DataFrame
-    layout: FeatureLayout
-    matrix: DataFrame
 
-    @classmethod
-    def of(cls, cleaned: DataFrame, seed: int = DEFAULT_SEED) -> "Holdout":
-        featured, layout = model_input(cleaned)
-        return cls(featured, layout, with_split(layout.matrix(featured), seed=seed).drop("n_class_test"))
+class Holdout(NamedTuple):
+    """All featured orders with their ``split_name``, and the ``sets`` of training rows, which alone reach a fit."""
 
-    @property
-    def training(self) -> DataFrame:
-        return self.matrix.where("split_name = 'train'")
+    orders: DataFrame
+    features: RiskFeatures
+    sets: TrainingSets
 
-    @property
-    def test(self) -> DataFrame:
-        return self.matrix.where("split_name = 'test'")
+    @classmethod
+    def of(cls, cleaned: DataFrame, n_folds: int = 0, seed: int = DEFAULT_SEED) -> "Holdout":
+        """Hold out the test rows before anything is scaled or resampled, and deal the others into ``n_folds``."""
+        features, split = concurrently(
+            cleaned.sparkSession,
+            lambda: RiskFeatures.fit(cleaned),
+            lambda: with_split(with_label(cleaned), n_folds=max(n_folds, 1), seed=seed),
+        )
+        orders = featured_orders(split, features.threshold)
+        training = spread(orders.where(F.col("split_name") == TRAIN), cleaned)
+        return cls(orders.drop("n_class_test", "fold_no"), features, TrainingSets.of(training, features.layout, n_folds))
+
+    def scores(self, model: Classifier) -> DataFrame:
+        """Every order's probability and predicted class."""
+        scored = model.score(self.orders, self.features.layout).select("row_id", LABEL, "split_name", "probability")
+        return scored.withColumn("predicted", evaluation.predicted_class("probability"))
+
+    def test_scores(self, name: str, model: Classifier) -> DataFrame:
+        """The test rows as a score log."""
+        scored = model.score(self.orders.where(F.col("split_name") == TEST), self.features.layout)
+        return scored.select(F.lit(name).alias("model_name"), F.col("probability").alias("score"), LABEL)
+
+
+def train_on_everything(cleaned: DataFrame) -> tuple[RiskFeatures, TrainingSets]:
+    """The fitted features and one training set of all cleaned orders, for uses that need no test rows."""
+    features = RiskFeatures.fit(cleaned)
+    return features, TrainingSets.of(featured_orders(spread(cleaned), features.threshold), features.layout)
 
 
 def run_training(
@@ -60,56 +81,56 @@ def run_training(
     A rerun into the same folder replaces every output. A ``neighbor_slack`` above 0 makes oversampling use the
     approximate neighbor search.
     """
-    holdout = Holdout.of(read_dataset(spark, input_path, TABLES["cleaned_orders"]), seed)
-    sets = tuning.cross_validation_sets(holdout.training, seed=seed)
+    holdout = Holdout.of(read_numbered(spark, input_path, PREPARED_ORDER), N_FOLDS, seed)
+    n_train = int(holdout.sets.class_sizes[ALL_ROWS].sum())
+    logger.info("Tuning on %d training rows with %d features.", n_train, holdout.sets.width)
     logistic, forest = concurrently(
         spark,
-        lambda: tuning.tune_logistic(sets, logistic_grid, seed, neighbor_slack),
-        lambda: tuning.tune_forest(sets, forest_grid, seed, neighbor_slack),
+        lambda: tuning.tune_logistic(holdout.sets, logistic_grid, seed, neighbor_slack),
+        lambda: tuning.tune_forest(holdout.sets, forest_grid, seed, neighbor_slack),
     )
-    tuned = {LOGISTIC: logistic, FOREST: forest}
-
-    linear_scores, forest_scores = (
-        result.model.score(holdout.test).selectExpr(f"{text(name)} AS model_name", "probability AS score", LABEL)
-        for name, result in tuned.items()
-    )
-    thresholds = materialize(evaluation.threshold_counts(linear_scores.union(forest_scores)))
+    scores = holdout.test_scores(LOGISTIC, logistic.model).union(holdout.test_scores(FOREST, forest.model))
+    thresholds = materialize(evaluation.threshold_counts(scores))
+    tested = evaluation.compare_models(thresholds)
     tables = {
-        "featured_orders": holdout.featured,
-        "class_balance": label_balance(holdout.featured),
-        "model_metrics": _model_metrics(thresholds, tuned, int(sets.class_sizes[-1].sum())),
+        "featured_orders": holdout.orders.drop("split_name"),
+        "class_balance": label_balance(holdout.orders),
+        "model_metrics": _model_metrics(tested, {LOGISTIC: logistic, FOREST: forest}, n_train),
         "logistic_best_params": logistic.best(spark),
         "forest_best_params": forest.best(spark),
-        "feature_importance": _ranked_importances(spark, forest.model, holdout.layout),
-        "confusion_matrix": evaluation.confusion_cells(evaluation.compare_models(thresholds)),
+        "feature_importance": _ranked_importances(spark, forest.model, holdout.features.layout),
+        "confusion_matrix": evaluation.confusion_cells(tested),
         "roc_curve": evaluation.roc_points(thresholds),
         "precision_recall_curve": evaluation.precision_recall_points(thresholds),
     }
     if not save:
         return tables
     out = OutputFolder(spark, output_dir, "training")
-    published, *_ = concurrently(
-        spark,
-        lambda: out.publish_all(tables),
-        lambda: save_model(out, holdout.layout, logistic.model, forest.model),
-    )
-    return published
+    save_models(out, holdout.features, logistic.model, forest.model)
+    return out.publish_all(tables)
 
 
-def save_model(out: OutputFolder, layout: FeatureLayout, *models: LogisticModel | Forests) -> None:
-    """Keep fitted classifiers together with the feature layout that they expect."""
-    out.save("feature_layout", layout)
+def save_models(out: OutputFolder, features: RiskFeatures, *models: Classifier) -> None:
+    """Keep fitted classifiers together with the features that they expect."""
+    out.save("risk_features", features)
     for model in models:
         if isinstance(model, LogisticModel):
             out.save("logistic_model", model)
         else:
-            out.publish_all({"forest_tops": model.tops, "forest_bottoms": model.bottoms})
+            out.publish_all({"forest_tops": model.top_table(), "forest_bottoms": model.bottoms})
             out.save("forest_size", model.size)
 
 
-def load_forest(out: OutputFolder) -> Forests:
-    """Read back the forest that ``save_model`` kept."""
-    return Forests.from_tables(out.read("forest_tops"), out.read("forest_bottoms"), out.load("forest_size", Size))
+def score_with_saved(out: OutputFolder, model_name: str, cleaned: DataFrame) -> DataFrame:
+    """Add the ``probability`` that one of the models kept by ``save_models`` gives to any cleaned orders."""
+    if model_name == LOGISTIC:
+        model = out.load("logistic_model", LogisticModel)
+    elif model_name == FOREST:
+        model = Forests.from_tables(out.read("forest_tops"), out.read("forest_bottoms"), out.load("forest_size", Size))
+    else:
+        raise ValueError(f"The models are {LOGISTIC!r} and {FOREST!r}, not {model_name!r}.")
+    features = out.load("risk_features", RiskFeatures)
+    return model.score(featured_orders(cleaned, features.threshold), features.layout)
 
 
 def train_fraud_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,12 +140,11 @@ def train_fraud_models(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How one standard deviation of each feature moves the log odds, fitted on all orders as they are."""
-    featured, layout = model_input(read_table(spark, data_dir, "cleaned_orders"))
-    sets = TrainingSets.whole(layout.matrix(featured))
+    features, sets = train_on_everything(read_table(spark, data_dir, "cleaned_orders"))
     sets.require_both_classes()
-    [model] = fit_logistic(sets, [LogisticSetup()])
-    deviations = (sets.moments[0].variance ** 0.5).tolist()
-    lines = [*zip(layout.names, model.means, deviations, model.coefficients, strict=True)]
+    [model] = fit_logistic(sets, sets.real_rows())
+    deviations = (sets.moments[ALL_ROWS].variance ** 0.5).tolist()
+    lines = [*zip(features.layout.names, model.means, deviations, model.coefficients, strict=True)]
     lines.append(("(intercept)", None, None, model.intercept))
     schema = "feature string, feature_mean double, feature_std double, coefficient double, objective double"
     return small_table(spark, [(*line, model.objective) for line in lines], schema)
@@ -133,57 +153,40 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's risk under an untuned linear classifier that saw only the training rows."""
     holdout = Holdout.of(read_table(spark, data_dir, "cleaned_orders"))
-    return evaluation.with_prediction(default_logistic(holdout.training).score(holdout.matrix))
+    return holdout.scores(tuning.untuned_logistic(holdout.sets))
 
 
 def forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's risk under an untuned forest that saw only the training rows."""
     holdout = Holdout.of(read_table(spark, data_dir, "cleaned_orders"))
-    return evaluation.with_prediction(default_forest(holdout.training).score(holdout.matrix))
+    return holdout.scores(tuning.untuned_forest(holdout.sets).stored())
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The features ranked by how much of the untuned forest's impurity decrease they account for."""
     holdout = Holdout.of(read_table(spark, data_dir, "cleaned_orders"))
-    ranked = _ranked_importances(spark, default_forest(holdout.training), holdout.layout)
+    ranked = _ranked_importances(spark, tuning.untuned_forest(holdout.sets), holdout.features.layout)
     return OutputFolder(spark, output_dir, "importance").publish("feature_importance", ranked)
 
 
 def tune_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cross-validated recall of 12 linear candidates. The winner is refitted and saved with its parameters."""
-    holdout = Holdout.of(read_table(spark, data_dir, "cleaned_orders"))
-    tuned = tuning.tune_logistic(tuning.cross_validation_sets(holdout.training))
-    return _publish_winner(OutputFolder(spark, output_dir, "tuning"), "logistic_best_params", tuned, holdout.layout)
+    holdout = Holdout.of(read_table(spark, data_dir, "cleaned_orders"), N_FOLDS)
+    out = OutputFolder(spark, output_dir, "tuning")
+    return _publish_winner(out, "logistic_best_params", tuning.tune_logistic(holdout.sets), holdout.features)
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cross-validated recall of 24 forest candidates. The winner is refitted and saved with its parameters."""
-    holdout = Holdout.of(read_table(spark, data_dir, "cleaned_orders"))
-    tuned = tuning.tune_forest(tuning.cross_validation_sets(holdout.training))
-    return _publish_winner(OutputFolder(spark, output_dir, "tuning"), "forest_best_params", tuned, holdout.layout)
-
-
-def default_logistic(training: DataFrame) -> LogisticModel:
-    """Standardize, oversample with five neighbors, and fit with C = 1."""
-    [model] = fit_logistic(_balanced(training, standardize=True), [LogisticSetup(k_neighbors=K_NEIGHBORS)])
-    return model
-
-
-def default_forest(training: DataFrame) -> Forests:
-    """Oversample the unscaled features with five neighbors, and grow 100 trees to full depth."""
-    return fit_forests(_balanced(training, standardize=False), [ForestSetup()]).stored()
-
-
-def _balanced(training: DataFrame, standardize: bool) -> Oversampling:
-    sets = TrainingSets.whole(training)
-    sets.require_both_classes()
-    return Oversampling(sets, K_NEIGHBORS, standardize)
+    holdout = Holdout.of(read_table(spark, data_dir, "cleaned_orders"), N_FOLDS)
+    out = OutputFolder(spark, output_dir, "tuning")
+    return _publish_winner(out, "forest_best_params", tuning.tune_forest(holdout.sets), holdout.features)
 
 
-def _publish_winner(out: OutputFolder, report: str, tuned: tuning.Tuned, layout: FeatureLayout) -> DataFrame:
-    spark = out.spark
-    concurrently(spark, lambda: out.publish(report, tuned.best(spark)), lambda: save_model(out, layout, tuned.model))
-    return tuned.results(spark)
+def _publish_winner(out: OutputFolder, report: str, tuned: tuning.Tuned, features: RiskFeatures) -> DataFrame:
+    save_models(out, features, tuned.model)
+    out.publish(report, tuned.best(out.spark))
+    return tuned.results(out.spark)
 
 
 def _ranked_importances(spark: SparkSession, forest: Forests, layout: FeatureLayout) -> DataFrame:
@@ -192,11 +195,11 @@ def _ranked_importances(spark: SparkSession, forest: Forests, layout: FeatureLay
     return small_table(spark, lines, "feature string, importance double, importance_rank int, is_top_ten boolean")
 
 
-def _model_metrics(thresholds: DataFrame, tuned: dict[str, tuning.Tuned], n_train: int) -> DataFrame:
+def _model_metrics(tested: DataFrame, tuned: Mapping[str, tuning.Tuned], n_train: int) -> DataFrame:
     lines = [
         (name, ", ".join(f"{key}={value}" for key, value in result.best_params.items()), result.best_cv_recall, n_train)
         for name, result in tuned.items()
     ]
     schema = "model_name string, best_params string, best_cv_recall double, n_train bigint"
-    tested = evaluation.compare_models(thresholds).withColumnRenamed("n_rows", "n_test")
-    return F.broadcast(small_table(thresholds.sparkSession, lines, schema)).join(tested, "model_name")
+    winners = F.broadcast(small_table(tested.sparkSession, lines, schema))
+    return winners.join(tested.withColumnRenamed("n_rows", "n_test"), "model_name")

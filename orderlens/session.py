@@ -1,6 +1,7 @@
 """The Spark session, the folder it shares with its executors, and running jobs side by side."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHECKPOINT_SETUP = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them."""
@@ -28,17 +31,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+    """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``, ready for checkpoints.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
-        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    folder = tempfile.mkdtemp(prefix="orderlens-")
-    spark.sparkContext.setCheckpointDir(folder)
+    context = spark.sparkContext
+    with _CHECKPOINT_SETUP:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.split("[")[0] != "local":
+                raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="orderlens-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -49,12 +54,21 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the loss of any executor."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Before costly per-row work, deal ``df`` out to all cores if it is, or comes from, a ``scan`` of few splits.
+
+    An export often is a single row group, which one task would otherwise handle alone. A scan with more splits than
+    there are cores is never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n_splits = (df if scan is None else scan).rdd.getNumPartitions()
+    return df.repartition(cores) if n_splits <= cores else df
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

@@ -4,21 +4,22 @@ Spark's CSV reader repairs stray quotes silently, so the layout is checked with
 a projection and serves batches and streams alike.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.functions.dates import parse_timestamp
 from orderlens.sources.schemas import ORDER
 
-SKIPPED, ACCEPTED, BAD_LAYOUT, BAD_NUMBER = "skipped", "accepted", "bad_layout", "bad_number"
+OUTCOMES = SKIPPED, ACCEPTED, BAD_LAYOUT, BAD_NUMBER = "skipped", "accepted", "bad_layout", "bad_number"
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"^{_FIELD}(?:,{_FIELD}){{{len(ORDER) - 1}}}\z"
 _NUMBER_SHAPES = {"bigint": r"^-?[0-9]{1,18}\z", "double": r"^-?[0-9]{1,18}(\.[0-9]+)?\z"}
 
-_UNQUOTED = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-_FIELDS = f"transform(regexp_extract_all(',' || line_text, r',({_FIELD})'), field -> nullif({_UNQUOTED}, ''))"
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``outcome`` and, for accepted lines, the typed order columns.
@@ -26,33 +27,38 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Headers and empty lines are skipped. A wrong field count or wrong quoting is a bad layout, junk in a numeric field
     a bad number. An unreadable date becomes null and rejects nothing.
     """
-    fields = {column: f"fields[{position}]" for position, column in enumerate(ORDER)}
-    has_bad_number = " OR ".join(
-        f"{fields[column]} NOT RLIKE r'{_NUMBER_SHAPES[data_type]}'"
-        for column, data_type in ORDER.items()
-        if data_type in _NUMBER_SHAPES
-    )
-    outcome = f"""CASE WHEN line_no = 1 OR line_text IS NULL OR line_text = '' THEN '{SKIPPED}'
-                       WHEN fields IS NULL THEN '{BAD_LAYOUT}'
-                       WHEN {has_bad_number} THEN '{BAD_NUMBER}'
-                       ELSE '{ACCEPTED}' END"""
-    typed = {column: f"CAST({fields[column]} AS {data_type})" for column, data_type in ORDER.items()}
-    typed["order_date"] = parse_timestamp(fields["order_date"])
-    return (
-        lines.selectExpr("*", f"IF(line_text RLIKE r'{_LINE}', {_FIELDS}, NULL) AS fields")
-        .selectExpr("*", f"{outcome} AS outcome")
-        .selectExpr("*", *(f"IF(outcome = '{ACCEPTED}', {value}, NULL) AS {name}" for name, value in typed.items()))
-        .drop("fields")
+    text, fields = F.col("line_text"), F.col("_fields")
+    pieces = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
+    split = lines.withColumn("_fields", F.when(text.rlike(_LINE), F.transform(pieces, _unquoted)))
+
+    values = {name: fields[position] for position, name in enumerate(ORDER)}
+    junk = [~values[name].rlike(_NUMBER_SHAPES[kind]) for name, kind in ORDER.items() if kind in _NUMBER_SHAPES]
+    outcome = (
+        F.when(F.expr("line_no = 1 OR line_text IS NULL OR line_text = ''"), SKIPPED)
+        .when(fields.isNull(), BAD_LAYOUT)
+        .when(reduce(or_, junk), BAD_NUMBER)
+        .otherwise(ACCEPTED)
     )
+    is_accepted = F.col("outcome") == ACCEPTED
+    typed = {name: F.when(is_accepted, _typed(values[name], kind)) for name, kind in ORDER.items()}
+    return split.withColumn("outcome", outcome).withColumns(typed).drop("_fields")
 
 
 def accepted_orders(parsed: DataFrame) -> DataFrame:
     """The typed orders, each with the line it came from."""
-    return parsed.where(f"outcome = '{ACCEPTED}'").select("line_id", "file_name", "line_no", *ORDER)
+    return parsed.where(F.col("outcome") == ACCEPTED).select("line_id", "file_name", "line_no", *ORDER)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The unreadable lines, whole, with the reason."""
-    return parsed.where(f"outcome IN ('{BAD_LAYOUT}', '{BAD_NUMBER}')").selectExpr(
-        "line_id", "file_name", "line_no", "line_text", "outcome AS reject_reason"
-    )
+    rejected = parsed.where(F.col("outcome").isin(BAD_LAYOUT, BAD_NUMBER))
+    return rejected.selectExpr("line_id", "file_name", "line_no", "line_text", "outcome AS reject_reason")
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
+def _typed(value: Column, data_type: str) -> Column:
+    return parse_timestamp(value) if data_type == "timestamp_ntz" else value.cast(data_type)

@@ -1,9 +1,10 @@
 """A Parquet table that takes upserts and deletes by key, for clusters without a transactional table format."""
 
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.operators.joins import filter_by_keys, prefilter_by_keys
@@ -12,7 +13,15 @@ from orderlens.sources import files
 
 SNAPSHOT_EVERY = 16
 
-Manifest = dict[str, Any]
+
+class _Manifest(NamedTuple):
+    """What makes up one version: a snapshot and the changes since, each named by the version that wrote it."""
+
+    version: int
+    previous: int
+    schema: dict[str, Any]
+    snapshot: int
+    changes: list[int]
 
 
 class KeyedTable:
@@ -27,7 +36,8 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
         self.spark, self.path, self.keys, self.snapshot_every = spark, path, list(keys), snapshot_every
         newest_first = reversed(files.matching(spark, f"{path}/manifests/*.json"))
-        self._latest = next(filter(None, (files.read_json(spark, found) for found in newest_first)), None)
+        complete = filter(None, (files.read_json(spark, found) for found in newest_first))
+        self._latest = next((_Manifest(**content) for content in complete), None)
 
     @property
     def exists(self) -> bool:
@@ -36,7 +46,7 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The latest committed version; -1 before the first."""
-        return self._latest["version"] if self._latest else -1
+        return self._latest.version if self._latest else -1
 
     def read(self, version: int | None = None, around: DataFrame | None = None) -> DataFrame:
         """The rows as of a version, by default the latest.
@@ -49,9 +59,9 @@ class KeyedTable:
     def written_since(self, version: int) -> DataFrame:
         """The rows that were added or replaced after an earlier version."""
         manifest, later = self._manifest(self.version), []
-        while manifest["version"] > version:
-            later.append(manifest["version"])
-            manifest = self._manifest(manifest["previous"])
+        while manifest.version > version:
+            later.append(manifest.version)
+            manifest = self._manifest(manifest.previous)
         return self._changes(manifest, later).where("NOT _is_removed").drop("_is_removed", "_version")
 
     def commit(self, rows: DataFrame, version: int | None = None, touched: DataFrame | None = None) -> None:
@@ -63,45 +73,53 @@ class KeyedTable:
         version = self.version + 1 if version is None else version
         if version <= self.version:
             return
-        manifest = {"schema": rows.schema.jsonValue(), **(self._latest or {}), "version": version, "previous": self.version}
-        if self.exists:
-            changes = rows.selectExpr("*", "false AS _is_removed")
-            if touched is not None:
-                removals = touched.selectExpr(*self.keys, "true AS _is_removed")
-                changes = changes.unionByName(removals, allowMissingColumns=True)
-            self._write(changes.selectExpr("*", f"{version}L AS _version"), "changes", version)
-            manifest["changes"] = [*manifest["changes"], version]
-        if not self.exists or len(manifest["changes"]) >= self.snapshot_every:
-            self._write(self._rows(manifest) if self.exists else rows, "snapshots", version)
-            manifest |= {"snapshot": version, "changes": []}
-        files.write_json(self.spark, f"{self._place('manifests', version)}.json", manifest)
+        if self._latest is None:
+            manifest = self._write_snapshot(rows, version)
+        else:
+            manifest = self._write_changes(rows, touched, version)
+            if len(manifest.changes) >= self.snapshot_every:
+                manifest = self._write_snapshot(self._rows(manifest), version)
+        files.write_json(self.spark, f"{self._place('manifests', version)}.json", manifest._asdict())
         self._latest = manifest
 
-    def _rows(self, manifest: Manifest, around: DataFrame | None = None) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        rows = self.spark.read.schema(schema).parquet(self._place("snapshots", manifest["snapshot"]))
+    def _write_snapshot(self, rows: DataFrame, version: int) -> _Manifest:
+        self._write(rows, "snapshots", version)
+        return _Manifest(version, self.version, rows.schema.jsonValue(), snapshot=version, changes=[])
+
+    def _write_changes(self, rows: DataFrame, touched: DataFrame | None, version: int) -> _Manifest:
+        changes = rows.withColumn("_is_removed", F.lit(False))
+        if touched is not None:
+            removals = touched.select(*self.keys).withColumn("_is_removed", F.lit(True))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self._write(changes.withColumn("_version", F.lit(version).cast("bigint")), "changes", version)
+        return self._latest._replace(version=version, previous=self.version, changes=[*self._latest.changes, version])
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        """Overwriting only ever meets the remains of an attempt that was stopped before its manifest."""
+        rows.write.mode("overwrite").parquet(self._place(kind, version))
+
+    def _rows(self, manifest: _Manifest, around: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        rows = self.spark.read.schema(schema).parquet(self._place("snapshots", manifest.snapshot))
         if around is not None:
-            rows = prefilter_by_keys(rows, around, around.columns)
-        if not manifest["changes"]:
+            rows = prefilter_by_keys(rows, around)
+        if not manifest.changes:
             return rows
-        changes = self._changes(manifest, manifest["changes"])
-        current = first_per_group(changes, self.keys, "_version DESC, _is_removed").where("NOT _is_removed")
+        changes = self._changes(manifest, manifest.changes)
+        current = first_per_group(changes, self.keys, [F.desc("_version"), "_is_removed"]).where("NOT _is_removed")
         return filter_by_keys(rows, changes, self.keys, "left_anti").union(current.select(*schema.names))
 
-    def _changes(self, manifest: Manifest, versions: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"]).add("_is_removed", "boolean").add("_version", "long")
+    def _changes(self, manifest: _Manifest, versions: Sequence[int]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema).add("_is_removed", "boolean").add("_version", "long")
         return self.spark.read.schema(schema).parquet(*(self._place("changes", version) for version in versions))
 
-    def _manifest(self, version: int) -> Manifest:
-        path = f"{self._place('manifests', version)}.json"
-        manifest = self._latest if version == self.version else files.read_json(self.spark, path)
-        if manifest is None:
+    def _manifest(self, version: int) -> _Manifest:
+        if self._latest and version == self.version:
+            return self._latest
+        content = files.read_json(self.spark, f"{self._place('manifests', version)}.json")
+        if content is None:
             raise FileNotFoundError(f"{self.path} has no committed version {version}")
-        return manifest
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        """Overwriting only ever meets the remains of an attempt that was stopped before its manifest."""
-        rows.write.mode("overwrite").parquet(self._place(kind, version))
+        return _Manifest(**content)
 
     def _place(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/{version:010d}"

@@ -2,8 +2,8 @@
 
 from collections.abc import Mapping
 
+from orderlens.functions.columns import quoted
 from orderlens.functions.orders import AMOUNTS, OUTLIER_FLAGS
-from orderlens.functions.sql import quoted
 
 Layout = Mapping[str, str]
 

@@ -4,15 +4,20 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderlens.functions.columns import column, quoted
 from orderlens.functions.dates import parse_timestamp
-from orderlens.functions.sql import with_formulas
+from orderlens.operators.ranking import with_row_ids
+from orderlens.session import materialize
 from orderlens.sources.schemas import TABLES, Layout, ddl
 
 # RFC 4180 with a header. An empty unquoted field is null; text is neither trimmed nor unescaped.
 _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Spreadsheet headings that differ from a column's name by more than case, spaces and underscores.
+_SYNONYMS = {"date": "orderdate"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,37 +31,54 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_dataset(spark: SparkSession, path: str, layout: Layout, optional: Sequence[str] = ()) -> DataFrame:
-    """Read a job's input: CSV if the path ends in ``.csv`` or ``.csv.gz``, else Parquet.
+    """Read a job's input with a declared schema: CSV if the path ends in ``.csv`` or ``.csv.gz``, else Parquet.
 
-    Columns are found by name. A missing path is an error, and so is a missing column that is not ``optional``,
-    which Spark would otherwise fill with nulls.
+    Columns are found by name, where ``UnitPrice`` and ``unit_price`` are the same. A missing path is an error, and so
+    is a missing column that is not ``optional``, which Spark would otherwise fill with nulls. Dates that are declared
+    as text may already be stored as timestamps.
     """
     is_csv = path.rstrip("/").endswith((".csv", ".csv.gz"))
-    reader = spark.read.format("csv").options(multiLine="true", **_CSV) if is_csv else spark.read.format("parquet")
-    stored = reader.load(path).columns
-    absent = [column for column in layout if column not in stored and column not in optional]
+    reader = spark.read.format("csv" if is_csv else "parquet")
+    if is_csv:
+        reader = reader.options(multiLine="true", mode="FAILFAST", **_CSV)
+    stored_types = dict(reader.load(path).dtypes)
+    by_spelling = {_plain_spelling(heading): heading for heading in stored_types}
+    headings = {name: by_spelling[_plain_spelling(name)] for name in layout if _plain_spelling(name) in by_spelling}
+    absent = [name for name in layout if name not in headings and name not in optional]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
-    wanted = {column: data_type for column, data_type in layout.items() if column in stored}
-    if not is_csv:
-        return reader.schema(ddl(wanted)).load(path)
-    in_file_order = {column: layout.get(column, "string") for column in stored}
-    return reader.schema(ddl(in_file_order)).option("mode", "FAILFAST").load(path).select(*wanted)
+
+    declared = {heading: layout[name] for name, heading in headings.items() if stored_types[heading] != "timestamp_ntz"}
+    table = reader.schema(ddl(stored_types | declared)).load(path)
+    return table.selectExpr(*map(quoted, headings.values())).toDF(*headings)
+
+
+def read_numbered(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Like ``read_dataset``, with the unique ``row_id`` that random draws need; it is added if the table has none."""
+    table = read_dataset(spark, path, {"row_id": "bigint", **layout}, optional=["row_id"])
+    return table if "row_id" in table.columns else materialize(with_row_ids(table))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Export a table to a new folder of CSV files with headers. Lists become JSON text."""
-    lists = {name: f"to_json({name})" for name, data_type in df.dtypes if data_type.startswith("array")}
-    with_formulas(df, lists).write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_CSV).csv(path)
+    lists = {name: F.to_json(column(name)) for name, data_type in df.dtypes if data_type.startswith("array")}
+    df.withColumns(lists).write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_CSV).csv(path)
 
 
 def with_parsed_dates(raw_orders: DataFrame) -> DataFrame:
     """Replace the text in ``order_date`` by a timestamp, or by null where it is not a real date."""
-    return with_formulas(raw_orders, {"order_date": parse_timestamp("order_date")})
+    if dict(raw_orders.dtypes)["order_date"] != "string":
+        return raw_orders
+    return raw_orders.withColumn("order_date", parse_timestamp("order_date"))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of fitted values or report lines. It lives in the plan, so reading it starts no Python task."""
+def small_table(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> DataFrame:
+    """A table of fitted values or report lines. It lives in the plan, so reading it takes one task and no Python."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
+
+
+def _plain_spelling(name: str) -> str:
+    spelling = name.replace("_", "").replace(" ", "").lower()
+    return _SYNONYMS.get(spelling, spelling)

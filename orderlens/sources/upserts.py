@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderlens.functions.sql import named
+from orderlens.functions.columns import aliased
 from orderlens.operators.joins import filter_by_keys
 from orderlens.operators.ranking import first_per_group
 from orderlens.session import materialize
@@ -20,11 +21,12 @@ def merge_latest(orders: KeyedTable, events: DataFrame, carried: Sequence[str] =
     The outcome ignores how messages are batched, ordered or repeated. ``carried`` names stored columns that messages
     lack; they keep their values.
     """
-    latest = first_per_group(events.where("order_id IS NOT NULL"), ["order_id"], "sent_at DESC, event_id DESC")
+    newest_first = [F.desc("sent_at"), F.desc("event_id")]
+    latest = first_per_group(events.where("order_id IS NOT NULL"), ["order_id"], newest_first)
     if orders.exists:
         latest = materialize(latest)
-        known = {"_stored": "max(struct(sent_at, event_id))", **{column: f"max({column})" for column in carried}}
-        stored = orders.read(around=latest.select("order_id")).groupBy("order_id").agg(*named(known))
+        known = {"_stored": "max(struct(sent_at, event_id))", **{name: F.max(name) for name in carried}}
+        stored = orders.read(around=latest.select("order_id")).groupBy("order_id").agg(*aliased(known))
         is_newer = "_stored IS NULL OR struct(sent_at, event_id) > _stored"
         latest = latest.join(stored, "order_id", "left").where(is_newer).drop("_stored")
     orders.commit(latest)

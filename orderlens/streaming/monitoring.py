@@ -1,44 +1,40 @@
 """Running counts: of export lines by file, of contract breaches by day, and of the models' hits and misses."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.functions.sql import named, stack, text, with_formulas
+from orderlens.functions.columns import aliased, stack
 from orderlens.operators import evaluation
 from orderlens.operators.joins import filter_by_keys
-from orderlens.operators.rules import SOURCE_RULES, checks_for, set_aside
+from orderlens.operators.rules import SOURCE_RULES, Check, checks_for, set_aside
 from orderlens.session import concurrently
 from orderlens.sources import exports
 from orderlens.sources.keyed import KeyedTable
 from orderlens.sources.outputs import OutputFolder
 from orderlens.streaming.runner import append_batch, for_each_batch, start, stream_table
 
-_LOAD_FIGURES = {
-    "n_lines": "count(*)",
-    "n_skipped": f"count_if(outcome = '{exports.SKIPPED}')",
-    "n_accepted": f"count_if(outcome = '{exports.ACCEPTED}')",
-    "n_bad_layout": f"count_if(outcome = '{exports.BAD_LAYOUT}')",
-    "n_bad_number": f"count_if(outcome = '{exports.BAD_NUMBER}')",
-    "n_without_date": f"count_if(outcome = '{exports.ACCEPTED}' AND order_date IS NULL)",
-    "first_order_date": "min(order_date)",
-    "last_order_date": "max(order_date)",
-}
-
 
 def start_order_exports(lines: DataFrame, out: OutputFolder, interval: str | None = None) -> StreamingQuery:
     """Append arriving lines to ``orders`` or ``rejected_lines``, and keep ``load_report`` current per file."""
-    report = _load_report(out)
+    report, outcome = _load_report(out), F.col("outcome")
+    measures = {
+        "n_lines": F.count("*"),
+        **{f"n_{kind}": F.count_if(outcome == kind) for kind in exports.OUTCOMES},
+        "n_without_date": F.count_if((outcome == exports.ACCEPTED) & F.isnull("order_date")),
+        "first_order_date": F.min("order_date"),
+        "last_order_date": F.max("order_date"),
+    }
 
     def load(parsed: DataFrame, batch_id: int) -> None:
-        figures = parsed.groupBy("file_name").agg(*named(_LOAD_FIGURES))
+        figures = parsed.groupBy("file_name").agg(*aliased(measures))
         concurrently(
             out.spark,
             lambda: append_batch(out, "orders", exports.accepted_orders(parsed), batch_id),
             lambda: append_batch(out, "rejected_lines", exports.rejected_lines(parsed), batch_id),
-            lambda: _accumulate(report, figures, batch_id, {"first_order_date": "min", "last_order_date": "max"}),
+            lambda: _accumulate(report, figures, batch_id, {"first_order_date": F.min, "last_order_date": F.max}),
         )
 
     return start(for_each_batch(exports.parse_lines(lines), load), out, "order_exports", interval)
@@ -54,10 +50,11 @@ def stream_order_exports(spark: SparkSession, data_dir: str, output_dir: str | N
 def start_contract_failures(events: DataFrame, out: OutputFolder, interval: str | None = None) -> StreamingQuery:
     """Append messages that break the source rules to ``quarantined_events``, and keep ``daily_breaches`` current."""
     daily = _daily_breaches(out)
-    counters = {f"{c.rule.column_name}_{c.name}": f"count_if({c.breach})" for c in checks_for(events.schema, SOURCE_RULES)}
+    counters = {_counter_name(check): F.count_if(check.breach) for check in checks_for(events.schema, SOURCE_RULES)}
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        figures = batch.groupBy(F.expr("date(sent_at) AS sent_day")).agg(*named({"n_events": "count(*)", **counters}))
+        by_day = batch.groupBy(F.to_date("sent_at").alias("sent_day"))
+        figures = by_day.agg(*aliased({"n_events": F.count("*"), **counters}))
         concurrently(
             out.spark,
             lambda: append_batch(out, "quarantined_events", set_aside(batch, SOURCE_RULES)[1], batch_id),
@@ -72,16 +69,16 @@ def stream_contract_failures(spark: SparkSession, data_dir: str, output_dir: str
     out, events = OutputFolder(spark, output_dir, "contract-stream"), stream_table(spark, data_dir, "order_feed")
     start_contract_failures(events, out).awaitTermination()
     checks = checks_for(events.schema, SOURCE_RULES)
-    cells = [(text(rule.column_name), text(name), f"{rule.column_name}_{name}", "n_events") for rule, name, _ in checks]
-    breaches = _daily_breaches(out).read().selectExpr("sent_day", stack(cells, "column_name, check_name, n_failed, n_events"))
-    return breaches.where("n_failed > 0")
+    cells = [(check.rule.column_name, check.name, F.col(_counter_name(check))) for check in checks]
+    by_check = stack(cells, "column_name, check_name, n_failed")
+    return _daily_breaches(out).read().select("sent_day", by_check, "n_events").where("n_failed > 0")
 
 
 def start_model_metrics(scores: DataFrame, out: OutputFolder, interval: str | None = None) -> StreamingQuery:
     """Keep ``daily_model_metrics`` current. The stream's state is five counters per model and day."""
-    counters = {"n_skipped": f"count(*) - count_if({evaluation.IS_USABLE})", **evaluation.CONFUSION_COUNTS}
-    counts = scores.groupBy("model_name", F.expr("date(scored_at) AS score_day")).agg(*named(counters))
-    writer = for_each_batch(with_formulas(counts, evaluation.class_scores()), _daily_model_metrics(out).commit)
+    counters = {"n_skipped": F.count("*") - F.count_if(evaluation.is_usable()), **evaluation.confusion_counters()}
+    counts = scores.groupBy("model_name", F.to_date("scored_at").alias("score_day")).agg(*aliased(counters))
+    writer = for_each_batch(evaluation.with_class_scores(counts), _daily_model_metrics(out).commit)
     return start(writer.outputMode("update"), out, "model_metrics", interval)
 
 
@@ -92,15 +89,19 @@ def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
     return _daily_model_metrics(out).read()
 
 
-def _accumulate(table: KeyedTable, figures: DataFrame, batch_id: int, extremes: Mapping[str, str]) -> None:
+def _accumulate(table: KeyedTable, figures: DataFrame, batch_id: int, extremes: Mapping[str, Callable]) -> None:
     """Fold a batch's figures into the stored ones. They are summed unless ``extremes`` names another aggregate."""
     if table.exists:
         stored = filter_by_keys(table.read(), figures, table.keys)
-        combined = {name: f"{extremes.get(name, 'sum')}({name})" for name in figures.columns if name not in table.keys}
-        figures = stored.unionByName(figures).groupBy(*table.keys).agg(*named(combined))
+        combined = {name: extremes.get(name, F.sum)(name) for name in figures.columns if name not in table.keys}
+        figures = stored.unionByName(figures).groupBy(*table.keys).agg(*aliased(combined))
     table.commit(figures, batch_id)
 
 
+def _counter_name(check: Check) -> str:
+    return f"{check.rule.column_name}_{check.name}"
+
+
 def _load_report(out: OutputFolder) -> KeyedTable:
     return KeyedTable(out.spark, out.path("load_report"), ["file_name"])
 

@@ -7,11 +7,12 @@ order's latest version in a table, and summarize again only the months or custom
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens.functions.columns import ColumnOrName, aliased, double
 from orderlens.functions.numbers import number, percent
-from orderlens.functions.orders import AMOUNTS, CHECKOUT_FEATURES, COUPON_OR_NONE, LABEL, OUTLIER_FLAGS
-from orderlens.functions.sql import double, named, with_formulas
+from orderlens.functions.orders import AMOUNTS, CHECKOUT_FEATURES, LABEL, OUTLIER_FLAGS, coupon_or_none
 from orderlens.operators.customers import measure_customers
 from orderlens.operators.features import with_checkout_features, with_label
 from orderlens.operators.outliers import Fences, winsorize
@@ -23,13 +24,7 @@ from orderlens.sources.upserts import merge_latest, refresh_summary
 from orderlens.streaming.runner import start, stream_table
 
 _VERSION = ("order_id", "sent_at", "event_id")
-_MONTHLY_FIGURES = {
-    "n_orders": "count(*)",
-    "weekend_pct": percent("sum(is_weekend_order)", "count(*)"),
-    "coupon_pct": percent("sum(coupon_used)", "count(*)"),
-    "problem_pct": percent(f"sum({LABEL})", "count(*)"),
-    "avg_order_value": "avg(total_price)",
-}
+_MONTHLY_SHARES = {"weekend_pct": "is_weekend_order", "coupon_pct": "coupon_used", "problem_pct": LABEL}
 _CUSTOMER_MEASURES = (
     "total_orders",
     "is_repeat_customer",
@@ -43,11 +38,13 @@ _CUSTOMER_MEASURES = (
 )
 
 
-def start_prepare_orders(events: DataFrame, fences: Fences, out: OutputFolder, interval: str | None = None) -> StreamingQuery:
+def start_prepare_orders(
+    events: DataFrame, fences: Fences, out: OutputFolder, interval: str | None = None
+) -> StreamingQuery:
     """Append each distinct message to ``prepared_events``, filled, with features and capped by fitted values."""
-    medians = {column: f"coalesce({number(column)}, {double(median)})" for column, median in fences.medians.items()}
-    featured = with_checkout_features(with_formulas(events.dropDuplicates(["event_id"]), medians))
-    prepared = with_formulas(winsorize(featured, fences.bounds), {"coupon_code": COUPON_OR_NONE})
+    filled = {name: F.coalesce(number(name), double(median)) for name, median in fences.medians.items()}
+    featured = with_checkout_features(events.dropDuplicates(["event_id"]).withColumns(filled))
+    prepared = winsorize(featured, fences.bounds).withColumn("coupon_code", coupon_or_none())
     writer = prepared.writeStream.format("parquet").option("path", out.path("prepared_events"))
     return start(writer, out, "prepare_orders", interval)
 
@@ -57,15 +54,18 @@ def stream_prepare_orders(spark: SparkSession, data_dir: str, output_dir: str |
     out = OutputFolder(spark, output_dir, "cleaning-stream")
     if not out.has_saved("fences"):
         out.save("fences", Fences.fit(read_table(spark, data_dir, "raw_orders"), AMOUNTS))
-    start_prepare_orders(stream_table(spark, data_dir, "order_feed"), out.load("fences", Fences), out).awaitTermination()
+    events = stream_table(spark, data_dir, "order_feed")
+    start_prepare_orders(events, out.load("fences", Fences), out).awaitTermination()
     prepared = out.read("prepared_events")
     return prepared.select("event_id", "order_id", *AMOUNTS, "coupon_code", *CHECKOUT_FEATURES, *OUTLIER_FLAGS)
 
 
-def start_fraud_scores(events: DataFrame, scorer: OrderScorer, out: OutputFolder, interval: str | None = None) -> StreamingQuery:
+def start_fraud_scores(
+    events: DataFrame, scorer: OrderScorer, out: OutputFolder, interval: str | None = None
+) -> StreamingQuery:
     """Keep the score of each order's latest version in ``current_scores``."""
     scores = _table(out, "current_scores", "order_id")
-    writer = events.writeStream.foreachBatch(lambda batch, _: merge_latest(scores, scorer.score(batch, list(_VERSION))))
+    writer = events.writeStream.foreachBatch(lambda batch, _: merge_latest(scores, scorer.score(batch, _VERSION)))
     return start(writer, out, "fraud_scores", interval)
 
 
@@ -82,9 +82,11 @@ def start_monthly_kpis(events: DataFrame, out: OutputFolder, interval: str | Non
     """Keep one row of headline figures per month in ``monthly_kpis``."""
 
     def summarize(orders: DataFrame) -> DataFrame:
-        return orders.where("month_end IS NOT NULL").groupBy("month_end").agg(*named(_MONTHLY_FIGURES))
+        shares = {name: percent(F.sum(flag), F.count("*")) for name, flag in _MONTHLY_SHARES.items()}
+        figures = {"n_orders": "count(*)", **shares, "avg_order_value": "avg(total_price)"}
+        return orders.where("month_end IS NOT NULL").groupBy("month_end").agg(*aliased(figures))
 
-    versions = _versions(events, "last_day(order_date) AS month_end", "is_weekend_order")
+    versions = _versions(events, F.last_day("order_date").alias("month_end"), "is_weekend_order")
     return _start_summary(versions, summarize, out, "monthly_kpis", "month_end", interval)
 
 
@@ -112,10 +114,10 @@ def stream_customer_totals(spark: SparkSession, data_dir: str, output_dir: str |
     return _table(out, "customer_totals", "customer_id").read()
 
 
-def _versions(events: DataFrame, *columns: str) -> DataFrame:
+def _versions(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Only what a summary needs of each message, which keeps the stored orders narrow."""
-    described = with_label(with_checkout_features(events))
-    return described.selectExpr(*_VERSION, f"{number('total_price')} AS total_price", "coupon_used", LABEL, *columns)
+    described = with_label(with_checkout_features(events)).withColumn("total_price", number("total_price"))
+    return described.select(*_VERSION, "total_price", "coupon_used", LABEL, *columns)
 
 
 def _start_summary(

@@ -77,15 +77,15 @@ class CellSearch(NamedTuple):
         by_sender = np.argsort(senders, kind="stable")
         needs_point = (np.bincount(senders, minlength=len(queries)) > 0) | self.keep_points
 
-        chosen = donors.take(matches.donor)
-        points = chosen["point"] if self.keep_points else pa.nulls(len(chosen), chosen["point"].type)
+        chosen, point_type = donors.take(matches.donor), pa.list_(pa.float64())
+        points = chosen["point"].cast(point_type) if self.keep_points else pa.nulls(len(chosen), point_type)
         fields = pa.table({"distance": matches.distance, "id": chosen["id"], "value": chosen["value"], "point": points})
         neighbors = pa.StructArray.from_arrays([part.combine_chunks() for part in fields.columns], fields.column_names)
         return pa.table(
             {
                 "space": queries["space"],
                 "id": queries["id"],
-                "point": queries["point"].take(pa.array(np.arange(len(queries)), mask=~needs_point)),
+                "point": queries["point"].cast(point_type).take(pa.array(np.arange(len(queries)), mask=~needs_point)),
                 "neighbors": to_lists(neighbors, matches.query, len(queries)),
                 "bound": bound,
                 "next_cells": to_lists(cells[by_sender], senders[by_sender], len(queries)),

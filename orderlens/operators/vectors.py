@@ -1,7 +1,7 @@
 """Array columns as NumPy matrices inside tasks: conversion, per-group moments and distributed sums."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -118,8 +118,9 @@ class ArraySums:
         def partial(part: int, totals: np.ndarray) -> pa.RecordBatch:
             return pa.record_batch({"part": [part], "totals": [totals.tobytes()]})
 
-        def combined(parts: Iterable[tuple[int, bytes]]) -> np.ndarray:
-            return sum((np.frombuffer(totals).reshape(shape) for _, totals in sorted(parts)), np.zeros(shape))
+        def combined(parts: pa.Table) -> np.ndarray:
+            arrays = (np.frombuffer(totals.as_buffer()).reshape(shape) for totals in parts.sort_by("part")["totals"])
+            return sum(arrays, np.zeros(shape))
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros(shape)
@@ -127,14 +128,12 @@ class ArraySums:
                 add(batch, totals)
             yield partial(TaskContext.get().partitionId(), totals)
 
-        def merge(table: pa.Table) -> pa.Table:
-            parts = table["part"].to_pylist()
-            totals = combined(zip(parts, table["totals"].to_pylist(), strict=True))
-            return pa.Table.from_batches([partial(parts[0] // _SUM_FAN_IN, totals)])
+        def merge(parts: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([partial(parts["part"][0].as_py() // _SUM_FAN_IN, combined(parts))])
 
         schema = "part bigint, totals binary"
         partials, n_partials = self._table.mapInArrow(sum_partition, schema), self._n_partitions
         while n_partials > _SUM_FAN_IN:
             partials = partials.groupBy(F.floor(F.col("part") / _SUM_FAN_IN)).applyInArrow(merge, schema)
             n_partials = math.ceil(n_partials / _SUM_FAN_IN)
-        return combined(partials.collect())
+        return combined(partials.toArrow())

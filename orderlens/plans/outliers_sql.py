@@ -1,9 +1,9 @@
 """The outlier reports in DuckDB SQL."""
 
-from orderlens.plans.shared_sql import CAPPED, FENCES, OUTLIER_FLAGS, RAW_CELLS, TYPED_RAW_ORDERS, percentage
+from orderlens.plans.shared_sql import CAPPED, FENCES, OUTLIER_FLAGS, PADDED_RAW_CELLS, TYPED_RAW_ORDERS, percentage
 
 _WITH_FENCED_CELLS = f"""
-WITH cells AS ({RAW_CELLS}),
+WITH cells AS ({PADDED_RAW_CELLS}),
 quartiles AS (SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM cells GROUP BY 1),
 fenced AS (
     SELECT *, q3 - q1 AS iqr, q1 - 1.5 * iqr AS lower_bound, q3 + 1.5 * iqr AS upper_bound
@@ -13,7 +13,7 @@ OUTLIER_REPORT = f"""
 {_WITH_FENCED_CELLS}
 SELECT column_name, q1, q3, iqr, lower_bound, upper_bound,
        count(*) FILTER (x < lower_bound OR x > upper_bound) AS n_outliers,
-       {percentage("n_outliers", "count(*)", 2)} AS pct_outliers
+       {percentage("n_outliers", "(SELECT count(*) FROM raw_orders)", 2)} AS pct_outliers
 FROM fenced
 GROUP BY column_name, q1, q3, iqr, lower_bound, upper_bound"""
 

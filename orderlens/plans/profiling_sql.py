@@ -3,8 +3,8 @@
 from orderlens.plans.shared_sql import (
     CATEGORIES,
     IS_PROBLEM,
+    PADDED_RAW_CELLS,
     PRESENT_NUMBERS,
-    RAW_CELLS,
     TYPED_RAW_ORDERS,
     each,
     percentage,
@@ -48,7 +48,7 @@ GROUP BY 1, 2"""
 NUMERIC_DESCRIBE = f"""
 SELECT column_name, count(x) AS n_values, avg(x) AS mean_value, stddev_samp(x) AS std_value,
        min(x) AS min_value, max(x) AS max_value
-FROM ({RAW_CELLS})
+FROM ({PADDED_RAW_CELLS})
 GROUP BY column_name"""
 
 CATEGORY_MIX = f"""

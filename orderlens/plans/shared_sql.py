@@ -55,6 +55,8 @@ IS_PROBLEM = "coalesce(order_status IN ('Returned', 'Cancelled'), false)::INT"
 
 TYPED_RAW_ORDERS = f"(SELECT * REPLACE ({PARSED_DATE} AS order_date, {PRESENT_NUMBERS}) FROM raw_orders)"
 RAW_CELLS = union("SELECT '{c}' AS column_name, IF(isnan({c}::DOUBLE), NULL, {c}::DOUBLE) AS x FROM raw_orders")
+# One more gap per column, so that each has a line even in a report on an empty table.
+PADDED_RAW_CELLS = f"""{RAW_CELLS} UNION ALL {union("SELECT '{c}', NULL")}"""
 DISTINCT_EVENTS = f"(SELECT DISTINCT * REPLACE ({PRESENT_NUMBERS}) FROM order_feed)"
 IS_LATEST = "row_number() OVER (PARTITION BY order_id ORDER BY sent_at DESC, event_id DESC) = 1"
 LATEST_VERSIONS = f"(SELECT * FROM {DISTINCT_EVENTS} WHERE order_id IS NOT NULL QUALIFY {IS_LATEST})"

@@ -14,7 +14,7 @@ from orderlens.operators.ranking import with_row_ids
 from orderlens.session import materialize
 from orderlens.sources.schemas import TABLES, Layout, ddl
 
-# RFC 4180 with a header. An empty unquoted field is null; text is neither trimmed nor unescaped.
+# RFC 4180 with a header. An empty field, quoted or not, is null; text is neither trimmed nor unescaped.
 _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Spreadsheet headings that differ from a column's name by more than case, spaces and underscores.
 _SYNONYMS = {"date": "orderdate"}

@@ -1,0 +1,60 @@
+"""The trees that one task grows, checked node by node against the definition."""
+
+import numpy as np
+import pytest
+
+from orderlens.models.gini_trees import Growth, RankedPoints, grow, pruned
+from orderlens.operators.cells import LEAF
+
+
+def impurity(weights: np.ndarray) -> float:
+    """Gini impurity times the node's weight."""
+    negative, positive = weights.sum(axis=0)
+    return 2 * negative * positive / (negative + positive)
+
+
+def decrease_of(weights: np.ndarray, above: np.ndarray) -> float:
+    return impurity(weights) - impurity(weights[above]) - impurity(weights[~above])
+
+
+@pytest.mark.parametrize("class_weights", [(1.0, 1.0), (0.7, 2.3)])
+def test_every_split_is_the_best_on_its_feature_and_every_leaf_is_final(class_weights):
+    rng = np.random.default_rng(0)
+    columns = [rng.normal(size=200).round(1), rng.integers(4, size=200), rng.random(200) < 0.1, np.ones(200)]
+    points = np.column_stack(columns).astype(np.float32)
+    labels = (points[:, 0] + rng.normal(size=200) > 0).astype(int)
+    weights = rng.poisson(np.eye(2)[labels], (3, 200, 2)) * class_weights
+    nodes, decreases = grow(RankedPoints(points), weights, rng, Growth())
+
+    for tree_no in range(3):
+        drawn, expected = weights[tree_no].any(axis=1), np.zeros(4)
+        pending = [(nodes[tree_no], points[drawn], weights[tree_no][drawn])]
+        while pending:
+            node, rows, amounts = pending.pop()
+            assert node["estimate"] == pytest.approx(amounts[:, 1].sum() / amounts.sum(), abs=1e-6)
+            if node["axis"] == LEAF:
+                assert impurity(amounts) == 0 or not np.ptp(rows, axis=0).any()
+                continue
+            feature = rows[:, node["axis"]]
+            above = feature > node["cut"]
+            best = max(decrease_of(amounts, feature > value) for value in np.unique(feature)[:-1])
+            assert decrease_of(amounts, above) == pytest.approx(best)
+            assert node["cut"] == pytest.approx((feature[above].min() + feature[~above].max()) / 2)
+            expected[node["axis"]] += best
+            pending += [(nodes[node["child"] + up], rows[above == up], amounts[above == up]) for up in (0, 1)]
+        assert decreases[tree_no] == pytest.approx(expected)
+
+
+def test_depth_counts_from_the_top_of_the_whole_tree():
+    points = np.arange(64, dtype=np.float32)[:, None]
+    weights = np.eye(2)[np.arange(64) // 4 % 2][None]
+    nodes, _ = grow(RankedPoints(points), weights, np.random.default_rng(0), Growth(root_depth=3, max_depth=6))
+    assert set(nodes["depth"]) == {3, 4, 5, 6}
+    assert set(nodes["depth"][pruned(nodes, 4).descend(points)]) == {4}
+
+
+def test_identical_rows_of_both_classes_stay_one_leaf():
+    points, weights = np.ones((2, 9), np.float32), np.array([[[3.0, 0.0], [0.0, 1.0]]])
+    nodes, decreases = grow(RankedPoints(points), weights, np.random.default_rng(0), Growth())
+    assert nodes[["axis", "estimate"]].tolist() == [(LEAF, 0.25)]
+    assert not decreases.any()

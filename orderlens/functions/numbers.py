@@ -49,12 +49,6 @@ def clip(value: Column, lower: float, upper: float) -> Column:
     return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
 
 
-def squared_distance(left: Column, right: Column, dimensions: int) -> Column:
-    """Squared Euclidean distance between two short arrays."""
-    offsets = [left[axis] - right[axis] for axis in range(dimensions)]
-    return sum(offset * offset for offset in offsets)
-
-
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The inner product of two arrays of doubles."""
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

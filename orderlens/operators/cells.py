@@ -1,5 +1,6 @@
 """Trees of axis-parallel cuts that divide a vector space into cells, so that near points land in the same task."""
 
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -31,14 +32,15 @@ class SplitTree(NamedTuple):
 
 def split_space(points: np.ndarray, roots: Sequence[np.ndarray], leaf_size: int) -> SplitTree:
     """Grow one tree per list of row positions, until no leaf that can be cut holds over ``leaf_size`` points."""
-    members, nodes = list(roots), []
-    for rows in members:
+    pending, nodes = deque(roots), []
+    while pending:
+        next_node, rows = len(nodes) + len(pending), pending.popleft()
         evenly_spaced = rows[:: 1 + len(rows) // _POINTS_PER_CUT]
         axis, cut = _best_cut(points[evenly_spaced]) if len(rows) > leaf_size else (LEAF, 0.0)
-        nodes.append((axis, cut, len(members)))
+        nodes.append((axis, cut, next_node))
         if axis != LEAF:
             above = points[rows, axis] > cut
-            members += [rows[~above], rows[above]]
+            pending += [rows[~above], rows[above]]
     return SplitTree(*map(np.array, zip(*nodes, strict=True)))
 
 

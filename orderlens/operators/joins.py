@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import column, quoted
+from orderlens.session import materialize
 
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def salt_hot_keys(
@@ -38,8 +39,18 @@ def salt_hot_keys(
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Append the columns of ``lookup``, which has one row per key, to ``rows``; null where there is no match."""
     salted_rows, salted_lookup = salt_hot_keys(rows, lookup, key, rows_per_salt)
-    names = [*rows.columns, *(name for name in lookup.columns if name != key)]
-    return salted_rows.join(salted_lookup, [key, "_salt"], "left").selectExpr(*map(quoted, names))
+    return salted_rows.join(salted_lookup, [key, "_salt"], "left").selectExpr(*_appended(rows, lookup))
+
+
+def join_small_lookup(rows: DataFrame, lookup: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Like ``join_lookup``, for a lookup that usually stays small: it is measured first, and broadcast if it is.
+
+    Adaptive execution would find that out too, but only after it has begun to shuffle all the rows.
+    """
+    lookup = materialize(lookup)
+    if _size_in_bytes(lookup) > max_bytes:
+        return join_lookup(rows, lookup, key)
+    return rows.join(F.broadcast(lookup), key, "left").selectExpr(*_appended(rows, lookup))
 
 
 def filter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
@@ -48,11 +59,20 @@ def filter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how:
     return rows.join(other, [column(key).eqNullSafe(column(f"_wanted_{key}")) for key in keys], how)
 
 
-def prefilter_by_keys(rows: DataFrame, wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Drop unwanted rows during the scan if ``wanted`` is short enough to broadcast; otherwise keep all rows.
+def prefilter_by_keys(rows: DataFrame, wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Drop unwanted rows during the scan if ``wanted`` is small enough to broadcast; otherwise keep all rows.
 
     This only saves work. The caller still joins, and gets the same result either way.
     """
-    if wanted.count() > max_keys:
+    if _size_in_bytes(wanted) > max_bytes:
         return rows
     return filter_by_keys(rows, F.broadcast(wanted), wanted.columns)
+
+
+def _appended(rows: DataFrame, lookup: DataFrame) -> list[str]:
+    return [quoted(name) for name in dict.fromkeys([*rows.columns, *lookup.columns])]
+
+
+def _size_in_bytes(df: DataFrame) -> int:
+    """The size as JSON text, which is near that in memory and, unlike a row count, notices long values."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

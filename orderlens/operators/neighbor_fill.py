@@ -9,11 +9,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import aliased, double
 from orderlens.functions.numbers import number
+from orderlens.operators.joins import join_small_lookup
 from orderlens.operators.neighbors import NeighborSearch
 from orderlens.session import materialize
 from orderlens.sources.tables import small_table
@@ -33,44 +34,47 @@ def estimate_from_complete_rows(
     Donors are the rows that have the target and all helpers. Distance is Euclidean over the helpers that the receiving
     row has, and ties go to the smaller ``row_id``. A row that finds no donor gets the column's mean.
     """
-    rows = _GappyRows(df, "row_id", [target, *helpers])
-    complete = [pattern for pattern in rows.patterns if pattern.bit_count() == rows.width]
-    queries, donors = rows.route(rows.spaces(targets=[0], donor_patterns=complete), mean_distance=False)
+    gaps, row_id = _Gaps(df, [target, *helpers], mean_distance=False), F.col("row_id")
+    spaces, receivers = gaps.spaces(targets=[0], donor_patterns=[gaps.complete]), df.where(number(target).isNull())
+    queries, donors = gaps.queries(spaces, receivers, row_id), gaps.donors(spaces, df, row_id)
     found = NeighborSearch(n_donors, slack).nearest(queries, donors)
-    estimates = found.selectExpr("id", f"{_DONOR_MEAN} AS estimate", "neighbors.id AS donor_ids")
-    receivers = rows.table.where("numbers[0] IS NULL").select("id")
-    return receivers.join(estimates, "id", "left").select(
-        F.col("id").alias("row_id"),
-        F.coalesce("estimate", double(rows.means[0])).alias("estimate"),
+    estimates = found.selectExpr("id AS row_id", f"{_DONOR_MEAN} AS estimate", "neighbors.id AS donor_ids")
+    return receivers.join(estimates, "row_id", "left").select(
+        "row_id",
+        F.coalesce("estimate", double(gaps.means[0])).alias("estimate"),
         F.coalesce("donor_ids", F.array()).alias("donor_row_ids"),
     )
 
 
 def fill_from_neighbors(df: DataFrame, columns: Sequence[str], n_donors: int = N_DONORS) -> DataFrame:
-    """Fill the gaps of several columns from each other. The table needs no key.
+    """Fill the gaps of several columns from each other.
 
     A cell's donors have its column and share another with its row. Distance is the mean squared difference over the
-    shared columns, and ties go to the smaller value. A cell without donors gets the column's mean.
+    shared columns, and ties go to the smaller value. A cell without donors gets the column's mean. Rows with the same
+    values get the same estimates, so each combination is searched once and the table needs no key.
     """
-    # The ids are arbitrary but fixed once stored. They serve to put the estimates back and must not break ties.
-    keyed = materialize(df.withColumn("_id", F.monotonically_increasing_id()))
-    rows = _GappyRows(keyed, "_id", columns)
-    spaces = rows.spaces(targets=range(rows.width), donor_patterns=rows.patterns)
-    queries, donors = rows.route(spaces, mean_distance=True)
-
-    search = NeighborSearch(n_donors)
+    gaps, targets = _Gaps(df, columns, mean_distance=True), range(len(columns))
+    combination = F.struct(*aliased(dict(zip(columns, gaps.values, strict=True))))
+    keyed = df.withColumn("_combination", F.when(gaps.pattern != gaps.complete, combination))
+    distinct = keyed.where("_combination IS NOT NULL").select("_combination").distinct()
+    # The ids are arbitrary but fixed once stored. Donors all get the same one, which leaves ties to their values.
+    combinations = materialize(distinct.withColumn("_id", F.monotonically_increasing_id()))
+
+    spaces, search = gaps.spaces(targets, gaps.patterns), NeighborSearch(n_donors)
+    queries = gaps.queries(spaces, combinations.select("_combination.*", "_id"), F.col("_id"))
+    by_space = search.nearest(queries, gaps.donors(spaces, df, F.lit(0).cast("bigint")))
     target = F.lit([space.target for space in spaces]).cast("array<int>")[F.col("space")]
-    by_space = search.nearest(queries, donors.withColumn("id", F.lit(0).cast("bigint")))
     by_cell = by_space.select(F.col("id").alias("_id"), target.alias("target"), "neighbors").repartition("_id")
     found = by_cell.groupBy("_id", "target").agg(search.best_of_lists()).withColumn("estimate", F.expr(_DONOR_MEAN))
-    by_target = [F.max(F.when(F.col("target") == no, F.col("estimate"))) for no in range(rows.width)]
-    estimates = found.groupBy("_id").agg(F.array(*by_target).alias("_estimates"))
+    by_target = [F.max(F.when(F.col("target") == no, F.col("estimate"))) for no in targets]
+    estimates = found.groupBy("_id").agg(F.array(*by_target).alias("_estimates")).join(combinations, "_id")
 
     filled = {
-        name: F.coalesce(number(name), F.col("_estimates")[no], double(rows.means[no]))
+        name: F.coalesce(gaps.values[no], F.col("_estimates")[no], double(gaps.means[no]))
         for no, name in enumerate(columns)
     }
-    return keyed.join(estimates, "_id", "left").withColumns(filled).drop("_id", "_estimates")
+    joined = join_small_lookup(keyed, estimates.drop("_id"), "_combination")
+    return joined.withColumns(filled).drop("_combination", "_estimates")
 
 
 class _Space(NamedTuple):
@@ -82,17 +86,17 @@ class _Space(NamedTuple):
     receivers: list[int]
 
 
-class _GappyRows:
-    """A ``table`` of ``id``, ``numbers`` and ``pattern``, in which bit i says that column i is present."""
+class _Gaps:
+    """The column means and the gap ``patterns`` of a table. In a pattern, bit i says that column i is present."""
 
-    def __init__(self, df: DataFrame, row_id: str, columns: Sequence[str]):
+    def __init__(self, df: DataFrame, columns: Sequence[str], mean_distance: bool):
         if len(columns) > MAX_COLUMNS:
             raise ValueError(f"Neighbor imputation compares at most {MAX_COLUMNS} columns, not {list(columns)}.")
-        self.width = len(columns)
-        values = [number(name) for name in columns]
-        pattern = sum(value.isNotNull().cast("int") * 2**no for no, value in enumerate(values))
-        self.table = df.select(*aliased({"id": F.col(row_id), "numbers": F.array(*values), "pattern": pattern}))
-        self.patterns, self.means = df.agg(F.sort_array(F.collect_set(pattern)), F.array(*map(F.avg, values))).first()
+        self.values, self.mean_distance = [number(name) for name in columns], mean_distance
+        self.pattern = sum(value.isNotNull().cast("int") * 2**no for no, value in enumerate(self.values))
+        self.complete = 2 ** len(columns) - 1
+        measured = df.agg(F.sort_array(F.collect_set(self.pattern)), F.array(*map(F.avg, self.values)))
+        self.patterns, self.means = measured.first()
 
     def spaces(self, targets: Sequence[int], donor_patterns: Sequence[int]) -> list[_Space]:
         """Every way in which a row that lacks one of ``targets`` can be compared with a donor."""
@@ -105,18 +109,23 @@ class _GappyRows:
                     receivers[target, shared, comparable].append(receiver)
         return [_Space(*space, patterns) for space, patterns in receivers.items()]
 
-    def route(self, spaces: Sequence[_Space], mean_distance: bool) -> tuple[DataFrame, DataFrame]:
-        """The queries and the donors of the spaces. A column that a space does not share is 0 in its points."""
-        asking, giving = [], []
+    def queries(self, spaces: Sequence[_Space], rows: DataFrame, row_id: Column) -> DataFrame:
+        return self._routed(spaces, [space.receivers for space in spaces], rows, row_id)
+
+    def donors(self, spaces: Sequence[_Space], rows: DataFrame, row_id: Column) -> DataFrame:
+        return self._routed(spaces, [space.givers for space in spaces], rows, row_id)
+
+    def _routed(
+        self, spaces: Sequence[_Space], members: Sequence[Sequence[int]], rows: DataFrame, row_id: Column
+    ) -> DataFrame:
+        """Each row once per space whose ``members`` include its pattern. An unshared column is 0 in its point."""
+        routes = []
         for no, space in enumerate(spaces):
-            weight = 1 / math.sqrt(space.shared.bit_count()) if mean_distance else 1.0
-            weights = [weight * (space.shared >> position & 1) for position in range(self.width)]
-            asking += [(pattern, no, space.target, weights) for pattern in space.receivers]
-            giving += [(pattern, no, space.target, weights) for pattern in space.givers]
-        return self._routed(asking), self._routed(giving)
-
-    def _routed(self, routes: list[tuple]) -> DataFrame:
-        schema = "pattern int, space int, target int, weights array<double>"
-        routed = self.table.join(F.broadcast(small_table(self.table.sparkSession, routes, schema)), "pattern")
-        point = "zip_with(numbers, weights, (value, weight) -> IF(weight = 0, 0D, value * weight))"
-        return routed.selectExpr("space", "id", "numbers[target] AS value", f"{point} AS point")
+            weight = 1 / math.sqrt(space.shared.bit_count()) if self.mean_distance else 1.0
+            weights = [weight * (space.shared >> position & 1) for position in range(len(self.values))]
+            routes += [(pattern, no, space.target, weights) for pattern in members[no]]
+        routing = small_table(rows.sparkSession, routes, "pattern int, space int, target int, weights array<double>")
+        cells = rows.select(*aliased({"id": row_id, "numbers": F.array(*self.values), "pattern": self.pattern}))
+        point = F.array(*(F.expr(f"coalesce(numbers[{no}] * weights[{no}], 0D)") for no in range(len(self.values))))
+        routed = cells.join(F.broadcast(routing), "pattern")
+        return routed.select("space", "id", F.expr("numbers[target] AS value"), point.alias("point"))

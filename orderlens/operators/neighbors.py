@@ -36,7 +36,7 @@ _SAMPLED_PER_CELL = 32
 class Limits(NamedTuple):
     """Sizes that bound memory. They shape the work, never an exact result."""
 
-    cell_donors: int = 16_384
+    cell_donors: int = 65_536
     cells: int = 2**17
     task_values: int = 2**24
     task_queries: int = 32_768
@@ -163,7 +163,7 @@ class _CellJoin:
             if parts := math.ceil(load.queries / part_size):
                 grids.append((cell, n_tasks, blocks, parts))
                 n_tasks += blocks * parts
-        grid = small_table(rows.sparkSession, grids, "cell int, first_task int, blocks int, parts int")
+        grid = small_table(rows.sparkSession, grids, "cell int, first_task bigint, blocks int, parts int")
 
         def each_or_own(dimension: str, meets_all: Column) -> Column:
             own = F.pmod(F.hash(F.lit(dimension), "id", "value", "point"), F.col(dimension))

@@ -31,7 +31,7 @@ def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Colum
 
 
 def number_in_any_order(df: DataFrame, group_by: Sequence[str], key: str, name: str, group_size: int) -> DataFrame:
-    """Like ``number_rows``, in an order that is arbitrary but depends on the unique ``key`` alone. Nothing is stored."""
+    """Like ``number_rows``, in an arbitrary order that depends on the unique ``key`` alone. Nothing is stored."""
     n_bands = max(math.ceil(group_size / _ROWS_PER_BAND), 64)
     banded = _with_band(df, group_by, F.pmod(F.xxhash64(key), n_bands))
     return _accumulate(banded, group_by, [key], {name: F.lit(1)}).drop(f"{name}_total")

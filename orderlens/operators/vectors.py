@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 _SUM_FAN_IN = 32
 _TASKS_PER_PARTITION = 4
+_MAX_WAVES = 32
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
@@ -99,11 +100,14 @@ class Moments(NamedTuple):
 def apply_per_task(df: DataFrame, n_tasks: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Run ``work`` on the rows of each ``task``, a number below ``n_tasks``, dealing tasks evenly over partitions.
 
-    These tasks compute much on few bytes, so adaptive execution must not merge their partitions by size.
+    These tasks compute much on few bytes, so adaptive execution must not merge their partitions by size. A partition
+    holds one task in memory at a time, so the number of partitions follows the cores and not the data.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(n_tasks, 2 * cores), n_tasks // _TASKS_PER_PARTITION, 1)
-    return df.repartitionById(partitions, F.col("task")).groupBy("task").applyInArrow(work, schema)
+    waves = min(math.ceil(n_tasks / cores / _TASKS_PER_PARTITION) + 1, _MAX_WAVES)
+    partitions = max(min(n_tasks, waves * cores), 1)
+    dealt = df.withColumn("_partition", (F.col("task") % partitions).cast("int"))
+    return dealt.repartitionById(partitions, "_partition").groupBy("_partition", "task").applyInArrow(work, schema)
 
 
 class ArraySums:

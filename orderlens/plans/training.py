@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,17 +48,23 @@ class Holdout(NamedTuple):
         )
         orders = featured_orders(split, features.threshold)
         training = spread(orders.where(F.col("split_name") == TRAIN), cleaned)
-        return cls(orders.drop("n_class_test", "fold_no"), features, TrainingSets.of(training, features.layout, n_folds))
+        sets = TrainingSets.of(training, features.layout, n_folds)
+        return cls(orders.drop("n_class_test", "fold_no"), features, sets)
 
     def scores(self, model: Classifier) -> DataFrame:
         """Every order's probability and predicted class."""
         scored = model.score(self.orders, self.features.layout).select("row_id", LABEL, "split_name", "probability")
         return scored.withColumn("predicted", evaluation.predicted_class("probability"))
 
-    def test_scores(self, name: str, model: Classifier) -> DataFrame:
-        """The test rows as a score log."""
-        scored = model.score(self.orders.where(F.col("split_name") == TEST), self.features.layout)
-        return scored.select(F.lit(name).alias("model_name"), F.col("probability").alias("score"), LABEL)
+    def test_thresholds(self, models: Mapping[str, Classifier]) -> DataFrame:
+        """Score the test rows with each named model and store their ``threshold_counts``."""
+        tested = self.orders.where(F.col("split_name") == TEST)
+        logs = (
+            model.score(tested, self.features.layout).select(F.lit(name), "probability", LABEL)
+            for name, model in models.items()
+        )
+        scores = reduce(lambda left, right: left.union(right), logs).toDF("model_name", "score", LABEL)
+        return materialize(evaluation.threshold_counts(scores))
 
 
 def train_on_everything(cleaned: DataFrame) -> tuple[RiskFeatures, TrainingSets]:
@@ -89,8 +96,11 @@ def run_training(
         lambda: tuning.tune_logistic(holdout.sets, logistic_grid, seed, neighbor_slack),
         lambda: tuning.tune_forest(holdout.sets, forest_grid, seed, neighbor_slack),
     )
-    scores = holdout.test_scores(LOGISTIC, logistic.model).union(holdout.test_scores(FOREST, forest.model))
-    thresholds = materialize(evaluation.threshold_counts(scores))
+    thresholds, importances = concurrently(
+        spark,
+        lambda: holdout.test_thresholds({LOGISTIC: logistic.model, FOREST: forest.model}),
+        lambda: _ranked_importances(spark, forest.model, holdout.features.layout),
+    )
     tested = evaluation.compare_models(thresholds)
     tables = {
         "featured_orders": holdout.orders.drop("split_name"),
@@ -98,7 +108,7 @@ def run_training(
         "model_metrics": _model_metrics(tested, {LOGISTIC: logistic, FOREST: forest}, n_train),
         "logistic_best_params": logistic.best(spark),
         "forest_best_params": forest.best(spark),
-        "feature_importance": _ranked_importances(spark, forest.model, holdout.features.layout),
+        "feature_importance": importances,
         "confusion_matrix": evaluation.confusion_cells(tested),
         "roc_curve": evaluation.roc_points(thresholds),
         "precision_recall_curve": evaluation.precision_recall_points(thresholds),

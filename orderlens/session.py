@@ -61,12 +61,15 @@ def materialize(df: DataFrame) -> DataFrame:
 def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Before costly per-row work, deal ``df`` out to all cores if it is, or comes from, a ``scan`` of few splits.
 
-    An export often is a single row group, which one task would otherwise handle alone. A scan with more splits than
+    A file often is a single row group, which one task would otherwise handle alone. A scan with more splits than
     there are cores is never shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    n_splits = (df if scan is None else scan).rdd.getNumPartitions()
-    return df.repartition(cores) if n_splits <= cores else df
+    scan = df if scan is None else scan
+    cores, n_splits = df.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if n_splits > cores:
+        return df
+    busy_cores = min(n_splits, len(scan.inputFiles()) or n_splits)
+    return df.repartition(cores) if 2 * busy_cores <= cores else df
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

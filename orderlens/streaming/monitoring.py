@@ -14,7 +14,7 @@ from orderlens.session import concurrently
 from orderlens.sources import exports
 from orderlens.sources.keyed import KeyedTable
 from orderlens.sources.outputs import OutputFolder
-from orderlens.streaming.runner import append_batch, for_each_batch, start, stream_table
+from orderlens.streaming.runner import append_batch, distinct_events, for_each_batch, start, state_on_disk, stream_table
 
 
 def start_order_exports(lines: DataFrame, out: OutputFolder, interval: str | None = None) -> StreamingQuery:
@@ -61,7 +61,8 @@ def start_contract_failures(events: DataFrame, out: OutputFolder, interval: str
             lambda: _accumulate(daily, figures, batch_id, {}),
         )
 
-    return start(for_each_batch(events.dropDuplicates(["event_id"]), check), out, "contract_failures", interval)
+    with state_on_disk(out.spark):
+        return start(for_each_batch(distinct_events(events), check), out, "contract_failures", interval)
 
 
 def stream_contract_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

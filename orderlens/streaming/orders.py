@@ -21,7 +21,7 @@ from orderlens.sources.keyed import KeyedTable
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import read_table
 from orderlens.sources.upserts import merge_latest, refresh_summary
-from orderlens.streaming.runner import start, stream_table
+from orderlens.streaming.runner import distinct_events, start, state_on_disk, stream_table
 
 _VERSION = ("order_id", "sent_at", "event_id")
 _MONTHLY_SHARES = {"weekend_pct": "is_weekend_order", "coupon_pct": "coupon_used", "problem_pct": LABEL}
@@ -43,10 +43,11 @@ def start_prepare_orders(
 ) -> StreamingQuery:
     """Append each distinct message to ``prepared_events``, filled, with features and capped by fitted values."""
     filled = {name: F.coalesce(number(name), double(median)) for name, median in fences.medians.items()}
-    featured = with_checkout_features(events.dropDuplicates(["event_id"]).withColumns(filled))
+    featured = with_checkout_features(distinct_events(events).withColumns(filled))
     prepared = winsorize(featured, fences.bounds).withColumn("coupon_code", coupon_or_none())
     writer = prepared.writeStream.format("parquet").option("path", out.path("prepared_events"))
-    return start(writer, out, "prepare_orders", interval)
+    with state_on_disk(out.spark):
+        return start(writer, out, "prepare_orders", interval)
 
 
 def stream_prepare_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

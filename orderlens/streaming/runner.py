@@ -1,7 +1,11 @@
 """Starting file streams and writing their batches exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,6 +18,7 @@ FILES_PER_BATCH = 1_000
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_CHOICE = threading.Lock()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -25,20 +30,36 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def start(writer: DataStreamWriter, out: OutputFolder, name: str, interval: str | None) -> StreamingQuery:
-    """Start a query with its checkpoint in the output folder.
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Let each ``event_id`` of a stream through once, however late its copies come. Start it with ``state_on_disk``.
 
-    State without a watermark grows with the feed, so it goes to disk unless the session names a store of its own.
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies of one message would all
+    land on one task. Copies that are read together are therefore dropped first.
     """
-    writer = writer.option("checkpointLocation", out.path(f"checkpoints/{name}"))
+
+    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1]) for batch in batches)
+
+    return events.mapInArrow(drop_local_copies, events.schema).dropDuplicates(["event_id"])
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state out of the heap, unless the session names a store of its own."""
+    with _STATE_STORE_CHOICE:
+        chosen = spark.conf.get(_STATE_STORE_SETTING, None)
+        spark.conf.set(_STATE_STORE_SETTING, chosen or _DISK_STATE_STORE)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(_STATE_STORE_SETTING)
+
+
+def start(writer: DataStreamWriter, out: OutputFolder, name: str, interval: str | None) -> StreamingQuery:
+    """Start a query with its checkpoint in the output folder."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    if out.spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    out.spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-    try:
-        return writer.start()
-    finally:
-        out.spark.conf.unset(_STATE_STORE_SETTING)
+    return writer.option("checkpointLocation", out.path(f"checkpoints/{name}")).start()
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

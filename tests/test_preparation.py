@@ -79,7 +79,8 @@ def test_vectors_and_weighted_sums_agree(table):
 
 
 def test_indicators_keep_variant_spellings_apart_and_survive_parquet(spark, table, tmp_path):
-    vocabulary = Vocabulary.fit(table("product string", zip(["kettle", "Kettle", "a.`b", None, "Kettle "])), ["product"])
+    spellings = table("product string", zip(["kettle", "Kettle", "a.`b", None, "Kettle "]))
+    vocabulary = Vocabulary.fit(spellings, ["product"])
     later = table("no int, product string", [(1, "kettle"), (2, "unseen"), (3, None)])
     vocabulary.encode(later).write.parquet(str(tmp_path / "encoded"))
     stored = spark.read.parquet(str(tmp_path / "encoded"))

@@ -68,5 +68,10 @@ def test_customer_counts_are_joined_on_a_salted_key_and_only_a_limited_list_is_b
     assert not re.search("Window|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("query", [imputation.impute_group_mode, imputation.impute_numbers_by_rate])
+def test_few_fill_values_are_joined_without_shuffling_the_rows(plan_of, query):
+    assert "hashpartitioning" not in plan_of(query).replace("ExistingRDD, hashpartitioning", "")
+
+
 def test_the_neighbor_join_forms_no_pairs(plan_of):
     assert not re.search("Cartesian|NestedLoop", plan_of(imputation.impute_knn))

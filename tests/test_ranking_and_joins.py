@@ -5,7 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import filter_by_keys, join_lookup, prefilter_by_keys, salt_hot_keys
+from orderlens.operators.joins import filter_by_keys, join_lookup, join_small_lookup, prefilter_by_keys, salt_hot_keys
 from orderlens.operators.ranking import first_per_group, number_in_any_order, running_totals, with_row_ids
 from tests.support import assert_same_rows, values
 
@@ -52,13 +52,14 @@ def test_a_hot_key_and_null_keys_are_spread_without_changing_the_join(spark, tab
 
     groups = Counter(salt_hot_keys(rows, lookup, "key", rows_per_salt=100)[0].select("key", "_salt").collect())
     assert max(groups.values()) <= 100
-    joined = join_lookup(rows, lookup, "key", rows_per_salt=100)
-    assert joined.columns == ["id", "key", "note"]
-    assert Counter(values(joined, "note")) == {"shared": 400, "known": 1, None: 799}
+    salted = join_lookup(rows, lookup, "key", rows_per_salt=100)
+    for joined in (salted, join_small_lookup(rows, lookup, "key"), join_small_lookup(rows, lookup, "key", max_bytes=1)):
+        assert joined.columns == ["id", "key", "note"]
+        assert Counter(values(joined, "note")) == {"shared": 400, "known": 1, None: 799}
 
 
 def test_key_filters_treat_null_as_a_key_and_broadcast_only_short_lists(table):
     rows, wanted = table("key string", [("a",), ("b",), (None,)]), table("key string", [("a",), (None,)])
     assert values(filter_by_keys(rows, wanted, ["key"], "left_anti"), "key") == ["b"]
     assert values(prefilter_by_keys(rows, wanted), "key") == ["a", None]
-    assert prefilter_by_keys(rows, wanted, max_keys=1) is rows
+    assert prefilter_by_keys(rows, wanted, max_bytes=1) is rows

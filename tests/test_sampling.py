@@ -11,7 +11,7 @@ from orderlens.plans.resampling import stratified_folds, stratified_split
 
 
 def labeled(spark, n_negative, n_positive):
-    return spark.range(n_negative + n_positive).selectExpr("id AS row_id", f"CAST(id < {n_positive} AS INT) AS is_fraud")
+    return spark.range(n_negative + n_positive).selectExpr("id AS row_id", f"int(id < {n_positive}) AS is_fraud")
 
 
 def shares_by_quarter(rows: pd.DataFrame, chosen: pd.Series) -> pd.Series:

@@ -138,7 +138,8 @@ def test_the_saved_models_reproduce_the_published_test_results(spark, shop_dir,
     tested = scores.merge(results["split"]).query("split_name == 'test'")
 
     assert (line.n_train, line.n_test) == (len(scores) - len(tested), len(tested))
-    assert np.bincount(2 * tested.is_fraud + (tested.probability > 0.5)).tolist() == [line.tn, line.fp, line.fn, line.tp]
+    outcomes = 2 * tested.is_fraud + (tested.probability > 0.5)
+    assert np.bincount(outcomes).tolist() == [line.tn, line.fp, line.fn, line.tp]
     assert line.recall_score == round(line.tp / (line.tp + line.fn), 3)
     assert line.roc_auc == round(pairwise_auc(tested.probability, tested.is_fraud), 3) > 0.62
     assert line.is_best == (line.recall_score == results["models"].recall_score.max())

@@ -1,5 +1,6 @@
 """Small conveniences for building columns."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
 
@@ -25,8 +26,13 @@ def double(value: float | None) -> Column:
 
 
 def strings(values: Iterable[str]) -> Column:
-    """A literal array of strings, which keeps its type when it is empty."""
-    return F.lit(list(values)).cast("array<string>")
+    """A constant array of strings."""
+    return constant(list(values), "array<string>")
+
+
+def constant(values: list, data_type: str) -> Column:
+    """An array that Spark folds into one literal. Unlike ``lit``, it is typed if empty and quick to build if long."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
 def aliased(expressions: Mapping[str, Column | str]) -> list[Column]:

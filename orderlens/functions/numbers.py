@@ -1,5 +1,7 @@
 """Arithmetic that treats missing values alike everywhere and never fails on a zero divisor."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
@@ -12,6 +14,11 @@ def number(name: str) -> Column:
     return F.expr(f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)")
 
 
+def number_or_zero(name: str) -> Column:
+    """The named column as a double, with 0 for null and NaN."""
+    return F.expr(_or_zero(name))
+
+
 def present_value(field: StructField) -> Column:
     """A column of any type with its missing values as null: NaN is missing, empty text is not."""
     return number(field.name) if isinstance(field.dataType, (DoubleType, FloatType)) else column(field.name)
@@ -52,3 +59,26 @@ def clip(value: Column, lower: float, upper: float) -> Column:
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The inner product of two arrays of doubles."""
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+# The next two are written as SQL, because building hundreds of terms one Column call at a time takes seconds.
+
+
+def weighted_sum(names: Sequence[str], weights: Sequence[float]) -> Column:
+    """The sum of the named columns times their weights, with 0 for a missing value."""
+    terms = [f"{_or_zero(name)} * {float(weight)}D" for name, weight in zip(names, weights, strict=True)]
+    return F.expr(" + ".join(["0D", *terms]))
+
+
+def squared_distances(name: str, centers: Sequence[Sequence[float]]) -> Column:
+    """An array of the squared Euclidean distances from the named array column to each of the ``centers``."""
+
+    def distance_to(center: Sequence[float]) -> str:
+        offsets = (f"({quoted(name)}[{axis}] - {float(position)}D)" for axis, position in enumerate(center))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    return F.array(*(F.expr(distance_to(center)) for center in centers))
+
+
+def _or_zero(name: str) -> str:
+    return f"nanvl(coalesce(CAST({quoted(name)} AS DOUBLE), 0D), 0D)"

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import column, quoted, strings
+from orderlens.functions.columns import column, constant, quoted, strings
 from orderlens.functions.numbers import flag
 
 MAX_INDICATORS = 10_000
@@ -37,27 +38,26 @@ class Vocabulary:
     def set_names(self) -> Column:
         """The names of the indicators that are 1 on a row."""
         names = strings(self.names)
-        return F.array_compact(F.array(*(F.get(names, position.cast("int")) for position in self._positions())))
+        return F.array_compact(F.array(*(F.get(names, position) for position in self._positions)))
 
     def set_positions(self) -> Column:
         """The layout positions, from 0, of the indicators that are 1 on a row."""
-        return F.array_compact(F.array(*self._positions()))
+        return F.array_compact(F.array(*self._positions)).cast("array<bigint>")
 
     def count_unseen(self) -> Column:
         """The number of a row's non-null values that the fit never saw."""
-        return sum(flag(column(name).isNotNull() & (self._place(name) == 0)) for name in self.values)
+        return sum(flag(column(name).isNotNull() & (self._places[name] == 0)) for name in self.values)
 
     def weighted_sum(self, weights: Sequence[float]) -> Column:
         """The sum of the weights, one per indicator, of those that are 1 on a row."""
-        table = F.lit(list(weights)).cast("array<double>")
-        terms = (F.coalesce(F.get(table, position.cast("int")), F.lit(0.0)) for position in self._positions())
-        return sum(terms, F.lit(0.0))
+        table = constant(list(weights), "array<double>")
+        return sum((F.zeroifnull(F.get(table, position)) for position in self._positions), F.lit(0.0))
 
     def indicator_arrays(self) -> list[Column]:
         """Each column's indicators as an array of doubles, by an expression that stays short for any vocabulary."""
         zero, one, arrays = F.lit(0.0), F.lit(1.0), []
         for name, values in self.values.items():
-            place = self._place(name).cast("int")
+            place = self._places[name]
             with_one = F.array_insert(F.array_repeat(zero, len(values) - 1), place, one)
             arrays.append(F.when(place > 0, with_one).otherwise(F.array_repeat(zero, len(values))))
         return arrays
@@ -69,7 +69,7 @@ class Vocabulary:
         ``product_Kettle`` is followed by ``product_kettle__2``.
         """
         kept = [name for name in df.columns if name not in self.values]
-        placed = df.withColumns({name: self._place(name) for name in self.values})
+        placed = df.withColumns(self._places)
         indicators = [
             f"CAST({quoted(name)} = {place} AS INT)"
             for name, values in self.values.items()
@@ -77,15 +77,20 @@ class Vocabulary:
         ]
         return placed.selectExpr(*map(quoted, kept), *indicators).toDF(*_distinct_ignoring_case([*kept, *self.names]))
 
-    def _place(self, name: str) -> Column:
-        """The value's place among the column's fitted values, from 1; 0 for a null or unseen value."""
-        return F.coalesce(F.array_position(strings(self.values[name]), column(name)), F.lit(0))
+    @cached_property
+    def _places(self) -> dict[str, Column]:
+        """Per column, a value's place among the fitted ones, from 1; 0 for a null or unseen value."""
+        return {
+            name: F.zeroifnull(F.array_position(strings(values), column(name))).cast("int")
+            for name, values in self.values.items()
+        }
 
+    @cached_property
     def _positions(self) -> list[Column]:
         """Per column, the layout position of the indicator that is 1, or null."""
         positions, offset = [], 0
         for name, values in self.values.items():
-            positions.append(F.nullif(self._place(name), F.lit(0)) + (offset - 1))
+            positions.append(F.nullif(self._places[name], F.lit(0)) + (offset - 1))
             offset += len(values)
         return positions
 

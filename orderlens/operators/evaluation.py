@@ -7,7 +7,7 @@ a score or a known outcome are ignored.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import aliased, double, stack
+from orderlens.functions.columns import aliased, constant, double, stack
 from orderlens.functions.numbers import number, share
 from orderlens.functions.orders import LABEL
 from orderlens.operators.ranking import running_totals
@@ -106,8 +106,8 @@ def estimated_auc(scores: DataFrame) -> DataFrame:
 
     The error is in ranks, so it doesn't grow when scores tie or crowd into a narrow range.
     """
-    probabilities = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
-    quantiles = F.percentile_approx("score", F.expr(f"array({probabilities})"), _SKETCH_ACCURACY)
+    probabilities = [(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)]
+    quantiles = F.percentile_approx("score", constant(probabilities, "array<double>"), _SKETCH_ACCURACY)
     by_class = scores.where(is_usable()).groupBy("model_name", LABEL)
     points = by_class.agg(F.count("*").alias("n_rows"), F.explode(quantiles).alias("score")).repartition("model_name")
 

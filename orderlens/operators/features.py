@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from orderlens.functions.columns import double
-from orderlens.functions.numbers import flag, number, ratio
+from orderlens.functions.numbers import flag, number, number_or_zero, ratio, weighted_sum
 from orderlens.functions.orders import LABEL, PROBLEM_STATUSES, RATIO_DIGITS, checkout_features, problem_label
 from orderlens.operators.encoding import Vocabulary
 from orderlens.operators.joins import join_lookup
@@ -109,7 +109,7 @@ class FeatureLayout:
 
     def number_columns(self) -> list[Column]:
         """The numeric features as doubles, with 0 for a missing value."""
-        return [F.zeroifnull(number(name)) for name in self.numbers]
+        return [number_or_zero(name) for name in self.numbers]
 
     def vector(self) -> Column:
         """A row's whole feature vector, as an array of doubles."""
@@ -118,8 +118,7 @@ class FeatureLayout:
     def weighted_sum(self, weights: Sequence[float]) -> Column:
         """The inner product of ``vector`` and ``weights``, without building the vector."""
         number_weights, indicator_weights = weights[: len(self.numbers)], weights[len(self.numbers) :]
-        terms = (value * weight for value, weight in zip(self.number_columns(), number_weights, strict=True))
-        return sum(terms, self.vocabulary.weighted_sum(indicator_weights))
+        return weighted_sum(self.numbers, number_weights) + self.vocabulary.weighted_sum(indicator_weights)
 
 
 @dataclass(frozen=True)
@@ -133,5 +132,5 @@ class RiskFeatures:
     def fit(cls, cleaned: DataFrame) -> "RiskFeatures":
         """The layout doesn't depend on the price threshold, so both are fitted at once."""
         unflagged = with_risk_features(cleaned, threshold=None)
-        fits = lambda: high_value_threshold(cleaned), lambda: FeatureLayout.fit(unflagged)
+        fits = (lambda: high_value_threshold(cleaned), lambda: FeatureLayout.fit(unflagged))
         return cls(*concurrently(cleaned.sparkSession, *fits))

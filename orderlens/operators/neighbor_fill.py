@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import aliased, double
+from orderlens.functions.columns import aliased, constant, double
 from orderlens.functions.numbers import number
 from orderlens.operators.joins import join_small_lookup
 from orderlens.operators.neighbors import NeighborSearch
@@ -63,7 +63,7 @@ def fill_from_neighbors(df: DataFrame, columns: Sequence[str], n_donors: int = N
     spaces, search = gaps.spaces(targets, gaps.patterns), NeighborSearch(n_donors)
     queries = gaps.queries(spaces, combinations.select("_combination.*", "_id"), F.col("_id"))
     by_space = search.nearest(queries, gaps.donors(spaces, df, F.lit(0).cast("bigint")))
-    target = F.lit([space.target for space in spaces]).cast("array<int>")[F.col("space")]
+    target = constant([space.target for space in spaces], "array<int>")[F.col("space")]
     by_cell = by_space.select(F.col("id").alias("_id"), target.alias("target"), "neighbors").repartition("_id")
     found = by_cell.groupBy("_id", "target").agg(search.best_of_lists()).withColumn("estimate", F.expr(_DONOR_MEAN))
     by_target = [F.max(F.when(F.col("target") == no, F.col("estimate"))) for no in targets]

@@ -78,5 +78,6 @@ def score_new_orders(spark: SparkSession, data_dir: str, output_dir: str | None
     """Train on the cleaned orders, save the model, and let the reloaded copy score each message of the feed once."""
     out = OutputFolder(spark, output_dir, "scoring")
     OrderScorer.train(read_table(spark, data_dir, "cleaned_orders"), out)
-    events = read_table(spark, data_dir, "order_feed").drop("shipping_address", "tracking_number").distinct()
-    return out.publish("order_scores", OrderScorer.load(out).score(events, ["event_id", "order_id"]))
+    scores = OrderScorer.load(out).score(read_table(spark, data_dir, "order_feed"), ["event_id", "order_id"])
+    # Copies of a message get the same score, and narrow scores are cheaper to shuffle than whole messages.
+    return out.publish("order_scores", scores.distinct())

@@ -48,24 +48,24 @@ class KeyedTable:
         """The latest committed version; -1 before the first."""
         return self._latest.version if self._latest else -1
 
-    def read(self, version: int | None = None, around: DataFrame | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest.
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The rows of the latest version.
 
         ``around`` is a stored table of the wanted values of some columns. Rows with other values may then be left
         out, which spares the snapshot a shuffle.
         """
-        return self._rows(self._manifest(self.version if version is None else version), around)
+        return self._rows(self._manifest(self.version), around)
 
-    def written_since(self, version: int) -> DataFrame:
-        """The rows that were added or replaced after an earlier version."""
+    def changed_since(self, version: int) -> DataFrame:
+        """All rows that later versions added or removed."""
         manifest, later = self._manifest(self.version), []
         while manifest.version > version:
             later.append(manifest.version)
             manifest = self._manifest(manifest.previous)
-        return self._changes(manifest, later).where("NOT _is_removed").drop("_is_removed", "_version")
+        return self._changes(manifest, later).drop("_is_removed", "_version")
 
-    def commit(self, rows: DataFrame, version: int | None = None, touched: DataFrame | None = None) -> None:
-        """Let ``rows`` replace all stored rows with their keys, and remove the ``touched`` keys that got no row.
+    def commit(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> None:
+        """Take out all stored rows with the keys of ``removed`` or of ``rows``, and put ``rows`` in.
 
         Only the first commit may repeat a key. Committing a version again does nothing, so a stream can pass its batch
         number and replay safely.
@@ -76,7 +76,7 @@ class KeyedTable:
         if self._latest is None:
             manifest = self._write_snapshot(rows, version)
         else:
-            manifest = self._write_changes(rows, touched, version)
+            manifest = self._write_changes(rows, removed, version)
             if len(manifest.changes) >= self.snapshot_every:
                 manifest = self._write_snapshot(self._rows(manifest), version)
         files.write_json(self.spark, f"{self._place('manifests', version)}.json", manifest._asdict())
@@ -86,11 +86,10 @@ class KeyedTable:
         self._write(rows, "snapshots", version)
         return _Manifest(version, self.version, rows.schema.jsonValue(), snapshot=version, changes=[])
 
-    def _write_changes(self, rows: DataFrame, touched: DataFrame | None, version: int) -> _Manifest:
+    def _write_changes(self, rows: DataFrame, removed: DataFrame | None, version: int) -> _Manifest:
         changes = rows.withColumn("_is_removed", F.lit(False))
-        if touched is not None:
-            removals = touched.select(*self.keys).withColumn("_is_removed", F.lit(True))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+        if removed is not None:
+            changes = changes.unionByName(removed.withColumn("_is_removed", F.lit(True)), allowMissingColumns=True)
         self._write(changes.withColumn("_version", F.lit(version).cast("bigint")), "changes", version)
         return self._latest._replace(version=version, previous=self.version, changes=[*self._latest.changes, version])
 

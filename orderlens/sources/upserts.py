@@ -23,13 +23,16 @@ def merge_latest(orders: KeyedTable, events: DataFrame, carried: Sequence[str] =
     """
     newest_first = [F.desc("sent_at"), F.desc("event_id")]
     latest = first_per_group(events.where("order_id IS NOT NULL"), ["order_id"], newest_first)
-    if orders.exists:
-        latest = materialize(latest)
-        known = {"_stored": "max(struct(sent_at, event_id))", **{name: F.max(name) for name in carried}}
-        stored = orders.read(around=latest.select("order_id")).groupBy("order_id").agg(*aliased(known))
-        is_newer = "_stored IS NULL OR struct(sent_at, event_id) > _stored"
-        latest = latest.join(stored, "order_id", "left").where(is_newer).drop("_stored")
-    orders.commit(latest)
+    if not orders.exists:
+        orders.commit(latest)
+        return
+    latest = materialize(latest)
+    stored = materialize(filter_by_keys(orders.read(around=latest.select("order_id")), latest, ["order_id"]))
+    known = {"_stored": "max(struct(sent_at, event_id))", **{name: F.max(name) for name in carried}}
+    compared = latest.join(stored.groupBy("order_id").agg(*aliased(known)), "order_id", "left")
+    newer = compared.where("_stored IS NULL OR struct(sent_at, event_id) > _stored").drop("_stored")
+    # The replaced rows are recorded whole, which tells a summary the groups that they left.
+    orders.commit(newer, removed=filter_by_keys(stored, newer, ["order_id"]))
 
 
 def refresh_summary(summary: KeyedTable, orders: KeyedTable, summarize: Callable[[DataFrame], DataFrame]) -> None:
@@ -42,9 +45,6 @@ def refresh_summary(summary: KeyedTable, orders: KeyedTable, summarize: Callable
     if not summary.exists:
         summary.commit(summarize(orders.read()), orders.version)
     elif summary.version < orders.version:
-        written = orders.written_since(summary.version)
-        earlier = orders.read(summary.version, around=written.select(*orders.keys))
-        replaced = filter_by_keys(earlier, written, orders.keys)
-        touched = materialize(written.select(*summary.keys).union(replaced.select(*summary.keys)).distinct())
+        touched = materialize(orders.changed_since(summary.version).select(*summary.keys).distinct())
         current = filter_by_keys(summarize(orders.read(around=touched)), touched, summary.keys)
-        summary.commit(current, orders.version, touched)
+        summary.commit(current, orders.version, removed=touched)

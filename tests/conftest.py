@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
     settings = {
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time exposes any result that depends on the session's zone.

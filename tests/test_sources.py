@@ -64,16 +64,16 @@ def test_a_keyed_table_upserts_removes_and_folds_changes_into_snapshots(spark, t
 
     keyed = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
     keyed.commit(rows(("a", 1), ("a", 2), ("b", 1), (None, 1)))
-    keyed.commit(rows(("a", 3), (None, 2)))
-    keyed.commit(rows(("c", 1)), touched=table("key string", [("b",), ("c",)]))
+    keyed.commit(rows(("a", 3), (None, 2)), removed=table("key string", [("a",)]))
+    assert_same_rows(keyed.read().collect(), [("a", 3), ("b", 1), (None, 2)])
+    keyed.commit(rows(("c", 1)), removed=rows(("b", 1)))
     keyed.commit(rows(("b", 4)))
     keyed.commit(rows(("replayed", 0)), version=3)
 
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
     assert_same_rows(reopened.read().collect(), [("a", 3), ("b", 4), ("c", 1), (None, 2)])
-    assert_same_rows(reopened.read(version=1).collect(), [("a", 3), ("b", 1), (None, 2)])
-    assert_same_rows(reopened.written_since(1).collect(), [("c", 1), ("b", 4)])
+    assert_same_rows(reopened.changed_since(1).collect(), [("c", 1), ("b", 1), ("b", 4)])
 
 
 def test_a_failed_commit_leaves_the_earlier_version_readable(spark, table, tmp_path):

@@ -38,14 +38,6 @@ class RankedPoints:
         return self._levels[self._first_level[feature] + rank]
 
 
-class _Samples(NamedTuple):
-    """Each sample's node, as a place among the open ones, the offset of its row in the ranks, and its weight."""
-
-    place: np.ndarray
-    offset: np.ndarray
-    weight: np.ndarray
-
-
 class _Splits(NamedTuple):
     """The best cut of each node that has one: it lies between two ranks, with ``upper_weight`` above it."""
 
@@ -57,6 +49,46 @@ class _Splits(NamedTuple):
     decrease: np.ndarray
 
 
+class _Frontier(NamedTuple):
+    """The nodes that are still growing, with their summed weights, and the samples in them.
+
+    A sample has its node's ``place`` among these nodes, the ``offset`` of its row in the ranks, and a ``weight``.
+    """
+
+    node_ids: np.ndarray
+    sums: np.ndarray
+    place: np.ndarray
+    offset: np.ndarray
+    weight: np.ndarray
+
+    def only(self, is_open: np.ndarray) -> "_Frontier":
+        """Without the nodes that have become leaves."""
+        if is_open.all():
+            return self
+        kept = np.flatnonzero(is_open.take(self.place))
+        samples = (np.cumsum(is_open) - 1).take(self.place.take(kept)), self.offset.take(kept), self.weight.take(kept)
+        return _Frontier(self.node_ids[is_open], self.sums[is_open], *samples)
+
+    def moved_down(self, points: RankedPoints, splits: _Splits, children: np.ndarray) -> "_Frontier":
+        """With each node that split replaced by its two children. The others stay, to try further features."""
+        n_next, feature, rank_above = (np.full(len(self.node_ids), default) for default in (1, 0, points.n_rows))
+        n_next[splits.place], feature[splits.place], rank_above[splits.place] = 2, splits.feature, splits.rank_above
+        next_place = np.cumsum(n_next) - n_next
+
+        node_ids, sums, lower = self.node_ids.repeat(n_next), self.sums.repeat(n_next), next_place[splits.place]
+        node_ids[lower], node_ids[lower + 1] = children[::2], children[1::2]
+        sums[lower], sums[lower + 1] = sums[lower] - splits.upper_weight, splits.upper_weight
+        goes_up = points.ranks.take(self.offset + feature.take(self.place)) >= rank_above.take(self.place)
+        return _Frontier(node_ids, sums, next_place.take(self.place) + goes_up, self.offset, self.weight)
+
+
+def bootstrap(counts: np.ndarray, n_trees: int, rng: np.random.Generator) -> np.ndarray:
+    """How often each tree draws each row. Poisson draws need no coordination between cells; none is left empty."""
+    drawn = rng.poisson(counts, (n_trees, *counts.shape))
+    drawn[~drawn.any(axis=(1, 2))] = counts
+    return drawn
+
+
 def pruned(nodes: np.ndarray, max_depth: float = math.inf) -> SplitTree:
     """The trees with every node at ``max_depth`` turned into a leaf."""
     axis = np.where(nodes["depth"] < max_depth, nodes["axis"], LEAF)
@@ -71,85 +103,70 @@ def grow(
     A node tries the square root of the number of features, and further ones only while none of them can split it.
     Returns the nodes, roots first, and each tree's impurity decrease by feature.
     """
-    n_trees, width, n_tried = len(weights), points.width, math.isqrt(points.width)
-    by_tree = weights[..., 0] + weights[..., 1] * (1 + 1j)
+    n_trees, by_tree = len(weights), weights[..., 0] + weights[..., 1] * (1 + 1j)
     tree_no, row = np.nonzero(by_tree.real)
-    samples = _Samples(tree_no, row * width, by_tree[tree_no, row])
+    frontier = _Frontier(np.arange(n_trees), by_tree.sum(axis=1), tree_no, row * points.width, by_tree[tree_no, row])
     # Sums pick up noise, so less than half the lightest sample counts as nothing.
     nothing = weights[weights > 0].min() / 2
 
     nodes, n_nodes = np.zeros(2 * len(row) + n_trees, NODE), n_trees
     nodes["axis"], nodes["depth"] = LEAF, growth.root_depth
-    owner, n_rejected, feature_order = np.zeros((3, len(nodes)), np.int64)
-    owner[:n_trees] = np.arange(n_trees)
-    orders = rng.permuted(np.tile(np.arange(width), (_FEATURE_ORDERS, 1)), axis=1)
-    decrease = np.zeros((n_trees, width))
-
-    frontier, sums = np.arange(n_trees), by_tree.sum(axis=1)
+    tree_of, decrease = np.arange(len(nodes)), np.zeros((n_trees, points.width))
+    features = _FeatureDraws(len(nodes), points.width, rng)
     while True:
-        nodes["estimate"][frontier] = (sums.imag / sums.real).clip(0, 1)
-        is_open = (sums.imag > nothing) & (sums.real - sums.imag > nothing) & (sums.real > growth.leaf_weight)
-        is_open &= (nodes["depth"][frontier] < growth.max_depth) & (n_rejected[frontier] < width)
-        if not is_open.any():
+        ids, total, positive = frontier.node_ids, frontier.sums.real, frontier.sums.imag
+        nodes["estimate"][ids] = (positive / total).clip(0, 1)
+        is_mixed = (positive > nothing) & (total - positive > nothing)
+        may_grow = (total > growth.leaf_weight) & (nodes["depth"][ids] < growth.max_depth)
+        frontier = frontier.only(is_mixed & may_grow & features.remain_for(ids))
+        if not len(frontier.node_ids):
             return nodes[:n_nodes], decrease
-        frontier, sums, samples = frontier[is_open], sums[is_open], _in_open_nodes(samples, is_open)
-
-        # A node walks through one of the random feature orders, from a random start.
-        is_new = n_rejected[frontier] == 0
-        feature_order[frontier[is_new]] = rng.integers(orders.size, size=is_new.sum())
-        order_no, start = np.divmod(feature_order[frontier], width)
-        tried = orders[order_no, (start + n_rejected[frontier] + np.arange(n_tried)[:, None]) % width]
-        n_rejected[frontier] += n_tried
-        splits = _best_splits(points, samples, tried, sums, np.maximum(sums.real * growth.min_side_share, nothing))
-
-        parents, children = frontier[splits.place], np.arange(n_nodes, n_nodes + 2 * len(splits.place))
-        n_nodes += len(children)
+
+        least_side = np.maximum(frontier.sums.real * growth.min_side_share, nothing)
+        splits = _best_splits(points, frontier, features.next_for(frontier.node_ids), least_side)
+        parents, children = frontier.node_ids[splits.place], np.arange(n_nodes, n_nodes + 2 * len(splits.place))
         sides = (points.value(splits.feature, rank) for rank in (splits.rank_below, splits.rank_above))
-        nodes["axis"][parents], nodes["cut"][parents] = splits.feature, midpoint(*sides)
+        nodes["axis"][parents] = splits.feature
+        nodes["cut"][parents] = midpoint(*sides)
         nodes["child"][parents] = children[::2]
-        nodes["depth"][children], owner[children] = (nodes["depth"][parents] + 1).repeat(2), owner[parents].repeat(2)
-        np.add.at(decrease, (owner[parents], splits.feature), splits.decrease)
-        frontier, sums, samples = _move_down(points, frontier, sums, samples, splits, children)
-
-
-def _in_open_nodes(samples: _Samples, is_open: np.ndarray) -> _Samples:
-    if is_open.all():
-        return samples
-    kept = np.flatnonzero(is_open.take(samples.place))
-    place, offset, weight = (part.take(kept) for part in samples)
-    return _Samples((np.cumsum(is_open) - 1).take(place), offset, weight)
-
-
-def _move_down(
-    points: RankedPoints, frontier: np.ndarray, sums: np.ndarray, samples: _Samples, splits: _Splits, children: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, _Samples]:
-    """Replace each node that split by its two children. The others stay, to try further features."""
-    n_successors, feature, rank_above = (np.full(len(frontier), default) for default in (1, 0, points.n_rows))
-    n_successors[splits.place], feature[splits.place], rank_above[splits.place] = 2, splits.feature, splits.rank_above
-    successor = np.cumsum(n_successors) - n_successors
-    lower = successor[splits.place]
-
-    frontier, sums = frontier.repeat(n_successors), sums.repeat(n_successors)
-    frontier[lower], frontier[lower + 1] = children[::2], children[1::2]
-    sums[lower], sums[lower + 1] = sums[lower] - splits.upper_weight, splits.upper_weight
-    goes_up = points.ranks.take(samples.offset + feature.take(samples.place)) >= rank_above.take(samples.place)
-    return frontier, sums, samples._replace(place=successor.take(samples.place) + goes_up)
-
-
-def _best_splits(
-    points: RankedPoints, samples: _Samples, tried: np.ndarray, sums: np.ndarray, least_side: np.ndarray
-) -> _Splits:
+        nodes["depth"][children] = (nodes["depth"][parents] + 1).repeat(2)
+        tree_of[children] = tree_of[parents].repeat(2)
+        np.add.at(decrease, (tree_of[parents], splits.feature), splits.decrease)
+        frontier, n_nodes = frontier.moved_down(points, splits, children), n_nodes + len(children)
+
+
+class _FeatureDraws:
+    """Features for each node to try, without replacement: it walks through a random order from a random start."""
+
+    def __init__(self, n_nodes: int, width: int, rng: np.random.Generator):
+        self._width = width
+        self._orders = rng.permuted(np.tile(np.arange(width), (_FEATURE_ORDERS, 1)), axis=1)
+        self._starts, self._n_tried = rng.integers(self._orders.size, size=n_nodes), np.zeros(n_nodes, np.int64)
+
+    def remain_for(self, node_ids: np.ndarray) -> np.ndarray:
+        return self._n_tried[node_ids] < self._width
+
+    def next_for(self, node_ids: np.ndarray) -> np.ndarray:
+        """One row per try and one column per node."""
+        tries = np.arange(math.isqrt(self._width))[:, None]
+        order_no, start = np.divmod(self._starts[node_ids], self._width)
+        features = self._orders[order_no, (start + self._n_tried[node_ids] + tries) % self._width]
+        self._n_tried[node_ids] += len(tries)
+        return features
+
+
+def _best_splits(points: RankedPoints, frontier: _Frontier, tried: np.ndarray, least_side: np.ndarray) -> _Splits:
     """Price every cut of every node on the features it tries, by one sort and one running sum.
 
     A sort key packs the node, the tried feature, the rank (descending) and the sample. Samples at a column's lowest
     value, which for an indicator is most of them, stay out of it: they lie below every cut.
     """
-    sample_bits, rank_bits, try_bits = (int(n).bit_length() for n in (len(samples.place), points.n_rows, len(tried)))
+    sample_bits, rank_bits, try_bits = (int(n).bit_length() for n in (len(frontier.place), points.n_rows, len(tried)))
     top_rank = (1 << rank_bits) - 1
-    stems = samples.place << (try_bits + rank_bits + sample_bits) | np.arange(len(samples.place))
+    stems = frontier.place << (try_bits + rank_bits + sample_bits) | np.arange(len(frontier.place))
     keys = []
     for try_no, features in enumerate(tried):
-        ranks = points.ranks.take(features.take(samples.place) + samples.offset)
+        ranks = points.ranks.take(features.take(frontier.place) + frontier.offset)
         raised = np.flatnonzero(ranks > 0)
         level = np.int64(try_no << rank_bits | top_rank) - ranks.take(raised)
         keys.append(level << sample_bits | stems.take(raised))
@@ -162,10 +179,10 @@ def _best_splits(
     level = level.take(last_samples)
     run = level >> rank_bits
     place, run_ends = run >> try_bits, _run_ends(run)
-    upper = samples.weight.take(keys & (1 << sample_bits) - 1).cumsum().take(last_samples)
+    upper = frontier.weight.take(keys & (1 << sample_bits) - 1).cumsum().take(last_samples)
     upper -= np.append(0, upper[run_ends])[:-1].repeat(np.diff(run_ends, prepend=-1))
 
-    whole = sums.take(place)
+    whole = frontier.sums.take(place)
     lower = whole.real - upper.real
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = (upper.imag * whole.real - upper.real * whole.imag) ** 2 / (upper.real * lower)

@@ -1,0 +1,125 @@
+"""The small trees at the top of a forest, whose leaves cut the training rows into cells of bounded size.
+
+Rows here have a ``fit_no``, a ``point`` and its hash ``digest``. Training rows also have ``counts``, the number of
+equal rows in class 0 and in class 1 that they stand for, and a ``key`` that tells them apart.
+"""
+
+from collections.abc import Sequence
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderlens.functions.draws import uniform
+from orderlens.models.gini_trees import NODE, Growth, RankedPoints, bootstrap, grow, pruned
+from orderlens.operators.cells import LEAF
+from orderlens.operators.vectors import apply_per_task, from_matrix, rows_by_key, to_matrix
+
+# Tree t grows under top tree t mod N_TOPS, so the rows are shuffled this many times however many trees there are.
+N_TOPS = 8
+TOP_SCHEMA = "fit_no bigint, top_no bigint, packed_nodes binary, shards array<bigint>, decrease array<double>"
+
+_SAMPLED_PER_CELL = 64
+_MIN_SAMPLE_ROWS, _MAX_SAMPLE_ROWS, _MAX_SAMPLE_VALUES = 4_096, 2**18, 2**25
+# Lopsided cuts would spend depth without making the cells smaller.
+_MIN_SIDE_SHARE = 0.2
+
+
+class Top(NamedTuple):
+    """A top tree. Each leaf is one cell or, if it has too many rows, several ``shards`` by a hash of the features."""
+
+    fit_no: int
+    top_no: int
+    packed_nodes: bytes
+    shards: list[int]
+    decrease: list[float]
+
+    @property
+    def nodes(self) -> np.ndarray:
+        return np.frombuffer(self.packed_nodes, NODE)
+
+
+class TopPlan(NamedTuple):
+    """What the top trees of some fits are grown for. ``n_rows`` and ``class_weights`` have one entry per fit."""
+
+    n_rows: Sequence[int]
+    class_weights: Sequence[tuple[float, float]]
+    width: int
+    max_depth: float
+    cell_rows: int
+    seed: int
+
+    def sampled_fraction(self, fit_no: int) -> float:
+        """The share of a fit's rows that each of its top trees sees. The sample's size is bounded."""
+        n_rows = max(self.n_rows[fit_no], 1)
+        wanted = max(n_rows * _SAMPLED_PER_CELL / self.cell_rows, _MIN_SAMPLE_ROWS)
+        return min(wanted, _MAX_SAMPLE_ROWS, _MAX_SAMPLE_VALUES / self.width, n_rows) / n_rows
+
+
+def grow_tops(rows: DataFrame, plan: TopPlan) -> list[Top]:
+    """Grow each top tree in a task of its own, on its own sample. Rows that fit one cell get a single leaf."""
+    fit_nos, one_leaf = range(len(plan.n_rows)), np.array([(LEAF, 0, 0, 0, 0)], NODE).tobytes()
+    tops = {key: Top(*key, one_leaf, [1], [0.0] * plan.width) for key in product(fit_nos, range(N_TOPS))}
+    if max(plan.n_rows) > plan.cell_rows:
+        fraction = F.lit([plan.sampled_fraction(fit_no) for fit_no in fit_nos])[F.col("fit_no")]
+        chance = F.least(F.expr("counts[0] + counts[1]") * fraction, F.lit(1.0))
+        first_task = F.col("fit_no") * N_TOPS
+        tasks = rows.withColumns({"chance": chance, "task": F.explode(F.sequence(first_task, first_task + N_TOPS - 1))})
+        samples = tasks.where(uniform(plan.seed, "top trees", "task", "key") < F.col("chance"))
+        grown = fetch_tops(apply_per_task(samples, len(tops), lambda sample: _grow_top(sample, plan), TOP_SCHEMA))
+        tops |= {(top.fit_no, top.top_no): top for top in grown}
+    return list(tops.values())
+
+
+def fetch_tops(table: DataFrame) -> list[Top]:
+    """The rows of a table with the ``TOP_SCHEMA``, in order."""
+    return sorted(Top(**row) for row in table.toArrow().to_pylist())
+
+
+class CellMap:
+    """The cells under the nodes of all top trees, numbered consecutively."""
+
+    def __init__(self, tops: list[Top]):
+        self.tops = tops
+        self._shards = np.concatenate([top.shards for top in tops])
+        self._cell_ends = np.cumsum(self._shards)
+        self._first_nodes = np.cumsum([0, *(len(top.shards) for top in tops)])
+        self.n_cells = int(self._cell_ends[-1])
+
+    def cells(self) -> Column:
+        """A row's cell under each top tree of its fit."""
+
+        def route(fit_no: pa.Array, point: pa.Array, digest: pa.Array) -> pa.Array:
+            points, digests, cells = to_matrix(point), digest.to_numpy(), np.zeros((len(point), N_TOPS), np.int64)
+            for fit, rows in rows_by_key(fit_no.to_numpy()).items():
+                cells[rows] = self._route(fit, points[rows], digests[rows])
+            return from_matrix(cells)
+
+        return F.arrow_udf(route, "array<bigint>")("fit_no", "point", "digest")
+
+    def locate(self, cell: int) -> tuple[Top, int]:
+        """The top tree that a cell lies under, and at which depth."""
+        node = np.searchsorted(self._cell_ends, cell, side="right")
+        no = np.searchsorted(self._first_nodes, node, side="right") - 1
+        return self.tops[no], int(self.tops[no].nodes["depth"][node - self._first_nodes[no]])
+
+    def _route(self, fit_no: int, points: np.ndarray, digests: np.ndarray) -> np.ndarray:
+        own_tops = range(fit_no * N_TOPS, (fit_no + 1) * N_TOPS)
+        leaves = np.array([self._first_nodes[no] + pruned(self.tops[no].nodes).descend(points) for no in own_tops])
+        return (self._cell_ends[leaves] - 1 - digests % self._shards[leaves]).T
+
+
+def _grow_top(sample: pa.Table, plan: TopPlan) -> pa.Table:
+    fit_no, top_no = divmod(sample["task"][0].as_py(), N_TOPS)
+    sample, rng = sample.sort_by("key"), np.random.default_rng([plan.seed, fit_no, top_no, 1])
+    points, stands_for = to_matrix(sample["point"]), 1 / sample["chance"].to_numpy()
+    weights = bootstrap(to_matrix(sample["counts"]), 1, rng) * plan.class_weights[fit_no] * stands_for[:, None]
+    leaf_weight = max(plan.cell_rows, _SAMPLED_PER_CELL / plan.sampled_fraction(fit_no))
+    nodes, decrease = grow(RankedPoints(points), weights, rng, Growth(0, plan.max_depth, leaf_weight, _MIN_SIDE_SHARE))
+
+    expected_rows = np.bincount(pruned(nodes).descend(points), stands_for, len(nodes))
+    shards = np.where(nodes["axis"] == LEAF, np.maximum(np.rint(expected_rows / plan.cell_rows), 1), 0).astype(int)
+    return pa.Table.from_pylist([Top(fit_no, top_no, nodes.tobytes(), shards.tolist(), decrease[0].tolist())._asdict()])

@@ -12,6 +12,7 @@ from orderlens.functions.columns import column, quoted
 from orderlens.functions.dates import parse_timestamp
 from orderlens.operators.ranking import with_row_ids
 from orderlens.session import materialize
+from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.schemas import TABLES, Layout, ddl
 
 # RFC 4180 with a header. An empty field, quoted or not, is null; text is neither trimmed nor unescaped.
@@ -49,8 +50,10 @@ def read_dataset(spark: SparkSession, path: str, layout: Layout, optional: Seque
         raise ValueError(f"{path} lacks the columns {absent}")
 
     declared = {heading: layout[name] for name, heading in headings.items() if stored_types[heading] != "timestamp_ntz"}
-    table = reader.schema(ddl(stored_types | declared)).load(path)
-    return table.selectExpr(*map(quoted, headings.values())).toDF(*headings)
+    stored = reader.schema(ddl(stored_types | declared)).load(path)
+    table = stored.selectExpr(*map(quoted, headings.values())).toDF(*headings)
+    # Jobs scan a few columns at a time, which for CSV would mean parsing all of it every time.
+    return OutputFolder(spark, None, "csv").publish("parsed", table) if is_csv else table
 
 
 def read_numbered(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

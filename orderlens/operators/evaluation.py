@@ -11,6 +11,7 @@ from orderlens.functions.columns import aliased, constant, double, stack
 from orderlens.functions.numbers import number, share
 from orderlens.functions.orders import LABEL
 from orderlens.operators.ranking import running_totals
+from orderlens.session import materialize
 
 DECISION_THRESHOLD = 0.5
 # The four confusion counts by (actual, predicted) class.
@@ -127,7 +128,7 @@ def compare_models(thresholds: DataFrame, digits: int = 3) -> DataFrame:
         for name, (actual, predicted) in CONFUSION_CELLS.items()
     }
     measures = {"n_rows": "sum(positives + negatives)", **counts, "_auc": _auc(digits)}
-    models = with_class_scores(thresholds.groupBy("model_name").agg(*aliased(measures)), digits)
+    models = materialize(with_class_scores(thresholds.groupBy("model_name").agg(*aliased(measures)), digits))
     best = models.selectExpr("min(struct(-recall_score, model_name)).model_name").scalar()
     return models.withColumns({"roc_auc": F.col("_auc"), "is_best": F.col("model_name") == best}).drop("_auc")
 

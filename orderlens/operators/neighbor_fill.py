@@ -16,8 +16,7 @@ from orderlens.functions.columns import aliased, constant, double
 from orderlens.functions.numbers import number
 from orderlens.operators.joins import join_small_lookup
 from orderlens.operators.neighbors import NeighborSearch
-from orderlens.session import materialize
-from orderlens.sources.tables import small_table
+from orderlens.session import materialize, small_table
 
 N_DONORS = 5
 # Bounds the gap patterns at 256, and with them the routing tables that are broadcast.

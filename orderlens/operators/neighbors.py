@@ -24,8 +24,7 @@ from orderlens.operators.cell_search import RESULT_SCHEMA, VISIT_SCHEMA, CellSea
 from orderlens.operators.cells import Boxes, SplitTree, split_space
 from orderlens.operators.ranking import first_per_group
 from orderlens.operators.vectors import apply_per_task, summary
-from orderlens.session import materialize
-from orderlens.sources.tables import small_table
+from orderlens.session import materialize, small_table
 
 APPROXIMATE_SLACK = 0.25
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import aliased, column, double, stack
 from orderlens.functions.numbers import clip, flag, number, percent, round_half_even
 from orderlens.operators.quantiles import Ranked, column_quantiles
-from orderlens.sources.tables import small_table
+from orderlens.session import small_table
 
 IQR_MULTIPLIER = 1.5
 QUARTILES = (0.25, 0.5, 0.75)

@@ -9,7 +9,7 @@ from orderlens.functions.columns import aliased, column, stack, strings
 from orderlens.functions.numbers import number, percent, present_value, round_half_even
 from orderlens.functions.orders import LABEL
 from orderlens.operators.ranking import running_totals
-from orderlens.sources.tables import small_table
+from orderlens.session import small_table
 
 HISTOGRAM_BINS = 30
 # How classes 0 and 1 are named in reports.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import number
-from orderlens.sources.tables import small_table
+from orderlens.session import small_table
 
 SUBDIVISIONS = 4_096
 # These keys put all doubles into fewer than 150,000 bins.

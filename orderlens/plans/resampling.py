@@ -9,7 +9,7 @@ from orderlens.operators.features import with_label
 from orderlens.operators.neighbors import APPROXIMATE_SLACK
 from orderlens.operators.oversampling import K_NEIGHBORS, Smote, TrainingSets
 from orderlens.operators.sampling import with_folds, with_split
-from orderlens.plans.training import train_on_everything
+from orderlens.plans.training import without_holdout
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_orders(spark: SparkSession, data_dir: str) -> TrainingSets:
-    return train_on_everything(read_table(spark, data_dir, "cleaned_orders"))[1]
+    return without_holdout(read_table(spark, data_dir, "cleaned_orders"))[1]
 
 
 def _ranked_neighbors(sets: TrainingSets, k: int, slack: float) -> DataFrame:

@@ -15,7 +15,7 @@ from orderlens.operators import features
 from orderlens.operators.evaluation import predicted_class
 from orderlens.operators.features import RiskFeatures
 from orderlens.operators.outliers import winsorize
-from orderlens.plans.training import train_on_everything
+from orderlens.plans.training import without_holdout
 from orderlens.session import concurrently
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import read_table
@@ -50,7 +50,7 @@ class OrderScorer:
         caps, (risk_features, sets), _ = concurrently(
             out.spark,
             lambda: cleaned.agg(*aliased(ranges)).first().asDict(),
-            lambda: train_on_everything(cleaned),
+            lambda: without_holdout(cleaned),
             lambda: out.publish("customer_order_counts", features.customer_order_counts(cleaned)),
         )
         out.save("risk_model", RiskModel(caps, risk_features, untuned_logistic(sets)))

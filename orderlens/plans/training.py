@@ -18,10 +18,10 @@ from orderlens.operators.features import FeatureLayout, RiskFeatures, featured_o
 from orderlens.operators.oversampling import ALL_ROWS, TrainingSets
 from orderlens.operators.profile import label_balance
 from orderlens.operators.sampling import N_FOLDS, TEST, TRAIN, with_split
-from orderlens.session import concurrently, materialize, spread
+from orderlens.session import concurrently, materialize, small_table, spread
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.schemas import PREPARED_ORDER
-from orderlens.sources.tables import read_numbered, read_table, small_table, table_path
+from orderlens.sources.tables import read_numbered, read_table, table_path
 
 LOGISTIC, FOREST = "Logistic Regression", "Random Forest"
 TOP_FEATURES = 10
@@ -67,7 +67,7 @@ class Holdout(NamedTuple):
         return materialize(evaluation.threshold_counts(scores))
 
 
-def train_on_everything(cleaned: DataFrame) -> tuple[RiskFeatures, TrainingSets]:
+def without_holdout(cleaned: DataFrame) -> tuple[RiskFeatures, TrainingSets]:
     """The fitted features and one training set of all cleaned orders, for uses that need no test rows."""
     features = RiskFeatures.fit(cleaned)
     return features, TrainingSets.of(featured_orders(spread(cleaned), features.threshold), features.layout)
@@ -150,7 +150,7 @@ def train_fraud_models(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How one standard deviation of each feature moves the log odds, fitted on all orders as they are."""
-    features, sets = train_on_everything(read_table(spark, data_dir, "cleaned_orders"))
+    features, sets = without_holdout(read_table(spark, data_dir, "cleaned_orders"))
     sets.require_both_classes()
     [model] = fit_logistic(sets, sets.real_rows())
     deviations = (sets.moments[ALL_ROWS].variance ** 0.5).tolist()

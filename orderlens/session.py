@@ -1,14 +1,17 @@
-"""The Spark session, the folder it shares with its executors, and running jobs side by side."""
+"""The Spark session, the folder it shares with its executors, intermediate tables, and concurrent jobs."""
 
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -61,6 +64,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_table(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> DataFrame:
+    """A table of fitted values or report lines. It lives in the plan, so reading it takes one task and no Python."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
+
+
 def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Before costly per-row work, deal ``df`` out to all cores if it is, or comes from, a ``scan`` of few splits.
 

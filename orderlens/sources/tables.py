@@ -1,14 +1,11 @@
 """Parquet and CSV tables, read with declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from orderlens.functions.columns import column, quoted
+from orderlens.functions.columns import aliased, column
 from orderlens.functions.dates import parse_timestamp
 from orderlens.operators.ranking import with_row_ids
 from orderlens.session import materialize
@@ -38,22 +35,20 @@ def read_dataset(spark: SparkSession, path: str, layout: Layout, optional: Seque
     is a missing column that is not ``optional``, which Spark would otherwise fill with nulls. Dates that are declared
     as text may already be stored as timestamps.
     """
-    is_csv = path.rstrip("/").endswith((".csv", ".csv.gz"))
-    reader = spark.read.format("csv" if is_csv else "parquet")
-    if is_csv:
-        reader = reader.options(multiLine="true", mode="FAILFAST", **_CSV)
-    stored_types = dict(reader.load(path).dtypes)
-    by_spelling = {_plain_spelling(heading): heading for heading in stored_types}
-    headings = {name: by_spelling[_plain_spelling(name)] for name in layout if _plain_spelling(name) in by_spelling}
-    absent = [name for name in layout if name not in headings and name not in optional]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {absent}")
-
-    declared = {heading: layout[name] for name, heading in headings.items() if stored_types[heading] != "timestamp_ntz"}
-    stored = reader.schema(ddl(stored_types | declared)).load(path)
-    table = stored.selectExpr(*map(quoted, headings.values())).toDF(*headings)
-    # Jobs scan a few columns at a time, which for CSV would mean parsing all of it every time.
-    return OutputFolder(spark, None, "csv").publish("parsed", table) if is_csv else table
+    if path.rstrip("/").endswith((".csv", ".csv.gz")):
+        text = spark.read.options(multiLine="true", mode="FAILFAST", **_CSV).csv(path)
+        headings = _headings(text, layout, optional)
+        typed = text.select(*aliased({name: _from_text(heading, layout[name]) for name, heading in headings.items()}))
+        # Jobs scan a few columns at a time, which for CSV would mean parsing all of it every time.
+        return OutputFolder(spark, None, "csv").publish("parsed", typed)
+
+    stored = spark.read.parquet(path)
+    headings, stored_types = _headings(stored, layout, optional), dict(stored.dtypes)
+    declared = {
+        heading: "timestamp_ntz" if stored_types[heading] == "timestamp_ntz" else layout[name]
+        for name, heading in headings.items()
+    }
+    return spark.read.schema(ddl(declared)).parquet(path).toDF(*headings)
 
 
 def read_numbered(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -75,11 +70,24 @@ def with_parsed_dates(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.withColumn("order_date", parse_timestamp("order_date"))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> DataFrame:
-    """A table of fitted values or report lines. It lives in the plan, so reading it takes one task and no Python."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
+def _headings(stored: DataFrame, layout: Layout, optional: Sequence[str]) -> dict[str, str]:
+    """How the stored table spells each of the layout's columns."""
+    by_spelling = {_plain_spelling(heading): heading for heading in stored.columns}
+    headings = {name: by_spelling.get(_plain_spelling(name)) for name in layout}
+    absent = [name for name, heading in headings.items() if not heading and name not in optional]
+    if absent:
+        raise ValueError(f"The input lacks the columns {absent}; it has {stored.columns}.")
+    return {name: heading for name, heading in headings.items() if heading}
+
+
+def _from_text(heading: str, data_type: str) -> Column:
+    """A CSV field with its declared type. Junk is an error, but ``nan`` is a gap and ``3.0`` a whole number."""
+    text = column(heading)
+    if data_type == "string":
+        return text
+    value = (F.regexp_replace(text, r"\.0+$", "") if data_type in ("int", "bigint") else text).try_cast(data_type)
+    complaint = F.raise_error(F.concat(F.lit(f"{heading} must be of type {data_type}, but holds: "), text))
+    return F.when(value.isNull() & (F.lower(text) != "nan"), complaint).otherwise(value)
 
 
 def _plain_spelling(name: str) -> str:

@@ -4,9 +4,8 @@ import os
 
 import pytest
 
-from orderlens.session import SHARED_FOLDER_SETTING, build_session
+from orderlens.session import SHARED_FOLDER_SETTING, build_session, small_table
 from orderlens.sources.schemas import TABLES
-from orderlens.sources.tables import small_table
 from tests.odd_tables import write_odd_tables
 from tests.support import read_rows, write_rows
 
@@ -17,6 +16,8 @@ def spark(tmp_path_factory):
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
@@ -53,6 +54,12 @@ def odd_dir(tiny_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module", params=["shop_dir", "odd_dir"])
+def data_dir(request):
+    """Runs a test once on the ordinary and once on the hostile tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory):
     """The rules, and no other row."""

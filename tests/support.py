@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.plans.features_sql import FRAUD_FEATURE_MATRIX, MODEL_CATEGORIES, MODEL_NUMBERS
 from orderlens.session import concurrently
 from orderlens.sources.schemas import TABLES
 from orderlens.sources.tables import table_path
@@ -31,11 +32,12 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def write_rows(data_dir: str | Path, name: str, rows: Sequence[dict]) -> None:
-    """Add one more file to a table."""
+    """Add one more file to a table. It gets its name once complete, since a stream may be watching."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / "_pending")
+    (folder / "_pending").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def run_sql(data_dir: str | Path, sql: str) -> duckdb.DuckDBPyConnection:
@@ -48,6 +50,14 @@ def run_sql(data_dir: str | Path, sql: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(sql)
 
 
+def feature_matrix(data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
+    """The features and the labels by ``row_id``, built without Spark."""
+    rows = run_sql(data_dir, FRAUD_FEATURE_MATRIX).df().set_index("row_id")
+    indicators = pd.get_dummies(rows.indicators.explode(), dtype=float).groupby(level=0).sum()
+    ordered = [name for category in MODEL_CATEGORIES for name in sorted(indicators) if name.startswith(category)]
+    return rows[list(MODEL_NUMBERS)].join(indicators[ordered]), rows.is_fraud
+
+
 def fetch_all(spark: SparkSession, **queries: Callable[[], DataFrame]) -> dict[str, pd.DataFrame]:
     """Run slow queries side by side and return their results by name."""
     results = concurrently(spark, *(lambda query=query: query().toArrow().to_pandas() for query in queries.values()))

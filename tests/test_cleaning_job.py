@@ -83,9 +83,9 @@ def test_the_quarantine_and_the_accepted_orders_make_up_the_input(spark, odd_dir
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, raw.collect()))
 
 
-def test_no_two_kept_features_are_collinear(spark, shop_dir, tmp_path):
-    decisions = features.resolve_collinearity(spark, shop_dir, str(tmp_path)).toPandas().set_index("feature")
-    strength = pd.read_parquet(table_path(shop_dir, "featured_orders"))[[*decisions.index, "is_fraud"]].corr().abs()
+def test_no_two_kept_features_are_collinear(spark, data_dir, tmp_path):
+    decisions = features.resolve_collinearity(spark, data_dir, str(tmp_path)).toPandas().set_index("feature")
+    strength = pd.read_parquet(table_path(data_dir, "featured_orders"))[[*decisions.index, "is_fraud"]].corr().abs()
     kept, dropped = decisions.index[~decisions.is_dropped], decisions[decisions.is_dropped]
     assert decisions.target_correlation.tolist() == pytest.approx(strength.is_fraud[decisions.index].tolist())
     assert (np.triu(strength.loc[kept, kept], 1) <= 0.8).all()
@@ -93,10 +93,10 @@ def test_no_two_kept_features_are_collinear(spark, shop_dir, tmp_path):
     assert set(decisions.index) & set(pd.read_parquet(tmp_path / "reduced_orders").columns) == set(kept)
 
 
-def test_the_strategy_comparison_scores_the_hidden_prices(spark, shop_dir, tmp_path):
-    report = imputation.compare_imputation_strategies(spark, shop_dir, str(tmp_path)).toPandas().set_index("strategy")
-    mask = imputation.mask_prices_at_random(spark, shop_dir).select("row_id", "is_masked").toPandas()
-    orders = pd.read_parquet(table_path(shop_dir, "cleaned_orders")).merge(mask).sort_values("row_id")
+def test_the_strategy_comparison_scores_the_hidden_prices(spark, data_dir, tmp_path):
+    report = imputation.compare_imputation_strategies(spark, data_dir, str(tmp_path)).toPandas().set_index("strategy")
+    mask = imputation.mask_prices_at_random(spark, data_dir).select("row_id", "is_masked").toPandas()
+    orders = pd.read_parquet(table_path(data_dir, "cleaned_orders")).merge(mask).sort_values("row_id")
     hidden, visible = orders[orders.is_masked], orders[~orders.is_masked]
     points, donors = (part[list(imputation.PRICE_HELPERS)].to_numpy() for part in (hidden, visible))
     nearest = [np.argsort(((donors - point) ** 2).sum(axis=1).round(6), kind="stable")[:5] for point in points]
@@ -113,16 +113,23 @@ def test_the_strategy_comparison_scores_the_hidden_prices(spark, shop_dir, tmp_p
     assert bins.size().tolist() == [30] * 4 and bins.sum().tolist() == [len(orders)] * 4
 
 
-def test_estimated_distinct_counts(spark, shop_dir):
-    raw = pd.read_parquet(table_path(shop_dir, "raw_orders"))
-    rows = profiling.approx_dataset_overview(spark, shop_dir).collect()
+def test_a_constant_fill_shows_as_a_spike(spark, tiny_dir):
+    bins = imputation.imputation_histograms(spark, tiny_dir).toPandas()
+    tallest = bins.groupby("column_name").n_rows.max()
+    assert len(bins) == 4 * 30
+    assert min(tallest["Mean"], tallest["Median"]) > max(tallest["Original"], tallest["KNN (k=5)"])
+
+
+def test_estimated_distinct_counts(spark, data_dir):
+    raw = pd.read_parquet(table_path(data_dir, "raw_orders"))
+    rows = profiling.approx_dataset_overview(spark, data_dir).collect()
     assert {row.column_name: row.n_missing for row in rows} == raw.isna().sum().to_dict()
     assert {row.column_name: row.approx_unique for row in rows} == pytest.approx(raw.nunique().to_dict(), rel=0.05)
 
 
-def test_estimated_fences_and_their_exact_outlier_counts(spark, shop_dir):
-    raw = pd.read_parquet(table_path(shop_dir, "raw_orders"))
-    for row in outliers.approx_outlier_report(spark, shop_dir).collect():
+def test_estimated_fences_and_their_exact_outlier_counts(spark, data_dir):
+    raw = pd.read_parquet(table_path(data_dir, "raw_orders"))
+    for row in outliers.approx_outlier_report(spark, data_dir).collect():
         numbers = raw[row.column_name].dropna()
         for estimate, probability in ((row.q1, 0.25), (row.median_value, 0.5), (row.q3, 0.75)):
             assert_near_quantile(estimate, numbers, probability)
@@ -130,15 +137,15 @@ def test_estimated_fences_and_their_exact_outlier_counts(spark, shop_dir):
         assert row.n_outliers == (~numbers.between(row.lower_bound, row.upper_bound)).sum()
 
 
-def test_the_estimated_high_value_flag(spark, shop_dir):
-    rows = outliers.approx_high_value_flag(spark, shop_dir).toPandas()
+def test_the_estimated_high_value_flag(spark, data_dir):
+    rows = outliers.approx_high_value_flag(spark, data_dir).toPandas()
     [threshold] = rows.threshold.unique()
     assert_near_quantile(threshold, rows.total_price, 0.95)
     assert (rows.is_high_value == (rows.total_price > threshold)).all()
 
 
-def test_approximate_donors_are_nearly_always_the_nearest(spark, shop_dir):
-    exact = {row_id: donors for row_id, _, donors in run_sql(shop_dir, IMPUTE_KNN).fetchall()}
-    rows = imputation.approx_impute_knn(spark, shop_dir).collect()
+def test_approximate_donors_are_nearly_always_the_nearest(spark, data_dir):
+    exact = {row_id: donors for row_id, _, donors in run_sql(data_dir, IMPUTE_KNN).fetchall()}
+    rows = imputation.approx_impute_knn(spark, data_dir).collect()
     assert {row.row_id: len(set(row.donor_row_ids)) for row in rows} == {key: len(ids) for key, ids in exact.items()}
     assert np.mean([donor in exact[row.row_id] for row in rows for donor in row.donor_row_ids]) >= 0.9

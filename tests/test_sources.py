@@ -33,6 +33,15 @@ def test_spreadsheet_headings_are_understood_and_rows_get_ids(spark, tmp_path):
     assert sorted(orders.collect()) == [(no, "A1", datetime(2024, 1, 5), 2.5) for no in (1, 2)]
 
 
+def test_csv_numbers_may_be_spelled_as_floats_but_not_as_junk(spark, tmp_path):
+    layout, sheet = {"quantity": "bigint", "unit_price": "double"}, tmp_path / "sheet.csv"
+    sheet.write_text("quantity,unit_price\n3.0,1e2\nnan,\n")
+    assert read_dataset(spark, str(sheet), layout).collect() == [(3, 100.0), (None, None)]
+    sheet.write_text("quantity,unit_price\n3.5,1\n")
+    with pytest.raises(PySparkException, match="quantity must be of type bigint, but holds: 3.5"):
+        read_dataset(spark, str(sheet), layout)
+
+
 def test_a_missing_path_or_column_is_an_error(spark, tiny_dir, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_dataset(spark, str(tmp_path / "absent"), LAYOUT)

@@ -7,21 +7,11 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.orders import PROBLEM_STATUSES
 from orderlens.plans import resampling, training
-from orderlens.plans.features_sql import FRAUD_FEATURE_MATRIX, MODEL_CATEGORIES, MODEL_NUMBERS
 from orderlens.plans.scoring import OrderScorer, score_new_orders
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import read_table, table_path
 from orderlens.streaming.orders import stream_fraud_scores
-from tests.support import (
-    assert_same_rows,
-    fetch_all,
-    pairwise_auc,
-    read_rows,
-    run_sql,
-    squared_distances,
-    standardized,
-    write_rows,
-)
+from tests.support import assert_same_rows, feature_matrix, fetch_all, pairwise_auc, read_rows, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -35,40 +25,18 @@ def results(spark, shop_dir, tiny_dir, out):
         spark,
         models=lambda: training.train_fraud_models(spark, shop_dir, str(out / "job")),
         split=lambda: resampling.stratified_split(spark, shop_dir),
-        coefficients=lambda: training.logistic_coefficients(spark, shop_dir),
         logistic=lambda: training.logistic_holdout_scores(spark, shop_dir),
         forest=lambda: training.forest_holdout_scores(spark, shop_dir),
         importance=lambda: training.forest_feature_importance(spark, shop_dir),
         logistic_grid=lambda: training.tune_logistic_regression(spark, tiny_dir, str(out / "grids")),
         forest_grid=lambda: training.tune_random_forest(spark, tiny_dir, str(out / "grids" / "forest")),
-        synthetic=lambda: resampling.smote_oversample(spark, shop_dir, str(out / "smote")),
-        near=lambda: resampling.approx_minority_neighbors(spark, shop_dir),
         feed=lambda: score_new_orders(spark, shop_dir, str(out / "scoring")),
     )
 
 
 @pytest.fixture(scope="module")
 def matrix(shop_dir):
-    """The features and the labels by ``row_id``, built without Spark."""
-    rows = run_sql(shop_dir, FRAUD_FEATURE_MATRIX).df().set_index("row_id")
-    indicators = pd.get_dummies(rows.indicators.explode(), dtype=float).groupby(level=0).sum()
-    ordered = [name for category in MODEL_CATEGORIES for name in sorted(indicators) if name.startswith(category)]
-    return rows[list(MODEL_NUMBERS)].join(indicators[ordered]), rows.is_fraud
-
-
-def test_the_coefficients_minimize_the_stated_objective(results, matrix):
-    (features, labels), fit = matrix, results["coefficients"]
-    assert fit.feature.tolist() == [*features.columns, "(intercept)"]
-    assert fit.feature_std[:-1].tolist() == pytest.approx(features.std(ddof=0).tolist())
-    design = np.column_stack([standardized(features.to_numpy()), np.ones(len(features))])
-    log_odds, penalized = design @ fit.coefficient, np.append(fit.coefficient[:-1], 0)
-    loss = np.logaddexp(0, log_odds).sum() - labels @ log_odds
-    assert fit.objective.unique() == pytest.approx([penalized @ penalized / 2 + loss])
-
-    probability = 1 / (1 + np.exp(-log_odds))
-    gradient = penalized + (probability - labels) @ design
-    hessian = np.diag([1] * features.shape[1] + [0]) + design.T * probability * (1 - probability) @ design
-    assert gradient @ np.linalg.solve(hessian, gradient) / 2 < 1e-5 * loss
+    return feature_matrix(shop_dir)
 
 
 @pytest.mark.parametrize(("model", "least_auc"), [("logistic", 0.7), ("forest", 0.62)])
@@ -110,26 +78,6 @@ def test_the_whole_grid_is_tried_and_the_first_best_is_published(results, out, g
     assert pd.read_parquet(out / "grids" / report).to_numpy().tolist() == [[*parameters, round(recall, 4)]]
 
 
-def test_the_balanced_set_has_every_order_and_synthetic_ones_between_them(results, matrix, out):
-    (features, labels), synthetic = matrix, results["synthetic"]
-    near, far = (features.loc[ends].to_numpy() for ends in (synthetic.base_row_id, synthetic.neighbor_row_id))
-    assert np.allclose(np.stack(synthetic.features), near + synthetic.gap.to_numpy()[:, None] * (far - near))
-    balanced = pd.read_parquet(out / "smote" / "balanced_training_set")
-    assert np.bincount(balanced.is_fraud).tolist() == [(labels == 0).sum()] * 2
-    real = balanced[balanced.synthetic_no.isna()]
-    assert len(real) == len(features) and (np.stack(real.features) == features.loc[real.row_id].to_numpy()).all()
-
-
-def test_approximate_minority_neighbors_report_true_distances_and_are_near(results, matrix):
-    (features, labels), pairs = matrix, results["near"]
-    points, ids = standardized(features.to_numpy())[labels == 1], labels.index[labels == 1]
-    distances = squared_distances(points, points)
-    own, other = ids.get_indexer(pairs.row_id), ids.get_indexer(pairs.neighbor_row_id)
-    assert len(set(zip(own, other))) == 5 * len(ids) and (own != other).all()
-    assert np.allclose(pairs.squared_distance, distances[own, other], atol=1e-6)
-    assert (distances[own, other] <= np.sort(distances, axis=1)[own, 5] + 1e-6).mean() >= 0.9
-
-
 @pytest.mark.parametrize("name", [training.LOGISTIC, training.FOREST])
 def test_the_saved_models_reproduce_the_published_test_results(spark, shop_dir, results, out, name):
     line = results["models"].set_index("model_name").loc[name]

@@ -9,8 +9,11 @@ from pathlib import Path
 import pytest
 
 from orderlens.plans import incremental
+from orderlens.sources.keyed import KeyedTable
+from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import table_path
 from orderlens.streaming import monitoring, orders
+from orderlens.streaming.runner import stream_table
 from tests.support import assert_same_rows, read_rows, run_sql, write_rows
 from tests.test_against_sql import SQL
 
@@ -76,6 +79,20 @@ def test_the_quarantine_holds_each_failing_event_once(spark, runs):
     assert sum(len(event.failed_checks) for event in events) == sum(row.n_failed for row in report)
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, odd_dir, tmp_path):
+    scores, out = read_rows(odd_dir, "risk_scores"), OutputFolder(spark, str(tmp_path / "out"), "metrics")
+    write_rows(tmp_path, "risk_scores", scores[:100])
+    query = monitoring.start_model_metrics(stream_table(spark, str(tmp_path), "risk_scores"), out, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_rows(tmp_path, "risk_scores", scores[100:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    current = KeyedTable(spark, out.path("daily_model_metrics"), ["model_name", "score_day"]).read()
+    assert_same_rows(current.collect(), run_sql(tmp_path, SQL[monitoring.stream_model_metrics]).fetchall())
+
+
 def test_a_customer_whose_order_moves_away_is_removed_even_after_a_crash_between_commits(spark, tmp_path):
     def deliver(*versions):
         fields = ("event_id", "sent_at", "customer_id", "total_price")

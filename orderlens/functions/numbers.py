@@ -34,6 +34,14 @@ def round_half_even(value: ColumnOrName, digits: int | None) -> Column:
     return column(value) if digits is None else F.rint(column(value) * 10.0**digits) / 10.0**digits
 
 
+def round_mean(value: ColumnOrName, digits: int | None) -> Column:
+    """Like ``round_half_even``, for a value whose last bits depend on the order in which its terms were summed.
+
+    Those bits are cleared first, so a true tie goes to the even side however the rows were partitioned.
+    """
+    return column(value) if digits is None else F.rint(round_half_even(column(value) * 10.0**digits, 6)) / 10.0**digits
+
+
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName, digits: int | None = None) -> Column:
     """The quotient as a double; null for a zero divisor."""
     return round_half_even(F.try_divide(dividend, divisor), digits)

@@ -31,55 +31,59 @@ class RankedPoints:
     def __init__(self, points: np.ndarray):
         self.n_rows, self.width = points.shape
         levels, ranks = zip(*(np.unique(values, return_inverse=True) for values in points.T.copy()), strict=True)
-        self.ranks = np.column_stack(ranks).astype(np.min_scalar_type(self.n_rows)).ravel()
+        self._ranks = np.concatenate(ranks).astype(np.min_scalar_type(self.n_rows))
         self._levels, self._first_level = np.concatenate(levels), np.cumsum([0, *map(len, levels)])
 
+    def ranks(self, frontier: "_Frontier", feature_by_node: np.ndarray) -> np.ndarray:
+        """Each sample's rank on the feature of its node."""
+        return self._ranks.take((feature_by_node * self.n_rows).repeat(frontier.sizes) + frontier.row)
+
     def value(self, feature: np.ndarray, rank: np.ndarray) -> np.ndarray:
         return self._levels[self._first_level[feature] + rank]
 
 
 class _Splits(NamedTuple):
-    """The best cut of each node that has one: it lies between two ranks, with ``upper_weight`` above it."""
+    """The best cut of each node that has one, by the node's ``place`` in the frontier. It lies between two ranks."""
 
     place: np.ndarray
     feature: np.ndarray
     rank_below: np.ndarray
     rank_above: np.ndarray
+    upper_size: np.ndarray
     upper_weight: np.ndarray
     decrease: np.ndarray
 
 
 class _Frontier(NamedTuple):
-    """The nodes that are still growing, with their summed weights, and the samples in them.
-
-    A sample has its node's ``place`` among these nodes, the ``offset`` of its row in the ranks, and a ``weight``.
-    """
+    """The nodes that are still growing, and the ``row`` and ``weight`` of their samples, one node after the other."""
 
     node_ids: np.ndarray
+    sizes: np.ndarray
     sums: np.ndarray
-    place: np.ndarray
-    offset: np.ndarray
+    row: np.ndarray
     weight: np.ndarray
 
     def only(self, is_open: np.ndarray) -> "_Frontier":
         """Without the nodes that have become leaves."""
         if is_open.all():
             return self
-        kept = np.flatnonzero(is_open.take(self.place))
-        samples = (np.cumsum(is_open) - 1).take(self.place.take(kept)), self.offset.take(kept), self.weight.take(kept)
-        return _Frontier(self.node_ids[is_open], self.sums[is_open], *samples)
+        kept = is_open.repeat(self.sizes)
+        nodes = self.node_ids[is_open], self.sizes[is_open], self.sums[is_open]
+        return _Frontier(*nodes, self.row[kept], self.weight[kept])
 
-    def moved_down(self, points: RankedPoints, splits: _Splits, children: np.ndarray) -> "_Frontier":
-        """With each node that split replaced by its two children. The others stay, to try further features."""
-        n_next, feature, rank_above = (np.full(len(self.node_ids), default) for default in (1, 0, points.n_rows))
-        n_next[splits.place], feature[splits.place], rank_above[splits.place] = 2, splits.feature, splits.rank_above
-        next_place = np.cumsum(n_next) - n_next
+    def moved_down(self, points: RankedPoints, splits: _Splits, lower_children: np.ndarray) -> "_Frontier":
+        """A lower child takes its parent's place and an upper one goes last. A node that found no split stays."""
+        feature, rank_above = np.zeros_like(self.sizes), np.full_like(self.sizes, points.n_rows)
+        feature[splits.place], rank_above[splits.place] = splits.feature, splits.rank_above
+        goes_up = points.ranks(self, feature) >= rank_above.repeat(self.sizes)
+        order = np.concatenate([np.flatnonzero(~goes_up), np.flatnonzero(goes_up)])
 
-        node_ids, sums, lower = self.node_ids.repeat(n_next), self.sums.repeat(n_next), next_place[splits.place]
-        node_ids[lower], node_ids[lower + 1] = children[::2], children[1::2]
-        sums[lower], sums[lower + 1] = sums[lower] - splits.upper_weight, splits.upper_weight
-        goes_up = points.ranks.take(self.offset + feature.take(self.place)) >= rank_above.take(self.place)
-        return _Frontier(node_ids, sums, next_place.take(self.place) + goes_up, self.offset, self.weight)
+        node_ids = np.append(self.node_ids, lower_children + 1)
+        sizes, sums = np.append(self.sizes, splits.upper_size), np.append(self.sums, splits.upper_weight)
+        node_ids[splits.place] = lower_children
+        sizes[splits.place] -= splits.upper_size
+        sums[splits.place] -= splits.upper_weight
+        return _Frontier(node_ids, sizes, sums, self.row.take(order), self.weight.take(order))
 
 
 def bootstrap(counts: np.ndarray, n_trees: int, rng: np.random.Generator) -> np.ndarray:
@@ -105,7 +109,7 @@ def grow(
     """
     n_trees, by_tree = len(weights), weights[..., 0] + weights[..., 1] * (1 + 1j)
     tree_no, row = np.nonzero(by_tree.real)
-    frontier = _Frontier(np.arange(n_trees), by_tree.sum(axis=1), tree_no, row * points.width, by_tree[tree_no, row])
+    frontier = _Frontier(np.arange(n_trees), np.bincount(tree_no), by_tree.sum(axis=1), row, by_tree[tree_no, row])
     # Sums pick up noise, so less than half the lightest sample counts as nothing.
     nothing = weights[weights > 0].min() / 2
 
@@ -132,7 +136,7 @@ def grow(
         nodes["depth"][children] = (nodes["depth"][parents] + 1).repeat(2)
         tree_of[children] = tree_of[parents].repeat(2)
         np.add.at(decrease, (tree_of[parents], splits.feature), splits.decrease)
-        frontier, n_nodes = frontier.moved_down(points, splits, children), n_nodes + len(children)
+        frontier, n_nodes = frontier.moved_down(points, splits, children[::2]), n_nodes + len(children)
 
 
 class _FeatureDraws:
@@ -161,15 +165,15 @@ def _best_splits(points: RankedPoints, frontier: _Frontier, tried: np.ndarray, l
     A sort key packs the node, the tried feature, the rank (descending) and the sample. Samples at a column's lowest
     value, which for an indicator is most of them, stay out of it: they lie below every cut.
     """
-    sample_bits, rank_bits, try_bits = (int(n).bit_length() for n in (len(frontier.place), points.n_rows, len(tried)))
+    sample_bits, rank_bits, try_bits = (int(n).bit_length() for n in (len(frontier.row), points.n_rows, len(tried)))
     top_rank = (1 << rank_bits) - 1
-    stems = frontier.place << (try_bits + rank_bits + sample_bits) | np.arange(len(frontier.place))
-    keys = []
+    node_keys = np.arange(len(frontier.sizes)) << (try_bits + rank_bits + sample_bits)
+    sample_keys, keys = node_keys.repeat(frontier.sizes) | np.arange(len(frontier.row)), []
     for try_no, features in enumerate(tried):
-        ranks = points.ranks.take(features.take(frontier.place) + frontier.offset)
+        ranks = points.ranks(frontier, features)
         raised = np.flatnonzero(ranks > 0)
-        level = np.int64(try_no << rank_bits | top_rank) - ranks.take(raised)
-        keys.append(level << sample_bits | stems.take(raised))
+        level = np.int64((try_no << rank_bits) | top_rank) - ranks.take(raised)
+        keys.append((level << sample_bits) | sample_keys.take(raised))
     keys = np.concatenate(keys)
     keys.sort()
 
@@ -179,31 +183,38 @@ def _best_splits(points: RankedPoints, frontier: _Frontier, tried: np.ndarray, l
     level = level.take(last_samples)
     run = level >> rank_bits
     place, run_ends = run >> try_bits, _run_ends(run)
-    upper = frontier.weight.take(keys & (1 << sample_bits) - 1).cumsum().take(last_samples)
+    upper = frontier.weight.take(keys & ((1 << sample_bits) - 1)).cumsum().take(last_samples)
     upper -= np.append(0, upper[run_ends])[:-1].repeat(np.diff(run_ends, prepend=-1))
 
-    whole = frontier.sums.take(place)
-    lower = whole.real - upper.real
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = (upper.imag * whole.real - upper.real * whole.imag) ** 2 / (upper.real * lower)
-    gain[np.minimum(upper.real, lower) < least_side.take(place)] = -1.0
-
-    node_ends = _run_ends(place)
-    n_cuts = np.diff(node_ends, prepend=-1)
-    best = np.flatnonzero(gain == np.maximum.reduceat(gain, node_ends - n_cuts + 1).clip(0).repeat(n_cuts))
-    best = best[_run_ends(place[best])]
+    best, decrease = _best_cuts(place, upper, frontier.sums, least_side)
     following = np.minimum(best + 1, len(run) - 1)
     has_value_below = (following > best) & (run[following] == run[best])
     return _Splits(
         place=place[best],
-        feature=tried[run[best] & (1 << try_bits) - 1, place[best]],
+        feature=tried[run[best] & ((1 << try_bits) - 1), place[best]],
         rank_below=np.where(has_value_below, top_rank - (level[following] & top_rank), 0),
         rank_above=top_rank - (level[best] & top_rank),
+        upper_size=last_samples[best] + 1 - np.searchsorted(keys, run[best] << (rank_bits + sample_bits)),
         upper_weight=upper[best],
-        decrease=2 * gain[best] / whole.real[best],
+        decrease=decrease,
     )
 
 
+def _best_cuts(
+    place: np.ndarray, upper: np.ndarray, sums: np.ndarray, least_side: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Given each cut's node and the weight above it: per node, the cut that lowers impurity most, and by how much."""
+    ends = _run_ends(place)
+    n_cuts, whole, least = np.diff(ends, prepend=-1), sums[place[ends]], least_side[place[ends]]
+    product_of_sides = upper.real * (whole.real.repeat(n_cuts) - upper.real)
+    product_of_sides[product_of_sides < (least * (whole.real - least)).repeat(n_cuts)] = np.nan
+    excess_positives = upper.imag - upper.real * (whole.imag / whole.real).repeat(n_cuts)
+    gain = excess_positives**2 / product_of_sides
+    best = np.flatnonzero(gain == np.fmax.reduceat(gain, ends - n_cuts + 1).repeat(n_cuts))
+    best = best[_run_ends(place[best])]
+    return best, 2 * gain[best] * sums.real[place[best]]
+
+
 def _run_ends(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values ends."""
     is_end = np.ones(len(values), bool)

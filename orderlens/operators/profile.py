@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import aliased, column, stack, strings
-from orderlens.functions.numbers import number, percent, present_value, round_half_even
+from orderlens.functions.numbers import number, percent, present_value, round_half_even, round_mean
 from orderlens.functions.orders import LABEL
 from orderlens.operators.ranking import running_totals
 from orderlens.session import small_table
@@ -136,7 +136,7 @@ def headline_figures(orders: DataFrame, rounded: bool = True) -> DataFrame:
     return orders.agg(
         n_orders.alias("n_orders"),
         *(percent(F.count_if(F.col(flag) == 1), n_orders, share_digits).alias(name) for name, flag in shares.items()),
-        *(round_half_even(F.avg(amount), mean_digits).alias(name) for name, amount in means.items()),
+        *(round_mean(F.avg(amount), mean_digits).alias(name) for name, amount in means.items()),
     )
 
 

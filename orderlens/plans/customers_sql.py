@@ -2,7 +2,7 @@
 
 from orderlens.operators.customers import NUMERIC_FEATURES, PROFILE_FEATURES
 from orderlens.operators.personas import PERSONAS, WEEKEND_ADVICE
-from orderlens.plans.shared_sql import each, percentage, rounded, standardized, union
+from orderlens.plans.shared_sql import each, percentage, rounded, rounded_mean, standardized, union
 
 
 def days_between(start: str, end: str) -> str:
@@ -65,7 +65,7 @@ _MEMBERS = f"""(
 
 SEGMENT_PROFILES = f"""
 SELECT segment_no, count(*) AS n_customers, {percentage("count(*)", "sum(count(*)) OVER ()", 1)} AS pct_of_customers,
-       {each(rounded("avg({c})", 2) + " AS {c}", PROFILE_FEATURES)}
+       {each(rounded_mean("{c}", 2) + " AS {c}", PROFILE_FEATURES)}
 FROM {_MEMBERS}
 GROUP BY segment_no"""
 

@@ -12,6 +12,7 @@ from orderlens.plans.shared_sql import (
     each,
     quotient,
     rounded,
+    rounded_mean,
     set_indicators,
     standardized,
     union,
@@ -71,7 +72,7 @@ STANDARDIZE_ORDERS = f"""
 SELECT row_id, {standardized(CONTINUOUS)}, is_weekend_order, coupon_used, is_repeat_customer FROM cleaned_orders"""
 
 SCALING_LOG = union(
-    f"""SELECT '{{c}}' AS column_name, count({{c}}) AS n_values, {rounded("avg({c})", 4)} AS pre_scale_mean,
+    f"""SELECT '{{c}}' AS column_name, count({{c}}) AS n_values, {rounded_mean("{c}", 4)} AS pre_scale_mean,
                {rounded("stddev_samp({c})", 4)} AS pre_scale_std, {_DIVISOR} AS scale_divisor
         FROM cleaned_orders""",
     CONTINUOUS,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import aliased, double
 from orderlens.functions.draws import DEFAULT_SEED
-from orderlens.functions.numbers import flag, number, ratio, round_half_even
+from orderlens.functions.numbers import flag, number, ratio, round_mean
 from orderlens.functions.orders import AMOUNTS, coupon_or_none, coupon_used
 from orderlens.operators.missing import ImputationPlan, fill_with_group_mode, mean_and_median
 from orderlens.operators.neighbor_fill import N_DONORS, estimate_from_complete_rows
@@ -131,7 +131,7 @@ def _score_strategies(prices: DataFrame, strategies: Sequence[str]) -> DataFrame
             "original_std": F.stddev_samp("Original"),
         }
         lines.append(F.struct(*aliased(measures)))
-    rounded = {name: round_half_even(name, 4) for name in ("mae", "rmse", "reconstructed_std", "original_std")}
+    rounded = {name: round_mean(name, 4) for name in ("mae", "rmse", "reconstructed_std", "original_std")}
     distortion = ratio(F.expr("100 * abs(reconstructed_std - original_std)"), "original_std", 2)
     scored = prices.agg(F.inline(F.array(*lines))).withColumns(rounded | {"std_distortion_pct": distortion})
     return scored.withColumn("rmse_rank", F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), "strategy")))

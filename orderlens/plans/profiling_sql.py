@@ -8,7 +8,7 @@ from orderlens.plans.shared_sql import (
     TYPED_RAW_ORDERS,
     each,
     percentage,
-    rounded,
+    rounded_mean,
     union,
 )
 from orderlens.sources.schemas import TABLES
@@ -66,8 +66,8 @@ SELECT count(*) AS n_orders,
        {percentage("count_if(is_weekend_order = 1)", "count(*)", 1)} AS weekend_pct,
        {percentage("count_if(coupon_used = 1)", "count(*)", 1)} AS coupon_pct,
        {percentage("count_if(is_repeat_customer = 1)", "count(*)", 1)} AS repeat_pct,
-       {rounded("avg(total_price)", 2)} AS avg_order_value,
-       {rounded("avg(cart_fill_ratio)", 2)} AS avg_cart_fill_ratio
+       {rounded_mean("total_price", 2)} AS avg_order_value,
+       {rounded_mean("cart_fill_ratio", 2)} AS avg_cart_fill_ratio
 FROM cleaned_orders"""
 
 ORDERS_PER_CUSTOMER = f"""

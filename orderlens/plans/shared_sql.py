@@ -21,6 +21,11 @@ def rounded(value: str, digits: int) -> str:
     return f"round_even(({value}) * 1e{digits}, 0) / 1e{digits}"
 
 
+def rounded_mean(column: str, digits: int) -> str:
+    """A column's mean, half to even. Passing through a decimal keeps the noise of the sum from deciding a tie."""
+    return f"round_even((avg({column}) * 1e{digits})::DECIMAL(18, 6)::DOUBLE, 0) / 1e{digits}"
+
+
 def percentage(part: str, whole: str, digits: int) -> str:
     """One count as a rounded percentage of another."""
     return f"round_even(({part}) * 1e{digits + 2} / nullif({whole}, 0), 0) / 1e{digits}"

@@ -166,6 +166,8 @@ def _best_splits(points: RankedPoints, frontier: _Frontier, tried: np.ndarray, l
     value, which for an indicator is most of them, stay out of it: they lie below every cut.
     """
     sample_bits, rank_bits, try_bits = (int(n).bit_length() for n in (len(frontier.row), points.n_rows, len(tried)))
+    if len(frontier.sizes).bit_length() + try_bits + rank_bits + sample_bits > 63:
+        raise ValueError(f"{len(frontier.row)} samples are too many to grow trees on in one task.")
     top_rank = (1 << rank_bits) - 1
     node_keys = np.arange(len(frontier.sizes)) << (try_bits + rank_bits + sample_bits)
     sample_keys, keys = node_keys.repeat(frontier.sizes) | np.arange(len(frontier.row)), []

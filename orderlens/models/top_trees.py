@@ -41,6 +41,10 @@ class Top(NamedTuple):
     def nodes(self) -> np.ndarray:
         return np.frombuffer(self.packed_nodes, NODE)
 
+    def tree_nos(self, n_trees: int) -> range:
+        """The trees of a forest that grow under this one."""
+        return range(self.top_no, n_trees, N_TOPS)
+
 
 class TopPlan(NamedTuple):
     """What the top trees of some fits are grown for. ``n_rows`` and ``class_weights`` have one entry per fit."""
@@ -100,11 +104,11 @@ class CellMap:
 
         return F.arrow_udf(route, "array<bigint>")("fit_no", "point", "digest")
 
-    def locate(self, cell: int) -> tuple[Top, int]:
-        """The top tree that a cell lies under, and at which depth."""
+    def locate(self, cell: int) -> tuple[Top, np.void]:
+        """The top tree and the leaf that a cell lies under."""
         node = np.searchsorted(self._cell_ends, cell, side="right")
         no = np.searchsorted(self._first_nodes, node, side="right") - 1
-        return self.tops[no], int(self.tops[no].nodes["depth"][node - self._first_nodes[no]])
+        return self.tops[no], self.tops[no].nodes[node - self._first_nodes[no]]
 
     def _route(self, fit_no: int, points: np.ndarray, digests: np.ndarray) -> np.ndarray:
         own_tops = range(fit_no * N_TOPS, (fit_no + 1) * N_TOPS)
@@ -120,6 +124,8 @@ def _grow_top(sample: pa.Table, plan: TopPlan) -> pa.Table:
     leaf_weight = max(plan.cell_rows, _SAMPLED_PER_CELL / plan.sampled_fraction(fit_no))
     nodes, decrease = grow(RankedPoints(points), weights, rng, Growth(0, plan.max_depth, leaf_weight, _MIN_SIDE_SHARE))
 
-    expected_rows = np.bincount(pruned(nodes).descend(points), stands_for, len(nodes))
+    # A leaf around one much-copied row may hold others that the sample missed, about as many as one draw stands for.
+    unseen = 1 / plan.sampled_fraction(fit_no) - 1
+    expected_rows = np.bincount(pruned(nodes).descend(points), stands_for, len(nodes)) + unseen
     shards = np.where(nodes["axis"] == LEAF, np.maximum(np.rint(expected_rows / plan.cell_rows), 1), 0).astype(int)
     return pa.Table.from_pylist([Top(fit_no, top_no, nodes.tobytes(), shards.tolist(), decrease[0].tolist())._asdict()])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import column, quoted
@@ -14,21 +14,21 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame, lookup: DataFrame, key: str, dealt_by: Column, rows_per_salt: int = ROWS_PER_SALT
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides, so that ``(key, _salt)`` pairs the same rows as ``key`` but has no large group.
 
     A frequent key's rows are dealt out over several salts and its lookup rows repeated for each. Only the busiest
-    ``MAX_HOT_KEYS`` keys are broadcast; any other key holds less than one ten-thousandth of the rows. The salt comes
-    from the row's input partition, so it spreads identical rows too and is the same when a task is retried.
+    ``MAX_HOT_KEYS`` keys are broadcast; any other key holds less than one ten-thousandth of the rows. ``dealt_by`` is
+    an int that varies among a key's rows and stays the same when a task is retried.
     """
     counts = rows.where(column(key).isNotNull()).groupBy(key).count()
     hot_keys = counts.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
     salts = F.broadcast(hot_keys.select(key, F.ceil(F.col("count") / rows_per_salt).cast("int").alias("_salts")))
 
-    n_salts, source = F.coalesce("_salts", F.lit(1)), F.spark_partition_id()
+    n_salts = F.coalesce("_salts", F.lit(1))
     # Null keys match nothing, so they can go anywhere.
-    salt = F.when(column(key).isNull(), source).otherwise(source % n_salts)
+    salt = F.when(column(key).isNull(), dealt_by).otherwise(F.pmod(dealt_by, n_salts))
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     return (
         rows.join(salts, key, "left").withColumn("_salt", salt).drop("_salts"),
@@ -37,8 +37,11 @@ def salt_hot_keys(
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Append the columns of ``lookup``, which has one row per key, to ``rows``; null where there is no match."""
-    salted_rows, salted_lookup = salt_hot_keys(rows, lookup, key, rows_per_salt)
+    """Append the columns of ``lookup``, which has one row per key, to ``rows``; null where there is no match.
+
+    The salt comes from a row's input partition, which spreads even rows that are identical.
+    """
+    salted_rows, salted_lookup = salt_hot_keys(rows, lookup, key, F.spark_partition_id(), rows_per_salt)
     return salted_rows.join(salted_lookup, [key, "_salt"], "left").selectExpr(*_appended(rows, lookup))
 
 

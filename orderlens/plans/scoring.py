@@ -1,7 +1,7 @@
 """Scoring unprepared orders with a saved model. All fitted values come from training, none from the new orders."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from orderlens.models.tuning import untuned_logistic
 from orderlens.operators import features
 from orderlens.operators.evaluation import predicted_class
 from orderlens.operators.features import RiskFeatures
+from orderlens.operators.joins import prefilter_by_keys
 from orderlens.operators.outliers import winsorize
 from orderlens.plans.training import without_holdout
 from orderlens.session import concurrently
@@ -63,6 +64,10 @@ class OrderScorer:
     def load(cls, out: OutputFolder) -> "OrderScorer":
         return cls(out.load("risk_model", RiskModel), out.read("customer_order_counts"))
 
+    def narrowed_to(self, batch: DataFrame) -> "OrderScorer":
+        """A scorer for one small batch, which does not shuffle the counts of all other customers."""
+        return replace(self, customer_counts=prefilter_by_keys(self.customer_counts, batch.select("customer_id")))
+
     def score(self, orders: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of each order with its ``SCORE_COLUMNS``. No other row affects an order's score."""
         fitted = self.model.risk_features

@@ -66,8 +66,11 @@ def start_fraud_scores(
 ) -> StreamingQuery:
     """Keep the score of each order's latest version in ``current_scores``."""
     scores = _table(out, "current_scores", "order_id")
-    writer = events.writeStream.foreachBatch(lambda batch, _: merge_latest(scores, scorer.score(batch, _VERSION)))
-    return start(writer, out, "fraud_scores", interval)
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        merge_latest(scores, scorer.narrowed_to(batch).score(batch, _VERSION))
+
+    return start(events.writeStream.foreachBatch(update), out, "fraud_scores", interval)
 
 
 def stream_fraud_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -50,8 +50,8 @@ def test_a_hot_key_and_null_keys_are_spread_without_changing_the_join(spark, tab
     rows = spark.range(1_200, numPartitions=8).selectExpr("id", key)
     lookup = table("key string, note string", [("guest", "shared"), ("4", "known"), (None, "never")])
 
-    groups = Counter(salt_hot_keys(rows, lookup, "key", rows_per_salt=100)[0].select("key", "_salt").collect())
-    assert max(groups.values()) <= 100
+    salted_rows, _ = salt_hot_keys(rows, lookup, "key", F.spark_partition_id(), rows_per_salt=100)
+    assert max(Counter(salted_rows.select("key", "_salt").collect()).values()) <= 100
     salted = join_lookup(rows, lookup, "key", rows_per_salt=100)
     for joined in (salted, join_small_lookup(rows, lookup, "key"), join_small_lookup(rows, lookup, "key", max_bytes=1)):
         assert joined.columns == ["id", "key", "note"]

@@ -132,7 +132,10 @@ def save_models(out: OutputFolder, features: RiskFeatures, *models: Classifier)
 
 
 def score_with_saved(out: OutputFolder, model_name: str, cleaned: DataFrame) -> DataFrame:
-    """Add the ``probability`` that one of the models kept by ``save_models`` gives to any cleaned orders."""
+    """Add the ``probability`` that one of the models kept by ``save_models`` gives to any cleaned orders.
+
+    The forest needs a unique ``row_id``, which ``read_numbered`` provides.
+    """
     if model_name == LOGISTIC:
         model = out.load("logistic_model", LogisticModel)
     elif model_name == FOREST:

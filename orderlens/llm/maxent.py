@@ -12,7 +12,7 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 N_TABLES = 2 * len(FEATURES)
 
 _BATCH_TOKENS = 256
-_FACTOR = np.uint32(0x9E3779B1)
+_CONTEXT_FACTOR, _ROW_FACTOR = np.uint32(0x85EBCA6B), np.uint32(0x9E3779B1)
 
 
 def unigram_biases(masses: np.ndarray) -> np.ndarray:
@@ -64,11 +64,11 @@ def _contexts(slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     for context, distances in zip(contexts, FEATURES, strict=True):
         for distance in distances:
             context += np.roll(seen, distance) * (positions >= distance)
-            context *= _FACTOR
+            context *= _CONTEXT_FACTOR
     return contexts
 
 
 def _rows(contexts: np.ndarray, given: np.ndarray, level: int, rows_per_table: int) -> np.ndarray:
     tables = level * len(FEATURES) + np.arange(len(FEATURES))[:, None]
-    hashes = (contexts + given.astype(np.uint32)) * _FACTOR
+    hashes = (contexts + given.astype(np.uint32)) * _ROW_FACTOR
     return tables * rows_per_table + (hashes >> (33 - rows_per_table.bit_length()))

@@ -66,6 +66,19 @@ def with_folds(labeled: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_S
     return with_split(labeled, 0.0, n_folds, seed).drop("split_name", "n_class_test")
 
 
+def stratified_draw(labeled: DataFrame, n_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``n_rows`` of a larger table's rows, in its class proportions. A rare class keeps at least two rows."""
+
+    def drawn_sizes(counts: list[int]) -> list[list[int]]:
+        rare = counts.index(min(counts))
+        n_rare = max(counts[rare] * n_rows // sum(counts), min(counts[rare], 2))
+        return [[n_rare if label == rare else n_rows - n_rare] for label in (0, 1)]
+
+    label = F.col(LABEL)
+    part_no, _ = _deal(labeled, ticket(seed, "draw", "row_id"), [label == 0, label == 1], drawn_sizes)
+    return labeled.where(part_no == 0)
+
+
 def _deal(
     df: DataFrame, draw: Column, strata: list[Column], part_sizes: Callable[[list[int]], list[list[int]]]
 ) -> tuple[Column, list[list[int]]]:

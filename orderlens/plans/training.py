@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.draws import DEFAULT_SEED
 from orderlens.functions.orders import LABEL
 from orderlens.models import tuning
-from orderlens.models.forest import Forests, Size
+from orderlens.models.forest import MAX_TRAINING_ROWS, Forest
 from orderlens.models.logistic import LogisticModel, fit_logistic
 from orderlens.operators import evaluation
 from orderlens.operators.features import FeatureLayout, RiskFeatures, featured_orders, with_label
@@ -26,7 +26,7 @@ from orderlens.sources.tables import read_numbered, read_table, table_path
 LOGISTIC, FOREST = "Logistic Regression", "Random Forest"
 TOP_FEATURES = 10
 
-Classifier = LogisticModel | Forests
+Classifier = LogisticModel | Forest
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +53,8 @@ class Holdout(NamedTuple):
 
     def scores(self, model: Classifier) -> DataFrame:
         """Every order's probability and predicted class."""
-        scored = model.score(self.orders, self.features.layout).select("row_id", LABEL, "split_name", "probability")
+        scored = model.score(spread(self.orders), self.features.layout)
+        scored = scored.select("row_id", LABEL, "split_name", "probability")
         return scored.withColumn("predicted", evaluation.predicted_class("probability"))
 
     def test_thresholds(self, models: Mapping[str, Classifier]) -> DataFrame:
@@ -82,19 +83,24 @@ def run_training(
     logistic_grid: tuning.Grid = tuning.LOGISTIC_GRID,
     forest_grid: tuning.Grid = tuning.FOREST_GRID,
     neighbor_slack: float = 0.0,
+    n_folds: int = N_FOLDS,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
 ) -> dict[str, DataFrame]:
     """Tune, refit and test both classifiers on the cleaned orders at ``input_path``; return the tables by name.
 
     A rerun into the same folder replaces every output. A ``neighbor_slack`` above 0 makes oversampling use the
-    approximate neighbor search.
+    approximate neighbor search. The forest learns from a stratified draw of ``max_training_rows`` training rows, or
+    from all with ``None``; the linear classifier always learns from all, and both are measured on all.
     """
-    holdout = Holdout.of(read_numbered(spark, input_path, PREPARED_ORDER), N_FOLDS, seed)
+    if n_folds < 2:
+        raise ValueError(f"Cross-validation needs at least two folds, not {n_folds}.")
+    holdout = Holdout.of(read_numbered(spark, input_path, PREPARED_ORDER), n_folds, seed)
     n_train = int(holdout.sets.class_sizes[ALL_ROWS].sum())
     logger.info("Tuning on %d training rows with %d features.", n_train, holdout.sets.width)
     logistic, forest = concurrently(
         spark,
         lambda: tuning.tune_logistic(holdout.sets, logistic_grid, seed, neighbor_slack),
-        lambda: tuning.tune_forest(holdout.sets, forest_grid, seed, neighbor_slack),
+        lambda: tuning.tune_forest(holdout.sets, forest_grid, seed, neighbor_slack, max_training_rows),
     )
     thresholds, importances = concurrently(
         spark,
@@ -127,19 +133,15 @@ def save_models(out: OutputFolder, features: RiskFeatures, *models: Classifier)
         if isinstance(model, LogisticModel):
             out.save("logistic_model", model)
         else:
-            out.publish_all({"forest_tops": model.top_table(), "forest_bottoms": model.bottoms})
-            out.save("forest_size", model.size)
+            model.save(out.spark, out.path("forest"))
 
 
 def score_with_saved(out: OutputFolder, model_name: str, cleaned: DataFrame) -> DataFrame:
-    """Add the ``probability`` that one of the models kept by ``save_models`` gives to any cleaned orders.
-
-    The forest needs a unique ``row_id``, which ``read_numbered`` provides.
-    """
+    """Add the ``probability`` that one of the models kept by ``save_models`` gives to any cleaned orders."""
     if model_name == LOGISTIC:
         model = out.load("logistic_model", LogisticModel)
     elif model_name == FOREST:
-        model = Forests.from_tables(out.read("forest_tops"), out.read("forest_bottoms"), out.load("forest_size", Size))
+        model = Forest.load(out.spark, out.path("forest"))
     else:
         raise ValueError(f"The models are {LOGISTIC!r} and {FOREST!r}, not {model_name!r}.")
     features = out.load("risk_features", RiskFeatures)
@@ -169,16 +171,20 @@ def logistic_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.scores(tuning.untuned_logistic(holdout.sets))
 
 
-def forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order's risk under an untuned forest that saw only the training rows."""
+def forest_holdout_scores(
+    spark: SparkSession, data_dir: str, max_training_rows: int | None = MAX_TRAINING_ROWS
+) -> DataFrame:
+    """Every order's risk under an untuned forest that saw only training rows, ``max_training_rows`` at most."""
     holdout = Holdout.of(read_table(spark, data_dir, "cleaned_orders"))
-    return holdout.scores(tuning.untuned_forest(holdout.sets).stored())
+    return holdout.scores(tuning.untuned_forest(holdout.sets, max_training_rows))
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_training_rows: int | None = MAX_TRAINING_ROWS
+) -> DataFrame:
     """The features ranked by how much of the untuned forest's impurity decrease they account for."""
     holdout = Holdout.of(read_table(spark, data_dir, "cleaned_orders"))
-    ranked = _ranked_importances(spark, tuning.untuned_forest(holdout.sets), holdout.features.layout)
+    ranked = _ranked_importances(spark, tuning.untuned_forest(holdout.sets, max_training_rows), holdout.features.layout)
     return OutputFolder(spark, output_dir, "importance").publish("feature_importance", ranked)
 
 
@@ -189,11 +195,13 @@ def tune_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str
     return _publish_winner(out, "logistic_best_params", tuning.tune_logistic(holdout.sets), holdout.features)
 
 
-def tune_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_random_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_training_rows: int | None = MAX_TRAINING_ROWS
+) -> DataFrame:
     """The cross-validated recall of 24 forest candidates. The winner is refitted and saved with its parameters."""
     holdout = Holdout.of(read_table(spark, data_dir, "cleaned_orders"), N_FOLDS)
-    out = OutputFolder(spark, output_dir, "tuning")
-    return _publish_winner(out, "forest_best_params", tuning.tune_forest(holdout.sets), holdout.features)
+    tuned = tuning.tune_forest(holdout.sets, max_training_rows=max_training_rows)
+    return _publish_winner(OutputFolder(spark, output_dir, "tuning"), "forest_best_params", tuned, holdout.features)
 
 
 def _publish_winner(out: OutputFolder, report: str, tuned: tuning.Tuned, features: RiskFeatures) -> DataFrame:
@@ -202,7 +210,7 @@ def _publish_winner(out: OutputFolder, report: str, tuned: tuning.Tuned, feature
     return tuned.results(out.spark)
 
 
-def _ranked_importances(spark: SparkSession, forest: Forests, layout: FeatureLayout) -> DataFrame:
+def _ranked_importances(spark: SparkSession, forest: Forest, layout: FeatureLayout) -> DataFrame:
     ranked = sorted(zip(layout.names, forest.importances().tolist(), strict=True), key=lambda pair: (-pair[1], pair[0]))
     lines = [(name, importance, rank, rank <= TOP_FEATURES) for rank, (name, importance) in enumerate(ranked, start=1)]
     return small_table(spark, lines, "feature string, importance double, importance_rank int, is_top_ten boolean")

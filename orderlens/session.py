@@ -85,8 +85,8 @@ def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return df.repartition(cores) if 2 * busy_cores <= cores else df
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Submit independent Spark actions together, or so many ``at_once``, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=at_once or len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

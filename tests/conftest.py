@@ -35,15 +35,22 @@ def table(spark):
 
 
 @pytest.fixture(scope="session")
-def shop_dir():
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def shop_dir(data_root):
     """The shop's tables with thousands of rows, enough for statements about model quality."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
+def tiny_dir(data_root):
     """The shop's tables with hundreds of rows."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")

@@ -16,6 +16,9 @@ from orderlens.session import concurrently
 from orderlens.sources.schemas import TABLES
 from orderlens.sources.tables import table_path
 
+# The whole forest grid takes minutes and is tested once. Tests of the jobs around it use this one.
+SMALL_FOREST_GRID = {"class_weight": ("none",), "max_depth": (6, 10), "n_trees": (20,), "k_neighbors": (3,)}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -81,6 +84,18 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.array([((others - point) ** 2).sum(axis=1) for point in points])
 
 
+def filled_from_neighbors(numbers: np.ndarray) -> np.ndarray:
+    """Every NaN as the mean of the five nearest rows that have its column; ties go to the smaller value."""
+    filled = numbers.copy()
+    for row in np.flatnonzero(np.isnan(numbers).any(axis=1)):
+        distances = np.ma.masked_invalid((numbers - numbers[row]) ** 2).mean(axis=1).filled(np.nan).round(9)
+        for column in np.flatnonzero(np.isnan(numbers[row])):
+            usable = ~np.isnan(distances + numbers[:, column])
+            offered = numbers[usable, column]
+            filled[row, column] = offered[np.lexsort([offered, distances[usable]])[:5]].mean()
+    return filled
+
+
 def standardized(matrix: np.ndarray) -> np.ndarray:
     return (matrix - matrix.mean(axis=0)) / np.where(np.ptp(matrix, axis=0) > 0, matrix.std(axis=0), 1)
 

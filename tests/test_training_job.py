@@ -5,13 +5,22 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.cli import main
 from orderlens.functions.orders import PROBLEM_STATUSES
 from orderlens.plans import resampling, training
 from orderlens.plans.scoring import OrderScorer, score_new_orders
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import read_table, table_path
 from orderlens.streaming.orders import stream_fraud_scores
-from tests.support import assert_same_rows, feature_matrix, fetch_all, pairwise_auc, read_rows, write_rows
+from tests.support import (
+    SMALL_FOREST_GRID,
+    assert_same_rows,
+    feature_matrix,
+    fetch_all,
+    pairwise_auc,
+    read_rows,
+    write_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -20,16 +29,17 @@ def out(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(spark, shop_dir, tiny_dir, out):
+def results(spark, shop_dir, out):
+    job = spark, table_path(shop_dir, "cleaned_orders"), str(out / "job")
     return fetch_all(
         spark,
-        models=lambda: training.train_fraud_models(spark, shop_dir, str(out / "job")),
+        models=lambda: training.run_training(*job, forest_grid=SMALL_FOREST_GRID, n_folds=3)["model_metrics"],
         split=lambda: resampling.stratified_split(spark, shop_dir),
         logistic=lambda: training.logistic_holdout_scores(spark, shop_dir),
         forest=lambda: training.forest_holdout_scores(spark, shop_dir),
         importance=lambda: training.forest_feature_importance(spark, shop_dir),
-        logistic_grid=lambda: training.tune_logistic_regression(spark, tiny_dir, str(out / "grids")),
-        forest_grid=lambda: training.tune_random_forest(spark, tiny_dir, str(out / "grids" / "forest")),
+        logistic_grid=lambda: training.tune_logistic_regression(spark, shop_dir, str(out / "grids")),
+        forest_grid=lambda: training.tune_random_forest(spark, shop_dir, str(out / "grids" / "forest")),
         feed=lambda: score_new_orders(spark, shop_dir, str(out / "scoring")),
     )
 
@@ -66,15 +76,16 @@ def test_importances_cover_all_features_and_find_the_payment_method(results, mat
 
 
 @pytest.mark.parametrize(
-    ("grid", "n_candidates", "report"),
-    [("logistic_grid", 12, "logistic_best_params"), ("forest_grid", 24, "forest/forest_best_params")],
+    ("grid", "n_candidates", "floor", "report"),
+    [("logistic_grid", 12, 0.55, "logistic_best_params"), ("forest_grid", 24, 0.1, "forest/forest_best_params")],
 )
-def test_the_whole_grid_is_tried_and_the_first_best_is_published(results, out, grid, n_candidates, report):
+def test_the_whole_grid_is_tried_and_the_first_best_is_published(results, out, grid, n_candidates, floor, report):
     candidates = results[grid]
     assert np.stack(candidates.fold_recalls).shape == (n_candidates, 5)
     assert candidates.mean_recall.tolist() == pytest.approx(np.stack(candidates.fold_recalls).mean(axis=1))
     assert candidates.index[candidates.is_best].tolist() == [candidates.mean_recall.idxmax()]
     *parameters, _, recall, _ = candidates[candidates.is_best].iloc[0]
+    assert recall > floor and results["logistic_grid"].mean_recall.min() > 0.55
     assert pd.read_parquet(out / "grids" / report).to_numpy().tolist() == [[*parameters, round(recall, 4)]]
 
 
@@ -95,6 +106,18 @@ def test_the_saved_models_reproduce_the_published_test_results(spark, shop_dir,
         assert name in set(pd.read_parquet(out / "job" / report).model_name)
 
 
+def test_the_job_hands_its_folds_grid_and_row_bound_to_the_search(spark, tiny_dir, tmp_path, monkeypatch):
+    def stop(sets, grid, _seed, _slack, max_training_rows):
+        raise InterruptedError(f"{sets.n_folds} folds, {grid['n_trees']} trees, {max_training_rows} rows")
+
+    monkeypatch.setattr(training.tuning, "tune_logistic", lambda *_: None)
+    monkeypatch.setattr(training.tuning, "tune_forest", stop)
+    with pytest.raises(InterruptedError, match=r"5 folds, \(100, 200\) trees, 1000 rows"):
+        training.train_fraud_models(spark, tiny_dir)
+    with pytest.raises(InterruptedError, match="2 folds, .* None rows"):
+        main(["train", table_path(tiny_dir, "cleaned_orders"), str(tmp_path), "--n-folds=2", "--max-training-rows=all"])
+
+
 def test_new_orders_are_scored_if_sound_and_ranked_well(results, shop_dir):
     events = pd.read_parquet(table_path(shop_dir, "order_feed")).drop_duplicates("event_id")
     scores = events.merge(results["feed"], on="event_id", validate="1:1")
@@ -114,6 +137,8 @@ def test_neither_the_status_nor_other_events_move_a_score(spark, shop_dir, resul
 
 def test_the_stream_keeps_the_saved_models_score_of_each_latest_version(spark, shop_dir, results, out, tmp_path):
     events = read_rows(shop_dir, "order_feed")
+    (tmp_path / "order_feed.parquet").mkdir()
+    assert stream_fraud_scores(spark, str(tmp_path), str(out / "scoring")).toPandas().shape == (0, 5)
     # The newer half comes first. The folder has no training data, so refitting would fail.
     for delivery in (events[2_000:], events[:2_100]):
         write_rows(tmp_path, "order_feed", delivery)

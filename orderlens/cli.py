@@ -17,11 +17,15 @@ from orderlens.sources.tables import write_csv
 
 
 class Job(NamedTuple):
-    """What a command does, the function of (spark, input, output) behind it, and the reports worth printing."""
+    """What a command does, the function of (spark, input, output) behind it, and the reports worth printing.
+
+    ``options`` explains the function's whole-number parameters that the command line can set.
+    """
 
     purpose: str
-    run: Callable[[SparkSession, str, str], Mapping[str, DataFrame]]
+    run: Callable[..., Mapping[str, DataFrame]]
     shown: Sequence[str]
+    options: Mapping[str, str] = {}
 
 
 JOBS = {
@@ -31,8 +35,18 @@ JOBS = {
         ("imputation_log", "outlier_report", "collinear_pairs", "validation_failures"),
     ),
     "compare": Job("score three ways of filling prices in cleaned orders", run_comparison, ("strategy_comparison",)),
-    "train": Job("tune and test two classifiers on cleaned orders", run_training, ("class_balance", "model_metrics")),
-    "segment": Job("cluster the customers of featured orders", run_segmentation, ("clustering_summary", "personas")),
+    "train": Job(
+        "tune and test two classifiers on cleaned orders",
+        run_training,
+        ("class_balance", "model_metrics"),
+        {"n_folds": "folds of the cross-validation", "max_training_rows": "rows that the forest learns from, or 'all'"},
+    ),
+    "segment": Job(
+        "cluster the customers of featured orders",
+        run_segmentation,
+        ("clustering_summary", "personas"),
+        {"max_components": "the most principal components to cluster on"},
+    ),
     "chain": Job(
         "clean, train and segment a raw export, resuming after a stop",
         lambda *arguments: {"personas": run_chain(*arguments)},
@@ -49,15 +63,22 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("input", help="a Parquet file or folder, or CSV if the path ends in .csv or .csv.gz")
         command.add_argument("output", help="the folder for the job's Parquet tables and fitted values")
         command.add_argument("--csv", metavar="FOLDER", help="also export every table as CSV, to a new folder")
+        for option, meaning in job.options.items():
+            command.add_argument(f"--{option.replace('_', '-')}", type=_count, default=argparse.SUPPRESS, help=meaning)
     arguments = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderlens").setLevel(logging.INFO)
     job = JOBS[arguments.job]
-    tables = job.run(SparkSession.getActiveSession() or build_session(), arguments.input, arguments.output)
+    options = {name: value for name, value in vars(arguments).items() if name in job.options}
+    tables = job.run(SparkSession.getActiveSession() or build_session(), arguments.input, arguments.output, **options)
     if arguments.csv:
         for name, table in tables.items():
             write_csv(table, f"{arguments.csv}/{name}.csv")
     for name in job.shown:
         print(name)
         tables[name].show(100, truncate=False)
+
+
+def _count(text: str) -> int | None:
+    return None if text == "all" else int(text)

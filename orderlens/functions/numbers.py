@@ -8,6 +8,9 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from orderlens.functions.columns import ColumnOrName, column, quoted
 
+# Means of one constant differ in their last bits. Values this close, relative to their size, count as constant.
+SUMMATION_NOISE = 1e-12
+
 
 def number(name: str) -> Column:
     """The named column as a double, with NaN read as null."""

@@ -12,6 +12,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.numbers import SUMMATION_NOISE
+
 _SUM_FAN_IN = 32
 _TASKS_PER_PARTITION = 4
 _MAX_WAVES = 32
@@ -93,7 +95,7 @@ class Moments(NamedTuple):
 
     def _without_noise(self) -> "Moments":
         """Averages of one constant differ in their last bits, which standardizing would blow up to a feature."""
-        varies = ~np.isclose(self.low, self.high, rtol=1e-13, atol=0.0)
+        varies = ~np.isclose(self.low, self.high, rtol=SUMMATION_NOISE, atol=0.0)
         return self._replace(mean=np.where(varies, self.mean, self.low), variance=self.variance * varies)
 
 

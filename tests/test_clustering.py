@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.models.components import Projection, with_coordinates
-from orderlens.models.kmeans import elbow, fit_kmeans, require_distinct_points
+from orderlens.models.kmeans import elbow, finish_starts, fit_kmeans, require_distinct_points
 from orderlens.operators.encoding import Vocabulary
 from orderlens.operators.features import FeatureLayout
 from orderlens.operators.personas import PERSONA_MEASURES, WEEKEND_ADVICE, name_personas, profile_segments
@@ -38,6 +38,12 @@ def test_two_components_are_kept_even_if_one_explains_everything(table):
     assert set(values(with_coordinates(projection.transform(df)), "pc3")) == {None}
 
 
+def test_the_limit_on_components_is_a_parameter(table):
+    df = table(", ".join(f"x{no} double" for no in range(6)), np.random.default_rng(0).normal(size=(50, 6)).tolist())
+    layout = FeatureLayout(df.columns, Vocabulary({}))
+    assert [len(Projection.fit(df, layout, limit).axes) for limit in (2, 5)] == [2, 5]
+
+
 def test_without_variance_there_is_no_spectrum(spark, table):
     df = table("a double, b double", [(1.0, None)] * 3)
     projection = Projection.fit(df, FeatureLayout(df.columns, Vocabulary({})))
@@ -59,6 +65,14 @@ def test_kmeans_seeded_on_a_small_sample_matches_a_search_over_all_points(points
         assert clustering.wcss <= 1.02 * best_wcss(points, k)
 
 
+def test_all_ten_starts_converge_on_all_points_even_if_far_behind(points_table):
+    points = np.random.default_rng(0).lognormal(size=(1_500, 2))
+    reached = finish_starts(points_table(points), "id", [5], n_starts=10, seed=42, seeding_sample=40)
+    assert sorted(reached) == [(5, start) for start in range(10)]
+    assert all(start.has_converged and sum(start.sizes) == len(points) for start in reached.values())
+    assert max(start.wcss for start in reached.values()) > 1.02 * min(start.wcss for start in reached.values())
+
+
 def test_too_few_distinct_points(points_table):
     df = points_table(np.array([[0.0, 1.0], [5.0, 5.0]] * 10))
     clustering = fit_kmeans(df, "id", [5])[5]
@@ -105,6 +119,19 @@ def test_estimated_silhouettes_are_close_when_few_points_are_anchors(points_tabl
         assert overall == pytest.approx(expected[no].mean(), abs=0.02)
 
 
+def test_many_clusters_take_more_scans_and_never_the_exact_method(points_table, monkeypatch):
+    rng, labels = np.random.default_rng(3), np.arange(6_000) % 150
+    points = rng.uniform(0, 60, (150, 2))[labels] + rng.normal(size=(6_000, 2))
+    monkeypatch.delattr("orderlens.operators.silhouette.exact_silhouettes")
+    df = points_table(points, labels)
+    found = estimated_silhouettes(df, "id", [F.col("label")], anchors_per_cluster=35).collect()
+    expected = silhouettes(points, labels)
+    assert len(found) == 150
+    for _, cluster_id, n_points, mean, overall in found:
+        assert n_points == 40
+        assert (mean, overall) == pytest.approx((expected[cluster_id::150].mean(), expected.mean()), abs=0.03)
+
+
 def test_a_single_cluster_has_no_silhouette(points_table):
     df = points_table(np.eye(3))
     assert exact_silhouettes(df, "id", F.col("label")).collect() == [(0, 3, None, None)]

@@ -1,7 +1,7 @@
 """Small conveniences for building columns."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column
@@ -35,6 +35,16 @@ def constant(values: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
+def count_leading(array: Column, holds: Callable[[Column], Column], max_length: int) -> Column:
+    """By binary search, the number of entries for which a condition ``holds``, given that these come first."""
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(holds(F.try_element_at(array, found + step)), found + step).otherwise(found)
+
+    steps = [2**power for power in reversed(range(max_length.bit_length()))]
+    return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
+
+
 def aliased(expressions: Mapping[str, Column | str]) -> list[Column]:
     """Name columns or SQL expressions, for ``select`` and ``agg``."""
     return [

@@ -1,43 +1,55 @@
 """A Parquet table that takes upserts and deletes by key, for clusters without a transactional table format."""
 
+import math
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from orderlens.functions.columns import count_leading
 from orderlens.operators.joins import filter_by_keys, prefilter_by_keys
 from orderlens.operators.ranking import first_per_group
 from orderlens.sources import files
 
-SNAPSHOT_EVERY = 16
+MAX_LAYERS = 8
+FILE_BYTES = 32 * 2**20
+
+
+class _Layer(NamedTuple):
+    """A folder of rows. In a sorted one, each file holds one range of keys."""
+
+    name: str
+    n_bytes: int
+    is_sorted: bool
 
 
 class _Manifest(NamedTuple):
-    """What makes up one version: a snapshot and the changes since, each named by the version that wrote it."""
+    """What makes up one version: layers from the oldest to the newest, of which the newest with a key decides."""
 
     version: int
     previous: int
     schema: dict[str, Any]
-    snapshot: int
-    changes: list[int]
+    layers: list[_Layer]
 
 
 class KeyedTable:
-    """A snapshot plus the changes since, each in a folder of its own that is never rewritten once committed.
+    """Layers of changes, each in a folder of its own that is never rewritten once committed.
 
-    A version exists from the moment its manifest is complete, so a stopped writer leaves the earlier version readable
-    and no reader sees half a change. An update writes only the rows it changes; every ``snapshot_every`` updates they
-    are folded into a new snapshot. There must be one writer at a time. Nothing is ever removed here: leave folders
-    that recent manifests no longer name to the storage's own retention rules.
+    A version exists from the moment its manifest is complete, so a stopped writer leaves the earlier version readable.
+    An update writes only the rows it changes. A layer is rewritten only once the layers above it are as large as
+    itself, and a large one is sorted so that a lookup opens only the files that can hold its keys.
+
+    There must be one writer at a time. Nothing is ever removed here: leave folders that recent manifests no longer
+    name to the storage's own retention rules.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
-        self.spark, self.path, self.keys, self.snapshot_every = spark, path, list(keys), snapshot_every
-        newest_first = reversed(files.matching(spark, f"{path}/manifests/*.json"))
-        complete = filter(None, (files.read_json(spark, found) for found in newest_first))
-        self._latest = next((_Manifest(**content) for content in complete), None)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.spark, self.path, self.keys = spark, path, list(keys)
+        hint = files.read_json(spark, f"{path}/latest.json")
+        places = map(self._place, hint["versions"]) if hint else files.matching(spark, f"{path}/manifests/*.json")[::-1]
+        self._latest = next(filter(None, map(self._manifest, places)), None)
 
     @property
     def exists(self) -> bool:
@@ -51,18 +63,20 @@ class KeyedTable:
     def read(self, around: DataFrame | None = None) -> DataFrame:
         """The rows of the latest version.
 
-        ``around`` is a stored table of the wanted values of some columns. Rows with other values may then be left
-        out, which spares the snapshot a shuffle.
+        ``around`` is a stored table with the wanted values of the first key. Rows with others may then be left out.
         """
-        return self._rows(self._manifest(self.version), around)
+        if not self.exists:
+            raise FileNotFoundError(f"{self.path} has no committed version")
+        rows = self._decisive(self._latest, self._latest.layers, around and around.select(self.keys[0]))
+        return rows.where("NOT _is_removed").drop("_is_removed", "_version")
 
     def changed_since(self, version: int) -> DataFrame:
-        """All rows that later versions added or removed."""
-        manifest, later = self._manifest(self.version), []
-        while manifest.version > version:
-            later.append(manifest.version)
-            manifest = self._manifest(manifest.previous)
-        return self._changes(manifest, later).drop("_is_removed", "_version")
+        """All rows that later versions added or removed, with ``_is_removed`` and ``_version``."""
+        manifest, later = self._latest, []
+        while manifest and manifest.version > version:
+            later.append(f"{self.path}/changes/{manifest.version}")
+            manifest = self._manifest(self._place(manifest.previous))
+        return self._rows(self._latest, later)
 
     def commit(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> None:
         """Take out all stored rows with the keys of ``removed`` or of ``rows``, and put ``rows`` in.
@@ -73,52 +87,74 @@ class KeyedTable:
         version = self.version + 1 if version is None else version
         if version <= self.version:
             return
-        if self._latest is None:
-            manifest = self._write_snapshot(rows, version)
-        else:
-            manifest = self._write_changes(rows, removed, version)
-            if len(manifest.changes) >= self.snapshot_every:
-                manifest = self._write_snapshot(self._rows(manifest), version)
-        files.write_json(self.spark, f"{self._place('manifests', version)}.json", manifest._asdict())
-        self._latest = manifest
-
-    def _write_snapshot(self, rows: DataFrame, version: int) -> _Manifest:
-        self._write(rows, "snapshots", version)
-        return _Manifest(version, self.version, rows.schema.jsonValue(), snapshot=version, changes=[])
-
-    def _write_changes(self, rows: DataFrame, removed: DataFrame | None, version: int) -> _Manifest:
         changes = rows.withColumn("_is_removed", F.lit(False))
         if removed is not None:
             changes = changes.unionByName(removed.withColumn("_is_removed", F.lit(True)), allowMissingColumns=True)
-        self._write(changes.withColumn("_version", F.lit(version).cast("bigint")), "changes", version)
-        return self._latest._replace(version=version, previous=self.version, changes=[*self._latest.changes, version])
+        newest = self._write(changes.withColumn("_version", F.lit(version).cast("bigint")), f"changes/{version}")
+        schema, layers = self._latest[2:] if self._latest else (rows.schema.jsonValue(), [])
+        manifest = self._folded(_Manifest(version, self.version, schema, [*layers, newest]))
+        # The hint spares readers a listing. It names the version before too, in case the manifest never follows.
+        files.write_json(self.spark, f"{self.path}/latest.json", {"versions": [version, self.version]})
+        files.write_json(self.spark, self._place(version), manifest._asdict())
+        self._latest = manifest
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _folded(self, manifest: _Manifest) -> _Manifest:
+        """If there are many layers or the newest is large, unite those that the ones above them outweigh."""
+        layers, sizes = manifest.layers, [layer.n_bytes for layer in manifest.layers]
+        first = next((no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :])), len(sizes) - 1)
+        if sizes[-1] <= FILE_BYTES and (len(layers) <= MAX_LAYERS or first == len(layers) - 1):
+            return manifest
+        rows, n_files = self._decisive(manifest, layers[first:]), math.ceil(sum(sizes[first:]) / FILE_BYTES)
+        rows = (rows if first else rows.where("NOT _is_removed")).repartitionByRange(n_files, *self.keys)
+        folded = self._write(rows.sortWithinPartitions(*self.keys), f"folded/{manifest.version}", is_sorted=True)
+
+        key, place = F.struct(self.keys[0]), f"{self.path}/{folded.name}"
+        by_file = self._rows(manifest, [place]).groupBy(F.col("_metadata.file_name").alias("name"))
+        ranges = by_file.agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        listed = F.sort_array(F.collect_list(F.struct("low", "high", "name")))
+        bounds = (F.to_json(listed[end]).alias(end) for end in ("low", "high"))
+        in_order = ranges.agg(listed["name"].alias("names"), *bounds).first()
+        files.write_json(self.spark, f"{place}/_ranges.json", in_order.asDict())
+        return manifest._replace(layers=[*layers[:first], folded])
+
+    def _write(self, rows: DataFrame, name: str, is_sorted: bool = False) -> _Layer:
         """Overwriting only ever meets the remains of an attempt that was stopped before its manifest."""
-        rows.write.mode("overwrite").parquet(self._place(kind, version))
-
-    def _rows(self, manifest: _Manifest, around: DataFrame | None = None) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        rows = self.spark.read.schema(schema).parquet(self._place("snapshots", manifest.snapshot))
-        if around is not None:
-            rows = prefilter_by_keys(rows, around)
-        if not manifest.changes:
-            return rows
-        changes = self._changes(manifest, manifest.changes)
-        current = first_per_group(changes, self.keys, [F.desc("_version"), "_is_removed"]).where("NOT _is_removed")
-        return filter_by_keys(rows, changes, self.keys, "left_anti").union(current.select(*schema.names))
-
-    def _changes(self, manifest: _Manifest, versions: Sequence[int]) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        return _Layer(name, files.fingerprint(self.spark, f"{self.path}/{name}")["bytes"], is_sorted)
+
+    def _decisive(self, manifest: _Manifest, layers: Sequence[_Layer], around: DataFrame | None = None) -> DataFrame:
+        """Each key's newest row or removal. The bottom layer, which may repeat keys, is filtered and not ranked."""
+
+        def rows_of(some: Sequence[_Layer]) -> DataFrame:
+            rows = self._rows(manifest, [place for layer in some for place in self._files(layer, around)])
+            return prefilter_by_keys(rows, around) if around and any(layer.is_sorted for layer in some) else rows
+
+        n_bottom = int(layers[0] == manifest.layers[0])
+        if len(layers) == n_bottom:
+            return rows_of(layers)
+        changes = rows_of(layers[n_bottom:])
+        newest = first_per_group(changes, self.keys, [F.desc("_version"), "_is_removed"])
+        return filter_by_keys(rows_of(layers[:n_bottom]), changes, self.keys, "left_anti").union(newest)
+
+    def _files(self, layer: _Layer, around: DataFrame | None) -> list[str]:
+        """The layer's folder, or those of its files whose range holds a wanted value."""
+        place = f"{self.path}/{layer.name}"
+        if around is None or not layer.is_sorted or layer.n_bytes <= FILE_BYTES:
+            return [place]
+        ranges, key = files.read_json(self.spark, f"{place}/_ranges.json"), F.struct(self.keys[0])
+        lows, highs = (F.from_json(F.lit(ranges[end]), ArrayType(around.schema)) for end in ("low", "high"))
+        first = count_leading(highs, lambda high: high < key, len(ranges["names"]))
+        end = count_leading(lows, lambda low: low <= key, len(ranges["names"]))
+        spans = around.select(first, end).distinct().collect()
+        return [f"{place}/{name}" for name in {name for span in spans for name in ranges["names"][slice(*span)]}]
+
+    def _rows(self, manifest: _Manifest, places: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add("_is_removed", "boolean").add("_version", "long")
-        return self.spark.read.schema(schema).parquet(*(self._place("changes", version) for version in versions))
-
-    def _manifest(self, version: int) -> _Manifest:
-        if self._latest and version == self.version:
-            return self._latest
-        content = files.read_json(self.spark, f"{self._place('manifests', version)}.json")
-        if content is None:
-            raise FileNotFoundError(f"{self.path} has no committed version {version}")
-        return _Manifest(**content)
-
-    def _place(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/{version:010d}"
+        return self.spark.read.schema(schema).parquet(*places)
+
+    def _manifest(self, place: str) -> _Manifest | None:
+        content = files.read_json(self.spark, place)
+        return content and _Manifest(**content | {"layers": [_Layer(*layer) for layer in content["layers"]]})
+
+    def _place(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010d}.json"

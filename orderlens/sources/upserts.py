@@ -1,8 +1,8 @@
 """Keeping stored orders, and summaries of them, current with a feed of change messages."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import aliased
@@ -27,7 +27,7 @@ def merge_latest(orders: KeyedTable, events: DataFrame, carried: Sequence[str] =
         orders.commit(latest)
         return
     latest = materialize(latest)
-    stored = materialize(filter_by_keys(orders.read(around=latest.select("order_id")), latest, ["order_id"]))
+    stored = materialize(filter_by_keys(orders.read(around=latest), latest, ["order_id"]))
     known = {"_stored": "max(struct(sent_at, event_id))", **{name: F.max(name) for name in carried}}
     compared = latest.join(stored.groupBy("order_id").agg(*aliased(known)), "order_id", "left")
     newer = compared.where("_stored IS NULL OR struct(sent_at, event_id) > _stored").drop("_stored")
@@ -35,16 +35,42 @@ def merge_latest(orders: KeyedTable, events: DataFrame, carried: Sequence[str] =
     orders.commit(newer, removed=filter_by_keys(stored, newer, ["order_id"]))
 
 
+def refresh_totals(totals: KeyedTable, orders: KeyedTable, amounts: Mapping[str, Column]) -> None:
+    """Bring per-group sums up to the version of ``orders``, from the changed rows alone.
+
+    Added rows count up and replaced ones down, so the amounts must be whole or decimal numbers, which leave no trace.
+    Totals that fell behind, because a run stopped between the two commits, catch up on the next call.
+    """
+    if totals.version < orders.version:
+        signed = {name: F.when(F.col("_is_removed"), -amount).otherwise(amount) for name, amount in amounts.items()}
+        rows = orders.changed_since(totals.version).select(*totals.keys, *aliased(signed))
+        if totals.exists:
+            touched = rows.select(*totals.keys).distinct()
+            rows = rows.union(filter_by_keys(totals.read(around=touched), touched, totals.keys))
+        totals.commit(rows.groupBy(*totals.keys).agg(*(F.sum(name).alias(name) for name in amounts)), orders.version)
+
+
 def refresh_summary(summary: KeyedTable, orders: KeyedTable, summarize: Callable[[DataFrame], DataFrame]) -> None:
-    """Bring a table of per-group figures up to the version of ``orders``.
+    """Like ``refresh_totals``, for figures that cannot be subtracted, such as distinct counts and extremes.
 
-    Only the groups that a changed order entered or left are summarized again, from their stored orders. Unlike adding
-    and subtracting, that is exact for distinct counts and extremes and lets no rounding error build up. A summary that
-    fell behind, because a run stopped between the two commits, catches up on the next call.
+    The groups that a changed order entered or left are summarized again. Their orders come from a second copy, which
+    is sorted by group so that the others are not read.
     """
+    by_group = KeyedTable(summary.spark, f"{summary.path}_members", [*summary.keys, *orders.keys])
+    _follow(by_group, orders)
     if not summary.exists:
-        summary.commit(summarize(orders.read()), orders.version)
+        summary.commit(summarize(by_group.read()), orders.version)
     elif summary.version < orders.version:
         touched = materialize(orders.changed_since(summary.version).select(*summary.keys).distinct())
-        current = filter_by_keys(summarize(orders.read(around=touched)), touched, summary.keys)
+        current = filter_by_keys(summarize(by_group.read(around=touched)), touched, summary.keys)
         summary.commit(current, orders.version, removed=touched)
+
+
+def _follow(copy: KeyedTable, original: KeyedTable) -> None:
+    """Bring a table with the same rows under other keys up to the version of the original."""
+    if not copy.exists:
+        copy.commit(original.read(), original.version)
+    elif copy.version < original.version:
+        newest = first_per_group(original.changed_since(copy.version), copy.keys, [F.desc("_version"), "_is_removed"])
+        rows = newest.where("NOT _is_removed").drop("_is_removed", "_version")
+        copy.commit(rows, original.version, removed=newest.where("_is_removed").select(*copy.keys))

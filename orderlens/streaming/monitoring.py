@@ -14,22 +14,23 @@ from orderlens.session import concurrently
 from orderlens.sources import exports
 from orderlens.sources.keyed import KeyedTable
 from orderlens.sources.outputs import OutputFolder
-from orderlens.streaming.runner import append_batch, distinct_events, for_each_batch, start, state_on_disk, stream_table
+from orderlens.streaming.runner import (
+    append_batch,
+    current_rows,
+    distinct_events,
+    for_each_batch,
+    start,
+    state_on_disk,
+    stream_table,
+)
 
 
 def start_order_exports(lines: DataFrame, out: OutputFolder, interval: str | None = None) -> StreamingQuery:
     """Append arriving lines to ``orders`` or ``rejected_lines``, and keep ``load_report`` current per file."""
-    report, outcome = _load_report(out), F.col("outcome")
-    measures = {
-        "n_lines": F.count("*"),
-        **{f"n_{kind}": F.count_if(outcome == kind) for kind in exports.OUTCOMES},
-        "n_without_date": F.count_if((outcome == exports.ACCEPTED) & F.isnull("order_date")),
-        "first_order_date": F.min("order_date"),
-        "last_order_date": F.max("order_date"),
-    }
+    report = _load_report(out)
 
     def load(parsed: DataFrame, batch_id: int) -> None:
-        figures = parsed.groupBy("file_name").agg(*aliased(measures))
+        figures = _outcomes_by_file(parsed)
         concurrently(
             out.spark,
             lambda: append_batch(out, "orders", exports.accepted_orders(parsed), batch_id),
@@ -42,19 +43,17 @@ def start_order_exports(lines: DataFrame, out: OutputFolder, interval: str | Non
 
 def stream_order_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the export lines that have arrived and return what became of each file's lines."""
-    out = OutputFolder(spark, output_dir, "export-stream")
-    start_order_exports(stream_table(spark, data_dir, "export_lines"), out).awaitTermination()
-    return _load_report(out).read()
+    out, lines = OutputFolder(spark, output_dir, "export-stream"), stream_table(spark, data_dir, "export_lines")
+    start_order_exports(lines, out).awaitTermination()
+    return current_rows(_load_report(out), like=_outcomes_by_file(exports.parse_lines(lines)))
 
 
 def start_contract_failures(events: DataFrame, out: OutputFolder, interval: str | None = None) -> StreamingQuery:
     """Append messages that break the source rules to ``quarantined_events``, and keep ``daily_breaches`` current."""
     daily = _daily_breaches(out)
-    counters = {_counter_name(check): F.count_if(check.breach) for check in checks_for(events.schema, SOURCE_RULES)}
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        by_day = batch.groupBy(F.to_date("sent_at").alias("sent_day"))
-        figures = by_day.agg(*aliased({"n_events": F.count("*"), **counters}))
+        figures = _breaches_by_day(batch)
         concurrently(
             out.spark,
             lambda: append_batch(out, "quarantined_events", set_aside(batch, SOURCE_RULES)[1], batch_id),
@@ -72,28 +71,50 @@ def stream_contract_failures(spark: SparkSession, data_dir: str, output_dir: str
     checks = checks_for(events.schema, SOURCE_RULES)
     cells = [(check.rule.column_name, check.name, F.col(_counter_name(check))) for check in checks]
     by_check = stack(cells, "column_name, check_name, n_failed")
-    return _daily_breaches(out).read().select("sent_day", by_check, "n_events").where("n_failed > 0")
+    daily = current_rows(_daily_breaches(out), like=_breaches_by_day(events))
+    return daily.select("sent_day", by_check, "n_events").where("n_failed > 0")
 
 
 def start_model_metrics(scores: DataFrame, out: OutputFolder, interval: str | None = None) -> StreamingQuery:
     """Keep ``daily_model_metrics`` current. The stream's state is five counters per model and day."""
-    counters = {"n_skipped": F.count("*") - F.count_if(evaluation.is_usable()), **evaluation.confusion_counters()}
-    counts = scores.groupBy("model_name", F.to_date("scored_at").alias("score_day")).agg(*aliased(counters))
-    writer = for_each_batch(evaluation.with_class_scores(counts), _daily_model_metrics(out).commit)
+    writer = for_each_batch(_metrics_by_day(scores), _daily_model_metrics(out).commit)
     return start(writer.outputMode("update"), out, "model_metrics", interval)
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the score log so far and return each model's precision, recall and F1 by day, where drift would show."""
-    out = OutputFolder(spark, output_dir, "metrics-stream")
-    start_model_metrics(stream_table(spark, data_dir, "risk_scores"), out).awaitTermination()
-    return _daily_model_metrics(out).read()
+    out, scores = OutputFolder(spark, output_dir, "metrics-stream"), stream_table(spark, data_dir, "risk_scores")
+    start_model_metrics(scores, out).awaitTermination()
+    return current_rows(_daily_model_metrics(out), like=_metrics_by_day(scores))
+
+
+def _outcomes_by_file(parsed: DataFrame) -> DataFrame:
+    outcome = F.col("outcome")
+    measures = {
+        "n_lines": F.count("*"),
+        **{f"n_{kind}": F.count_if(outcome == kind) for kind in exports.OUTCOMES},
+        "n_without_date": F.count_if((outcome == exports.ACCEPTED) & F.isnull("order_date")),
+        "first_order_date": F.min("order_date"),
+        "last_order_date": F.max("order_date"),
+    }
+    return parsed.groupBy("file_name").agg(*aliased(measures))
+
+
+def _breaches_by_day(events: DataFrame) -> DataFrame:
+    counters = {_counter_name(check): F.count_if(check.breach) for check in checks_for(events.schema, SOURCE_RULES)}
+    return events.groupBy(F.to_date("sent_at").alias("sent_day")).agg(*aliased({"n_events": F.count("*"), **counters}))
+
+
+def _metrics_by_day(scores: DataFrame) -> DataFrame:
+    counters = {"n_skipped": F.count("*") - F.count_if(evaluation.is_usable()), **evaluation.confusion_counters()}
+    counts = scores.groupBy("model_name", F.to_date("scored_at").alias("score_day")).agg(*aliased(counters))
+    return evaluation.with_class_scores(counts)
 
 
 def _accumulate(table: KeyedTable, figures: DataFrame, batch_id: int, extremes: Mapping[str, Callable]) -> None:
     """Fold a batch's figures into the stored ones. They are summed unless ``extremes`` names another aggregate."""
     if table.exists:
-        stored = filter_by_keys(table.read(), figures, table.keys)
+        stored = filter_by_keys(table.read(around=figures), figures, table.keys)
         combined = {name: extremes.get(name, F.sum)(name) for name in figures.columns if name not in table.keys}
         figures = stored.unionByName(figures).groupBy(*table.keys).agg(*aliased(combined))
     table.commit(figures, batch_id)

@@ -1,27 +1,27 @@
 """The change feed as it arrives: cleaned messages, current risk scores, and figures by month and by customer.
 
 A message is a whole version of one order and may replace an earlier one at any time. Jobs that count orders keep each
-order's latest version in a table, and summarize again only the months or customers that a batch touches.
+order's latest version in a table. Months add and subtract what changed; customers are summarized again if touched.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.columns import ColumnOrName, aliased, double
-from orderlens.functions.numbers import number, percent
+from orderlens.functions.numbers import number, percent, ratio
 from orderlens.functions.orders import AMOUNTS, CHECKOUT_FEATURES, LABEL, OUTLIER_FLAGS, coupon_or_none
 from orderlens.operators.customers import measure_customers
 from orderlens.operators.features import with_checkout_features, with_label
 from orderlens.operators.outliers import Fences, winsorize
 from orderlens.plans.scoring import SCORE_COLUMNS, OrderScorer
+from orderlens.session import small_table
 from orderlens.sources.keyed import KeyedTable
 from orderlens.sources.outputs import OutputFolder
+from orderlens.sources.schemas import ddl
 from orderlens.sources.tables import read_table
-from orderlens.sources.upserts import merge_latest, refresh_summary
-from orderlens.streaming.runner import distinct_events, start, state_on_disk, stream_table
+from orderlens.sources.upserts import merge_latest, refresh_summary, refresh_totals
+from orderlens.streaming.runner import current_rows, distinct_events, start, state_on_disk, stream_table
 
 _VERSION = ("order_id", "sent_at", "event_id")
 _MONTHLY_SHARES = {"weekend_pct": "is_weekend_order", "coupon_pct": "coupon_used", "problem_pct": LABEL}
@@ -42,10 +42,7 @@ def start_prepare_orders(
     events: DataFrame, fences: Fences, out: OutputFolder, interval: str | None = None
 ) -> StreamingQuery:
     """Append each distinct message to ``prepared_events``, filled, with features and capped by fitted values."""
-    filled = {name: F.coalesce(number(name), double(median)) for name, median in fences.medians.items()}
-    featured = with_checkout_features(distinct_events(events).withColumns(filled))
-    prepared = winsorize(featured, fences.bounds).withColumn("coupon_code", coupon_or_none())
-    writer = prepared.writeStream.format("parquet").option("path", out.path("prepared_events"))
+    writer = _prepared(events, fences).writeStream.format("parquet").option("path", out.path("prepared_events"))
     with state_on_disk(out.spark):
         return start(writer, out, "prepare_orders", interval)
 
@@ -55,16 +52,16 @@ def stream_prepare_orders(spark: SparkSession, data_dir: str, output_dir: str |
     out = OutputFolder(spark, output_dir, "cleaning-stream")
     if not out.has_saved("fences"):
         out.save("fences", Fences.fit(read_table(spark, data_dir, "raw_orders"), AMOUNTS))
-    events = stream_table(spark, data_dir, "order_feed")
-    start_prepare_orders(events, out.load("fences", Fences), out).awaitTermination()
-    prepared = out.read("prepared_events")
+    events, fences = stream_table(spark, data_dir, "order_feed"), out.load("fences", Fences)
+    start_prepare_orders(events, fences, out).awaitTermination()
+    prepared = spark.read.schema(_prepared(events, fences).schema).parquet(out.path("prepared_events"))
     return prepared.select("event_id", "order_id", *AMOUNTS, "coupon_code", *CHECKOUT_FEATURES, *OUTLIER_FLAGS)
 
 
 def start_fraud_scores(
     events: DataFrame, scorer: OrderScorer, out: OutputFolder, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the score of each order's latest version in ``current_scores``."""
+    """Keep the score of each order's latest version in ``current_scores``, reading only the files that hold it."""
     scores = _table(out, "current_scores", "order_id")
 
     def update(batch: DataFrame, _batch_id: int) -> None:
@@ -78,44 +75,72 @@ def stream_fraud_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     out = OutputFolder(spark, output_dir, "scoring-stream")
     if not OrderScorer.is_saved(out):
         OrderScorer.train(read_table(spark, data_dir, "cleaned_orders"), out)
-    start_fraud_scores(stream_table(spark, data_dir, "order_feed"), OrderScorer.load(out), out).awaitTermination()
-    return _table(out, "current_scores", "order_id").read().select("order_id", "event_id", *SCORE_COLUMNS)
+    events, scorer = stream_table(spark, data_dir, "order_feed"), OrderScorer.load(out)
+    start_fraud_scores(events, scorer, out).awaitTermination()
+    scores = current_rows(_table(out, "current_scores", "order_id"), like=scorer.score(events, _VERSION))
+    return scores.select("order_id", "event_id", *SCORE_COLUMNS)
 
 
 def start_monthly_kpis(events: DataFrame, out: OutputFolder, interval: str | None = None) -> StreamingQuery:
-    """Keep one row of headline figures per month in ``monthly_kpis``."""
+    """Keep one row of counts and sums per month in ``monthly_kpis``, which ``read_monthly_kpis`` turns into rates."""
+    orders, months = _table(out, "monthly_kpis_orders", "order_id"), _table(out, "monthly_kpis", "month_end")
+    amounts = {
+        "n_orders": F.lit(1),
+        **{flag: F.col(flag) for flag in _MONTHLY_SHARES.values()},
+        "n_priced": F.isnotnull("total_price").cast("int"),
+        "total_price": F.col("total_price").cast("decimal(38, 15)"),
+    }
 
-    def summarize(orders: DataFrame) -> DataFrame:
-        shares = {name: percent(F.sum(flag), F.count("*")) for name, flag in _MONTHLY_SHARES.items()}
-        figures = {"n_orders": "count(*)", **shares, "avg_order_value": "avg(total_price)"}
-        return orders.where("month_end IS NOT NULL").groupBy("month_end").agg(*aliased(figures))
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        merge_latest(orders, batch)
+        refresh_totals(months, orders, amounts)
 
     versions = _versions(events, F.last_day("order_date").alias("month_end"), "is_weekend_order")
-    return _start_summary(versions, summarize, out, "monthly_kpis", "month_end", interval)
+    return start(versions.writeStream.foreachBatch(update), out, "monthly_kpis", interval)
+
+
+def read_monthly_kpis(out: OutputFolder) -> DataFrame:
+    """Each month's volume, rates and mean order value, as far as the stream has come."""
+    months = _table(out, "monthly_kpis", "month_end")
+    figures = {name: percent(flag, "n_orders") for name, flag in _MONTHLY_SHARES.items()}
+    figures["avg_order_value"] = ratio(F.col("total_price").cast("double"), "n_priced")
+    if not months.exists:
+        columns = {"month_end": "date", "n_orders": "bigint", **dict.fromkeys(figures, "double")}
+        return small_table(out.spark, [], ddl(columns))
+    with_orders = months.read().where("month_end IS NOT NULL AND n_orders > 0")
+    return with_orders.select("month_end", "n_orders", *aliased(figures))
 
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take in the messages that have arrived and return each month's volume, rates and mean order value."""
     out = OutputFolder(spark, output_dir, "monthly-stream")
     start_monthly_kpis(stream_table(spark, data_dir, "order_feed"), out).awaitTermination()
-    return _table(out, "monthly_kpis", "month_end").read()
+    return read_monthly_kpis(out)
 
 
 def start_customer_totals(events: DataFrame, out: OutputFolder, interval: str | None = None) -> StreamingQuery:
     """Keep one row per customer in ``customer_totals``. A customer whose last order moves away is removed."""
+    orders, customers = _table(out, "customer_totals_orders", "order_id"), _table(out, "customer_totals", "customer_id")
 
-    def summarize(orders: DataFrame) -> DataFrame:
-        return measure_customers(orders.where("customer_id IS NOT NULL"), _CUSTOMER_MEASURES)
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        merge_latest(orders, batch)
+        refresh_summary(customers, orders, _customer_totals)
 
-    versions = _versions(events, "customer_id", "order_date", "product")
-    return _start_summary(versions, summarize, out, "customer_totals", "customer_id", interval)
+    return start(_customer_versions(events).writeStream.foreachBatch(update), out, "customer_totals", interval)
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take in the messages that have arrived and return each customer's order count, spend and rates."""
-    out = OutputFolder(spark, output_dir, "customer-stream")
-    start_customer_totals(stream_table(spark, data_dir, "order_feed"), out).awaitTermination()
-    return _table(out, "customer_totals", "customer_id").read()
+    out, events = OutputFolder(spark, output_dir, "customer-stream"), stream_table(spark, data_dir, "order_feed")
+    start_customer_totals(events, out).awaitTermination()
+    totals = _table(out, "customer_totals", "customer_id")
+    return current_rows(totals, like=_customer_totals(_customer_versions(events)))
+
+
+def _prepared(events: DataFrame, fences: Fences) -> DataFrame:
+    filled = {name: F.coalesce(number(name), double(median)) for name, median in fences.medians.items()}
+    featured = with_checkout_features(distinct_events(events).withColumns(filled))
+    return winsorize(featured, fences.bounds).withColumn("coupon_code", coupon_or_none())
 
 
 def _versions(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -124,21 +149,12 @@ def _versions(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return described.select(*_VERSION, "total_price", "coupon_used", LABEL, *columns)
 
 
-def _start_summary(
-    versions: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    out: OutputFolder,
-    name: str,
-    key: str,
-    interval: str | None,
-) -> StreamingQuery:
-    orders, summary = _table(out, f"{name}_orders", "order_id"), _table(out, name, key)
+def _customer_versions(events: DataFrame) -> DataFrame:
+    return _versions(events, "customer_id", "order_date", "product")
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        merge_latest(orders, batch)
-        refresh_summary(summary, orders, summarize)
 
-    return start(versions.writeStream.foreachBatch(update), out, name, interval)
+def _customer_totals(orders: DataFrame) -> DataFrame:
+    return measure_customers(orders.where("customer_id IS NOT NULL"), _CUSTOMER_MEASURES)
 
 
 def _table(out: OutputFolder, name: str, key: str) -> KeyedTable:

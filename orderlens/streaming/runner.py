@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderlens.session import small_table
 from orderlens.sources import files
+from orderlens.sources.keyed import KeyedTable
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.schemas import TABLES, ddl
 from orderlens.sources.tables import table_path
@@ -57,9 +59,25 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def start(writer: DataStreamWriter, out: OutputFolder, name: str, interval: str | None) -> StreamingQuery:
-    """Start a query with its checkpoint in the output folder."""
+    """Start a query with its checkpoint in the output folder.
+
+    Batch numbers mean something only under the checkpoint that gave them out. The outputs therefore record their
+    stream's id, and a missing or different checkpoint is an error before anything is written.
+    """
+    checkpoint, claim = out.path(f"checkpoints/{name}"), out.path(f"{name}_stream.json")
+    owner = files.read_json(out.spark, claim)
+    if owner and owner["id"] != (files.read_json(out.spark, f"{checkpoint}/metadata") or {}).get("id"):
+        raise ValueError(f"The outputs in {out.root} belong to another checkpoint. Restore it, or use a new folder.")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", out.path(f"checkpoints/{name}")).start()
+    query = writer.option("checkpointLocation", checkpoint).start()
+    if not owner:
+        files.write_json(out.spark, claim, {"id": query.id})
+    return query
+
+
+def current_rows(table: KeyedTable, like: DataFrame) -> DataFrame:
+    """What a stream has stored so far. Before its first batch that is no row, with the columns of ``like``."""
+    return table.read() if table.exists else small_table(table.spark, [], ddl(dict(like.dtypes)))
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

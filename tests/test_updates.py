@@ -32,14 +32,14 @@ JOBS = {
 
 def forget_last_commit(log: Path) -> None:
     """Leave a commit log as a crash just before its last entry would."""
-    last = max(entry for entry in log.iterdir() if not entry.name.startswith("."))
+    last = max(log.glob("[0-9]*"), key=lambda entry: int(entry.stem))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
 @pytest.fixture(scope="module")
 def runs(spark, odd_dir, tmp_path_factory):
-    """Per job, its folder and its result after two deliveries in random order, with a crash between them."""
+    """Per job, its folder and its result after no delivery and then two, in random order and with a crash between."""
 
     def run(job, folder):
         arriving, standing = JOBS[job]
@@ -47,8 +47,11 @@ def runs(spark, odd_dir, tmp_path_factory):
             shutil.copytree(table_path(odd_dir, standing), table_path(str(folder), standing))
         rows = read_rows(odd_dir, arriving)
         random.Random(1).shuffle(rows)
+        Path(table_path(str(folder), arriving)).mkdir()
+        before_any = job(spark, str(folder), str(folder / "out"))
+        assert before_any.isEmpty() == job.__name__.startswith("stream")
         write_rows(folder, arriving, rows[::2])
-        job(spark, str(folder), str(folder / "out"))
+        assert job(spark, str(folder), str(folder / "out")).dtypes == before_any.dtypes
         for log in folder.glob("out/checkpoints/*/commits"):
             forget_last_commit(log)
         sent_again = rows[:60] if arriving == "order_feed" else []
@@ -65,6 +68,16 @@ def test_the_result_equals_a_full_rebuild(runs, job):
     assert_same_rows(rows, run_sql(folder, SQL[job]).fetchall())
 
 
+@pytest.mark.parametrize("job", [job for job in JOBS if job.__name__.startswith("stream")])
+def test_a_fresh_checkpoint_over_old_outputs_is_refused_before_any_write(spark, runs, job, tmp_path):
+    folder, _ = runs[job].result()
+    out = shutil.copytree(folder / "out", tmp_path / "out", ignore=shutil.ignore_patterns("checkpoints"))
+    before = {path: path.stat().st_mtime_ns for path in out.rglob("*")}
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job(spark, str(folder), str(out))
+    assert {path: path.stat().st_mtime_ns for path in out.rglob("*")} == before
+
+
 def test_a_replayed_batch_doubles_no_loaded_line(spark, runs):
     folder, report = runs[monitoring.stream_order_exports].result()
     accepted, rejected = (spark.read.parquet(str(folder / "out" / name)) for name in ("orders", "rejected_lines"))

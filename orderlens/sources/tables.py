@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from orderlens.functions.columns import aliased, column
 from orderlens.functions.dates import parse_timestamp
 from orderlens.operators.ranking import with_row_ids
 from orderlens.session import materialize
+from orderlens.sources.conversions import convert
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.schemas import TABLES, Layout, ddl
 
@@ -32,23 +34,23 @@ def read_dataset(spark: SparkSession, path: str, layout: Layout, optional: Seque
     """Read a job's input with a declared schema: CSV if the path ends in ``.csv`` or ``.csv.gz``, else Parquet.
 
     Columns are found by name, where ``UnitPrice`` and ``unit_price`` are the same. A missing path is an error, and so
-    is a missing column that is not ``optional``, which Spark would otherwise fill with nulls. Dates that are declared
-    as text may already be stored as timestamps.
+    is a missing column that is not ``optional``, which Spark would otherwise fill with nulls. A column of another
+    type is converted, and a value that this would change is an error. Dates that are declared as text may already be
+    stored as dates or timestamps.
     """
-    if path.rstrip("/").endswith((".csv", ".csv.gz")):
-        text = spark.read.options(multiLine="true", mode="FAILFAST", **_CSV).csv(path)
-        headings = _headings(text, layout, optional)
-        typed = text.select(*aliased({name: _from_text(heading, layout[name]) for name, heading in headings.items()}))
-        # Jobs scan a few columns at a time, which for CSV would mean parsing all of it every time.
-        return OutputFolder(spark, None, "csv").publish("parsed", typed)
-
-    stored = spark.read.parquet(path)
-    headings, stored_types = _headings(stored, layout, optional), dict(stored.dtypes)
-    declared = {
-        heading: "timestamp_ntz" if stored_types[heading] == "timestamp_ntz" else layout[name]
-        for name, heading in headings.items()
-    }
-    return spark.read.schema(ddl(declared)).parquet(path).toDF(*headings)
+    is_csv = path.rstrip("/").endswith((".csv", ".csv.gz"))
+    stored = read_csv_text(spark, path) if is_csv else spark.read.parquet(path)
+    fields = {name: stored.schema[heading] for name, heading in _headings(stored, layout, optional).items()}
+    typed = stored.select(*aliased({name: _as_declared(field, layout[name]) for name, field in fields.items()}))
+    # Jobs scan a few columns at a time, which for CSV would mean parsing all of it every time.
+    return OutputFolder(spark, None, "csv").publish("parsed", typed) if is_csv else typed
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of CSV files, as text. A file is split among tasks unless a quoted field somewhere spans lines."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    spans_lines = not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+    return spark.read.options(multiLine=spans_lines, mode="FAILFAST", **_CSV).csv(path)
 
 
 def read_numbered(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -57,15 +59,15 @@ def read_numbered(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return table if "row_id" in table.columns else materialize(with_row_ids(table))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Export a table to a new folder of CSV files with headers. Lists become JSON text."""
+def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Export a table to a folder of CSV files with headers, by default a new one. Lists become JSON text."""
     lists = {name: F.to_json(column(name)) for name, data_type in df.dtypes if data_type.startswith("array")}
-    df.withColumns(lists).write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_CSV).csv(path)
+    df.withColumns(lists).write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_CSV).csv(path, mode)
 
 
 def with_parsed_dates(raw_orders: DataFrame) -> DataFrame:
     """Replace the text in ``order_date`` by a timestamp, or by null where it is not a real date."""
-    if dict(raw_orders.dtypes)["order_date"] != "string":
+    if dict(raw_orders.dtypes).get("order_date") != "string":
         return raw_orders
     return raw_orders.withColumn("order_date", parse_timestamp("order_date"))
 
@@ -80,14 +82,16 @@ def _headings(stored: DataFrame, layout: Layout, optional: Sequence[str]) -> dic
     return {name: heading for name, heading in headings.items() if heading}
 
 
-def _from_text(heading: str, data_type: str) -> Column:
-    """A CSV field with its declared type. Junk is an error, but ``nan`` is a gap and ``3.0`` a whole number."""
-    text = column(heading)
-    if data_type == "string":
-        return text
-    value = (F.regexp_replace(text, r"\.0+$", "") if data_type in ("int", "bigint") else text).try_cast(data_type)
-    complaint = F.raise_error(F.concat(F.lit(f"{heading} must be of type {data_type}, but holds: "), text))
-    return F.when(value.isNull() & (F.lower(text) != "nan"), complaint).otherwise(value)
+def _as_declared(field: StructField, data_type: str) -> Column:
+    stored_type = field.dataType.simpleString()
+    if data_type == "string" and stored_type in ("date", "timestamp", "timestamp_ntz"):
+        data_type = "timestamp_ntz"
+    if stored_type == data_type:
+        return column(field.name)
+    value, is_refused = convert(field, data_type)
+    stored_text = column(field.name).cast("string")
+    complaint = F.concat(F.lit(f"{field.name} must be of type {data_type}, but holds: "), stored_text)
+    return F.when(is_refused, F.raise_error(complaint)).otherwise(value)
 
 
 def _plain_spelling(name: str) -> str:

@@ -1,6 +1,7 @@
 """Reading inputs, publishing outputs, and the table that takes updates."""
 
-from datetime import datetime
+import math
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from orderlens.operators.features import FeatureLayout, RiskFeatures
 from orderlens.session import SHARED_FOLDER_SETTING, shared_folder
 from orderlens.sources.keyed import KeyedTable
 from orderlens.sources.outputs import OutputFolder
-from orderlens.sources.tables import read_dataset, read_numbered, write_csv
+from orderlens.sources.tables import read_csv_text, read_dataset, read_numbered, write_csv
 from tests.support import assert_same_rows
 
 LAYOUT = {"order_id": "string", "order_date": "timestamp_ntz", "unit_price": "double"}
@@ -42,6 +43,28 @@ def test_csv_numbers_may_be_spelled_as_floats_but_not_as_junk(spark, tmp_path):
         read_dataset(spark, str(sheet), layout)
 
 
+def test_one_csv_file_is_split_among_tasks_unless_a_field_spans_lines(spark, tmp_path):
+    session, sheet = spark.newSession(), tmp_path / "sheet.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    for middle, is_split in [(", ", True), ("\n", False)]:
+        sheet.write_text("no,address\n" + "".join(f'{no},"a ""b""{middle}c"\n' for no in range(200)))
+        fields = read_csv_text(session, str(sheet))
+        assert (fields.select(F.spark_partition_id()).distinct().count() > 2) == is_split
+        assert_same_rows(fields.collect(), [(str(no), f'a "b"{middle}c') for no in range(200)])
+
+
+def test_parquet_columns_are_converted_unless_a_number_would_change(spark, table, tmp_path):
+    layout = {"quantity": "bigint", "unit_price": "double", "order_date": "timestamp_ntz"}
+    rows = [(3.0, 7, date(2024, 1, 5)), (math.nan, None, None), (3.5, 2**53 + 1, None)]
+    for name, some in [("sound", rows[:2]), ("lossy", rows)]:
+        table("quantity double, unit_price bigint, order_date date", some).write.parquet(str(tmp_path / name))
+    converted = read_dataset(spark, str(tmp_path / "sound"), layout).collect()
+    assert converted == [(3, 7.0, datetime(2024, 1, 5)), (None, None, None)]
+    for name in ("quantity", "unit_price"):
+        with pytest.raises(PySparkException, match=f"{name} must be of type"):
+            read_dataset(spark, str(tmp_path / "lossy"), layout).select(name).collect()
+
+
 def test_a_missing_path_or_column_is_an_error(spark, tiny_dir, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_dataset(spark, str(tmp_path / "absent"), LAYOUT)
@@ -67,11 +90,12 @@ def test_default_outputs_go_to_the_shared_folder_which_a_cluster_must_name(spark
         shared_folder(cluster)
 
 
-def test_a_keyed_table_upserts_removes_and_folds_changes_into_snapshots(spark, table, tmp_path):
+def test_a_keyed_table_upserts_removes_and_folds_its_layers(spark, table, tmp_path, monkeypatch):
     def rows(*pairs):
         return table("key string, value int", pairs)
 
-    keyed = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+    monkeypatch.setattr("orderlens.sources.keyed.MAX_LAYERS", 2)
+    keyed = KeyedTable(spark, str(tmp_path), ["key"])
     keyed.commit(rows(("a", 1), ("a", 2), ("b", 1), (None, 1)))
     keyed.commit(rows(("a", 3), (None, 2)), removed=table("key string", [("a",)]))
     assert_same_rows(keyed.read().collect(), [("a", 3), ("b", 1), (None, 2)])
@@ -80,9 +104,9 @@ def test_a_keyed_table_upserts_removes_and_folds_changes_into_snapshots(spark, t
     keyed.commit(rows(("replayed", 0)), version=3)
 
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
-    assert len(list((tmp_path / "snapshots").iterdir())) == 2
+    assert len(list((tmp_path / "folded").iterdir())) == 1
     assert_same_rows(reopened.read().collect(), [("a", 3), ("b", 4), ("c", 1), (None, 2)])
-    assert_same_rows(reopened.changed_since(1).collect(), [("c", 1), ("b", 1), ("b", 4)])
+    assert_same_rows(reopened.changed_since(1).select("key", "value").collect(), [("c", 1), ("b", 1), ("b", 4)])
 
 
 def test_a_failed_commit_leaves_the_earlier_version_readable(spark, table, tmp_path):

@@ -1,12 +1,15 @@
 """Estimates for missing numbers from the most similar rows.
 
 Two rows can be compared only on the columns that both have. Rows are therefore grouped by their pattern of gaps, and
-each combination of target, shared columns and donor patterns becomes one space of a single neighbor join.
+each combination of target, shared columns and donor patterns becomes one space of a single neighbor join. A space
+costs a copy of its donors, so rows with a rare pattern are instead compared with all donors, in blocks. Both ways are
+exact and give the same estimates.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +18,14 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import aliased, constant, double
 from orderlens.functions.numbers import number
 from orderlens.operators.joins import join_small_lookup
+from orderlens.operators.neighbor_blocks import nearest_in_blocks
 from orderlens.operators.neighbors import NeighborSearch
-from orderlens.session import materialize, small_table
+from orderlens.session import concurrently, materialize, small_table
 
 N_DONORS = 5
-# Bounds the gap patterns at 256, and with them the routing tables that are broadcast.
-MAX_COLUMNS = 8
+# A pattern gets spaces if this many different rows have it, and if the table has few enough patterns to route.
+MIN_RECEIVERS = 4_096
+MAX_ROUTED_PATTERNS = 256
 
 _DONOR_MEAN = "try_divide(aggregate(neighbors.value, 0D, (total, value) -> total + value), size(neighbors))"
 
@@ -34,7 +39,9 @@ def estimate_from_complete_rows(
     row has, and ties go to the smaller ``row_id``. A row that finds no donor gets the column's mean.
     """
     gaps, row_id = _Gaps(df, [target, *helpers], mean_distance=False), F.col("row_id")
-    spaces, receivers = gaps.spaces(targets=[0], donor_patterns=[gaps.complete]), df.where(number(target).isNull())
+    if len(gaps.patterns) > MAX_ROUTED_PATTERNS:
+        raise ValueError(f"The helpers have over {MAX_ROUTED_PATTERNS} patterns of gaps; use fill_from_neighbors.")
+    spaces, receivers = gaps.spaces([0], [gaps.complete], gaps.patterns), df.where(number(target).isNull())
     queries, donors = gaps.queries(spaces, receivers, row_id), gaps.donors(spaces, df, row_id)
     found = NeighborSearch(n_donors, slack).nearest(queries, donors)
     estimates = found.selectExpr("id AS row_id", f"{_DONOR_MEAN} AS estimate", "neighbors.id AS donor_ids")
@@ -54,17 +61,14 @@ def fill_from_neighbors(df: DataFrame, columns: Sequence[str], n_donors: int = N
     """
     gaps, targets = _Gaps(df, columns, mean_distance=True), range(len(columns))
     combination = F.struct(*aliased(dict(zip(columns, gaps.values, strict=True))))
-    keyed = df.withColumn("_combination", F.when(gaps.pattern != gaps.complete, combination))
+    keyed = df.withColumn("_combination", F.when(gaps.pattern.contains("0"), combination))
     distinct = keyed.where("_combination IS NOT NULL").select("_combination").distinct()
     # The ids are arbitrary but fixed once stored. Donors all get the same one, which leaves ties to their values.
     combinations = materialize(distinct.withColumn("_id", F.monotonically_increasing_id()))
 
-    spaces, search = gaps.spaces(targets, gaps.patterns), NeighborSearch(n_donors)
-    queries = gaps.queries(spaces, combinations.select("_combination.*", "_id"), F.col("_id"))
-    by_space = search.nearest(queries, gaps.donors(spaces, df, F.lit(0).cast("bigint")))
-    target = constant([space.target for space in spaces], "array<int>")[F.col("space")]
-    by_cell = by_space.select(F.col("id").alias("_id"), target.alias("target"), "neighbors").repartition("_id")
-    found = by_cell.groupBy("_id", "target").agg(search.best_of_lists()).withColumn("estimate", F.expr(_DONOR_MEAN))
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "value"))), 1, n_donors).alias("neighbors")
+    by_cell = _candidates(gaps, combinations.select("_combination.*", "_id"), df, n_donors).repartition("_id")
+    found = by_cell.groupBy("_id", "target").agg(nearest).withColumn("estimate", F.expr(_DONOR_MEAN))
     by_target = [F.max(F.when(F.col("target") == no, F.col("estimate"))) for no in targets]
     estimates = found.groupBy("_id").agg(F.array(*by_target).alias("_estimates")).join(combinations, "_id")
 
@@ -76,6 +80,24 @@ def fill_from_neighbors(df: DataFrame, columns: Sequence[str], n_donors: int = N
     return joined.withColumns(filled).drop("_combination", "_estimates")
 
 
+def _candidates(gaps: "_Gaps", receivers: DataFrame, donors: DataFrame, n_donors: int) -> DataFrame:
+    """``distance`` and ``value`` of some donors for each ``_id`` and ``target``, among them the nearest."""
+    counts = receivers.groupBy(gaps.pattern).count().where(F.col("count") >= MIN_RECEIVERS)
+    common = dict(counts.collect()) if len(gaps.patterns) <= MAX_ROUTED_PATTERNS else {}
+    found = [small_table(donors.sparkSession, [], "_id bigint, target bigint, distance double, value double")]
+    if spaces := gaps.spaces(range(len(gaps.values)), gaps.patterns, [int(pattern, 2) for pattern in common]):
+        queries, givers = gaps.queries(spaces, receivers, F.col("_id")), gaps.donors(spaces, donors, F.expr("0L"))
+        target = constant([space.target for space in spaces], "array<int>")[F.col("space")]
+        lists = NeighborSearch(n_donors).nearest(queries, givers).withColumn("donor", F.explode("neighbors"))
+        found.append(lists.select("id", target, "donor.distance", "donor.value"))
+    rare = receivers.where(~gaps.pattern.isin(list(common)))
+    if n_rare := rare.count():
+        numbers = F.array(*(F.coalesce(value, F.lit(math.nan)) for value in gaps.values)).alias("numbers")
+        asking, giving = rare.select("_id", numbers), donors.select(numbers)
+        found.append(nearest_in_blocks(asking, n_rare, giving, len(gaps.values), n_donors))
+    return reduce(DataFrame.union, found)
+
+
 class _Space(NamedTuple):
     """Patterns that lack column ``target`` and patterns that have it, with exactly the ``shared`` columns in common."""
 
@@ -86,27 +108,32 @@ class _Space(NamedTuple):
 
 
 class _Gaps:
-    """The column means and the gap ``patterns`` of a table. In a pattern, bit i says that column i is present."""
+    """The column means and the gap ``patterns`` of a table, up to one more than can be routed.
+
+    In a pattern, bit i says that column i is present. In a table, a pattern is the text of its binary digits.
+    """
 
     def __init__(self, df: DataFrame, columns: Sequence[str], mean_distance: bool):
-        if len(columns) > MAX_COLUMNS:
-            raise ValueError(f"Neighbor imputation compares at most {MAX_COLUMNS} columns, not {list(columns)}.")
         self.values, self.mean_distance = [number(name) for name in columns], mean_distance
-        self.pattern = sum(value.isNotNull().cast("int") * 2**no for no, value in enumerate(self.values))
+        self.pattern = F.concat(*(F.when(value.isNull(), "0").otherwise("1") for value in reversed(self.values)))
         self.complete = 2 ** len(columns) - 1
-        measured = df.agg(F.sort_array(F.collect_set(self.pattern)), F.array(*map(F.avg, self.values)))
-        self.patterns, self.means = measured.first()
-
-    def spaces(self, targets: Sequence[int], donor_patterns: Sequence[int]) -> list[_Space]:
-        """Every way in which a row that lacks one of ``targets`` can be compared with a donor."""
+        patterns, [self.means] = concurrently(
+            df.sparkSession,
+            lambda: df.select(self.pattern).distinct().take(MAX_ROUTED_PATTERNS + 1),
+            lambda: df.agg(F.array(*map(F.avg, self.values))).first(),
+        )
+        self.patterns = sorted(int(pattern, 2) for (pattern,) in patterns)
+
+    def spaces(self, targets: Sequence[int], donor_patterns: Sequence[int], patterns: Sequence[int]) -> list[_Space]:
+        """Every way in which a row of one of ``patterns`` that lacks a target can be compared with a donor."""
         receivers = defaultdict(list)
         for target in targets:
             givers = [pattern for pattern in donor_patterns if pattern >> target & 1]
-            for receiver in (pattern for pattern in self.patterns if not pattern >> target & 1):
+            for receiver in (pattern for pattern in patterns if not pattern >> target & 1):
                 for shared in sorted({receiver & giver for giver in givers} - {0}):
                     comparable = tuple(giver for giver in givers if receiver & giver == shared)
                     receivers[target, shared, comparable].append(receiver)
-        return [_Space(*space, patterns) for space, patterns in receivers.items()]
+        return [_Space(*space, members) for space, members in receivers.items()]
 
     def queries(self, spaces: Sequence[_Space], rows: DataFrame, row_id: Column) -> DataFrame:
         return self._routed(spaces, [space.receivers for space in spaces], rows, row_id)
@@ -122,8 +149,8 @@ class _Gaps:
         for no, space in enumerate(spaces):
             weight = 1 / math.sqrt(space.shared.bit_count()) if self.mean_distance else 1.0
             weights = [weight * (space.shared >> position & 1) for position in range(len(self.values))]
-            routes += [(pattern, no, space.target, weights) for pattern in members[no]]
-        routing = small_table(rows.sparkSession, routes, "pattern int, space int, target int, weights array<double>")
+            routes += [(f"{pattern:0{len(weights)}b}", no, space.target, weights) for pattern in members[no]]
+        routing = small_table(rows.sparkSession, routes, "pattern string, space int, target int, weights array<double>")
         cells = rows.select(*aliased({"id": row_id, "numbers": F.array(*self.values), "pattern": self.pattern}))
         point = F.array(*(F.expr(f"coalesce(numbers[{no}] * weights[{no}], 0D)") for no in range(len(self.values))))
         routed = cells.join(F.broadcast(routing), "pattern")

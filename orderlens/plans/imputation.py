@@ -9,8 +9,9 @@ from orderlens.functions.columns import aliased, double
 from orderlens.functions.draws import DEFAULT_SEED
 from orderlens.functions.numbers import flag, number, ratio, round_mean
 from orderlens.functions.orders import AMOUNTS, coupon_or_none, coupon_used
+from orderlens.operators.features import with_order_features, with_risk_features
 from orderlens.operators.missing import ImputationPlan, fill_with_group_mode, mean_and_median
-from orderlens.operators.neighbor_fill import N_DONORS, estimate_from_complete_rows
+from orderlens.operators.neighbor_fill import N_DONORS, estimate_from_complete_rows, fill_from_neighbors
 from orderlens.operators.neighbors import APPROXIMATE_SLACK
 from orderlens.operators.profile import histograms
 from orderlens.operators.sampling import with_random_mask
@@ -21,12 +22,18 @@ from orderlens.sources.tables import read_numbered, read_table, table_path
 GAPPY_CATEGORIES = ("order_status", "payment_method", "referral_source")
 PRICE_HELPERS = ("quantity", "items_in_cart", "total_price")
 MASKED_FRACTION = 0.15
+MATRIX_FEATURES = (
+    *AMOUNTS,
+    *("order_month", "order_day_of_week", "coupon_used", "cart_fill_ratio", "customer_order_count"),
+    *("avg_item_value", "items_per_order", "price_per_unit"),
+)
 
 
 def imputation_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """What would be done about each column's gaps and why, without changing a row."""
-    plan = _full_plan(read_table(spark, data_dir, "marketplace_orders"))
-    return OutputFolder(spark, output_dir, "imputation").publish("imputation_log", plan.log(spark))
+    """What would be done about each column's gaps and why, without changing a row. The stored copy has the medians."""
+    orders = read_table(spark, data_dir, "marketplace_orders")
+    plan, out = _full_plan(orders), OutputFolder(spark, output_dir, "imputation")
+    return out.publish("imputation_log", plan.log(spark, plan.medians(orders))).drop("median")
 
 
 def impute_orders_by_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,6 +76,15 @@ def impute_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def impute_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve numeric features of every order, each gap filled from the five nearest orders that have the feature."""
+    orders = read_table(spark, data_dir, "marketplace_orders").withColumns({name: number(name) for name in AMOUNTS})
+    featured = with_risk_features(with_order_features(orders), threshold=None)
+    n_gaps = sum(flag(F.isnull(name)) for name in MATRIX_FEATURES).alias("n_gaps")
+    filled = fill_from_neighbors(materialize(featured.select("row_id", *MATRIX_FEATURES, n_gaps)), MATRIX_FEATURES)
+    return filled.select("row_id", *MATRIX_FEATURES, (F.col("n_gaps") - n_gaps).alias("n_filled"))
+
+
 def impute_knn(spark: SparkSession, data_dir: str, slack: float = 0.0) -> DataFrame:
     """Each missing unit price as the mean of the five complete orders most alike in quantity, cart and total."""
     orders = read_table(spark, data_dir, "marketplace_orders")
@@ -152,6 +168,7 @@ def _full_plan(orders: DataFrame) -> ImputationPlan:
 
 
 def _apply_and_log(plan: ImputationPlan, orders: DataFrame, output_dir: str | None) -> DataFrame:
-    spark = orders.sparkSession
-    out = OutputFolder(spark, output_dir, "imputation")
-    return concurrently(spark, lambda: plan.apply(orders), lambda: out.publish("imputation_log", plan.log(spark)))[0]
+    spark, medians = orders.sparkSession, plan.medians(orders)
+    out, log = OutputFolder(spark, output_dir, "imputation"), plan.log(spark, medians)
+    steps = (lambda: plan.apply(orders, medians=medians), lambda: out.publish("imputation_log", log))
+    return concurrently(spark, *steps)[0]

@@ -10,12 +10,12 @@ import pytest
 from orderlens.cli import main
 from orderlens.functions.orders import AMOUNTS, ENCODED_COLUMNS, SCALED_COLUMNS
 from orderlens.plans import features, imputation, outliers, profiling, quality
-from orderlens.plans.cleaning import run_cleaning
+from orderlens.plans.cleaning import cleaning_audit_trail, run_cleaning
 from orderlens.plans.cleaning_sql import PREPARE_ORDERS
 from orderlens.plans.imputation_sql import IMPUTE_KNN
 from orderlens.sources.schemas import PREPARED_ORDER, TABLES
 from orderlens.sources.tables import read_dataset, read_table, table_path, write_csv
-from tests.support import assert_same_rows, read_rows, run_sql, write_rows
+from tests.support import assert_same_rows, filled_from_neighbors, read_rows, run_sql, write_rows
 
 DATASETS = {"cleaned_orders", "encoded_orders", "scaled_orders"}
 REPORTS = {"raw_overview", "imputation_log", "outlier_report", "collinear_pairs", "scaling_log", "validation_failures"}
@@ -55,6 +55,52 @@ def test_a_csv_export_is_cleaned_from_the_command_line_and_a_rerun_replaces_it(s
         assert len(report) == 0 and len(report.columns) > 0
 
 
+def test_an_export_that_pandas_saved_again_is_cleaned_to_the_same_rows(spark, tiny_dir, tmp_path):
+    export = pd.read_parquet(table_path(tiny_dir, "raw_orders"))
+    export.to_parquet(tmp_path / "export.parquet")
+    cleaned = run_cleaning(spark, str(tmp_path / "export.parquet"), save=False).tables["cleaned_orders"]
+    assert export.quantity.dtype == float
+    assert_same_rows(cleaned.collect(), run_sql(tiny_dir, PREPARE_ORDERS).fetchall())
+
+
+def test_the_audit_trail_accounts_for_every_change_and_states_medians_and_limits(spark, data_dir, tmp_path):
+    trail = cleaning_audit_trail(spark, data_dir, str(tmp_path)).toPandas()
+    prepared, counts = run_sql(data_dir, PREPARE_ORDERS).df(), trail.groupby(["column_name", "action_name"]).size()
+    assert (trail.action_name == "drop_rows").sum() + len(prepared) == len(read_rows(data_dir, "raw_orders"))
+    for name in AMOUNTS:
+        capped = trail.query("column_name == @name and action_name == 'capped'")
+        assert sorted(capped.new_value) == pytest.approx(sorted(prepared[name][prepared[f"{name}_was_outlier"] == 1]))
+        assert not capped.old_value.between(prepared[name].min(), prepared[name].max()).any()
+    log = pd.read_parquet(tmp_path / "imputation_log").query("strategy != 'info'")
+    required = log.column_name[log.strategy == "drop_rows"]
+    survivors = pd.read_parquet(table_path(data_dir, "raw_orders")).dropna(subset=required)
+    for line in log.itertuples():
+        entries = trail.query("column_name == @line.column_name and action_name == @line.strategy")
+        n_filled = survivors[line.column_name].isna().sum()
+        assert len(entries) == (line.n_missing if line.strategy == "drop_rows" else n_filled)
+        assert line.strategy != "global_median" or (entries.new_value - line.median).abs().max() <= 0.0051
+    failures = pd.read_parquet(tmp_path / "validation_failures").set_index(["column_name", "check_name"])
+    assert counts[failures.index].tolist() == failures.n_failed.tolist()
+    too_full = trail.query("action_name == 'max_bound'")
+    assert (too_full.old_value > 1).all() and set(too_full.broken_limit) == {1.0}
+    assert failures.broken_limit["cart_fill_ratio", "max_bound"] == 1
+
+
+def test_the_feature_matrix_is_completed_as_by_brute_force(spark, data_dir):
+    def quotient(dividend, divisor):
+        return (dividend / divisor.replace(0, np.nan)).round(3)
+
+    orders = pd.read_parquet(table_path(data_dir, "marketplace_orders")).set_index("row_id")
+    dates, frequency = orders.order_date.dt, orders.customer_id.map(orders.customer_id.value_counts())
+    quantity, price, cart, total = (orders[name] for name in AMOUNTS)
+    ratios = quotient(total, cart), quotient(cart, quantity + 1), quotient(total, quantity)
+    checkout = dates.month, dates.dayofweek, orders.coupon_code.notna(), quotient(quantity, cart)
+    numbers = np.column_stack([quantity, price, cart, total, *checkout, frequency, *ratios])
+    filled = imputation.impute_feature_matrix(spark, data_dir).toPandas().set_index("row_id").loc[orders.index]
+    assert filled.pop("n_filled").tolist() == np.isnan(numbers).sum(axis=1).tolist()
+    np.testing.assert_allclose(filled, filled_from_neighbors(numbers), atol=1e-9)
+
+
 def test_without_saving_nothing_is_published(spark, tiny_dir, tmp_path):
     result = run_cleaning(spark, table_path(tiny_dir, "raw_orders"), str(tmp_path), save=False)
     assert set(result.tables) == DATASETS | REPORTS

@@ -2,12 +2,13 @@
 
 import math
 
+import numpy as np
 import pytest
 
-from orderlens.operators import missing
+from orderlens.operators import missing, neighbor_fill
 from orderlens.operators.missing import ImputationPlan, fill_with_group_mode
 from orderlens.operators.neighbor_fill import estimate_from_complete_rows, fill_from_neighbors
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, filled_from_neighbors, values
 
 
 def with_gaps(n_gaps: int, n_rows: int = 100) -> list[float | None]:
@@ -72,6 +73,16 @@ def test_neighbors_fill_from_original_values_and_fall_back_to_the_mean(table):
     assert_same_rows(filled.collect(), [*complete, (2.5, 25.0), (1.5, 12.0), (18.5 / 5, 172.0 / 5)])
 
 
+@pytest.mark.parametrize(("gappy", "min_receivers"), [(12, 1), (4, 30)], ids=["any pattern", "common patterns"])
+def test_twelve_columns_are_filled_as_by_brute_force(table, monkeypatch, gappy, min_receivers):
+    rng, names = np.random.default_rng(0), [f"x{no}" for no in range(12)]
+    numbers = rng.integers(0, 4, (500, 12)).astype(float)
+    numbers[:, :gappy][rng.random((500, gappy)) < 0.3] = np.nan
+    monkeypatch.setattr(neighbor_fill, "MIN_RECEIVERS", min_receivers)
+    filled = fill_from_neighbors(table(", ".join(f"{name} double" for name in names), numbers.tolist()), names)
+    assert_same_rows(filled.collect(), filled_from_neighbors(numbers).tolist())
+
+
 def test_a_lone_column_takes_its_mean_and_an_empty_one_stays_empty(table):
     df = table("x double, y double", [(1.0, None), (3.0, None), (None, None)])
     assert sorted(fill_from_neighbors(df, ["x", "y"]).collect()) == [(1.0, None), (2.0, None), (3.0, None)]

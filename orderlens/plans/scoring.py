@@ -18,6 +18,7 @@ from orderlens.operators.joins import prefilter_by_keys
 from orderlens.operators.outliers import winsorize
 from orderlens.plans.training import without_holdout
 from orderlens.session import concurrently
+from orderlens.sources import files
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import read_table
 
@@ -36,6 +37,10 @@ class RiskModel:
     risk_features: RiskFeatures
     classifier: LogisticModel
 
+    def put_in_use(self, out: OutputFolder) -> None:
+        """Save under the next number. The newest complete file counts, so a stopped writer harms no earlier model."""
+        out.save(f"risk_models/{max(_model_numbers(out), default=0) + 1}", self)
+
 
 @dataclass(frozen=True)
 class OrderScorer:
@@ -54,28 +59,31 @@ class OrderScorer:
             lambda: without_holdout(cleaned),
             lambda: out.publish("customer_order_counts", features.customer_order_counts(cleaned)),
         )
-        out.save("risk_model", RiskModel(caps, risk_features, untuned_logistic(sets)))
+        RiskModel(caps, risk_features, untuned_logistic(sets)).put_in_use(out)
 
     @staticmethod
     def is_saved(out: OutputFolder) -> bool:
-        return out.has_saved("risk_model")
+        return out.has_saved(_model_in_use(out))
 
     @classmethod
     def load(cls, out: OutputFolder) -> "OrderScorer":
-        return cls(out.load("risk_model", RiskModel), out.read("customer_order_counts"))
+        return cls(out.load(_model_in_use(out), RiskModel), out.read("customer_order_counts"))
 
     def narrowed_to(self, batch: DataFrame) -> "OrderScorer":
         """A scorer for one small batch, which does not shuffle the counts of all other customers."""
         return replace(self, customer_counts=prefilter_by_keys(self.customer_counts, batch.select("customer_id")))
 
-    def score(self, orders: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns of each order with its ``SCORE_COLUMNS``. No other row affects an order's score."""
-        fitted = self.model.risk_features
+    def prepare(self, orders: DataFrame) -> DataFrame:
+        """The orders with the model's features and ``is_scored``. No other row affects an order's features."""
         numbers = orders.withColumns({name: number(name) for name in AMOUNTS})
         checked = features.with_checkout_features(numbers.withColumn("is_scored", F.expr(_IS_SCORABLE)))
-        prepared = winsorize(features.with_customer_frequency(checked, self.customer_counts), self.model.caps)
-        probability = F.when(F.col("is_scored"), self.model.classifier.probability(fitted.layout))
-        scored = features.with_risk_features(prepared, fitted.threshold).withColumn("probability", probability)
+        capped = winsorize(features.with_customer_frequency(checked, self.customer_counts), self.model.caps)
+        return features.with_risk_features(capped, self.model.risk_features.threshold)
+
+    def score(self, orders: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns of each order with its ``SCORE_COLUMNS``."""
+        probability = F.when(F.col("is_scored"), self.model.classifier.probability(self.model.risk_features.layout))
+        scored = self.prepare(orders).withColumn("probability", probability)
         return scored.withColumn("predicted", predicted_class("probability")).select(*keep, *SCORE_COLUMNS)
 
 
@@ -86,3 +94,13 @@ def score_new_orders(spark: SparkSession, data_dir: str, output_dir: str | None
     scores = OrderScorer.load(out).score(read_table(spark, data_dir, "order_feed"), ["event_id", "order_id"])
     # Copies of a message get the same score, and narrow scores are cheaper to shuffle than whole messages.
     return out.publish("order_scores", scores.distinct())
+
+
+def _model_numbers(out: OutputFolder) -> list[int]:
+    found = files.matching(out.spark, out.path("risk_models/[0-9]*.json"))
+    return sorted((int(path.rpartition("/")[2].removesuffix(".json")) for path in found), reverse=True)
+
+
+def _model_in_use(out: OutputFolder) -> str:
+    """The name of the newest complete model, or that of the first if there is none."""
+    return next(filter(out.has_saved, (f"risk_models/{no}" for no in _model_numbers(out))), "risk_models/1")

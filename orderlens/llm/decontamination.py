@@ -62,7 +62,8 @@ def decontaminate(
         return spread(docs).where(F.size(scanners[0]("text").spans) == 0)
     rows = spread(docs).select(F.struct("*").alias("row"), "text", F.sha2("text", 256).alias("digest"))
     tainted = reduce(DataFrame.union, (rows.where(F.size(scan("text").spans) > 0) for scan in scanners))
-    return filter_by_keys(rows, materialize(tainted.select("digest").distinct()), ["digest"], "left_anti").select("row.*")
+    digests = materialize(tainted.select("digest").distinct())
+    return filter_by_keys(rows, digests, ["digest"], "left_anti").select("row.*")
 
 
 def _scanners(benchmark: DataFrame, window: int, max_part_bytes: int) -> list[Callable[[str], Column]]:
@@ -81,13 +82,15 @@ def _scanners(benchmark: DataFrame, window: int, max_part_bytes: int) -> list[Ca
 def _scanner(items: DataFrame, window: int) -> Callable[[str], Column]:
     fetched = items.select("item_id", "text").toArrow()
     indexed = Words.split(as_bytes(fetched["text"]), ALPHANUMERIC)
-    index = fetched["item_id"].combine_chunks(), tuple(indexed), list(map(tuple, wu_manber.build_tables(indexed, window)))
+    plain_tables = [tuple(table) for table in wu_manber.build_tables(indexed, window)]
+    index = fetched["item_id"].combine_chunks(), tuple(indexed), plain_tables
     shared = items.sparkSession.sparkContext.broadcast(index)
 
     def scan(texts: list[bytes]) -> pa.Array:
         item_ids, item_words, tables = shared.value
         words = Words.split(texts, ALPHANUMERIC)
-        is_hit, holders, found = wu_manber.search(words, Words(*item_words), [wu_manber.PatternTable(*t) for t in tables])
+        tables = [wu_manber.PatternTable(*table) for table in tables]
+        is_hit, holders, found = wu_manber.search(words, Words(*item_words), tables)
         found_ids = lists(holders, item_ids.take(found), len(texts))
         return structs(n_words=np.diff(words.bounds), item_ids=found_ids, spans=_spans(words, np.flatnonzero(is_hit)))
 
@@ -107,7 +110,8 @@ def _spans(words: Words, hits: np.ndarray) -> pa.Array:
 
 def _scan_in_parts(rows: DataFrame, scanners: list[Callable[[str], Column]]) -> DataFrame:
     """Scan once per part of the benchmark, and unite each row's items and overlapping spans."""
-    scans = (rows.select("doc_id", F.xxhash64("text").alias("digest"), scan("text").alias("found")) for scan in scanners)
+    digest = F.xxhash64("text").alias("digest")
+    scans = (rows.select("doc_id", digest, scan("text").alias("found")) for scan in scanners)
     findings = reduce(DataFrame.union, scans).select("doc_id", "digest", "found.*")
     united = findings.groupBy("doc_id", "digest", "n_words").agg(
         F.flatten(F.collect_set("item_ids")).alias("item_ids"),

@@ -71,7 +71,7 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from the ``text`` of all rows. A null text is empty, and repeated rows count each time.
 
-        There are ``n_classes`` squared slots, and ``2**table_bits`` rows of weights per feature and softmax. The learning
+        There are ``n_classes**2`` slots, and ``2**table_bits`` rows of weights per feature and softmax. The learning
         rate falls from round to round. At most ``max_frequent`` tokens are fetched and broadcast. The counts are exact;
         the weights depend on how the rows are partitioned. Without rows, all endings are equally likely.
         """
@@ -94,7 +94,7 @@ class LanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), and two log10 probabilities.
 
-        ``score`` is the model's, and ``perplexity`` follows from it. ``unigram_score`` is that of a baseline which gives
+        ``score`` is the model's, and gives ``perplexity``. ``unigram_score`` is that of a baseline which gives
         each token (count + 1) / (training tokens + distinct ones + 1). A null or empty text is just its end. Repeated
         rows are scored each time.
         """
@@ -185,7 +185,8 @@ def _summarize(counts: DataFrame, n_classes: int, max_frequent: int) -> tuple[Vo
     # Slots of like frequency form a class.
     order = np.argsort(-masses, kind="stable")
     ranks = np.argsort(order)
-    vocabulary = Vocabulary(pd.Index(tokens), frequencies, ranks[slots], ranks[:_N_ENDINGS], masses[order].reshape(n_classes, -1))
+    by_class = masses[order].reshape(n_classes, n_classes)
+    vocabulary = Vocabulary(pd.Index(tokens), frequencies, ranks[slots], ranks[:_N_ENDINGS], by_class)
     return vocabulary, int(histogram.n_tokens.sum()), int(histogram.n_distinct.sum())
 
 

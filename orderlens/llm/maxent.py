@@ -1,6 +1,6 @@
 """A hashed maximum-entropy model with a class-factored softmax (Mikolov and others, 2011), for one task's tokens.
 
-The outcomes are ``width * width`` slots. A slot's probability is that of its class times that of its place in the class,
+The outcomes are ``width**2`` slots. A slot's probability is that of its class times that of its place in the class,
 and each of the two softmaxes sums a fixed bias and one row of weights per feature, found by hashing.
 """
 

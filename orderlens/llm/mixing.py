@@ -66,7 +66,7 @@ class Mixture:
         return self.sources.select("origin.source", "weight", "source_size", "target")
 
     def counts(self) -> DataFrame:
-        """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``, without reading a text again."""
+        """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``. No text is read again."""
         return self._draw(self.outline).select("doc_id", "origin.source", "size", "source_size", "target", "copies")
 
     def documents(self) -> DataFrame:

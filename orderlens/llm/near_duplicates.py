@@ -62,7 +62,8 @@ class NearDuplicates:
         A text that is null or has no words links with nothing, and neither does a row with a null id; both are kept.
         Rows with one id count as one document, so repeated rows each get the same answer.
         """
-        sketch = text_function(partial(_sketch, self.n_words), "n_shingles bigint, fingerprint binary, signature binary")
+        schema = "n_shingles bigint, fingerprint binary, signature binary"
+        sketch = text_function(partial(_sketch, self.n_words), schema)
         texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
         sketches = spread(texts).select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
         sketches = materialize(sketches.withColumn("fingerprint", F.when(F.isnotnull("doc_id"), F.col("fingerprint"))))
@@ -98,7 +99,8 @@ class NearDuplicates:
 
         is_pivot, n_blocks = F.col("node") == F.col("pivot"), F.col("n_blocks")
         own_block = F.array(F.pmod(F.xxhash64("node"), n_blocks))
-        blocks = sized.withColumn("block", F.explode(F.when(is_pivot, F.sequence(F.lit(0), n_blocks - 1)).otherwise(own_block)))
+        every_block = F.sequence(F.lit(0), n_blocks - 1)
+        blocks = sized.withColumn("block", F.explode(F.when(is_pivot, every_block).otherwise(own_block)))
         # A group that fits one block is compared completely at once.
         marks = {"tile": F.xxhash64("group", "block"), "settled": is_pivot | (n_blocks == 1)}
         found = materialize(self._link(blocks.withColumns(marks)))
@@ -133,7 +135,8 @@ def _link_tiles(n_words: int, threshold: Fraction, batches: Iterator[pa.RecordBa
             for start, stop in pairwise(bounds[tiles.start : tiles.stop + 1]):
                 labels[start:stop] = start + _connect(sets.part(start - first, stop - first), threshold)
         nodes, settled = rows["node"].to_numpy(), np.isin(labels, labels[rows["settled"].to_numpy()])
-        yield pa.record_batch({"group": rows["group"].to_numpy(), "node": nodes, "other": nodes[labels], "settled": settled})
+        groups = rows["group"].to_numpy()
+        yield pa.record_batch({"group": groups, "node": nodes, "other": nodes[labels], "settled": settled})
 
 
 def _connect(sets: ShingleSets, threshold: Fraction) -> np.ndarray:

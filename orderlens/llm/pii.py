@@ -67,10 +67,11 @@ class PersonalDataTagger:
         return spread(docs.select("doc_id", "text")).select("doc_id", spans.alias("spans"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """Replace what ``find`` reports by its kind, as in ``[email]``. Null texts and other columns stay as they are."""
+        """Replace what ``find`` reports by its kind, as in ``[email]``. Null texts and other columns don't change."""
 
         def mask(texts: list[bytes]) -> list[str]:
-            return [_masked(text.decode(errors="replace"), spans) for text, spans in zip(texts, self._spans(texts), strict=True)]
+            decoded = (text.decode(errors="replace") for text in texts)
+            return list(map(_masked, decoded, self._spans(texts)))
 
         return spread(docs).withColumn("text", F.when(F.isnotnull("text"), text_function(mask, "string")("text")))
 
@@ -83,7 +84,9 @@ class PersonalDataTagger:
             for start, end, kind in matches:
                 is_matched[origin + start : origin + end] = True
                 found.append((origin + start, KINDS.index(kind), origin + end, True))
-        found += [(start, kind, end, False) for start, end, kind in self._tag(tokens) if not is_matched[start:end].all()]
+        for start, end, kind in self._tag(tokens):
+            if not is_matched[start:end].all():
+                found.append((start, kind, end, False))
 
         starts, kinds, ends, by_pattern = np.array(sorted(found), int).reshape(-1, 4).T
         owners, spans = np.searchsorted(words.text_starts, starts, side="right") - 1, [[] for _ in texts]

@@ -14,14 +14,22 @@ from orderlens.llm.pii_patterns import digits_of, find_patterns, is_card
 
 # How a cue of each role announces a value.
 _ANNOUNCEMENTS = {
-    "name": {"short title": ("{}. ", "{} "), "title": ("{} ",), "greeting": ("{} ", "{}, "), "name": ("{}: ", "{} is ")},
+    "name": {
+        "short title": ("{}. ", "{} "),
+        "title": ("{} ",),
+        "greeting": ("{} ", "{}, "),
+        "name": ("{}: ", "{} is "),
+    },
     "phone": {"short phone": ("{}. ", "{}: "), "phone": ("{}: ", "{} ", "{} number ", "{} me at ")},
     "card": {"card": ("{}: ", "{} ", "{} number ", "{} number is ")},
     "id": {"id": ("{}: ", "{} ", "{} number ", "{} number is ")},
 }
 # Layouts of values, with # for a digit and ? for a capital.
 _LAYOUTS = {
-    "phone": ("###-###-####", "(###) ###-####", "###.###.####", "0### ######", "0##########", "###-####", "### ### ####"),
+    "phone": (
+        *("###-###-####", "(###) ###-####", "###.###.####", "0### ######"),
+        *("0##########", "###-####", "### ### ####"),
+    ),
     "card": ("#### #### #### ####", "####-####-####-####", "################", "###############"),
     "id": ("###-##-####", "?########", "??#######", "#########", "??####################"),
     "harmless": ("#", "##", "###", "19##", "#.##", "#.#.#", "20##-##-##", "?#", "##%", "@???", "3##.3##.3##.3##"),

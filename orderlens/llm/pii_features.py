@@ -152,7 +152,9 @@ def _cues_before(words: Words, data: np.ndarray, roles: np.ndarray, chosen: np.n
     return [found[0], np.where(found[1] > 0, found[1], found[2])]
 
 
-def _mentions(lowered: bytes, starts: np.ndarray, ends: np.ndarray, digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _mentions(
+    lowered: bytes, starts: np.ndarray, ends: np.ndarray, digits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each token that ignores case, a possessive ending and a number's separators; and Luhn's check."""
     data = np.frombuffer(lowered, np.uint8)
     is_possessive = (ends - starts > 2) & (data[ends - 2] == ord("'")) & (data[ends - 1] == ord("s"))

@@ -60,7 +60,14 @@ def hilbert_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     placed = ShardLayout.plan(read_corpus_table(spark, sf_dir), N_SHARDS, balance="rows").assignments()
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard", "curve_index"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "CAST(NULL AS INT) AS grown_shard",
+        "curve_index",
     )
 
 

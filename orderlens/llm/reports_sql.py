@@ -8,15 +8,19 @@ BENCHMARK_CONTAMINATION = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words, least(len(words), 10) AS n FROM benchmark),
 windows AS (
-    SELECT item_id, n, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
+    SELECT item_id, n,
+        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
     FROM items WHERE n > 0
 ),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 ahead AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ten
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ten
     FROM words
 ),
-phrases AS (SELECT doc_id, place, n, array_to_string(ten[1:n], ' ') AS phrase FROM ahead, (SELECT DISTINCT n FROM windows)),
+phrases AS (
+    SELECT doc_id, place, n, array_to_string(ten[1:n], ' ') AS phrase FROM ahead, (SELECT DISTINCT n FROM windows)
+),
 hits AS (SELECT doc_id, item_id, unnest(range(place, place + n)) AS place FROM phrases JOIN windows USING (n, phrase)),
 found AS (SELECT doc_id, count(DISTINCT place) AS n, list_sort(list(DISTINCT item_id)) AS ids FROM hits GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
@@ -33,7 +37,8 @@ shingles AS MATERIALIZED (
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ),
 links AS MATERIALIZED (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
@@ -48,7 +53,8 @@ EXACT_LICENSE_PHRASES = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts),
 ahead AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 3 FOLLOWING) AS four
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 3 FOLLOWING) AS four
     FROM words
 ),
 places AS (

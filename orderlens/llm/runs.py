@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import constant
+from orderlens.functions.columns import constant, count_leading
 from orderlens.functions.draws import DEFAULT_SEED, uniform
 
 _KEYS_PER_RUN = 64
@@ -19,12 +19,7 @@ _KEYS_PER_RUN = 64
 
 def count_at_most(value: Column, ascending: Column, max_length: int) -> Column:
     """How many entries of a sorted array do not exceed ``value``, by binary search; 0 for a null."""
-    steps = constant([2**power for power in reversed(range(max_length.bit_length()))], "array<int>")
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(ascending, found + step) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    return count_leading(ascending, lambda entry: entry <= value, max_length)
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,12 @@ class ShardLayout:
 
     @classmethod
     def plan(
-        cls, docs: DataFrame, n_shards: int, dimensions: Sequence[str] = DIMENSIONS, balance: str = "rows", bits: int = 8
+        cls,
+        docs: DataFrame,
+        n_shards: int,
+        dimensions: Sequence[str] = DIMENSIONS,
+        balance: str = "rows",
+        bits: int = 8,
     ) -> "ShardLayout":
         """Order the rows along the curve and cut them into ``n_shards`` runs.
 
@@ -52,7 +57,7 @@ class ShardLayout:
         outline = materialize(_describe(docs, dimensions).drop("row"))
         axes = [partial(_cell, outline, f"axis_{number}", 2**bits) for number in range(len(dimensions))]
         curve = hilbert_index(concurrently(docs.sparkSession, *axes), bits)
-        key = F.array(F.lit(0).cast("bigint"), curve, F.coalesce("text_crc32", F.lit(-1)), F.xxhash64("doc_id"))
+        key = F.array(F.lit(0).cast("bigint"), curve, "text_crc32", F.xxhash64("doc_id"))
         outline = materialize(outline.withColumn("key", key))
         runs = Runs.fit(outline, ["rows", "size"])
 
@@ -68,7 +73,7 @@ class ShardLayout:
         return cls(docs, dimensions, outline, key, runs, first_positions[:n_shards])
 
     def assignments(self) -> DataFrame:
-        """``doc_id``, ``size``, ``text_crc32``, ``curve_index``, ``shard`` and ``slot``, without reading a text again."""
+        """``doc_id``, ``size``, ``text_crc32``, ``curve_index``, ``shard`` and ``slot``. No text is read again."""
         placed = self._place(self.outline)
         return placed.selectExpr("doc_id", "size", "text_crc32", "key[1] AS curve_index", "shard", "slot")
 
@@ -93,17 +98,19 @@ class ShardLayout:
 
     def _place(self, rows: DataFrame) -> DataFrame:
         firsts, position = constant(self.first_positions, "array<bigint>"), F.col("rows_before")
-        sharded = self.runs.accumulate(rows).withColumn("shard", count_at_most(position, firsts, len(self.first_positions)) - 1)
+        shard = count_at_most(position, firsts, len(self.first_positions)) - 1
+        sharded = self.runs.accumulate(rows).withColumn("shard", shard)
         return sharded.withColumn("slot", position - F.get(firsts, "shard"))
 
 
 def _describe(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    content = F.coalesce("text", F.lit("")).cast("binary")
     return docs.select(
         F.struct("*").alias("row"),
         "doc_id",
         F.lit(1).alias("rows"),
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.length(content).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
         *(column(name).alias(f"axis_{number}") for number, name in enumerate(dimensions)),
     )
 

@@ -51,7 +51,7 @@ class ShingleSets(NamedTuple):
     def fingerprints(self) -> np.ndarray:
         """128 bits for each set that is not empty, which identify it."""
         starts = self.bounds[:-1][self.sizes > 0]
-        return np.stack([np.add.reduceat(hashes, starts) for hashes in (self.shingles, scramble(self.shingles))], axis=1)
+        return np.column_stack([np.add.reduceat(hashes, starts) for hashes in (self.shingles, scramble(self.shingles))])
 
     def signatures(self) -> np.ndarray:
         """For each set that is not empty, 16 bits of its least shingle under each of ``N_MINHASHES`` orders."""

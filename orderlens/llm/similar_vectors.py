@@ -33,7 +33,7 @@ class SimilarVectors:
     """What counts as a near duplicate, and how hard to look.
 
     Vectors are linked if their cosine is at least ``threshold``; no false link is made. A shard holds at most
-    ``shard_size`` nodes, and each split sends a node to ``overlap`` shards. ``degree`` and ``beam`` are the graph's edges
+    ``shard_size`` nodes, and each split sends a node to ``overlap`` shards. ``degree`` and ``beam`` are the edges
     per node and the search's width. ``audit_size`` bounds the sample on which recall must reach ``min_recall``.
     """
 
@@ -46,14 +46,15 @@ class SimilarVectors:
     audit_size: int = 2048
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.shard_size, self.overlap, self.degree, self.beam, self.audit_size) < 1:
+        sizes = self.shard_size, self.overlap, self.degree, self.beam, self.audit_size
+        if not 0 < self.threshold <= 1 or min(sizes) < 1:
             raise ValueError("Give a threshold above 0 and at most 1, and positive sizes.")
 
     def group(self, embeddings: DataFrame) -> DataFrame:
         """For each row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` (least id reached) and ``kept``.
 
         ``audited_recall`` is the mean share of a sampled vector's true links that were found; it is an error if
-        ``MAX_ATTEMPTS`` ever wider searches leave it too low. A vector that is null, empty or zero, or that holds a null
+        ``MAX_ATTEMPTS`` ever wider searches leave it too low. A vector that is null, empty or zero, or holds a null
         or a number that is not finite, links with nothing, and neither does a row with a null id. Shorter vectors are
         padded with zeros. Repeated rows are each reported, and count as linked with each other.
         """
@@ -62,7 +63,8 @@ class SimilarVectors:
         nodes = materialize(alike.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         findings, recall = self._audited_findings(nodes.select("node", "copies", "vector"))
 
-        counted = nodes.drop("vector").join(findings.groupBy("node").agg(F.sum("n_rows").alias("n_rows")), "node", "left")
+        totals = findings.groupBy("node").agg(F.sum("n_rows").alias("n_rows"))
+        counted = nodes.drop("vector").join(totals, "node", "left")
         return label_components(rows.drop("vector"), "vec_id", counted, findings).select(
             "vec_id",
             F.expr("coalesce(n_rows, 0) + coalesce(copies - 1, 0) AS n_links"),

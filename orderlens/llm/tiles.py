@@ -25,7 +25,8 @@ def deal_into_tiles(members: DataFrame, load: Column, among_unsettled: bool = Tr
     end = F.when(settled, n_open).otherwise(n_open + n_settled)
     paired = sized.withColumn("partner", F.explode(F.when(first < end, F.sequence(first, end - 1))))
     tile = F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner"))
-    return paired.select(*members.columns, tile.alias("tile"), F.signum(block - F.col("partner")).cast("int").alias("side"))
+    side = F.signum(block - F.col("partner")).cast("int")
+    return paired.select(*members.columns, tile.alias("tile"), side.alias("side"))
 
 
 def tile_pairs(sides: np.ndarray) -> np.ndarray:

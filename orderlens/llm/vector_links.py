@@ -1,6 +1,6 @@
 """The steps that find and count links between vectors.
 
-They take tables of ``node``, ``copies`` (the rows that a node stands for) and ``vector``. Their findings give a node, the
+They take tables of ``node``, ``copies`` (the rows that it stands for) and ``vector``. Their findings give a node, the
 least node that it connects with in one task, and how many nodes and rows it is linked with there.
 """
 
@@ -99,7 +99,8 @@ def settle_crowds(
 
 def count_exactly(points: DataFrame, sample: pa.Table, threshold: float) -> dict[int, int]:
     """How many other nodes each sampled one is linked with, if any, by brute force."""
-    nodes, shared = sample["node"].to_numpy(), points.sparkSession.sparkContext.broadcast(unit_vectors(sample["vector"]))
+    nodes = sample["node"].to_numpy()
+    shared = points.sparkSession.sparkContext.broadcast(unit_vectors(sample["vector"]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(nodes), np.int64)

@@ -62,7 +62,8 @@ def _split(rows: DataFrame, overlap: int, threshold: float) -> DataFrame:
             points = unit_vectors(members["vector"]).astype(np.float32)
             centers = np.frombuffer(fitted["centers"][0].as_py(), np.float32).reshape(-1, points.shape[1])
             nearest = np.argsort(-points @ centers.T, axis=1)[:, :overlap]
-        return members.take(np.arange(len(members)).repeat(nearest.shape[1])).append_column("cluster", [nearest.ravel()])
+        repeated = members.take(np.arange(len(members)).repeat(nearest.shape[1]))
+        return repeated.append_column("cluster", [nearest.ravel()])
 
     drawn = rows.withColumn("draw", uniform(DEFAULT_SEED, "centers", "shard", "node"))
     sample = drawn.where(F.col("draw") * F.col("size") < F.col("n_clusters") * SAMPLES_PER_CLUSTER)

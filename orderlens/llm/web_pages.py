@@ -20,7 +20,8 @@ _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16"
 
 # The HTML elements that begin a new line.
 _BLOCKS = (
-    "address article aside blockquote br dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main "
+    "address article aside blockquote br dd div dl dt figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hr li main "
     "nav ol option p pre section table td th title tr ul"
 )
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
@@ -91,7 +92,8 @@ def decode(payload: bytes, fields: dict[str, str], max_bytes: int) -> str:
     The encoding is that of a byte order mark, else of the ``content-type`` field, else of the page, else UTF-8.
     """
     content = _unpack(payload, fields.get("content-encoding", "").lower(), max_bytes)
-    declared = _CHARSET.findall(fields.get("content-type", "").encode()) + _CHARSET.findall(content, 0, _DECLARATION_BYTES)
+    declared = _CHARSET.findall(fields.get("content-type", "").encode())
+    declared += _CHARSET.findall(content, 0, _DECLARATION_BYTES)
     marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
     for encoding in [*marked, *map(bytes.decode, declared)]:
         try:

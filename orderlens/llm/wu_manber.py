@@ -45,7 +45,8 @@ def build_tables(items: Words, window: int) -> list[PatternTable]:
         bounds = run_bounds(patterns[order].view(f"V{length * patterns.itemsize}").ravel())
         distinct = order[bounds[:-1]]
         shifts = _shifts(hashes, firsts[distinct], length, n_slots)
-        tables.append(PatternTable(length, shifts, keys[distinct], firsts[distinct], bounds, items.owners(firsts[order])))
+        holders = items.owners(firsts[order])
+        tables.append(PatternTable(length, shifts, keys[distinct], firsts[distinct], bounds, holders))
     return tables
 
 

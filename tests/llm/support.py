@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 
-ODD_TEXTS = [None, "", " \t\r\n", "?!", "12 34", "x", "Two WORDS", "naïve É 漢字 🙂 a\0b", "w" * 70_000, "la di " * 100_000]
+ODD_TEXTS = [None, "", " \t\r\n", "?!", "12 34", "x", "Two WORDS", "naïve É 漢字 🙂 a\0b"]
+ODD_TEXTS += ["w" * 70_000, "la di " * 100_000]
 # Names that the operators use for their own columns.
-CLASHING = "row key size rows run node group found guess kept origin weight number expected copies _salt digest a.b".split()
+CLASHING = ["row", "key", "size", "rows", "run", "node", "group", "found", "guess", "kept", "origin", "weight"]
+CLASHING += ["number", "expected", "copies", "_salt", "digest", "a.b"]
 
 
 def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]:

@@ -12,7 +12,7 @@ from orderlens.llm.decontamination import decontaminate, find_contamination
 from orderlens.llm.text import ALPHANUMERIC, Words
 from tests.llm.support import ODD_TEXTS, by_id, prose, with_clashing_columns
 
-ITEMS = [(10, "One two three four"), (9, "three four five"), (9, "three four five"), (None, "été"), (1, None), (2, "...")]
+ITEMS = [(10, "One two three four"), *[(9, "three four five")] * 2, (None, "été"), (1, None), (2, "...")]
 TEXTS = ["É, one TWO-three four five; six", "one two", "three", "un été", "one two threefour", *ODD_TEXTS]
 
 word_lists = st.lists(st.lists(st.sampled_from(["a", "b", "ab"]), max_size=90), max_size=4)

@@ -23,7 +23,8 @@ def plain_matches(text):
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
     def luhn(match):
-        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(match)[::-1])) % 10 == 0
+        doubled = (digit * (1 + place % 2) for place, digit in enumerate(digits(match)[::-1]))
+        return sum(sum(divmod(value, 10)) for value in doubled) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -45,7 +46,7 @@ def tagged(tagger, documents, texts):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a@.-+ (", "@x.y", "0", "1.2.", "256", "0255.", "4111", "1111 1111", "+1"]), max_size=25))
+@given(st.lists(st.sampled_from([*"a@.-+ (", "@x.y", "0", "1.2.", "256", "0255.", "4111", "1111 1111", "+1"])))
 def test_the_patterns_match_as_defined(pieces):
     assert find_patterns("".join(pieces).encode()) == plain_matches("".join(pieces))
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.draws import DEFAULT_SEED, ticket
+from orderlens.functions.draws import DEFAULT_SEED, uniform
 from orderlens.llm import skip_chain
 from orderlens.llm.pii_examples import make_example
 from orderlens.llm.pii_features import KINDS, LABELS, N_FEATURES, Span, Tokens, span_labels
@@ -49,11 +49,12 @@ class PersonalDataTagger:
     ) -> "PersonalDataTagger":
         """Learn without annotations, from invented mentions written into a sample of the corpus.
 
-        The sample is ``n_examples`` texts of at most ``max_example_bytes``. If there are fewer, they are used several
-        times; if there are none, the mentions stand alone.
+        The sample is ``n_examples`` texts of at most ``max_example_bytes``, out of a draw of about ten times as many.
+        If there are fewer, they are used several times; if there are none, the mentions stand alone.
         """
-        short = docs.select("doc_id", "text").where(F.octet_length("text") <= max_example_bytes)
-        sample = short.orderBy(ticket(seed, "examples", "doc_id"), "text").take(n_examples)
+        draw = uniform(seed, "examples", "doc_id")
+        drawn = docs.select("doc_id", "text").where(draw * docs.count() < 10 * n_examples)
+        sample = drawn.where(F.octet_length("text") <= max_example_bytes).orderBy(draw, "text").take(n_examples)
         rng, texts = random.Random(seed), [row.text for row in sample] or [""]
         return cls.fit([make_example(text, rng) for text in islice(cycle(texts), n_examples)])
 

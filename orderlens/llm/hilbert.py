@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import constant
+from orderlens.functions.columns import aliased, constant
 
 MAX_DIMENSIONS = 6
 
@@ -21,13 +21,16 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     n_corners = 2 ** len(cells)
     digits, successors = (constant(table, "array<int>") for table in _automaton(len(cells)))
 
+    def corner_at(walk: Column, level: Column) -> Column:
+        return sum(F.getbit(walk.cells[axis], level).cast("int") * 2**axis for axis in range(len(cells)))
+
     def descend(walk: Column, level: Column) -> Column:
-        corner = sum(F.getbit(cell, level).cast("int") * 2**axis for axis, cell in enumerate(cells))
-        entry = walk.state * n_corners + corner
+        entry = walk.state * n_corners + corner_at(walk, level)
         index = walk["index"] * n_corners + F.get(digits, entry)
-        return F.struct(index.alias("index"), F.get(successors, entry).alias("state"))
+        return F.struct(*aliased({"cells": walk.cells, "index": index, "state": F.get(successors, entry)}))
 
-    origin = F.struct(F.lit(0).cast("bigint").alias("index"), F.lit(0).alias("state"))
+    # The coordinates travel with the walk, since an expression inside a step is evaluated anew in every step.
+    origin = F.struct(*aliased({"cells": F.array(*cells), "index": "0L", "state": "0"}))
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), origin, descend)["index"]
 
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.draws import DEFAULT_SEED, ticket
+from orderlens.functions.draws import DEFAULT_SEED, uniform
 from orderlens.llm import vector_links
 from orderlens.llm.components import label_components
 from orderlens.llm.vector_shards import overlapping_shards, unit_vectors
@@ -26,6 +26,7 @@ from orderlens.session import materialize, small_table
 MAX_ATTEMPTS = 3
 
 _MIN_CROWD_IN_SAMPLE = 16
+_SPARE_DRAWS = 64
 
 
 @dataclass(frozen=True)
@@ -74,12 +75,13 @@ class SimilarVectors:
         )
 
     def _audited_findings(self, points: DataFrame) -> tuple[DataFrame, float]:
-        spark = points.sparkSession
-        sample = points.orderBy(ticket(DEFAULT_SEED, "audit", "node")).limit(self.audit_size).toArrow()
+        spark, n_nodes, draw = points.sparkSession, points.count(), uniform(DEFAULT_SEED, "audit", "node")
+        drawn = points.where(draw * n_nodes < 2 * self.audit_size + _SPARE_DRAWS)
+        sample = drawn.orderBy(draw).limit(self.audit_size).toArrow()
         if not len(sample):
             return small_table(spark, [], vector_links.FINDINGS), 1.0
         n_true = vector_links.count_exactly(points, sample, self.threshold)
-        centers = self._crowd_centers(unit_vectors(sample["vector"]), points.count())
+        centers = self._crowd_centers(unit_vectors(sample["vector"]), n_nodes)
         loose, in_crowds = vector_links.settle_crowds(points, centers, self.threshold, self.shard_size)
 
         search, sampled = self, F.broadcast(spark.createDataFrame(sample.select(["node"])))

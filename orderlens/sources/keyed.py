@@ -18,11 +18,10 @@ FILE_BYTES = 32 * 2**20
 
 
 class _Layer(NamedTuple):
-    """A folder of rows. In a sorted one, each file holds one range of keys."""
+    """A folder of rows. If it has more than one file's worth, each file holds one range of keys."""
 
     name: str
     n_bytes: int
-    is_sorted: bool
 
 
 class _Manifest(NamedTuple):
@@ -63,11 +62,13 @@ class KeyedTable:
     def read(self, around: DataFrame | None = None) -> DataFrame:
         """The rows of the latest version.
 
-        ``around`` is a stored table with the wanted values of the first key. Rows with others may then be left out.
+        ``around`` is a stored table with the wanted values of the first key. Rows with other values may then be
+        missing or out of date.
         """
         if not self.exists:
             raise FileNotFoundError(f"{self.path} has no committed version")
-        rows = self._decisive(self._latest, self._latest.layers, around and around.select(self.keys[0]))
+        wanted = None if around is None else around.select(self.keys[0])
+        rows = self._decisive(self._latest, self._latest.layers, wanted)
         return rows.where("NOT _is_removed").drop("_is_removed", "_version")
 
     def changed_since(self, version: int) -> DataFrame:
@@ -106,7 +107,7 @@ class KeyedTable:
             return manifest
         rows, n_files = self._decisive(manifest, layers[first:]), math.ceil(sum(sizes[first:]) / FILE_BYTES)
         rows = (rows if first else rows.where("NOT _is_removed")).repartitionByRange(n_files, *self.keys)
-        folded = self._write(rows.sortWithinPartitions(*self.keys), f"folded/{manifest.version}", is_sorted=True)
+        folded = self._write(rows.sortWithinPartitions(*self.keys), f"folded/{manifest.version}")
 
         key, place = F.struct(self.keys[0]), f"{self.path}/{folded.name}"
         by_file = self._rows(manifest, [place]).groupBy(F.col("_metadata.file_name").alias("name"))
@@ -117,17 +118,18 @@ class KeyedTable:
         files.write_json(self.spark, f"{place}/_ranges.json", in_order.asDict())
         return manifest._replace(layers=[*layers[:first], folded])
 
-    def _write(self, rows: DataFrame, name: str, is_sorted: bool = False) -> _Layer:
+    def _write(self, rows: DataFrame, name: str) -> _Layer:
         """Overwriting only ever meets the remains of an attempt that was stopped before its manifest."""
         rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        return _Layer(name, files.fingerprint(self.spark, f"{self.path}/{name}")["bytes"], is_sorted)
+        return _Layer(name, files.fingerprint(self.spark, f"{self.path}/{name}")["bytes"])
 
     def _decisive(self, manifest: _Manifest, layers: Sequence[_Layer], around: DataFrame | None = None) -> DataFrame:
         """Each key's newest row or removal. The bottom layer, which may repeat keys, is filtered and not ranked."""
 
         def rows_of(some: Sequence[_Layer]) -> DataFrame:
             rows = self._rows(manifest, [place for layer in some for place in self._files(layer, around)])
-            return prefilter_by_keys(rows, around) if around and any(layer.is_sorted for layer in some) else rows
+            is_small = all(layer.n_bytes <= FILE_BYTES for layer in some)
+            return rows if around is None or is_small else prefilter_by_keys(rows, around)
 
         n_bottom = int(layers[0] == manifest.layers[0])
         if len(layers) == n_bottom:
@@ -139,7 +141,7 @@ class KeyedTable:
     def _files(self, layer: _Layer, around: DataFrame | None) -> list[str]:
         """The layer's folder, or those of its files whose range holds a wanted value."""
         place = f"{self.path}/{layer.name}"
-        if around is None or not layer.is_sorted or layer.n_bytes <= FILE_BYTES:
+        if around is None or layer.n_bytes <= FILE_BYTES:
             return [place]
         ranges, key = files.read_json(self.spark, f"{place}/_ranges.json"), F.struct(self.keys[0])
         lows, highs = (F.from_json(F.lit(ranges[end]), ArrayType(around.schema)) for end in ("low", "high"))

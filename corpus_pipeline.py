@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 rows of their input unchanged, whatever other columns these have, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm.decontamination import decontaminate
@@ -12,6 +14,7 @@ from orderlens.llm.mixing import Mixture
 from orderlens.llm.near_duplicates import NearDuplicates
 from orderlens.llm.reports import N_SHARDS, SOURCE_WEIGHTS, read_corpus_table
 from orderlens.llm.sharding import ShardLayout
+from orderlens.session import build_session
 from orderlens.sources.outputs import OutputFolder
 
 
@@ -55,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = outputs.publish(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into training shards.")
+    parser.add_argument("data", help="a folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's Parquet table")
+    arguments = parser.parse_args()
+    run(SparkSession.getActiveSession() or build_session(), arguments.data, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,7 +1,7 @@
 """A flat proximity graph over the unit vectors of one shard: Vamana (Subramanya and others, 2019), in batches.
 
-A graph is a matrix with each node's neighbors in its row, padded with -1. A vector that is a near copy of a node gets
-no edges of its own and follows that node, its leader. Otherwise a clump of copies would fill every beam that meets it.
+A graph is a matrix with each node's neighbors in its row, padded with -1. A vector that is a near copy of a node is
+joined to that node alone, its leader. Otherwise a clump of copies would fill every beam that meets it.
 """
 
 import math
@@ -30,9 +30,10 @@ def build(points: np.ndarray, threshold: float, degree: int, beam: int) -> tuple
         found, similarity = greedy_search(points, graph, batch, np.full((len(batch), 1), entry), beam)
         follows = similarity[:, 0] >= threshold
         leaders[batch[follows]] = found[follows, 0]
-        if not follows.all():
-            batch = batch[~follows]
-            graph[batch] = robust_prune(points, batch, np.hstack([graph[batch], found[~follows]]), degree)
+        leaders[batch[~follows]] = _first_copies(points, batch[~follows], threshold)
+        if (leads := leaders[batch] == batch).any():
+            batch = batch[leads]
+            graph[batch] = robust_prune(points, batch, np.hstack([graph[batch], found[leads]]), degree)
             sources, places = np.nonzero(graph[batch] >= 0)
             incoming = as_graph(len(points), graph[batch][sources, places], batch[sources])
             targets = np.flatnonzero(incoming[:, 0] >= 0)
@@ -109,5 +110,13 @@ def range_search(points: np.ndarray, graph: np.ndarray, leaders: np.ndarray, thr
     return (pairs | pairs.T) & ~np.eye(n_points, dtype=bool)
 
 
+def _first_copies(points: np.ndarray, batch: np.ndarray, threshold: float) -> np.ndarray:
+    """Leaders among points that are inserted together, and so cannot find each other in the graph."""
+    follows, leaders = np.tril(points[batch] @ points[batch].T >= threshold, -1), batch.copy()
+    followers, earlier = np.nonzero(follows & ~follows.any(axis=1))
+    leaders[followers] = batch[earlier]
+    return leaders
+
+
 def _similarities(points: np.ndarray, nodes: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.where(others >= 0, (points.take(others, axis=0) @ points[nodes, :, None])[:, :, 0], -2)

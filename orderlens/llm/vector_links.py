@@ -33,6 +33,7 @@ def build_graphs(shards: DataFrame, threshold: float, degree: int, beam: int) ->
         shard = shard.sort_by("node")
         nodes, points = shard["node"].to_numpy(), unit_vectors(shard["vector"]).astype(np.float32)
         graph, leaders = proximity_graph.build(points, threshold, degree, beam)
+        graph = np.column_stack([graph, leaders])
         neighbors = lists(np.nonzero(graph >= 0)[0], nodes[graph[graph >= 0]], len(nodes))
         return shard.append_column("leader", [nodes[leaders]]).append_column("neighbors", neighbors)
 

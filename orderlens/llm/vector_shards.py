@@ -33,7 +33,7 @@ def overlapping_shards(points: DataFrame, shard_size: int, overlap: int, thresho
 
     All rows begin in one shard. One of more than ``shard_size`` rows is clustered on a sample of about
     ``SAMPLES_PER_CLUSTER`` rows per cluster, and every row goes to its ``overlap`` nearest centers. Where that does not
-    make a large shard much smaller, it stays and ``is_dense``. Nothing passes through the driver.
+    make a large shard much smaller, it stays and ``is_dense``. Nothing is fetched.
     """
     rows, finished = points.withColumns({"shard": F.lit(0).cast("bigint"), "size_before": F.lit(math.inf)}), None
     while True:

@@ -16,11 +16,12 @@ from orderlens.functions.draws import DEFAULT_SEED, ticket
 from orderlens.llm.runs import Runs
 from orderlens.operators.joins import join_small_lookup
 from orderlens.operators.ranking import number_rows
-from orderlens.session import materialize, small_table, spread
+from orderlens.session import materialize
 
 # Expected copies are whole multiples of 1 / _UNIT, so that their sums do not depend on the order of addition.
 _UNIT = 2**24
 _WORD = r"[^\x20\x09-\x0D]+"
+_NAMED_WEIGHTS = "array<struct<origin: struct<source: string>, weight: double>>"
 
 
 @dataclass(frozen=True)
@@ -83,14 +84,14 @@ def _measure(docs: DataFrame) -> DataFrame:
     """The source is wrapped in a struct, which joins with its like even where it is null."""
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
     origin = F.struct(F.col("source").cast("string").alias("source"))
-    return spread(docs).select(F.struct("*").alias("row"), "doc_id", origin.alias("origin"), size.alias("size"))
+    return docs.select(F.struct("*").alias("row"), "doc_id", origin.alias("origin"), size.alias("size"))
 
 
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
-        named = small_table(sources.sparkSession, weights.items(), "source string, weight double")
-        lookup = F.broadcast(named.select(F.struct("source").alias("origin"), "weight"))
-        return sources.join(lookup, "origin", "left").fillna({"weight": 0.0})
+        named = [{"origin": {"source": source}, "weight": float(weight)} for source, weight in weights.items()]
+        lookup = sources.sparkSession.range(1, numPartitions=1).select(F.inline(constant(named, _NAMED_WEIGHTS)))
+        return sources.join(F.broadcast(lookup), "origin", "left").fillna({"weight": 0.0})
     turn = ((F.col("number") - 1) % len(weights)).cast("int")
     return sources.withColumn("weight", F.get(constant(list(weights), "array<double>"), turn))
 

@@ -33,13 +33,13 @@ class Runs:
     def fit(cls, outline: DataFrame, amounts: Sequence[str]) -> "Runs":
         """Plan one run per shuffle partition from a table of ``key``, ``size`` and the whole-number ``amounts``.
 
-        The cuts come from a sample and balance rows and sizes together. They affect no result.
+        The cuts come from about 64 sampled keys per run, and balance rows and sizes together. They affect no result.
         """
         n_runs = int(outline.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_rows, total_size = outline.agg(F.count("*"), F.sum("size")).first()
         share = (F.col("size") / (total_size or 1) + 1 / (n_rows or 1)) / 2
         drawn = outline.where(uniform(DEFAULT_SEED, "cuts", "key") < share * (_KEYS_PER_RUN * n_runs))
-        keys = sorted(drawn.select("key").distinct().toArrow()["key"].to_pylist())
+        keys = sorted(row.key for row in drawn.select("key").distinct().collect())
         step = len(keys) // n_runs + 1
         cuts = keys[step::step]
 

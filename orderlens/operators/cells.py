@@ -29,6 +29,14 @@ class SplitTree(NamedTuple):
             leaves[walkers] = at = self.child[at] + (values[offsets + axis[inner]] > self.cut[at])
         return leaves.reshape(nodes.shape)
 
+    def grafted(self, branches: Mapping[int, "SplitTree"]) -> "SplitTree":
+        """This tree with some leaves each replaced by the root of a tree of its own, whose other nodes are appended."""
+        nodes = list(zip(*self, strict=True))
+        for leaf, branch in sorted(branches.items()):
+            nodes[leaf], *below = zip(branch.axis, branch.cut, branch.child + len(nodes) - 1, strict=True)
+            nodes += below
+        return SplitTree(*map(np.array, zip(*nodes, strict=True)))
+
 
 def split_space(points: np.ndarray, roots: Sequence[np.ndarray], leaf_size: int) -> SplitTree:
     """Grow one tree per list of row positions, until no leaf that can be cut holds over ``leaf_size`` points."""

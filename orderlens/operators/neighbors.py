@@ -29,6 +29,7 @@ from orderlens.session import materialize, small_table
 APPROXIMATE_SLACK = 0.25
 
 _RESULT_COLUMNS = ("space", "id", "point", "neighbors")
+_BRANCH_SCHEMA = "cell int, axis array<bigint>, cut array<double>, child array<bigint>"
 _SAMPLED_PER_CELL = 32
 
 
@@ -122,13 +123,33 @@ class _CellJoin:
         return at_home.where("size(next_cells) = 0").select(*_RESULT_COLUMNS).union(merged)
 
     def _fit_cells(self, rows: DataFrame) -> SplitTree:
-        """Draw the cell boundaries from a sample of about ``task_values`` numbers at most."""
+        """Draw the cell boundaries from a sample, of which about ``task_values`` numbers at most are fetched.
+
+        Where that leaves the cells too full, tasks cut each of them again on the whole sample.
+        """
         limits, n_donors = self.limits, sum(load.donors for load in self.spaces.values())
-        sample_size = min(min(n_donors / limits.cell_donors, limits.cells) * _SAMPLED_PER_CELL, self.block_donors)
+        sample_size = min(n_donors / limits.cell_donors, limits.cells) * _SAMPLED_PER_CELL
         donors = rows.where("NOT is_query").withColumn("draw", uniform(DEFAULT_SEED, "cells", "id", "value", "point"))
-        sample = donors.where(F.col("draw") < sample_size / n_donors).toArrow().sort_by("draw")
-        roots = [np.flatnonzero(sample["space"].to_numpy() == space) for space in self.spaces]
-        return split_space(self.searcher.coordinates(sample["space"], sample["point"]), roots, _SAMPLED_PER_CELL)
+        fetched = donors.where(F.col("draw") < min(sample_size, self.block_donors) / n_donors).toArrow().sort_by("draw")
+        roots = [np.flatnonzero(fetched["space"].to_numpy() == space) for space in self.spaces]
+        tree = split_space(self.searcher.coordinates(fetched["space"], fetched["point"]), roots, _SAMPLED_PER_CELL)
+        if sample_size <= self.block_donors:
+            return tree
+        return self._cut_again(tree, donors.where(F.col("draw") < sample_size / n_donors))
+
+    def _cut_again(self, tree: SplitTree, sample: DataFrame) -> SplitTree:
+        """Grow a tree under each cell from its part of the sample, of which a task needs one block at most."""
+        searcher = self.searcher
+
+        def grow(part: pa.Table) -> pa.Table:
+            part = part.sort_by("draw")
+            points = searcher.coordinates(part["space"], part["point"])
+            branch = split_space(points, [np.arange(len(part))], _SAMPLED_PER_CELL)
+            return pa.table({"cell": part["cell"][:1], **{name: [values] for name, values in branch._asdict().items()}})
+
+        parts = first_per_group(sample.withColumn("cell", self._cell_of(tree)), ["cell"], ["draw"], self.block_donors)
+        grown = parts.groupBy("cell").applyInArrow(grow, _BRANCH_SCHEMA).collect()
+        return tree.grafted({cell: SplitTree(*map(np.array, branch)) for cell, *branch in grown})
 
     def _cell_of(self, tree: SplitTree) -> Column:
         searcher = self.searcher

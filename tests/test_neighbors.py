@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from orderlens.operators import neighbors
 from orderlens.operators.cell_search import search_block
 from orderlens.operators.neighbors import APPROXIMATE_SLACK, Limits, NeighborSearch
 from tests.support import squared_distances
@@ -15,6 +16,8 @@ SCHEMA = "space int, id bigint, value double, point array<double>"
 MANY_CELLS = Limits(cell_donors=20)
 # Few cells, each too large for one task and with more queries than one task takes.
 SPLIT_CELLS = Limits(cell_donors=20, cells=3, task_values=200, task_queries=50)
+# More cells than the points that may be fetched at once can outline.
+CUT_AGAIN = Limits(cell_donors=40, task_values=1_200)
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +36,9 @@ def nearest_ids(distances):
     return np.argsort(distances.round(6), axis=1, kind="stable")[:, :K].tolist()
 
 
-@pytest.mark.parametrize("limits", [Limits(), MANY_CELLS, SPLIT_CELLS], ids=["one cell", "many cells", "split cells"])
+@pytest.mark.parametrize(
+    "limits", [Limits(), MANY_CELLS, SPLIT_CELLS, CUT_AGAIN], ids=["one cell", "many cells", "split cells", "cut again"]
+)
 def test_nearest_others_are_exact_in_each_space(table, points, limits):
     divisors = np.array([[1.0, 1.0, 1.0], [9.0, 9.0, 9.0], [0.1, 1.0, 5.0]])
     df = table(SCHEMA, rows_of(points, 0) + rows_of(points[:300], 2)).drop("value").repartition(3)
@@ -47,6 +52,20 @@ def test_nearest_others_are_exact_in_each_space(table, points, limits):
         assert all(other.point == members[other.id].tolist() for row in lists for other in row.neighbors)
 
 
+def test_cells_stay_small_when_few_points_may_be_fetched(table, monkeypatch):
+    n_donors, measure = [], neighbors._CellJoin._measure_cells
+
+    def recorded(*arguments):
+        loads, boxes = measure(*arguments)
+        n_donors.extend(load.donors for load in loads.values())
+        return loads, boxes
+
+    monkeypatch.setattr(neighbors._CellJoin, "_measure_cells", recorded)
+    points = table(SCHEMA, rows_of(np.random.default_rng(4).normal(size=(3_000, 3))))
+    assert NeighborSearch(K, limits=CUT_AGAIN).nearest(points.where("id < 5"), points).count() == 5
+    assert sum(n_donors) == 3_000 and np.mean(n_donors) <= CUT_AGAIN.cell_donors
+
+
 def test_queries_get_all_donors_if_few_and_no_row_if_none(table, points):
     queries = table(SCHEMA, rows_of(points[:50] + 0.1, 0) + rows_of(points[:2], 1) + rows_of(points[:2], 2))
     donors = table(SCHEMA, rows_of(points, 0) + rows_of(points[:2], 1))

@@ -2,37 +2,26 @@
 
 1. One scan sketches every text. Documents with equal shingle sets collapse into one node.
 2. Chosen-path trees over the sketches propose groups of nodes.
-3. A second scan fetches only the proposed texts, and links are confirmed on their full sets. A large group is cut into
-   blocks that each get its most central text; whatever connects to that one needs no further comparison with its like.
-   The rest is compared with the whole group, tile by tile.
+3. A second scan fetches only the proposed texts, and links are confirmed on their full sets. A large group is settled
+   crowd by crowd, in bounded blocks; see ``text_links``.
 4. Tasks hand on spanning links, never all pairs, and connected components finish the groups.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.draws import DEFAULT_SEED
-from orderlens.llm.arrays import bounds_of, portions, smallest_linked, whole_groups
 from orderlens.llm.chosen_path import candidate_groups
 from orderlens.llm.components import label_components
 from orderlens.llm.shingles import ShingleSets
-from orderlens.llm.text import as_bytes, text_function
-from orderlens.llm.tiles import deal_into_tiles
+from orderlens.llm.text import text_function
+from orderlens.llm.text_links import confirm_links
 from orderlens.operators.joins import join_small_lookup, prefilter_by_keys
 from orderlens.session import materialize, spread
 
-# A block holds fewer documents where they have more shingles than this.
-_SHINGLES_PER_DOCUMENT = 512
-_SHINGLES_PER_CALL = 2**16
-
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -75,8 +64,8 @@ class NearDuplicates:
         wanted = prefilter_by_keys(texts.toDF("node", "text").where("text IS NOT NULL"), proposed.select("node"))
         members = materialize(proposed.join(wanted, "node").join(nodes.select("node", "n_shingles"), "node"))
 
-        rows = sketches.drop("signature")
-        labeled = label_components(rows, "doc_id", nodes.select("fingerprint", "node"), self._confirm(members))
+        links = confirm_links(members, self.n_words, self.threshold, self.block_size)
+        labeled = label_components(sketches.drop("signature"), "doc_id", nodes.select("fingerprint", "node"), links)
         return labeled.select("doc_id", "n_shingles", "component_id", "kept")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
@@ -90,59 +79,8 @@ class NearDuplicates:
             remaining = remaining.union(chosen.select("row"))
         return remaining.select("row.*")
 
-    def _confirm(self, members: DataFrame) -> DataFrame:
-        """Links, as ``node`` and ``other``, that connect exactly what the similar pairs within each group connect."""
-        load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT, F.lit(1)) / self.block_size
-        load = F.least(load, F.lit(1))
-        figures = F.ceil(F.sum(load)).alias("n_blocks"), F.max(F.struct("votes", "node")).node.alias("pivot")
-        sized = members.join(materialize(members.groupBy("group").agg(*figures)), "group")
-
-        is_pivot, n_blocks = F.col("node") == F.col("pivot"), F.col("n_blocks")
-        own_block = F.array(F.pmod(F.xxhash64("node"), n_blocks))
-        every_block = F.sequence(F.lit(0), n_blocks - 1)
-        blocks = sized.withColumn("block", F.explode(F.when(is_pivot, every_block).otherwise(own_block)))
-        # A group that fits one block is compared completely at once.
-        marks = {"tile": F.xxhash64("group", "block"), "settled": is_pivot | (n_blocks == 1)}
-        found = materialize(self._link(blocks.withColumns(marks)))
-
-        unsettled = found.where("NOT settled").select("group", "node", "settled")
-        if not unsettled.isEmpty():
-            unfinished = members.join(unsettled.select("group").distinct(), "group")
-            marked = materialize(unfinished.join(unsettled, ["group", "node"], "left").fillna({"settled": True}))
-            found = found.union(self._link(deal_into_tiles(marked, load)))
-        return found.select("node", "other")
-
-    def _link(self, tiles: DataFrame) -> DataFrame:
-        """For each row of each tile: the least node it connects with there, and whether it reaches a settled one."""
-        needed = tiles.select("tile", "group", "node", "settled", "n_shingles", "text")
-        ordered = needed.repartition("tile").sortWithinPartitions("tile", "node")
-        link = partial(_link_tiles, self.n_words, Fraction(self.threshold).limit_denominator(10**6))
-        return ordered.mapInArrow(link, "group bigint, node bigint, other bigint, settled boolean")
-
 
 def _sketch(n_words: int, texts: list[bytes]) -> list[tuple]:
     sets = ShingleSets.of(texts, n_words)
     digests = zip(map(bytes, sets.fingerprints()), map(bytes, sets.signatures()), strict=True)
     return [(size, *next(digests)) if size else (0, None, None) for size in sets.sizes.tolist()]
-
-
-def _link_tiles(n_words: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, bounds in whole_groups(batches, "tile"):
-        labels = np.empty(len(rows), np.int64)
-        for tiles in portions(np.diff(bounds_of(rows["n_shingles"].to_numpy())[bounds]), _SHINGLES_PER_CALL):
-            first, end = bounds[tiles.start], bounds[tiles.stop]
-            sets = ShingleSets.of(as_bytes(rows["text"][first:end]), n_words)
-            for start, stop in pairwise(bounds[tiles.start : tiles.stop + 1]):
-                labels[start:stop] = start + _connect(sets.part(start - first, stop - first), threshold)
-        nodes, settled = rows["node"].to_numpy(), np.isin(labels, labels[rows["settled"].to_numpy()])
-        groups = rows["group"].to_numpy()
-        yield pa.record_batch({"group": groups, "node": nodes, "other": nodes[labels], "settled": settled})
-
-
-def _connect(sets: ShingleSets, threshold: Fraction) -> np.ndarray:
-    """Decide every pair in whole numbers, so that one exactly at the threshold is linked."""
-    (needed, whole), sizes, overlaps = threshold.as_integer_ratio(), sets.sizes, sets.overlaps()
-    first, second = np.nonzero(overlaps >= np.maximum(sizes * needed // whole, 1).astype(np.int32))
-    shared = overlaps[first, second].astype(np.int64)
-    similar = whole * shared >= needed * (sizes[first] + sizes[second] - shared)
-    return smallest_linked(len(sizes), first[similar], second[similar])

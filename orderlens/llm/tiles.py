@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from orderlens.operators.joins import join_small_lookup
 
 
-def deal_into_tiles(members: DataFrame, load: Column, among_unsettled: bool = True) -> DataFrame:
+def deal_into_tiles(members: DataFrame, load: Column, among_unsettled: Column | bool = True) -> DataFrame:
     """Repeat the rows of each ``group`` so that every two of them that must be compared meet in exactly one ``tile``.
 
     ``load`` is the share of a block that a row takes, and ``node`` identifies it. Rows marked ``settled`` are known to
-    belong together and never meet each other, which keeps a large group of near copies cheap. ``side`` is -1 or 1 in a
-    tile of two blocks, and 0 where a block meets itself.
+    belong together and never meet each other, which keeps a large group of near copies cheap. The others meet each
+    other in the groups for which ``among_unsettled`` holds. ``side`` is -1 or 1 in a tile of two blocks, and 0 where a
+    block meets itself.
     """
     settled = F.col("settled")
     n_blocks = {"n_open": F.when(settled, 0).otherwise(load), "n_settled": F.when(settled, load).otherwise(0)}
@@ -21,7 +22,7 @@ def deal_into_tiles(members: DataFrame, load: Column, among_unsettled: bool = Tr
 
     n_open, n_settled, draw = F.col("n_open"), F.col("n_settled"), F.xxhash64("group", "node")
     block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
-    first = F.lit(0) if among_unsettled else F.when(settled, 0).otherwise(n_open)
+    first = F.when(settled | F.lit(among_unsettled), 0).otherwise(n_open)
     end = F.when(settled, n_open).otherwise(n_open + n_settled)
     paired = sized.withColumn("partner", F.explode(F.when(first < end, F.sequence(first, end - 1))))
     tile = F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner"))

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from orderlens.llm import text_links
 from orderlens.llm.chosen_path import trees_needed
 from orderlens.llm.components import connected_components
 from orderlens.llm.near_duplicates import NearDuplicates
@@ -23,6 +24,26 @@ def edited(rng, words, n_edits):
     return " ".join(prose(rng, 1, 3)[0] if place in changed else word for place, word in enumerate(words))
 
 
+def groups_of_all_pairs(texts):
+    sets = dict(enumerate(shingles(text, 3) for text in texts))
+    pairs = itertools.combinations(sets.items(), 2)
+    links = [(i, j) for (i, one), (j, other) in pairs if one and 100 * len(one & other) >= 85 * len(one | other)]
+    return {doc: (doc, len(sets[doc]), root, doc == root) for doc, root in least_reachable(sets, links).items()}
+
+
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of texts in each tile that is compared during the test."""
+    sizes, link = [], text_links._link
+
+    def measured(n_words, threshold, tiles):
+        sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
+        return link(n_words, threshold, tiles)
+
+    monkeypatch.setattr(text_links, "_link", measured)
+    return sizes
+
+
 @pytest.fixture(scope="module")
 def hard_texts():
     """A crowd around the threshold, a long chain, texts that share one passage, many exact copies, and odd texts."""
@@ -45,11 +66,29 @@ def test_overlaps_are_exact_for_rare_and_common_shingles(hard_texts):
 
 @pytest.mark.parametrize("bounds", [{}, {"leaf_size": 8, "block_size": 32}], ids=["usual", "tiny"])
 def test_groups_are_those_of_comparing_all_pairs(documents, hard_texts, bounds):
-    sets = dict(enumerate(shingles(text, 3) for text in hard_texts))
-    pairs = itertools.combinations(sets.items(), 2)
-    links = [(i, j) for (i, one), (j, other) in pairs if one and 100 * len(one & other) >= 85 * len(one | other)]
-    expected = {doc: (doc, len(sets[doc]), root, doc == root) for doc, root in least_reachable(sets, links).items()}
-    assert by_id(NearDuplicates(3, 0.85, **bounds).group(documents(hard_texts))) == expected
+    assert by_id(NearDuplicates(3, 0.85, **bounds).group(documents(hard_texts))) == groups_of_all_pairs(hard_texts)
+
+
+def test_versions_of_a_template_are_settled_one_by_one_and_lose_no_bridge(table, tile_sizes):
+    rng = random.Random(2)
+    road = prose(rng, 400, 10**9)
+    texts = [edited(rng, road[start : start + 187], 1) for start in (0, 45, 90) for _ in range(200)]
+    # Each step of the bridge from the first version to the second is exactly at the threshold: 170 of 200 shingles.
+    texts += [" ".join(road[start : start + 187]) for start in (0, 15, 30, 45)]
+    rows = [(0, node, -node, 185, text) for node, text in enumerate(texts)]
+    members = table("group bigint, node bigint, votes bigint, n_shingles bigint, text string", rows)
+    links = text_links.confirm_links(members, 3, 0.85, block_size=16).collect()
+    roots = least_reachable(range(len(texts)), links)
+    assert roots == {doc: root for doc, _, root, _ in groups_of_all_pairs(texts).values()}
+    assert set(roots.values()) == {0, 400}
+    assert sum(tile_sizes) < 6 * len(texts)
+
+
+def test_a_repeated_row_with_a_near_copy_is_compared_once(table, tile_sizes):
+    words = prose(random.Random(3), 60, 10**9)
+    docs = table("doc_id bigint, text string", [(1, " ".join(words[:-1]))] + [(2, " ".join(words))] * 3000)
+    assert NearDuplicates().group(docs).groupBy("component_id").count().collect() == [(1, 3001)]
+    assert tile_sizes == [2]
 
 
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(documents):

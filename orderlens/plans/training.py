@@ -84,7 +84,7 @@ def run_training(
     forest_grid: tuning.Grid = tuning.FOREST_GRID,
     neighbor_slack: float = 0.0,
     n_folds: int = N_FOLDS,
-    max_training_rows: int | None = MAX_TRAINING_ROWS,
+    max_training_rows: int | None = tuning.MAX_TUNING_ROWS,
 ) -> dict[str, DataFrame]:
     """Tune, refit and test both classifiers on the cleaned orders at ``input_path``; return the tables by name.
 
@@ -196,7 +196,10 @@ def tune_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def tune_random_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_training_rows: int | None = MAX_TRAINING_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_training_rows: int | None = tuning.MAX_TUNING_ROWS,
 ) -> DataFrame:
     """The cross-validated recall of 24 forest candidates. The winner is refitted and saved with its parameters."""
     holdout = Holdout.of(read_table(spark, data_dir, "cleaned_orders"), N_FOLDS)

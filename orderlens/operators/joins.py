@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key, such as the guest account, holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from orderlens.session import materialize
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+# A word of a Bloom filter travels with its number, in sixteen bytes.
+SIEVE_WORDS = MAX_BROADCAST_BYTES // 16
+
+_SIEVE_BITS_PER_KEY = 4
 
 
 def salt_hot_keys(
@@ -72,6 +77,22 @@ def prefilter_by_keys(rows: DataFrame, wanted: DataFrame, max_bytes: int = MAX_B
     return filter_by_keys(rows, F.broadcast(wanted), wanted.columns)
 
 
+def sieve_by_key(rows: DataFrame, wanted: DataFrame, key: str, n_words: int = SIEVE_WORDS) -> DataFrame:
+    """Keep every row whose ``key`` occurs in ``wanted``, and drop most others during the scan; the caller still joins.
+
+    What is broadcast is a Bloom filter of at most ``n_words`` 64-bit words, however many keys are wanted. Of the
+    unwanted rows it lets about 1% pass at five keys per word, and 6% at ten.
+    """
+    digest = F.xxhash64(column(key).cast(rows.schema[key].dataType))
+    # The low end of the hash picks the word, and the high end its bits.
+    places = (F.shiftright(digest, 58 - 6 * number).bitwiseAND(63).cast("int") for number in range(_SIEVE_BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
+    word = F.pmod(digest, F.lit(n_words))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == sieve["_word"]) & (sieve["_bits"].bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def _appended(rows: DataFrame, lookup: DataFrame) -> list[str]:
     return [quoted(name) for name in dict.fromkeys([*rows.columns, *lookup.columns])]
 

@@ -3,9 +3,17 @@
 from collections import Counter
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import filter_by_keys, join_lookup, join_small_lookup, prefilter_by_keys, salt_hot_keys
+from orderlens.operators.joins import (
+    filter_by_keys,
+    join_lookup,
+    join_small_lookup,
+    prefilter_by_keys,
+    salt_hot_keys,
+    sieve_by_key,
+)
 from orderlens.operators.ranking import first_per_group, number_in_any_order, running_totals, with_row_ids
 from tests.support import assert_same_rows, values
 
@@ -63,3 +71,12 @@ def test_key_filters_treat_null_as_a_key_and_broadcast_only_short_lists(table):
     assert values(filter_by_keys(rows, wanted, ["key"], "left_anti"), "key") == ["b"]
     assert values(prefilter_by_keys(rows, wanted), "key") == ["a", None]
     assert prefilter_by_keys(rows, wanted, max_bytes=1) is rows
+
+
+@pytest.mark.parametrize("n_words, most_strays", [(2**21, 0), (400, 0.015), (200, 0.07), (1, 1)])
+def test_a_sieve_of_any_size_keeps_all_wanted_rows_and_few_others(spark, n_words, most_strays):
+    rows = spark.range(100_000).selectExpr("id AS key", "'mine' AS _word")
+    wanted = spark.range(0, 100_000, 50).selectExpr("CAST(id AS INT) AS key")
+    passed = sieve_by_key(rows, wanted, "key", n_words)
+    assert passed.columns == rows.columns and passed.where("key % 50 = 0").count() == 2_000
+    assert passed.where("key % 50 > 0").count() <= most_strays * 98_000

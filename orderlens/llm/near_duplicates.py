@@ -2,8 +2,8 @@
 
 1. One scan sketches every text. Documents with equal shingle sets collapse into one node.
 2. Chosen-path trees over the sketches propose groups of nodes.
-3. A second scan fetches only the proposed texts, and links are confirmed on their full sets. A large group is settled
-   crowd by crowd, in bounded blocks; see ``text_links``.
+3. A second scan fetches the proposed texts through a Bloom filter, and links are confirmed on their full sets. A large
+   group is settled crowd by crowd, in bounded blocks; see ``text_links``.
 4. Tasks hand on spanning links, never all pairs, and connected components finish the groups.
 """
 
@@ -19,7 +19,7 @@ from orderlens.llm.components import label_components
 from orderlens.llm.shingles import ShingleSets
 from orderlens.llm.text import text_function
 from orderlens.llm.text_links import confirm_links
-from orderlens.operators.joins import join_small_lookup, prefilter_by_keys
+from orderlens.operators.joins import join_small_lookup, sieve_by_key
 from orderlens.session import materialize, spread
 
 
@@ -61,7 +61,7 @@ class NearDuplicates:
 
         signatures = nodes.select("node", "signature")
         proposed = materialize(candidate_groups(signatures, self.threshold, self.recall, self.leaf_size, self.seed))
-        wanted = prefilter_by_keys(texts.toDF("node", "text").where("text IS NOT NULL"), proposed.select("node"))
+        wanted = sieve_by_key(texts.toDF("node", "text").where("text IS NOT NULL"), proposed, "node")
         members = materialize(proposed.join(wanted, "node").join(nodes.select("node", "n_shingles"), "node"))
 
         links = confirm_links(members, self.n_words, self.threshold, self.block_size)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.llm import wu_manber
 from orderlens.llm.arrays import lists, structs
 from orderlens.llm.text import ALPHANUMERIC, Words, as_bytes, text_function
-from orderlens.operators.joins import filter_by_keys
+from orderlens.operators.joins import join_small_lookup
 from orderlens.operators.ranking import running_totals
 from orderlens.session import materialize, spread
 
@@ -62,8 +62,8 @@ def decontaminate(
         return spread(docs).where(F.size(scanners[0]("text").spans) == 0)
     rows = spread(docs).select(F.struct("*").alias("row"), "text", F.sha2("text", 256).alias("digest"))
     tainted = reduce(DataFrame.union, (rows.where(F.size(scan("text").spans) > 0) for scan in scanners))
-    digests = materialize(tainted.select("digest").distinct())
-    return filter_by_keys(rows, digests, ["digest"], "left_anti").select("row.*")
+    digests = tainted.select("digest", F.lit(True).alias("is_tainted")).distinct()
+    return join_small_lookup(rows.drop("text"), digests, "digest").where("is_tainted IS NULL").select("row.*")
 
 
 def _scanners(benchmark: DataFrame, window: int, max_part_bytes: int) -> list[Callable[[str], Column]]:

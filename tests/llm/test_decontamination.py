@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orderlens.llm import wu_manber
 from orderlens.llm.decontamination import decontaminate, find_contamination
@@ -69,3 +70,12 @@ def test_overlapping_passages_merge_whatever_the_size_of_the_parts(documents, ta
 def test_an_empty_benchmark_hits_nothing(documents, table):
     found = by_id(find_contamination(documents(TEXTS[:3]), table("item_id int, text string", [])))
     assert [found[number].n_hit for number in range(3)] == [0, 0, 0]
+
+
+def test_a_benchmark_in_parts_leaves_copies_of_a_text_where_they_lie(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = "IF(id % 10 = 0, 'one two three', 'a clean copy') AS text"
+    docs = session.range(800, numPartitions=8).selectExpr("id AS doc_id", text)
+    clean = decontaminate(docs, session.createDataFrame(ITEMS, "item_id int, text string"), 3, max_part_bytes=30)
+    assert [row["count"] for row in clean.groupBy(F.spark_partition_id()).count().collect()] == [90] * 8

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
@@ -12,11 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.text import text_function
+
 RECORDS = "header string, block binary"
+GZIP_PER_RECORD = "gzip_per_record"
 
 Fields = list[tuple[str, str]]
 
 _BATCH_BYTES = 8 * 2**20
+_BLANK_LINE = b"\r\n\r\n"
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
@@ -64,17 +69,34 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
                 try:
                     yield from _record_batches(gzip.open(stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream)
-                except (ValueError, EOFError, OSError) as error:
+                except (ValueError, EOFError, OSError, zlib.error) as error:
                     raise ValueError(f"{name} is not a sound web archive: {error}") from error
 
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(unpack, RECORDS)
 
 
-def write_archives(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the records to a new folder, one archive per partition. Gzip covers a file as a whole."""
-    record = F.concat(F.col("header").cast("binary"), F.lit(b"\r\n\r\n"), F.coalesce("block", F.lit(b"")))
+def write_archives(records: DataFrame, path: str, compression: str = GZIP_PER_RECORD) -> None:
+    """Write the records to a new folder, one archive per partition, under the file names that Spark gives to text.
+
+    By default each record is a gzip member of its own, as the standard recommends, so that a reader can start at any
+    record. ``compression`` may also be ``gzip``, which covers a file as a whole, or ``none``. Rows with a null header
+    are left out, and a null block is empty.
+    """
+    record = F.concat(F.col("header").cast("binary"), F.lit(_BLANK_LINE), F.coalesce("block", F.lit(b"")))
+    ending = _BLANK_LINE.decode()
+    if compression == GZIP_PER_RECORD:
+        record, compression, ending = text_function(_gzip_members, "binary")(record), "none", "\0"
     lines = records.where("header IS NOT NULL").select(record.cast("string"))
-    lines.write.text(path, compression=compression, lineSep="\r\n\r\n")
+    lines.write.text(path, compression=compression, lineSep=ending)
+
+
+def _gzip_members(records: list[bytes]) -> list[bytes]:
+    """Each record as a gzip member without its last byte, a zero, since Spark's writer must add an ending to each row.
+
+    That byte is the highest of the record's length. From 16 MiB on it is not zero, and an empty member follows.
+    """
+    members = (gzip.compress(record + _BLANK_LINE, compresslevel=6, mtime=0) for record in records)
+    return [(member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1] for member in members]
 
 
 def _record_batches(stream: BinaryIO) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,8 @@ import re
 import zlib
 from typing import NamedTuple
 
+import pyarrow as pa
+
 from orderlens.llm.warc import Fields, by_name, parse_fields
 
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
@@ -17,6 +19,18 @@ _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 # HTML requires a page to declare its encoding within this many bytes.
 _DECLARATION_BYTES = 1024
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+# Encodings that browsers, and therefore authors, take to mean a larger one (WHATWG Encoding Standard).
+_SUPERSETS = {
+    "ascii": "cp1252",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "shift_jis": "cp932",
+}
+# The HTTP content codings that Arrow unpacks, with its names for them.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
 
 # The HTML elements that begin a new line.
 _BLOCKS = (
@@ -97,7 +111,8 @@ def decode(payload: bytes, fields: dict[str, str], max_bytes: int) -> str:
     marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
     for encoding in [*marked, *map(bytes.decode, declared)]:
         try:
-            return content.decode(encoding, "replace").encode(errors="replace").decode()
+            name = codecs.lookup(encoding).name
+            return content.decode(_SUPERSETS.get(name, name), "replace").encode(errors="replace").decode()
         except (LookupError, UnicodeError):
             continue
     return content.decode(errors="replace")
@@ -106,18 +121,26 @@ def decode(payload: bytes, fields: dict[str, str], max_bytes: int) -> str:
 def _unpack(payload: bytes, coding: str, max_bytes: int) -> bytes:
     if coding in ("", "identity"):
         return payload
-    if coding not in ("gzip", "x-gzip", "deflate"):
-        raise ValueError(f"unsupported content encoding {coding}")
-    # The first window size accepts a gzip or zlib header, the second a stream without any.
-    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-        try:
-            content = zlib.decompressobj(window).decompress(payload, max_bytes + 1)
-        except zlib.error:
-            continue
-        if len(content) > max_bytes:
-            raise ValueError(f"unpacks to more than {max_bytes} bytes")
-        return content
-    raise ValueError(f"damaged {coding} content")
+    try:
+        if coding in ("gzip", "x-gzip", "deflate"):
+            content = _inflate(payload, max_bytes + 1)
+        elif coding in _ARROW_CODECS:
+            content = pa.CompressedInputStream(pa.BufferReader(payload), _ARROW_CODECS[coding]).read(max_bytes + 1)
+        else:
+            raise ValueError(f"unsupported content encoding {coding}")
+    except (zlib.error, OSError) as error:
+        raise ValueError(f"damaged {coding} content") from error
+    if len(content) > max_bytes:
+        raise ValueError(f"unpacks to more than {max_bytes} bytes")
+    return content
+
+
+def _inflate(payload: bytes, max_bytes: int) -> bytes:
+    """Accept a gzip header, a zlib header or none at all, since servers send each of them."""
+    try:
+        return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(payload, max_bytes)
+    except zlib.error:
+        return zlib.decompressobj(-zlib.MAX_WBITS).decompress(payload, max_bytes)
 
 
 def _collapsed(text: str) -> str:

@@ -22,6 +22,7 @@ from orderlens.sources.tables import read_numbered, read_table, table_path
 GAPPY_CATEGORIES = ("order_status", "payment_method", "referral_source")
 PRICE_HELPERS = ("quantity", "items_in_cart", "total_price")
 MASKED_FRACTION = 0.15
+MATRIX_DISTANCE_DIGITS = 9
 MATRIX_FEATURES = (
     *AMOUNTS,
     *("order_month", "order_day_of_week", "coupon_used", "cart_fill_ratio", "customer_order_count"),
@@ -81,7 +82,8 @@ def impute_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "marketplace_orders").withColumns({name: number(name) for name in AMOUNTS})
     featured = with_risk_features(with_order_features(orders), threshold=None)
     n_gaps = sum(flag(F.isnull(name)) for name in MATRIX_FEATURES).alias("n_gaps")
-    filled = fill_from_neighbors(materialize(featured.select("row_id", *MATRIX_FEATURES, n_gaps)), MATRIX_FEATURES)
+    matrix = materialize(featured.select("row_id", *MATRIX_FEATURES, n_gaps))
+    filled = fill_from_neighbors(matrix, MATRIX_FEATURES, digits=MATRIX_DISTANCE_DIGITS)
     return filled.select("row_id", *MATRIX_FEATURES, (F.col("n_gaps") - n_gaps).alias("n_filled"))
 
 

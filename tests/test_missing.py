@@ -1,13 +1,16 @@
 """The choice of treatment by the share of gaps, and the treatments themselves."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 
-from orderlens.operators import missing, neighbor_fill
+from orderlens.operators import gap_search, missing, neighbor_fill
 from orderlens.operators.missing import ImputationPlan, fill_with_group_mode
+from orderlens.operators.neighbor_blocks import nearest_in_blocks
 from orderlens.operators.neighbor_fill import estimate_from_complete_rows, fill_from_neighbors
+from orderlens.operators.neighbors import Limits
 from tests.support import assert_same_rows, filled_from_neighbors, values
 
 
@@ -83,6 +86,43 @@ def test_twelve_columns_are_filled_as_by_brute_force(table, monkeypatch, gappy,
     assert_same_rows(filled.collect(), filled_from_neighbors(numbers).tolist())
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [Limits(cell_donors=300), Limits(cell_donors=900, task_values=1_800, task_queries=200)],
+    ids=["many cells", "split cells"],
+)
+def test_many_patterns_share_one_set_of_cells_and_are_filled_as_by_brute_force(table, monkeypatch, limits):
+    rng, names = np.random.default_rng(1), [f"x{no}" for no in range(6)]
+    numbers = np.hstack([rng.integers(0, 4, (1_500, 4)), rng.integers(0, 900, (1_500, 2))]).astype(float)
+    numbers[rng.random(numbers.shape) < [0.02, 0.02, 0.05, 0.1, 0.3, 0.3]] = np.nan
+    monkeypatch.setattr(neighbor_fill, "MIN_RECEIVERS", 1)
+    monkeypatch.delattr(neighbor_fill, "NeighborSearch")
+    monkeypatch.setattr(neighbor_fill, "nearest_in_blocks", partial(nearest_in_blocks, limits=limits))
+    filled = fill_from_neighbors(table(", ".join(f"{name} double" for name in names), numbers.tolist()), names)
+    assert_same_rows(filled.collect(), filled_from_neighbors(numbers).tolist())
+
+
+def test_rows_with_gaps_meet_few_of_the_donors(monkeypatch):
+    rng, n_pairs, shortlist = np.random.default_rng(2), [], gap_search._Offers._shortlist
+    numbers = rng.random((30_000, 4))
+    numbers[rng.random(numbers.shape) < [0, 0, 0.2, 0.2]] = np.nan
+
+    def counted(offers, points, donors, *others):
+        n_pairs.append(len(points) * len(donors))
+        return shortlist(offers, points, donors, *others)
+
+    monkeypatch.setattr(gap_search._Offers, "_shortlist", counted)
+    receivers = numbers[np.isnan(numbers).any(axis=1)]
+    gap_search._Offers(receivers, k=5, digits=9).search(numbers)
+    assert sum(n_pairs) < len(receivers) * len(numbers) / 10
+
+
+def test_distances_are_compared_at_the_given_decimals(table):
+    df = table("x double, y double", [(0.0001, 20.0), (0.0005, 10.0), (0.0, None)])
+    for digits, expected in ((6, 10.0), (9, 20.0)):
+        assert (0.0, expected) in fill_from_neighbors(df, ["x", "y"], n_donors=1, digits=digits).collect()
+
+
 def test_a_lone_column_takes_its_mean_and_an_empty_one_stays_empty(table):
     df = table("x double, y double", [(1.0, None), (3.0, None), (None, None)])
     assert sorted(fill_from_neighbors(df, ["x", "y"]).collect()) == [(1.0, None), (2.0, None), (3.0, None)]

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from orderlens.operators import neighbors
+from orderlens.operators import cell_search, neighbors
 from orderlens.operators.cell_search import search_block
 from orderlens.operators.neighbors import APPROXIMATE_SLACK, Limits, NeighborSearch
 from tests.support import squared_distances
@@ -52,6 +52,18 @@ def test_nearest_others_are_exact_in_each_space(table, points, limits):
         assert all(other.point == members[other.id].tolist() for row in lists for other in row.neighbors)
 
 
+@pytest.mark.parametrize("limits", [MANY_CELLS, SPLIT_CELLS], ids=["many cells", "split cells"])
+def test_one_search_is_exact_in_each_of_several_overlapping_sets(table, points, limits):
+    divisors, folds = np.array([[1.0, 1.0, 1.0], [9.0, 2.0, 9.0], [0.1, 1.0, 5.0]]), np.arange(len(points)) // 300
+    members = np.array([[True, False, True], [True, True, False]])
+    df = table(SCHEMA, [(0, no, float(folds[no]), point) for no, point in enumerate(points.tolist())])
+    found = NeighborSearch(K, divisors=divisors, limits=limits, members=members).nearest_others_by_set(df).collect()
+    for set_no, divisor in enumerate(divisors):
+        distances = np.where(members[folds, set_no], squared_distances(points / divisor, points / divisor), np.inf)
+        np.fill_diagonal(distances, np.inf)
+        assert [row.ids for row in sorted(found) if row.set_no == set_no] == nearest_ids(distances)
+
+
 def test_cells_stay_small_when_few_points_may_be_fetched(table, monkeypatch):
     n_donors, measure = [], neighbors._CellJoin._measure_cells
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from orderlens.models.components import Projection, with_coordinates
 from orderlens.models.kmeans import elbow, finish_starts, fit_kmeans, require_distinct_points
+from orderlens.operators import silhouette
 from orderlens.operators.encoding import Vocabulary
 from orderlens.operators.features import FeatureLayout
 from orderlens.operators.personas import PERSONA_MEASURES, WEEKEND_ADVICE, name_personas, profile_segments
@@ -106,6 +107,21 @@ def test_exact_silhouettes_over_many_tiles_equal_the_definition(points_table):
         assert (mean, overall) == pytest.approx((expected[labels == cluster_id].mean(), expected.mean()), abs=1e-9)
 
 
+def test_exact_silhouettes_copy_a_point_no_more_often_as_the_points_grow(points_table, monkeypatch):
+    rng, n_tasks, apply_per_task = np.random.default_rng(6), [], silhouette.apply_per_task
+
+    def recorded(tasks, count, *others):
+        n_tasks.append(count)
+        return apply_per_task(tasks, count, *others)
+
+    monkeypatch.setattr(silhouette, "apply_per_task", recorded)
+    for n_points in (300, 1_200):
+        points, labels = rng.normal(size=(n_points, 3)), rng.geometric(0.4, n_points)
+        found = exact_silhouettes(points_table(points, labels), "id", F.col("label"), tile_points=40).first()
+        assert found.overall_silhouette == pytest.approx(silhouettes(points, labels).mean(), abs=1e-9)
+    assert n_tasks[0] == n_tasks[1]
+
+
 def test_estimated_silhouettes_are_close_when_few_points_are_anchors(points_table):
     rng = np.random.default_rng(2)
     points = np.vstack([rng.lognormal(size=(2_000, 3)), np.full((999, 3), 1.0), [[80.0, 0.0, 0.0]]])

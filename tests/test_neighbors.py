@@ -64,6 +64,22 @@ def test_one_search_is_exact_in_each_of_several_overlapping_sets(table, points,
         assert [row.ids for row in sorted(found) if row.set_no == set_no] == nearest_ids(distances)
 
 
+def test_a_block_search_drops_beaten_candidates_as_it_goes(monkeypatch):
+    rng, sizes, keep_best = np.random.default_rng(7), [], cell_search._keep_best
+    queries, donors = rng.normal(size=(20, 30)), rng.normal(size=(20_000, 30))
+
+    def recorded(candidates, k):
+        candidates = list(candidates)
+        sizes.append(sum(len(matches.query) for matches in candidates))
+        return keep_best(candidates, k)
+
+    monkeypatch.setattr(cell_search, "_keep_best", recorded)
+    monkeypatch.setattr(cell_search, "_PENDING_PAIRS", 50, raising=False)
+    matches = search_block(queries, donors, np.full(len(queries), np.inf), K, slack=0.0)
+    assert matches.donor.reshape(-1, K).tolist() == nearest_ids(squared_distances(queries, donors))
+    assert max(sizes) <= 50 + 2 * K * len(queries)
+
+
 def test_cells_stay_small_when_few_points_may_be_fetched(table, monkeypatch):
     n_donors, measure = [], neighbors._CellJoin._measure_cells
 

@@ -80,6 +80,22 @@ def test_a_block_search_drops_beaten_candidates_as_it_goes(monkeypatch):
     assert max(sizes) <= 50 + 2 * K * len(queries)
 
 
+def test_a_search_of_sets_drops_beaten_candidates_as_it_goes(monkeypatch):
+    rng, sizes, settle = np.random.default_rng(8), [], cell_search.SetSearch._settle
+    queries, donors = rng.normal(size=(20, 30)), rng.normal(size=(20_000, 30))
+
+    def recorded(search, pairs):
+        sizes.append(sum(map(len, pairs)))
+        return settle(search, pairs)
+
+    monkeypatch.setattr(cell_search.SetSearch, "_settle", recorded)
+    monkeypatch.setattr(cell_search, "_PENDING_PAIRS", 50)
+    everyone, bound = np.ones((len(donors), 1), bool), np.full(len(queries), np.inf)
+    matches = cell_search.SetSearch(queries, donors, everyone, np.ones((30, 1)), bound, K).run(slack=0.0)
+    assert matches.donor.reshape(-1, K).tolist() == nearest_ids(squared_distances(queries, donors))
+    assert max(sizes) <= 50 + 2 * (K + 1) * len(queries)
+
+
 def test_cells_stay_small_when_few_points_may_be_fetched(table, monkeypatch):
     n_donors, measure = [], neighbors._CellJoin._measure_cells
 

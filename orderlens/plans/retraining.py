@@ -1,5 +1,6 @@
 """Retraining the risk model on what has been learned since, and replacing it only if the new one finds more."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from orderlens.functions.orders import LABEL
 from orderlens.models.tuning import tune_logistic
 from orderlens.operators import evaluation
-from orderlens.operators.features import featured_orders, with_label
+from orderlens.operators.features import FeatureLayout, featured_orders, with_label
 from orderlens.operators.oversampling import TrainingSets
 from orderlens.operators.ranking import first_per_group, with_row_ids
 from orderlens.operators.sampling import N_FOLDS, with_folds
 from orderlens.plans.scoring import OrderScorer
-from orderlens.session import materialize, spread
+from orderlens.session import materialize
 from orderlens.sources.outputs import OutputFolder
 from orderlens.sources.tables import read_table
 
@@ -42,7 +43,7 @@ def retrain_fraud_model(
     layout = current.model.risk_features.layout
     training, held_out = _divide(current, cleaned, read_table(spark, data_dir, "order_feed"), holdout_since)
 
-    tuned = tune_logistic(TrainingSets.of(spread(with_folds(training, n_folds), training), layout, n_folds))
+    tuned = tune_logistic(TrainingSets.of(_arranged(with_folds(training, n_folds), layout), layout, n_folds))
     models = {"current": current.model, "candidate": replace(current.model, classifier=tuned.model)}
     out.save("candidate_model", models["candidate"])
     estimates = (model.classifier.probability(layout).alias(name) for name, model in models.items())
@@ -60,6 +61,14 @@ def retrain_fraud_model(
     return scores.withColumnsRenamed({name: f"{name}_probability" for name in models}).withColumns(verdict)
 
 
+def _arranged(training: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """The rows in whole waves of equal tasks, and sorted so that the rows of a block share most of their indicators."""
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    waves = max(math.ceil(training.rdd.getNumPartitions() / cores), 1)
+    dealt = training.repartition(waves * cores, "row_id")
+    return dealt.sortWithinPartitions("fold_no", *reversed(layout.vocabulary.values), "row_id")
+
+
 def _divide(scorer: OrderScorer, cleaned: DataFrame, feed: DataFrame, since: str) -> tuple[DataFrame, DataFrame]:
     """The stored training rows, numbered by their content, and the held-out orders; all with label and features."""
     fitted = scorer.model.risk_features

@@ -1,6 +1,9 @@
 """The neighbor join against a search over all pairs."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +12,7 @@ from hypothesis.extra.numpy import arrays
 from orderlens.operators import cell_search, neighbors
 from orderlens.operators.cell_search import search_block
 from orderlens.operators.neighbors import APPROXIMATE_SLACK, Limits, NeighborSearch
+from orderlens.operators.vectors import from_matrix
 from tests.support import squared_distances
 
 K = 4
@@ -96,6 +100,26 @@ def test_a_search_of_sets_drops_beaten_candidates_as_it_goes(monkeypatch):
     assert max(sizes) <= 50 + 2 * (K + 1) * len(queries)
 
 
+def test_a_search_of_sets_copies_only_the_axes_that_vary_in_its_task():
+    points, rows, n_queries = np.ones((20_000, 100)), np.arange(20_000), 20
+    points[:, [3, 40, 99]] = np.random.default_rng(2).normal(size=(len(points), 3))
+    # The donors agree on this axis, and so do the queries, but not with each other.
+    points[:n_queries, 7] = 3.0
+    keys, is_query = dict.fromkeys(("space", "task"), np.zeros(len(rows), int)), rows < n_queries
+    values = {"id": rows, "is_query": is_query, "value": np.where(is_query, np.inf, 0.0), "point": from_matrix(points)}
+    search = cell_search.CellSearch(K, 0.0, np.ones((1, 100)), False, [0], 100, members=np.ones((1, 1), bool))
+    task = pa.table(keys | values)
+    tracemalloc.start()
+    try:
+        found, (_, peak) = search.visit(task, None)["neighbors"].to_pylist(), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    distances = squared_distances(*np.split(points[:, [3, 7, 40, 99]], [n_queries]))
+    assert [[other["id"] - n_queries for other in others] for others in found] == nearest_ids(distances)
+    assert [others[0]["distance"] for others in found] == pytest.approx(distances.min(axis=1), abs=1e-6)
+    assert peak < points.nbytes / 2
+
+
 def test_cells_stay_small_when_few_points_may_be_fetched(table, monkeypatch):
     n_donors, measure = [], neighbors._CellJoin._measure_cells
 

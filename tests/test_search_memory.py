@@ -1,6 +1,11 @@
 """What a task of the oversampling search holds in memory, on made-up orders with many indicators."""
 
+import tracemalloc
+
+import numpy as np
+
 from orderlens.operators import neighbors
+from orderlens.operators.cells import LEAF, Boxes, SplitTree
 from orderlens.operators.encoding import Vocabulary
 from orderlens.operators.features import FeatureLayout
 from orderlens.operators.oversampling import TrainingSets
@@ -22,3 +27,20 @@ def test_tasks_hold_a_bounded_number_of_values_however_wide_the_rows(spark, monk
     found = {row.row_id: row.ids for row in sets.neighbor_ids(1, standardize=False).collect()}
     assert found == {no: [no - 1 if no % 16 else no + 1] for no in range(8_000)}
     assert max(task_rows) * sets.width < 3_500_000
+
+
+def test_finding_the_cells_within_reach_never_copies_all_queries():
+    points, width = np.random.default_rng(4).random((12_000, 80)), 80
+    points[::7, 5] = np.nan
+    tree = SplitTree(np.array([0, LEAF, LEAF]), np.array([0.5, 0.0, 0.0]), np.array([1, 3, 3]))
+    extents = {1: (np.zeros(width), np.full(width, 0.4)), 2: (np.full(width, 0.6), np.ones(width))}
+    tracemalloc.start()
+    try:
+        found = dict(Boxes(tree, extents, width).within_reach(0, points, np.full(len(points), 5.5)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    for leaf, box in extents.items():
+        distances = np.nansum((points - points.clip(*box)) ** 2, axis=1)
+        assert found[leaf].tolist() == np.flatnonzero(distances <= 5.5).tolist()
+    assert peak < points.nbytes / 4

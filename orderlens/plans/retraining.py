@@ -21,6 +21,8 @@ from orderlens.sources.tables import read_table
 HOLDOUT_SINCE = "2025-09-01"
 # The status of an order whose outcome is not known yet.
 UNSETTLED = "Open"
+_ROWS_PER_TASK = 150_000
+_PARTITIONS_PER_SALT = 16
 
 
 def retrain_fraud_model(
@@ -62,11 +64,15 @@ def retrain_fraud_model(
 
 
 def _arranged(training: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """The rows in whole waves of equal tasks, and sorted so that the rows of a block share most of their indicators."""
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    waves = max(math.ceil(training.rdd.getNumPartitions() / cores), 1)
-    dealt = training.repartition(waves * cores, "row_id")
-    return dealt.sortWithinPartitions("fold_no", *reversed(layout.vocabulary.values), "row_id")
+    """The rows in whole waves of tasks, dealt and sorted so that the rows of a block share most of their indicators.
+
+    A block's cost in a fit goes with the square of the columns it uses. The salt divides a frequent set of categories.
+    """
+    cores, categories = training.sparkSession.sparkContext.defaultParallelism, list(layout.vocabulary.values)
+    partitions = max(math.ceil(training.count() / _ROWS_PER_TASK / cores), 1) * cores
+    salt = F.col("row_id") % math.ceil(partitions / _PARTITIONS_PER_SALT)
+    dealt = training.repartition(partitions, "fold_no", *categories[1:], salt)
+    return dealt.sortWithinPartitions("fold_no", *reversed(categories), "row_id")
 
 
 def _divide(scorer: OrderScorer, cleaned: DataFrame, feed: DataFrame, since: str) -> tuple[DataFrame, DataFrame]:
@@ -75,11 +81,13 @@ def _divide(scorer: OrderScorer, cleaned: DataFrame, feed: DataFrame, since: str
     columns = ["order_id", LABEL, *fitted.layout.numbers, *fitted.layout.vocabulary.values]
     latest = first_per_group(feed.where("order_id IS NOT NULL"), ["order_id"], [F.desc("sent_at"), F.desc("event_id")])
     settled = with_label(scorer.prepare(materialize(latest.where(F.col("order_status") != UNSETTLED))))
-    known = cleaned.select("order_id", F.lit(True).alias("is_known")).distinct()
+    # Both joins look up a narrow table with one row per order, which spares them sorting the wide rows.
+    known = cleaned.select("order_id", F.lit(True).alias("is_known")).distinct().hint("shuffle_hash")
     is_held_out = F.isnull("is_known") & (F.col("order_date") >= F.lit(since).cast("timestamp_ntz"))
     kept = settled.where("is_scored").join(known, "order_id", "left").select(*columns, is_held_out.alias("is_held_out"))
     kept = materialize(kept)
 
-    unchanged = featured_orders(cleaned, fitted.threshold).select(*columns).join(kept, "order_id", "left_anti")
+    replaced = kept.select("order_id").hint("shuffle_hash")
+    unchanged = featured_orders(cleaned, fitted.threshold).select(*columns).join(replaced, "order_id", "left_anti")
     training = unchanged.union(kept.where("NOT is_held_out").select(*columns))
-    return materialize(with_row_ids(training)), kept.where("is_held_out")
+    return with_row_ids(training), kept.where("is_held_out")

@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from orderlens.operators import gap_search, missing, neighbor_fill
+from orderlens.operators import gap_search, missing, neighbor_blocks, neighbor_fill
 from orderlens.operators.missing import ImputationPlan, fill_with_group_mode
 from orderlens.operators.neighbor_blocks import nearest_in_blocks
 from orderlens.operators.neighbor_fill import estimate_from_complete_rows, fill_from_neighbors
@@ -102,6 +102,40 @@ def test_many_patterns_share_one_set_of_cells_and_are_filled_as_by_brute_force(t
     assert_same_rows(filled.collect(), filled_from_neighbors(numbers).tolist())
 
 
+def test_a_row_is_shuffled_to_its_own_cell_once_and_offers_travel_as_lists(table, monkeypatch):
+    rng, names = np.random.default_rng(3), ["x", "y", "z"]
+    numbers = rng.random((1_200, 3))
+    numbers[rng.random(numbers.shape) < [0, 0.3, 0.3]] = np.nan
+    n_dealt, n_merged = [], []
+
+    def counting(step, counts):
+        def counted(rows, *arguments):
+            counts.append(rows.count())
+            return step(rows, *arguments)
+
+        return counted
+
+    monkeypatch.setattr(neighbor_blocks, "apply_per_task", counting(neighbor_blocks.apply_per_task, n_dealt))
+    monkeypatch.setattr(neighbor_blocks, "merge_offers", counting(neighbor_blocks.merge_offers, n_merged))
+    monkeypatch.setattr(neighbor_fill, "nearest_in_blocks", partial(nearest_in_blocks, limits=Limits(cell_donors=400)))
+    filled = fill_from_neighbors(table("x double, y double, z double", numbers.tolist()), names, digits=9)
+    assert_same_rows(filled.collect(), filled_from_neighbors(numbers).tolist())
+    assert n_dealt[0] == len(numbers)
+    assert 0 < n_merged[0] < np.isnan(numbers).any(axis=1).sum()
+
+
+@pytest.mark.parametrize("min_receivers", [1, 100], ids=["common patterns", "rare patterns"])
+def test_copies_count_as_donors_and_blank_rows_and_both_zeros_are_filled_once(table, monkeypatch, min_receivers):
+    monkeypatch.setattr(neighbor_fill, "MIN_RECEIVERS", min_receivers)
+    schema, names = "`net.price` double, id double", ["net.price", "id"]
+    complete = [(1.0, 10.0)] * 3 + [(2.0, 20.0)] * 9
+    df = table(schema, [*complete, *[(0.0, None), (-0.0, math.nan), (None, None)] * 7])
+    expected = [*complete, *[(0.0, 14.0)] * 14, *[(21 / 26, 17.5)] * 7]
+    assert_same_rows(fill_from_neighbors(df, names).collect(), expected)
+    assert_same_rows(fill_from_neighbors(table(schema, complete), names).collect(), complete)
+    assert fill_from_neighbors(table(schema, []), names).collect() == []
+
+
 def test_rows_with_gaps_meet_few_of_the_donors(monkeypatch):
     rng, n_pairs, shortlist = np.random.default_rng(2), [], gap_search._Offers._shortlist
     numbers = rng.random((30_000, 4))

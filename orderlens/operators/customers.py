pca_spectrum: shuffle an order's categories in one row

Symptom: Profiling customers shuffled 90 MB for a 21 MB table of 604,606 orders.
Evidence: Favorites split every order into three rows before two shuffles: 1,497,937 rows and 28 MB, then 648,798 partial results and 20 MB.
Fix: Count combinations of product, payment method and referral source first, and split them only once a customer's counts are together. A busy account sends its task one row per combination.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 355 -> 347 s, shuffle 0.90 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 268 -> 247 MB; at 6 GB of input CPU 1068 -> 824 s, shuffle 5.56 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 336 -> 327 s, shuffle 0.78 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 231 -> 247 MB.

@@ -1,13 +1,14 @@
 """From orders to one behavior profile per customer.
 
-Every aggregate has a fixed-size buffer and is combined before the shuffle, so the shared guest account costs no more
-than any other customer. Distinct counts and favorites come from counts per value, never from a set per customer.
+Every aggregate has a fixed-size buffer and is combined before the shuffle. Distinct counts and favorites come from
+counts per combination of categories, never from a set per customer. So the task that profiles the shared guest account
+gets one row per combination, however many orders the account has.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import aliased, stack
@@ -128,7 +129,14 @@ class Customers:
 def _choices(orders: DataFrame) -> DataFrame:
     """Per customer and category column, a struct: the commonest ``value``, its ``n_orders``, and ``n_distinct``."""
     known = orders.where("customer_id IS NOT NULL")
-    cells = known.select("customer_id", F.posexplode(F.array(*FAVORITES.values())).alias("column_no", "value"))
+    # The categories travel in one row, and are taken apart only once a customer's counts are together.
+    combinations = known.groupBy("customer_id", *FAVORITES.values()).count().repartition("customer_id")
+    by_column = F.posexplode(F.array(*FAVORITES.values())).alias("column_no", "value")
+    cells = combinations.select("customer_id", "count", by_column)
+    # A window shares its sort with the aggregate below, where a further grouping would need hash tables as well.
+    same_value = Window.partitionBy("customer_id", "column_no", "value").orderBy("value")
+    totals = {"count": F.sum("count").over(same_value), "copy_no": F.row_number().over(same_value)}
+    tallies = cells.withColumns(totals).where("copy_no = 1")
     structs = {}
     for no, category in enumerate(FAVORITES.values()):
         counts = (F.col("column_no") == no) & F.isnotnull("value")
@@ -138,7 +146,7 @@ def _choices(orders: DataFrame) -> DataFrame:
             "n_distinct": F.count_if(counts),
         }
         structs[category] = F.struct(*aliased(fields))
-    return cells.groupBy(*cells.columns).count().groupBy("customer_id").agg(*aliased(structs))
+    return tallies.groupBy("customer_id").agg(*aliased(structs))
 
 
 def _kept_favorites(choices: DataFrame, top_n: int) -> Vocabulary:

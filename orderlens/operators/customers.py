pca_spectrum: stop shuffling a row count beside every mean

Symptom: Profiling customers still shuffled 76 MB for a 21 MB table.
Evidence: The partial measures took 43 MB for 449,283 rows, in which each of thirteen averages carried its own count between the sums.
Fix: Keep the sums, one count of orders and each column's count of gaps, which is mostly zero and compresses well, and divide after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 355 -> 347 s, shuffle 0.90 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 268 -> 247 MB; at 6 GB of input CPU 1068 -> 824 s, shuffle 5.56 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 336 -> 327 s, shuffle 0.78 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 231 -> 247 MB.

@@ -7,6 +7,7 @@ gets one row per combination, however many orders the account has.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,25 +22,32 @@ from orderlens.session import concurrently, materialize
 TOP_FAVORITES = 5
 OTHER = "Other"
 
+
+class _Mean(NamedTuple):
+    """The mean of a column, without its nulls."""
+
+    column: str
+
+
 MEASURES = {
     "total_orders": "count(*)",
     "total_spend": "coalesce(sum(total_price), 0D)",
-    "avg_order_value": "avg(total_price)",
+    "avg_order_value": _Mean("total_price"),
     "std_order_value": "coalesce(stddev_samp(total_price), 0D)",
-    "avg_quantity": "avg(quantity)",
-    "avg_unit_price": "avg(unit_price)",
-    "avg_items_in_cart": "avg(items_in_cart)",
-    "avg_cart_fill_ratio": "avg(cart_fill_ratio)",
-    "avg_price_per_unit": "avg(price_per_unit)",
-    "avg_item_value": "avg(avg_item_value)",
-    "coupon_usage_rate": "avg(coupon_used)",
-    "weekend_order_rate": "avg(is_weekend_order)",
-    "high_value_order_rate": "avg(is_high_value)",
-    "fraud_proxy_rate": "avg(is_fraud)",
+    "avg_quantity": _Mean("quantity"),
+    "avg_unit_price": _Mean("unit_price"),
+    "avg_items_in_cart": _Mean("items_in_cart"),
+    "avg_cart_fill_ratio": _Mean("cart_fill_ratio"),
+    "avg_price_per_unit": _Mean("price_per_unit"),
+    "avg_item_value": _Mean("avg_item_value"),
+    "coupon_usage_rate": _Mean("coupon_used"),
+    "weekend_order_rate": _Mean("is_weekend_order"),
+    "high_value_order_rate": _Mean("is_high_value"),
+    "fraud_proxy_rate": _Mean("is_fraud"),
     "unique_products": "count(DISTINCT product)",
     "unique_payment_methods": "count(DISTINCT payment_method)",
-    "avg_order_month": "avg(order_month)",
-    "avg_order_day_of_week": "avg(order_day_of_week)",
+    "avg_order_month": _Mean("order_month"),
+    "avg_order_day_of_week": _Mean("order_day_of_week"),
 }
 HISTORY = {
     "first_order_date": "min(order_date)",
@@ -67,8 +75,14 @@ PROFILE_FEATURES = (
 
 def measure_customers(orders: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named ``MEASURES`` and ``HISTORY`` per ``customer_id``. Orders without a customer form one more group."""
-    aggregates = MEASURES | HISTORY
-    return orders.groupBy("customer_id").agg(*aliased({name: aggregates[name] for name in names}))
+    aggregates = {name: (MEASURES | HISTORY)[name] for name in names}
+    averaged = {name: measure.column for name, measure in aggregates.items() if isinstance(measure, _Mean)}
+    # ``avg`` would shuffle a count beside every sum. Counts of gaps are nearly all 0, and together compress away.
+    sums = {name: f"sum(CAST({source} AS DOUBLE))" for name, source in averaged.items()}
+    gaps = {f"{name}_gaps": f"count_if({source} IS NULL)" for name, source in averaged.items()}
+    totals = orders.groupBy("customer_id").agg(*aliased(aggregates | sums | gaps | {"n_orders": "count(*)"}))
+    means = {name: F.expr(f"try_divide({name}, n_orders - {name}_gaps)") for name in averaged}
+    return totals.withColumns(means).select("customer_id", *aggregates)
 
 
 def with_recency_and_tenure(measured: DataFrame) -> DataFrame:

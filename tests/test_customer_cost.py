@@ -42,3 +42,11 @@ def test_categories_are_counted_before_the_shuffles_and_taken_apart_after_them(o
     shuffle, count = "Exchange hashpartitioning", "partial_count(1)"
     steps = re.findall(f"Generate|{shuffle}|{re.escape(count)}", capsys.readouterr().out)
     assert steps[::-1] == [count, shuffle, shuffle, "Generate"]
+
+
+def test_means_skip_gaps_and_share_one_count_of_orders(orders, capsys):
+    measured = customers.measure_customers(orders, ["avg_order_value", "total_orders", "fraud_proxy_rate"])
+    expected = [("blank", None, 1, None), ("guest", 2.0, 70, None), ("tied", None, 5, 0.4), (None, 5.0, 1, None)]
+    assert_same_rows(measured.collect(), expected)
+    measured.explain()
+    assert "partial_avg" not in capsys.readouterr().out
